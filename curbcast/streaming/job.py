@@ -54,6 +54,8 @@ class StreamJob(ABC):
         return PublishedTable(self.spark, f"{self.folder}/{name}", schema).create_if_missing()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark 4.1 cannot cache the output of a sort-based streaming aggregate; coalescing forgets its sort order.
+        batch = batch.coalesce(max(batch.rdd.getNumPartitions(), 1))
         # Computing the batch whole, and only once, commits its state however often or little `store` reads it.
         with cached(batch):
             batch.count()
