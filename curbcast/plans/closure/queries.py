@@ -22,7 +22,7 @@ def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return closure_groups(read_table(spark, data_dir, "service_requests"))
 
 
-def closure_data(spark: SparkSession, data_dir: str) -> ClosureData:
+def _data(spark: SparkSession, data_dir: str) -> ClosureData:
     return ClosureData.of(_extract(spark, data_dir))
 
 
@@ -44,24 +44,24 @@ def closure_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closure_weighted_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn grouped outcomes into weighted, class-balanced examples with rare categories collapsed."""
-    return closure_data(spark, data_dir).examples()
+    return _data(spark, data_dir).examples()
 
 
 def closure_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the models' encoding on the training years and total every encoded feature over each split."""
-    examples = closure_data(spark, data_dir).examples()
+    examples = _data(spark, data_dir).examples()
     return encoded_totals(examples, Encoding.learn(examples))
 
 
 def closure_logistic_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the logistic model of slow closure and publish its coefficients and odds ratios."""
-    model = RiskModel.fit(closure_data(spark, data_dir))
+    model = RiskModel.fit(_data(spark, data_dir))
     return publish_coefficients(spark, model, output_dir or scratch_folder(spark))
 
 
 def closure_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the decision tree of slow closure and score every kind of request."""
-    data = closure_data(spark, data_dir)
+    data = _data(spark, data_dir)
     return tree_scores(data, Encoding.learn(data.examples())).select(
         "split_name",
         *PREDICTORS,
@@ -75,7 +75,7 @@ def closure_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closure_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request of the test year for slow closure and flag those that reach the validated threshold."""
-    data = closure_data(spark, data_dir)
+    data = _data(spark, data_dir)
     model = RiskModel.fit(data)
     if model is None:
         return small_table(spark, [], "request_id bigint, probability double, threshold double, flagged boolean")

@@ -77,7 +77,7 @@ def run_ingest(
 
 
 def _summary(rows: DataFrame, name: str, action: str) -> DataFrame:
-    rows = rows.withColumnsRenamed({"request_day": "day", "weather_date": "day", "request_count": "n"})
+    rows = rows.withColumnsRenamed({"request_day": "day", "weather_date": "day", "time": "day", "request_count": "n"})
     year = F.year("day") if "day" in rows.columns else F.col("year")
     requests = F.sum("n") if "n" in rows.columns else F.lit(None).cast("bigint")
     return rows.agg(

@@ -24,7 +24,7 @@ from curbcast.session import in_parallel, materialize, scratch_folder
 from curbcast.sources.tables import read_table
 
 
-def daily_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     table = partial(read_table, spark, data_dir)
     snow_counts = snow_daily_counts(table("service_requests"), table("snow_services"))
     return city_daily_features(table("weather_daily"), snow_counts)
@@ -36,62 +36,62 @@ def _daily_through_extracts(spark: SparkSession, data_dir: str, extract_dir: str
 
 
 def _labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_demand_labels(model_days(daily_from_tables(spark, data_dir)))
+    return with_demand_labels(model_days(_daily(spark, data_dir)))
 
 
 def snow_daily_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the daily table of weather, snow request counts, calendar, lag and rolling features."""
-    return tables.publish_daily_features(daily_from_tables(spark, data_dir), output_dir or scratch_folder(spark))
+    return tables.publish_daily_features(_daily(spark, data_dir), output_dir or scratch_folder(spark))
 
 
 def monthly_requests_and_snowfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the gap-free monthly series of snow requests and snowfall."""
-    return monthly_totals(daily_from_tables(spark, data_dir))
+    return monthly_totals(_daily(spark, data_dir))
 
 
 def snow_weather_correlations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the weather features ranked by their Spearman correlation with daily snow requests."""
-    correlations = weather_correlations(daily_from_tables(spark, data_dir))
+    correlations = weather_correlations(_daily(spark, data_dir))
     return tables.publish_weather_correlations(correlations, output_dir or scratch_folder(spark))
 
 
 def snow_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the snow-season days by year and standardise the 24 model features by the training days."""
     features = (F.col("features")[position].alias(name) for position, name in enumerate(MODEL_FEATURES))
-    return model_days(daily_from_tables(spark, data_dir)).select(*DAY_COLUMNS, *features)
+    return model_days(_daily(spark, data_dir)).select(*DAY_COLUMNS, *features)
 
 
 def seasonal_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each snow-season day of the test year by its month's mean count in the training years."""
-    return seasonal_baseline(season_days(daily_from_tables(spark, data_dir))).drop("split_name")
+    return seasonal_baseline(season_days(_daily(spark, data_dir))).drop("split_name")
 
 
 def poisson_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit penalised Poisson regressions of the daily count and choose the penalty on the validation year."""
-    return search_poisson(model_days(daily_from_tables(spark, data_dir))).candidates
+    return search_poisson(model_days(_daily(spark, data_dir))).candidates
 
 
 def poisson_demand_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish how one standard deviation of each feature multiplies expected requests in the chosen Poisson model."""
-    effects = search_poisson(model_days(daily_from_tables(spark, data_dir))).effects
+    effects = search_poisson(model_days(_daily(spark, data_dir))).effects
     return tables.publish_poisson_effects(effects, output_dir or scratch_folder(spark))
 
 
 def forest_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune a random forest on weather and calendar features and predict every snow-season day's count."""
-    return search_demand_forest(model_days(daily_from_tables(spark, data_dir))).forecast
+    return search_demand_forest(model_days(_daily(spark, data_dir))).forecast
 
 
 def demand_permutation_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish how much the demand forest's test error grows when each feature is shuffled."""
-    days = model_days(daily_from_tables(spark, data_dir))
+    days = model_days(_daily(spark, data_dir))
     importances = forest_importances(days, search_demand_forest(days).forest)
     return tables.publish_permutation_importances(importances, output_dir or scratch_folder(spark))
 
 
 def high_demand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the snow-season days whose count reaches the 95th percentile of the training days."""
-    return demand_labels(daily_from_tables(spark, data_dir))
+    return demand_labels(_daily(spark, data_dir))
 
 
 def high_demand_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:

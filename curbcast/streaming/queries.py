@@ -6,10 +6,11 @@ Each call processes the files that have arrived and returns the job's table. Cal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.plans.closure.examples import ClosureData
 from curbcast.plans.closure.logistic import RiskModel
-from curbcast.plans.closure.queries import closure_data
+from curbcast.plans.ingest.extracts import closure_groups, snow_daily_counts
+from curbcast.plans.snow.daily import city_daily_features
 from curbcast.plans.snow.days import demand_threshold, season_days
-from curbcast.plans.snow.queries import daily_from_tables
 from curbcast.session import scratch_folder
 from curbcast.sources.tables import read_table, stream_table
 from curbcast.streaming.monitor import ModelMonitor
@@ -33,8 +34,10 @@ def stream_snow_daily_counts(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_high_demand_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise one alert for each snow-season day whose arriving requests reach the training years' threshold."""
-    threshold = demand_threshold(season_days(daily_from_tables(spark, data_dir)))
     snow_services = read_table(spark, data_dir, "snow_services")
+    history = snow_daily_counts(read_table(spark, data_dir, "service_requests"), snow_services)
+    daily = city_daily_features(read_table(spark, data_dir, "weather_daily"), history)
+    threshold = demand_threshold(season_days(daily))
     job = DemandAlerts(spark, output_dir or scratch_folder(spark), snow_services, threshold)
     return job.catch_up(stream_table(spark, data_dir, "service_requests"))
 
@@ -56,7 +59,7 @@ def stream_closure_risk_scoring(spark: SparkSession, data_dir: str, output_dir:
     output_dir = output_dir or scratch_folder(spark)
     job = RiskScoring(spark, output_dir, f"{output_dir}/model")
     if not RiskModel.stored_at(spark, job.model_path).exists():
-        model = RiskModel.fit(closure_data(spark, data_dir))
+        model = RiskModel.fit(ClosureData.of(closure_groups(read_table(spark, data_dir, "service_requests"))))
         if model is None:
             return job.result()
         model.save(spark, job.model_path)
