@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from curbcast.session import as_struct, small_table
 from curbcast.sources.files import Folder
 
-_CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+# Quotes are doubled. Unless the second escape character is named too, the reader takes NUL for it and drops it.
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     "json": {"ignoreNullFields": "false"},
