@@ -4,23 +4,27 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbcast.session import cached
+from curbcast.session import cached, small_table
+from curbcast.sources.files import Folder
 from curbcast.sources.published import PublishedTable
 
 # State without a watermark outgrows the heap, so it is kept on disk unless the session says otherwise.
 STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 class StreamJob(ABC):
-    """A stream that ends in published tables. Started again on the same folder, it resumes where it stopped."""
-
-    output_mode = "append"
+    """A stream that ends in stored tables. Started again on the same folder, it resumes where it stopped."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -31,8 +35,8 @@ class StreamJob(ABC):
         """The streaming computation."""
 
     @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch of its output. After a stop the last batch may come again and must not count twice."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Where its output goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -41,7 +45,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch at every interval, such as '5 minutes', or without one until all present input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
+        writer = self.sink(self.transform(stream).writeStream)
         with _settings_where_unset(self.spark, STATE_STORE_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
@@ -50,6 +54,38 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+
+class AppendingJob(StreamJob):
+    """A job whose rows never change once written. Spark's file sink commits each batch exactly once."""
+
+    table_name: str
+    schema: str
+    partition_columns: tuple[str, ...] = ()
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        path = f"{self.folder}/{self.table_name}"
+        return writer.format("parquet").partitionBy(*self.partition_columns).option("path", path)
+
+    def written(self) -> DataFrame:
+        """The rows of all committed batches."""
+        folder = Folder(self.spark, self.folder)
+        if not folder.exists(self.table_name):
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder / self.table_name)
+
+
+class RevisingJob(StreamJob):
+    """A job whose batches revise published tables."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch of output. After a stop the last batch may come again and must not count twice."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode(self.output_mode).foreachBatch(self._store_once)
+
     def table(self, name: str, schema: str) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.folder}/{name}", schema).create_if_missing()
 
@@ -62,6 +98,20 @@ class StreamJob(ABC):
             self.store(batch, batch_id)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, however far apart its copies arrive. Copies share the key, a whole number.
+
+    Spark would send all copies to one task, so those that arrive together are dropped before the shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
 def _settings_where_unset(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.operators.classification import metrics_at_threshold
 from curbcast.plans.monitoring.logs import CLASSIFIER_MONTH, DEFAULT_THRESHOLD, score_tallies
-from curbcast.streaming.job import StreamJob
+from curbcast.streaming.job import RevisingJob, first_arrivals
 
 
-class ModelMonitor(StreamJob):
+class ModelMonitor(RevisingJob):
     """Keeps `metrics`: confusion counts, F1 and Brier score per classifier and month. Each entry counts once."""
 
     output_mode = "complete"
@@ -21,8 +21,8 @@ class ModelMonitor(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        entries = score_tallies(stream).dropDuplicates(["score_id"])
-        return metrics_at_threshold(entries, CLASSIFIER_MONTH, DEFAULT_THRESHOLD)
+        entries = score_tallies(stream).select("score_id", *CLASSIFIER_MONTH, "score", "positive", "negative")
+        return metrics_at_threshold(first_arrivals(entries, "score_id"), CLASSIFIER_MONTH, DEFAULT_THRESHOLD)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.metrics.replace(batch)

@@ -11,14 +11,14 @@ from curbcast.operators.selection import newest
 from curbcast.plans.closure.logistic import RiskModel
 from curbcast.plans.ingest.changes import VERSION_ORDER
 from curbcast.settings import QUICK_CLOSURE_DAYS
-from curbcast.streaming.job import StreamJob
+from curbcast.streaming.job import AppendingJob, RevisingJob, first_arrivals
 
 OPEN_REQUEST_FIELDS = (
     "request_id bigint, requested_date timestamp_ntz, service_name string, agency_responsible string, comm_code string"
 )
 
 
-class OverdueRequests(StreamJob):
+class OverdueRequests(RevisingJob):
     """Keeps the `backlog` of open requests and, from it, the `overdue` list.
 
     Today is the day of the latest change in the feed, never the wall clock, so a replay gives the same list.
@@ -54,20 +54,19 @@ class OverdueRequests(StreamJob):
         return self.overdue.read()
 
 
-class RiskScoring(StreamJob):
+class RiskScoring(AppendingJob):
     """Appends to `scores` the slow-closure probability of every update that leaves its request open, once each."""
 
+    table_name = "scores"
+    schema = "update_id bigint, request_id bigint, probability double"
+
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
         self.model_path = model_path
-        self.scores = self.table("scores", "update_id bigint, request_id bigint, probability double")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scored = RiskModel.load(self.spark, self.model_path).score_requests(stream.where(F.col("closed_date").isNull()))
-        return scored.select(self.scores.schema.names).dropDuplicates(["update_id"])
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.scores.put_part(str(batch_id), batch)
+        return first_arrivals(scored.select("update_id", "request_id", "probability"), "update_id")
 
     def result(self) -> DataFrame:
-        return self.scores.read()
+        return self.written()

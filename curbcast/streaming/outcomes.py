@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from curbcast.functions.dates import clock_microseconds, month_start
 from curbcast.functions.requests import has_valid_status, is_quick, or_missing
-from curbcast.streaming.job import StreamJob
+from curbcast.streaming.job import RevisingJob
 
 # Up to 2**8 requests with neighbouring ids share a state row, which spreads the cost of calling Python.
 ID_BITS_PER_STATE_ROW = 8
@@ -30,17 +30,19 @@ VERSION_FIELDS = {
     "slow": "int",
 }
 VERSION_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in VERSION_FIELDS.items())
+STATE_SCHEMA = f"newest array<struct<{VERSION_SCHEMA}>>"
 CHANGE_SCHEMA = "month int, agency_responsible string, n bigint, slow bigint"
+RATES_SCHEMA = "month_start date, agency_responsible string, n bigint, slow bigint, slow_rate double"
 
 
-class ClosureRates(StreamJob):
+class ClosureRates(RevisingJob):
     """Keeps `rates`: per month of request and agency, the requests whose newest version counts and the slow ones."""
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.rates = self.table("rates", "month_start date, agency_responsible string, n bigint, slow bigint, slow_rate double")
+        self.rates = self.table("rates", RATES_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         versions = stream.select(
@@ -56,9 +58,7 @@ class ClosureRates(StreamJob):
             versions.mapInPandas(_newest_in_task, VERSION_SCHEMA)
             .withColumn("state_row", F.shiftright("request_id", ID_BITS_PER_STATE_ROW))
             .groupBy("state_row")
-            .applyInPandasWithState(
-                _count_changes, CHANGE_SCHEMA, f"newest array<struct<{VERSION_SCHEMA}>>", "update", GroupStateTimeout.NoTimeout
-            )
+            .applyInPandasWithState(_count_changes, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,33 +9,35 @@ from curbcast.operators.lookup import lookup_join
 from curbcast.plans.ingest.extracts import SNOW_DAILY
 from curbcast.settings import ANALYSIS_WINDOW, LAST_TRAINING_YEAR
 from curbcast.sources.tables import REQUEST_FIELDS
-from curbcast.streaming.job import StreamJob
+from curbcast.streaming.job import AppendingJob, RevisingJob, first_arrivals
 
 
-class RequestLanding(StreamJob):
-    """Lands every request once: in `landed`, or with the reason in `excluded` if its status rules it out."""
+class RequestLanding(AppendingJob):
+    """Lands every request once: in `landed`, or with the reason in `excluded` if its status rules it out.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.landed = self.table("landed", REQUEST_FIELDS)
-        self.excluded = self.table("excluded", f"{REQUEST_FIELDS}, reason string")
+    The two tables are folders of one sink, so a batch reaches both or neither.
+    """
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"]).withColumn("reason", status_exclusion())
+    table_name = "requests"
+    schema = f"{REQUEST_FIELDS}, reason string, destination string"
+    partition_columns = ("destination",)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.landed.put_part(str(batch_id), batch.where(F.col("reason").isNull()))
-        self.excluded.put_part(str(batch_id), batch.where(F.col("reason").isNotNull()))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        judged = first_arrivals(stream, "request_id").withColumn("reason", status_exclusion())
+        return judged.withColumn("destination", F.when(F.col("reason").isNull(), "landed").otherwise("excluded"))
 
     def result(self) -> DataFrame:
-        return self.landed.read()
+        return self.written().where(F.col("destination") == "landed").drop("destination", "reason")
+
+    def excluded(self) -> DataFrame:
+        return self.written().where(F.col("destination") == "excluded").drop("destination")
 
 
 def _snow_requests(stream: DataFrame, snow_services: DataFrame) -> DataFrame:
     return lookup_join(stream, snow_services, ["service_name"]).withColumn("request_day", day_of("requested_date"))
 
 
-class SnowCounts(StreamJob):
+class SnowCounts(RevisingJob):
     """Keeps the snow extract current. Its state is one count per day and listed service."""
 
     output_mode = "complete"
@@ -56,7 +58,7 @@ class SnowCounts(StreamJob):
         return self.counts.read()
 
 
-class DemandAlerts(StreamJob):
+class DemandAlerts(RevisingJob):
     """Raises one alert for each snow-season day after the training years, in the batch that reaches the threshold.
 
     `alerts` only ever gains rows, which hold the count at that moment. `counts` follows the days further.
@@ -68,12 +70,14 @@ class DemandAlerts(StreamJob):
         super().__init__(spark, folder)
         self.snow_services = snow_services
         self.threshold = threshold
-        self.alerts = self.table("alerts", "request_day date, request_count bigint, demand_threshold bigint, batch_id bigint")
-        self.counts = self.table("counts", "request_day date, request_count bigint")
+        day_fields = "request_day date, request_count bigint"
+        self.alerts = self.table("alerts", f"{day_fields}, demand_threshold bigint, batch_id bigint")
+        self.counts = self.table("counts", day_fields)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         watched = stream.where((F.year("requested_date") > LAST_TRAINING_YEAR) & in_snow_season("requested_date"))
-        return _snow_requests(watched, self.snow_services).groupBy("request_day").agg(F.count("*").alias("request_count"))
+        counted = _snow_requests(watched, self.snow_services)
+        return counted.groupBy("request_day").agg(F.count("*").alias("request_count"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.replace(batch)

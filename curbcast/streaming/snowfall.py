@@ -14,12 +14,12 @@ from curbcast.plans.ingest.weather import (
     daily_readings,
     parse_answers,
 )
-from curbcast.streaming.job import StreamJob
+from curbcast.streaming.job import RevisingJob
 
 SUMMED_DAYS = 3
 
 
-class SiteSnowfall(StreamJob):
+class SiteSnowfall(RevisingJob):
     """Upserts readings into `site_days`, which is split by month, and appends broken answers to `quarantine`.
 
     A stored day remembers which reading won it, so the table is all the state there is.
@@ -38,7 +38,9 @@ class SiteSnowfall(StreamJob):
         return parse_answers(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.put_part(str(batch_id), broken_answers(batch))
+        broken = broken_answers(batch)
+        if not broken.isEmpty():
+            self.quarantine.put_part(str(batch_id), broken)
         readings = daily_readings(batch, ["snowfall_sum"])
         month = month_number("weather_date")
         # A reading also changes the sums of the next days, and a month's first sums reach into the month before.
@@ -48,8 +50,9 @@ class SiteSnowfall(StreamJob):
             return
         stored = self.site_days.read({str(number) for each in changed for number in (each, _month_before(each))})
         winners = newest(stored.drop("snowfall_3day").unionByName(readings), SITE_DAY, READING_ORDER)
-        summed = winners.withColumn("snowfall_3day", trailing_sum("snowfall_sum", SUMMED_DAYS, "weather_date", ["site_id"]))
-        self.site_days.replace_parts(list(map(str, changed)), summed.where(month.isin(changed)), month)
+        three_days = trailing_sum("snowfall_sum", SUMMED_DAYS, "weather_date", ["site_id"])
+        summed = winners.withColumn("snowfall_3day", three_days).where(month.isin(changed))
+        self.site_days.replace_parts(list(map(str, changed)), summed, month)
 
     def result(self) -> DataFrame:
         return self.site_days.read().drop(*READING_ORDER)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,20 +12,17 @@ from curbcast.plans.ingest.duckdb_sql import SNOW_DAILY_COUNTS
 from curbcast.session import small_table
 from curbcast.sources.tables import read_table, stream_table
 from curbcast.streaming import duckdb_sql, queries
-from curbcast.streaming.monitor import ModelMonitor
-from curbcast.streaming.open_requests import OverdueRequests
-from curbcast.streaming.outcomes import ClosureRates
-from curbcast.streaming.requests import DemandAlerts, RequestLanding, SnowCounts
+from curbcast.streaming.requests import DemandAlerts, RequestLanding
 from curbcast.streaming.snowfall import SiteSnowfall
 from tests.support import assert_same_rows, at, copy_tables, request, run_sql, write_table
 
 STREAMS = {
-    queries.stream_request_landing: (RequestLanding, "service_requests", duckdb_sql.LANDED_REQUESTS),
-    queries.stream_snow_daily_counts: (SnowCounts, "service_requests", SNOW_DAILY_COUNTS),
-    queries.stream_closure_outcomes: (ClosureRates, "request_updates", duckdb_sql.MONTHLY_CLOSURE_RATES),
-    queries.stream_overdue_requests: (OverdueRequests, "request_updates", duckdb_sql.OVERDUE_REQUESTS),
-    queries.stream_site_snowfall: (SiteSnowfall, "weather_responses", duckdb_sql.SITE_SNOWFALL),
-    queries.stream_model_monitor: (ModelMonitor, "risk_scores", duckdb_sql.MONTHLY_MODEL_METRICS),
+    queries.stream_request_landing: ("service_requests", duckdb_sql.LANDED_REQUESTS),
+    queries.stream_snow_daily_counts: ("service_requests", SNOW_DAILY_COUNTS),
+    queries.stream_closure_outcomes: ("request_updates", duckdb_sql.MONTHLY_CLOSURE_RATES),
+    queries.stream_overdue_requests: ("request_updates", duckdb_sql.OVERDUE_REQUESTS),
+    queries.stream_site_snowfall: ("weather_responses", duckdb_sql.SITE_SNOWFALL),
+    queries.stream_model_monitor: ("risk_scores", duckdb_sql.MONTHLY_MODEL_METRICS),
 }
 
 
@@ -43,13 +41,16 @@ def stop_after_storing(job_class, run) -> None:
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_any_order_repeats_and_a_stop(spark, tiny_data_dir, tmp_path, job):
-    job_class, source, sql = STREAMS[job]
+    source, sql = STREAMS[job]
     rows = run_sql(f"FROM {source}", tiny_data_dir)
     shuffled, third = rows.take(np.random.default_rng(6).permutation(len(rows))), len(rows) // 3
     feed, output = copy_tables(tiny_data_dir, tmp_path / "feed", "snow_services"), str(tmp_path / "out")
 
     write_table(tmp_path / "feed", source, shuffled[: 2 * third])
-    stop_after_storing(job_class, lambda: job(spark, feed, output))
+    job(spark, feed, output)
+    # As after a stop at the worst moment: the tables are written, but the checkpoint does not know yet.
+    for mark in Path(output, "checkpoint", "commits").iterdir():
+        mark.unlink()
     write_table(tmp_path / "feed", source, shuffled[third:])
     assert_same_rows(job(spark, feed, output), run_sql(sql, feed))
 
@@ -75,7 +76,7 @@ def test_an_alert_is_written_once_in_the_batch_that_reaches_the_threshold(spark,
 
 def test_every_request_lands_in_exactly_one_table(spark, tiny_data_dir, tmp_path):
     job = RequestLanding(spark, str(tmp_path))
-    landed, excluded = job.catch_up(stream_table(spark, tiny_data_dir, "service_requests")), job.excluded.read()
+    landed, excluded = job.catch_up(stream_table(spark, tiny_data_dir, "service_requests")), job.excluded()
     everything = read_table(spark, tiny_data_dir, "service_requests").distinct()
     assert_same_rows(landed.unionByName(excluded.drop("reason")), everything)
     assert {row.reason for row in excluded.collect()} == {"no_status", "duplicate", "deleted"}
