@@ -78,7 +78,7 @@ def score_curve(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     amounts = ("positive", "negative", "rows")
     per_score = tallies.groupBy(*keys, "score").agg(*(F.sum(name).alias(name) for name in amounts))
-    curve = running_totals(per_score, keys, F.desc("score"), amounts)
+    curve = running_totals(per_score, keys, "score", amounts, descending=True)
     return curve.withColumnsRenamed({"running_positive": "tp", "running_negative": "fp"})
 
 

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.operators.running import running_totals
+from curbcast.operators.running import running_totals, window_totals
+from curbcast.session import materialize
 
 # Features are ranked at this many decimals, so that sums which are equal on paper also tie.
 TIE_DECIMALS = 6
@@ -24,25 +25,34 @@ def centred_rank(value: str, keys: Sequence[str]) -> Column:
     return F.when(F.col(value).isNotNull(), (below - above) / 2)
 
 
+def counted_rank(value: str, keys: Sequence[str]) -> Column:
+    """Like `centred_rank`, for a table with one row per distinct value and its number of `rows`."""
+    return _rank_from_totals(**window_totals(Window.partitionBy(*keys).orderBy(value), ["rows"]))
+
+
+def _rank_from_totals(running_rows: Column, total_rows: Column) -> Column:
+    return running_rows - (F.col("rows") + total_rows) / 2
+
+
 def correlation(products: Column, left_squares: Column, right_squares: Column) -> Column:
     """Pearson's correlation from the sums of products and squares of centred values."""
     return F.try_divide(products, F.sqrt(left_squares * right_squares))
 
 
 def feature_correlations(series: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """`spearman_rho` of every feature with the target, and the number of `days`, for each daily series."""
-    long = (
-        series.select(
-            *keys,
-            centred_rank(target, keys).alias("target_rank"),
-            *(F.round(F.col(name).cast("double"), TIE_DECIMALS).alias(name) for name in features),
-        )
-        .unpivot([*keys, "target_rank"], list(features), "feature", "value")
-        .withColumn("value_rank", centred_rank("value", [*keys, "feature"]))
-    )
-    x, y = F.col("value_rank"), F.col("target_rank")
-    return long.groupBy(*keys, "feature").agg(
-        F.count("*").alias("days"), correlation(F.sum(x * y), F.sum(x * x), F.sum(y * y)).alias("spearman_rho")
+    """`spearman_rho` of every feature with the target, and the number of `days`, for each daily series.
+
+    Everything stays in the partition of its series, and a feature's equal values are merged before they are sorted.
+    """
+    values = F.posexplode(F.array(*features).cast("array<double>")).alias("position", "value")
+    ranked = series.withColumn("other_rank", centred_rank(target, keys)).select(*keys, "other_rank", values)
+    rounded = ranked.withColumns({"value": F.rint(F.col("value") * 10**TIE_DECIMALS), "rows": F.lit(1)})
+    return (
+        _sums_per_value(rounded, [*keys, "position"], "value")
+        .withColumn("rank", counted_rank("value", [*keys, "position"]))
+        .groupBy(*keys, "position")
+        .agg(F.sum("rows").alias("days"), _rho())
+        .select(*keys, F.lit(list(features))[F.col("position")].alias("feature"), "days", "spearman_rho")
     )
 
 
@@ -52,23 +62,29 @@ def spearman(frame: DataFrame, keys: Sequence[str], coarse: str, fine: str) -> D
     Only distinct values are ranked. The ranks of `fine` are joined to the distinct pairs and summed per value
     of `coarse`, which therefore needs no join. Pass as `coarse` the column with heavier ties, such as a count.
     """
-    rows = F.col("rows")
-    rank = F.col("running_rows") - (rows + F.col("total_rows")) / 2
-    pairs = frame.groupBy(*keys, coarse, fine).agg(F.count("*").alias("rows"))
-    fine_values = pairs.groupBy(*keys, fine).agg(F.sum(rows).alias("rows"))
-    fine_ranks = running_totals(fine_values, keys, F.col(fine), ["rows"]).select(*keys, fine, rank.alias("fine_rank"))
-    coarse_values = (
-        pairs.join(fine_ranks, [*keys, fine])
-        .groupBy(*keys, coarse)
-        .agg(
-            F.sum(rows).alias("rows"),
-            F.sum(rows * F.col("fine_rank")).alias("fine_ranks"),
-            F.sum(rows * F.col("fine_rank") * F.col("fine_rank")).alias("fine_squares"),
-        )
-    )
-    rho = correlation(F.sum(rank * F.col("fine_ranks")), F.sum(rows * rank * rank), F.sum("fine_squares"))
+    rank = _rank_from_totals(F.col("running_rows"), F.col("total_rows"))
+    pairs = materialize(frame.groupBy(*keys, coarse, fine).agg(F.count("*").alias("rows")))
+    fine_values = pairs.groupBy(*keys, fine).agg(F.sum("rows").alias("rows"))
+    fine_ranks = running_totals(fine_values, keys, fine, ["rows"]).select(*keys, fine, rank.alias("other_rank"))
+    coarse_values = _sums_per_value(pairs.join(fine_ranks, [*keys, fine]), keys, coarse)
     return (
-        running_totals(coarse_values, keys, F.col(coarse), ["rows"])
+        running_totals(coarse_values, keys, coarse, ["rows"])
+        .withColumn("rank", rank)
         .groupBy(*keys)
-        .agg(F.sum(rows).alias("row_count"), rho.alias("spearman_rho"))
+        .agg(F.sum("rows").alias("row_count"), _rho())
     )
+
+
+def _sums_per_value(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per distinct value of one side: its `rows`, and the sums of the other side's ranks and of their squares."""
+    return frame.groupBy(*keys, value).agg(
+        F.expr("sum(rows) AS rows"),
+        F.expr("sum(rows * other_rank) AS other_ranks"),
+        F.expr("sum(rows * other_rank * other_rank) AS other_squares"),
+    )
+
+
+def _rho() -> Column:
+    """Aggregate over `_sums_per_value` with each value's `rank`."""
+    products, squares = F.expr("sum(rank * other_ranks)"), F.expr("sum(rows * rank * rank)")
+    return correlation(products, squares, F.sum("other_squares")).alias("spearman_rho")

@@ -1,12 +1,7 @@
 """MLlib random forests over a grid of depth limits and leaf sizes.
 
-Two facts keep the grid cheap and faithful:
-
-* A tree with a depth limit is the top of the same tree grown without one. MLlib grows one unlimited forest
-  per leaf size, and every depth limit is read off its saved node table.
-* On labels of 0 and 1, variance is half the Gini impurity. Regression trees therefore make the splits of
-  classification trees and predict the class share, whereas MLlib's classifiers merge neighbouring leaves
-  that vote alike and so lose the ranking of a rare class.
+As in `operators.tree`, the trees are regression trees, also for classes, and only the deepest forest of each
+leaf size is grown. The other depth limits are read off its node table.
 """
 
 import math
@@ -18,21 +13,25 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.operators.passes import laid_out
-from curbcast.session import in_parallel, scratch_folder
+from curbcast.operators.tree import MIN_GAIN, link_nodes, saved_nodes
+from curbcast.session import in_parallel
 from curbcast.settings import SEED
 
 # The deepest tree that MLlib can grow. It stands in for "no limit".
 FULL_DEPTH = 30
-# Smaller gains are rounding noise in nodes that are already pure.
-MIN_GAIN = 1e-12
+# A tree sees the share of the examples that a bootstrap sample contains, but each of them once. With repeats,
+# MLlib would let one example drawn three times fill a leaf of size 3.
+EXAMPLES_PER_TREE = 1 - 1 / math.e
 # Forests whose trees x features per split / leaf size exceed this are grown as several concurrent fits.
 EFFORT_PER_FIT = 600
-ROWS_PER_DESCENT = 256
+# MLlib builds forests in one process and they are broadcast for scoring, so their size is checked beforehand.
+MAX_NODES = 5_000_000
+ROWS_PER_DESCENT = 128
 
 
 class ForestSetting(NamedTuple):
@@ -41,11 +40,22 @@ class ForestSetting(NamedTuple):
 
 
 class ForestGrid(NamedTuple):
+    """The settings to try. With `sample_features`, a split sees about the square root of the feature count."""
+
     trees: int
     depth_limits: Sequence[int | None]
     leaf_sizes: Sequence[int]
     sample_features: bool
 
+    @property
+    def deepest(self) -> int:
+        return max(limit or FULL_DEPTH for limit in self.depth_limits)
+
+    def most_nodes(self, example_count: int) -> int:
+        """How many nodes the grown forests can have between them."""
+        leaves = (min(math.ceil(example_count / size), 2**self.deepest) for size in self.leaf_sizes)
+        return 2 * self.trees * sum(leaves)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -59,14 +69,20 @@ class Forest:
         return min(self.setting.max_depth or FULL_DEPTH, self.nodes["depth"].max())
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        feature, threshold, left, right, value = (
-            self.nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right", "value")
-        )
-        at = np.tile(np.flatnonzero(self.nodes["depth"] == 0)[:, None], len(features))
-        rows = np.arange(len(features))
-        for _ in range(self._levels):
-            at = np.where(features[rows, feature[at]] <= threshold[at], left[at], right[at])
-        return value[at].mean(axis=0)
+        """The mean of the trees' values for each row. A few rows at a time descend through all trees together."""
+        feature, threshold, value = (self.nodes[name].to_numpy() for name in ("feature", "threshold", "value"))
+        children = self.nodes[["left", "right"]].to_numpy().ravel()
+        roots, levels = np.flatnonzero(self.nodes["depth"] == 0), self._levels
+
+        def descend(rows: np.ndarray) -> np.ndarray:
+            at, row_starts = np.tile(roots[:, None], len(rows)), np.arange(len(rows)) * rows.shape[1]
+            for _ in range(levels):
+                goes_right = rows.take(row_starts + feature.take(at)) > threshold.take(at)
+                at = children.take(2 * at + goes_right)
+            return value.take(at).mean(axis=0)
+
+        chunks = np.array_split(features, math.ceil(len(features) / ROWS_PER_DESCENT))
+        return np.hstack([descend(rows) for rows in chunks])
 
     def impurity_importances(self, feature_count: int) -> list[float]:
         """Each feature's share of a tree's impurity reduction, averaged over the trees that split."""
@@ -75,6 +91,17 @@ class Forest:
         return (np.bincount(splits["feature"], shares, feature_count) / max(splits["tree"].nunique(), 1)).tolist()
 
 
+class _LeanModel(RandomForestRegressionModel):
+    # PySpark fills cached properties while listing a model's parameters. For this one that takes some seventy
+    # calls to the JVM per tree, which is longer than the fit.
+    trees = property(RandomForestRegressionModel.trees.func)
+
+
+class _LeanRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _LeanModel:
+        return _LeanModel(java_model)
+
+
 def grow_forests(examples: DataFrame, grid: ForestGrid, seed: int = SEED) -> list[Forest]:
     """One forest per setting, by depth limit and then leaf size; none if there are no examples.
 
@@ -84,31 +111,32 @@ def grow_forests(examples: DataFrame, grid: ForestGrid, seed: int = SEED) -> lis
     row_count, feature_count = examples.agg(F.count("*"), F.max(F.size("features"))).first()
     if row_count == 0:
         return []
+    if grid.most_nodes(row_count) > MAX_NODES:
+        raise ValueError(f"Forests of {row_count} examples could exceed {MAX_NODES} nodes; use larger leaves")
     examples = laid_out(examples.select("features", "label", "weight"), row_count)
     examples = examples.withColumn("features", array_to_vector("features"))
     features_per_split = round(math.sqrt(feature_count)) if grid.sample_features else feature_count
-    folder = scratch_folder(spark)
 
     def grow(leaf_size: int, share: int, trees: int) -> pd.DataFrame:
-        model = RandomForestRegressor(
+        learner = _LeanRegressor(
             numTrees=trees,
-            maxDepth=max(limit or FULL_DEPTH for limit in grid.depth_limits),
+            maxDepth=grid.deepest,
             minInstancesPerNode=leaf_size,
             minInfoGain=MIN_GAIN,
             featureSubsetStrategy=str(features_per_split),
+            bootstrap=False,
+            subsamplingRate=EXAMPLES_PER_TREE,
             weightCol="weight",
             cacheNodeIds=True,
             checkpointInterval=-1,
             seed=int(np.random.SeedSequence([seed, share]).generate_state(1)[0]),
-        ).fit(examples)
-        path = f"{folder}/leaf-{leaf_size}-share-{share}"
-        model.save(path)
-        return _saved_nodes(spark, path).assign(share=share)
+        )
+        return saved_nodes(spark, learner.fit(examples))
 
     def grow_forest(leaf_size: int) -> pd.DataFrame:
         fits = math.ceil(grid.trees * features_per_split / leaf_size / EFFORT_PER_FIT)
         shares = (partial(grow, leaf_size, share, len(range(share, grid.trees, fits))) for share in range(fits))
-        return _link_nodes(pd.concat(in_parallel(spark, shares)))
+        return link_nodes(in_parallel(spark, shares))
 
     grown = in_parallel(spark, (partial(grow_forest, size) for size in grid.leaf_sizes))
     return [
@@ -119,7 +147,7 @@ def grow_forests(examples: DataFrame, grid: ForestGrid, seed: int = SEED) -> lis
 
 
 def forest_predictions(spark: SparkSession, forests: Sequence[Forest], features: Column | str) -> Column:
-    """The forests' predictions as an array. A tree has fewer than two nodes per example, which bounds the broadcast."""
+    """The predictions of forests from `grow_forests`, as an array."""
     if not forests:
         return F.array().cast("array<double>")
     shared = spark.sparkContext.broadcast([(tuple(forest.setting), forest.nodes) for forest in forests])
@@ -128,36 +156,18 @@ def forest_predictions(spark: SparkSession, forests: Sequence[Forest], features:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         local = [Forest(ForestSetting(*setting), nodes) for setting, nodes in shared.value]
         for batch in batches:
-            chunks = np.array_split(np.stack(batch), math.ceil(len(batch) / ROWS_PER_DESCENT))
-            predictions = [np.column_stack([forest.predict(chunk) for forest in local]) for chunk in chunks]
-            yield pd.Series(list(np.vstack(predictions)))
+            rows = np.stack(batch)
+            yield pd.Series(list(np.column_stack([forest.predict(rows) for forest in local])))
 
     return predict(features)
 
 
-def _saved_nodes(spark: SparkSession, model_path: str) -> pd.DataFrame:
-    nodes = spark.read.parquet(f"{model_path}/data").select(
-        F.col("treeID").alias("tree"),
-        F.col("nodeData.id").alias("node"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.col("nodeData.prediction").alias("value"),
-        (F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0]).alias("reduction"),
-    )
-    return nodes.toArrow().to_pandas()
-
-
-def _link_nodes(nodes: pd.DataFrame) -> pd.DataFrame:
-    """Turns per-tree node numbers into row numbers, lets leaves point at themselves and adds each node's depth."""
-    nodes = nodes.sort_values(["share", "tree", "node"], ignore_index=True)
-    row = np.arange(len(nodes))
-    root = row - nodes["node"].to_numpy()
-    is_leaf = nodes["left"].to_numpy() < 0
-    left, right = (np.where(is_leaf, row, root + nodes[side]) for side in ("left", "right"))
-    depth, level = np.zeros(len(nodes), np.int8), row[row == root]
-    while len(parents := level[~is_leaf[level]]):
-        level = np.hstack([left[parents], right[parents]])
-        depth[level] = depth[parents[0]] + 1
-    return nodes.assign(tree=root, left=left, right=right, depth=depth).drop(columns=["share", "node"])
+def forest_prediction(spark: SparkSession, forest: Forest | None, features: Column | str) -> Column:
+    """One forest's prediction; null without a forest."""
+    return F.get(forest_predictions(spark, [forest] if forest else [], features), 0)
+
+
+def setting_columns(forest: Forest | None) -> list[Column]:
+    """The forest's `max_depth`, null if unlimited, and its `min_samples_leaf`."""
+    setting = forest.setting._asdict() if forest else dict.fromkeys(ForestSetting._fields)
+    return [F.lit(value).cast("int").alias(name) for name, value in setting.items()]

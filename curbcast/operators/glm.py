@@ -6,6 +6,7 @@ and about ten steps reach the optimum. MLlib fits one penalty at a time and cann
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.dates import TEST, TRAIN, VALIDATION
 from curbcast.functions.numeric import dot, vector_literal
-from curbcast.operators.passes import laid_out, sum_over_batches
+from curbcast.operators.passes import as_matrix, laid_out, sum_over_batches
 
 MAX_STEPS = 200
 STEP_TOLERANCE = 1e-6
 # The Hessian is dense and grows with the square of the coefficient count.
-MAX_COEFFICIENTS = 4096
+MAX_COEFFICIENTS = 2048
 
 
 class Family(NamedTuple):
@@ -52,36 +53,33 @@ class LinearModel:
 
 
 def fit_linear_models(
-    examples: DataFrame, family: Family, penalties: Sequence[float], penalise_intercept: bool = False
+    examples: DataFrame,
+    feature_count: int,
+    family: Family,
+    penalties: Sequence[float],
+    penalise_intercept: bool = False,
 ) -> list[LinearModel]:
     """One model per penalty, minimising the weighted sum of losses plus penalty / 2 times the squared coefficients.
 
-    `examples` has the columns `features` (a dense or sparse vector), `label` and `weight`. A logistic label may
-    be a share. The list is empty if there is nothing to learn: no rows, only zero counts, or a single class.
+    `examples` has the columns `features` (array<double>), `label` and `weight`. Sparse examples list only some
+    features, equally many in every row, and say in `positions` which ones. A logistic label may be a share.
+    The list is empty if there is nothing to learn: no rows, only zero counts, or a single class.
     """
-    vector = F.unwrap_udt("features")
-    examples = examples.select(
-        F.coalesce(vector["size"], F.size(vector["values"])).alias("size"),
-        F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, index: index)).alias("indices"),
-        vector["values"].alias("values"),
-        F.col("label").cast("double"),
-        F.col("weight").cast("double"),
-    )
-    row_count, feature_count, mean_label = examples.agg(
-        F.count("*"), F.max("size"), F.try_divide(F.sum(F.expr("weight * label")), F.sum("weight"))
-    ).first()
-    if mean_label is None or family.variance(mean_label) <= 0:
-        return []
     width = feature_count + 1
     if width > MAX_COEFFICIENTS:
         raise ValueError(f"{width} coefficients exceed the limit of {MAX_COEFFICIENTS}; collapse rare categories")
-    examples = laid_out(examples, row_count)
+    row_count, mean_label = examples.selectExpr("count(*)", "try_divide(sum(weight * label), sum(weight))").first()
+    if mean_label is None or family.variance(mean_label) <= 0:
+        return []
+    is_sparse = "positions" in examples.columns
+    columns = ["features", "double(label) AS label", "double(weight) AS weight", *(["positions"] if is_sparse else [])]
+    examples = laid_out(examples.selectExpr(*columns), row_count)
 
     def evaluate(trials: np.ndarray) -> np.ndarray:
         def batch_derivatives(batch: pa.RecordBatch) -> np.ndarray:
-            features, indices = np.zeros((batch.num_rows, feature_count)), batch["indices"]
-            features[indices.value_parent_indices(), indices.flatten()] = batch["values"].flatten()
-            return _derivatives(family, features, batch["label"].to_numpy(), batch["weight"].to_numpy(), trials)
+            features = as_matrix(batch["features"])
+            rows = _SparseRows(features, as_matrix(batch["positions"]), width) if is_sparse else _DenseRows(features)
+            return _derivatives(family, rows, batch["label"].to_numpy(), batch["weight"].to_numpy(), trials)
 
         return sum_over_batches(examples, batch_derivatives, (len(trials), 1 + width + width**2))
 
@@ -106,7 +104,7 @@ def poisson_errors_per_series(days: DataFrame, key: str, alphas: Sequence[float]
         spread = np.where(np.ptp(raw[train], axis=0) > 0, raw[train].std(axis=0), 1)
         features = (raw - raw[train].mean(axis=0)) / spread
         optima = _minimise(
-            lambda trials: _derivatives(POISSON, features[train], label[train], np.ones(train.sum()), trials),
+            partial(_derivatives, POISSON, _DenseRows(features[train]), label[train], np.ones(train.sum())),
             ridges=np.outer(alphas, [0] + [train.sum()] * raw.shape[1]),
             intercept=np.log(label[train].mean()),
         )
@@ -126,20 +124,55 @@ def poisson_errors_per_series(days: DataFrame, key: str, alphas: Sequence[float]
     return days.select(key, "split_name", "features", "label").groupBy(key).applyInPandas(fit_series, schema)
 
 
+class _DenseRows:
+    """A design matrix, with a leading 1 for the intercept, and the three products that Newton's method needs."""
+
+    def __init__(self, features: np.ndarray):
+        self.values = np.column_stack([np.ones(len(features)), features])
+
+    def times(self, coefficients: np.ndarray) -> np.ndarray:
+        return self.values @ coefficients
+
+    def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
+        return weights @ self.values
+
+    def weighted_products(self, weights: np.ndarray) -> np.ndarray:
+        return ((self.values.T * weights) @ self.values).ravel()
+
+
+class _SparseRows:
+    """The same for one-hot rows. The work grows with the few entries of a row instead of with the width."""
+
+    def __init__(self, features: np.ndarray, positions: np.ndarray, width: int):
+        self.values = np.column_stack([np.ones(len(features)), features])
+        self.positions = np.column_stack([np.zeros(len(positions), int), positions + 1])
+        self.width = width
+
+    def times(self, coefficients: np.ndarray) -> np.ndarray:
+        return (self.values * coefficients[self.positions]).sum(axis=1)
+
+    def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.positions.ravel(), (weights[:, None] * self.values).ravel(), self.width)
+
+    def weighted_products(self, weights: np.ndarray) -> np.ndarray:
+        cells = self.positions[:, :, None] * self.width + self.positions[:, None, :]
+        products = (weights[:, None] * self.values)[:, :, None] * self.values[:, None, :]
+        return np.bincount(cells.ravel(), products.ravel(), self.width**2)
+
+
 def _derivatives(
-    family: Family, features: np.ndarray, label: np.ndarray, weight: np.ndarray, trials: np.ndarray
+    family: Family, rows: _DenseRows | _SparseRows, label: np.ndarray, weight: np.ndarray, trials: np.ndarray
 ) -> np.ndarray:
     """Per trial (intercept first) one row: the unpenalised loss, its gradient and its flattened Hessian."""
-    design = np.column_stack([np.ones(len(features)), features])
-    rows = []
+    sums = []
     with np.errstate(over="ignore", invalid="ignore"):
         for trial in trials:
-            predictor = design @ trial
+            predictor = rows.times(trial)
             mean = family.mean(predictor)
             loss = weight @ (family.cumulant(predictor) - label * predictor)
-            scaled = design * np.sqrt(weight * family.variance(mean))[:, None]
-            rows.append(np.hstack([loss, (weight * (mean - label)) @ design, (scaled.T @ scaled).ravel()]))
-    return np.array(rows)
+            gradient = rows.weighted_sums(weight * (mean - label))
+            sums.append(np.hstack([loss, gradient, rows.weighted_products(weight * family.variance(mean))]))
+    return np.array(sums)
 
 
 def _minimise(evaluate: Callable[[np.ndarray], np.ndarray], ridges: np.ndarray, intercept: float) -> np.ndarray:

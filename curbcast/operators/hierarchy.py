@@ -6,14 +6,13 @@ the survivors are shuffled again until they fit one block. Every point takes par
 points the result is exactly Ward's.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.operators.kmeans import squared_distances
+from curbcast.operators.passes import apply_to_blocks, block_count, hashed_block
 from curbcast.session import materialize
 
 BLOCK_CLUSTERS = 2048
@@ -27,7 +26,7 @@ def ward_clusters(members: DataFrame, key: str, k: int, block_clusters: int = BL
     clusters = members.select(F.col(key).alias("node"), F.lit(1.0).alias("weight"), "point")
     levels, blocks = [], None
     while blocks != 1:
-        blocks = max(math.ceil(clusters.count() / block_clusters), 1)
+        blocks = block_count(clusters.count(), block_clusters)
         keep = k if blocks == 1 else block_clusters // SHRINK_FACTOR
         merged = materialize(_merge_blocks(clusters, blocks, keep, level=len(levels)))
         levels.append(merged.select("node", "parent"))
@@ -42,12 +41,8 @@ def ward_clusters(members: DataFrame, key: str, k: int, block_clusters: int = BL
 def _merge_blocks(clusters: DataFrame, blocks: int, keep: int, level: int) -> DataFrame:
     key_type = clusters.schema["node"].dataType.simpleString()
     schema = f"node {key_type}, parent {key_type}, weight double, point array<double>"
-    return (
-        clusters.withColumn("block", F.pmod(F.xxhash64("node", F.lit(level)), F.lit(blocks)))
-        .repartition(blocks, "block")
-        .groupBy("block")
-        .applyInPandas(lambda block: _merge_block(block, keep), schema)
-    )
+    blocked = clusters.withColumn("block", hashed_block(blocks, "node", F.lit(level)))
+    return apply_to_blocks(blocked, blocks, lambda block: _merge_block(block, keep), schema)
 
 
 def _merge_block(block: pd.DataFrame, keep: int) -> pd.DataFrame:

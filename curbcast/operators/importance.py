@@ -28,7 +28,7 @@ def permutation_importance(
     takers = trials.withColumn("slot", position_within(shuffle, day)).drop("value")
     random_order = position_within(shuffle, F.xxhash64(F.lit(seed), *shuffle, day), day)
     givers = trials.select(*shuffle, random_order.alias("slot"), "value")
-    swapped = F.transform("features", lambda own, index: F.when(index == F.col("position"), F.col("value")).otherwise(own))
+    swapped = F.expr("transform(features, (own, index) -> IF(index = position, value, own))")
     growth = F.abs(F.col("label") - predict(swapped)) - F.col("base_error")
     return (
         takers.join(givers, [*shuffle, "slot"])

@@ -1,14 +1,14 @@
 """K-means with many starts, for several k at once.
 
 MLlib's KMeans makes one start per fit, so 80 starts for each of seven k would take thousands of jobs. Here,
-after Bradley and Fayyad's "Refining initial points for k-means clustering" (1998):
+after Ailon, Jaiswal and Monteleoni's "Streaming k-means approximation" (2009):
 
-1. The distinct points are hashed into blocks of bounded size, and tasks run the starts on blocks in parallel.
-2. One pass over all points scores the solutions they found and keeps the best for each k.
-3. Lloyd passes over all points, shared by all k, refine these until hardly any point changes cluster.
+1. Blocks of points are condensed to weighted means, again and again, until a summary of bounded size is left.
+   Every point counts in it, and small groups that lie far out keep means of their own.
+2. Tasks run the starts on the summary in parallel. One pass over all points scores what they found.
+3. Lloyd passes over all points, shared by all k, refine the best until hardly any point changes cluster.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.operators.passes import as_matrix, sum_over_batches
+from curbcast.operators.passes import apply_to_blocks, as_matrix, block_count, hashed_block, sum_over_batches
 from curbcast.session import materialize
 from curbcast.settings import SEED
 
 STARTS = 80
 STARTS_PER_TASK = 10
-BLOCK_POINTS = 4096
+BLOCK_POINTS = 2048
+SHRINK_FACTOR = 4
 MAX_ITERATIONS = 300
 # Refinement ends once at most this share of the points is nearer to another cluster's mean than to its own.
 UNSETTLED_SHARE = 0.001
@@ -81,7 +82,12 @@ def fit_kmeans(
     """The best clustering found for each k, which may not exceed the number of distinct points."""
     if not ks:
         return []
-    candidates = _run_starts(points, ks, seed, block_points)
+    if block_points < SHRINK_FACTOR * max(ks):
+        raise ValueError(f"Blocks of {block_points} points are too small for {max(ks)} clusters")
+    summary = points
+    while summary.size > block_points:
+        summary = _condense(summary, seed, block_points)
+    candidates = _run_starts(summary, ks, seed)
     scored = [clustering for clustering, _ in _lloyd_pass(points.frame, candidates, candidates)]
     best = {k: min((found for found in scored if found.k == k), key=lambda found: found.within_ss) for k in ks}
     unsettled = [found for found in best.values() if not np.allclose(found.anchors, found.means, rtol=0, atol=1e-12)]
@@ -99,28 +105,43 @@ def fit_kmeans(
     return list(best.values())
 
 
-def _run_starts(points: DistinctPoints, ks: Sequence[int], seed: int, block_points: int) -> list[np.ndarray]:
-    """The best centres that each task finds for each k. Tasks share blocks if there are more tasks than blocks."""
-    blocks, tasks = math.ceil(points.size / block_points), STARTS // STARTS_PER_TASK
+def _condense(points: DistinctPoints, seed: int, block_points: int) -> DistinctPoints:
+    """Fewer points of the same total weight: in each block, the means of the points around well-spread seeds."""
+
+    def condense_block(block: pd.DataFrame) -> pd.DataFrame:
+        matrix, weights = _in_fixed_order(block)
+        keep = min(block_points // SHRINK_FACTOR, len(np.unique(matrix, axis=0)))
+        labels = _seed_labels(matrix, weights, keep, np.random.default_rng([seed, block["block"].iloc[0]]))
+        means = _cluster_means(matrix, weights, labels, keep)
+        return pd.DataFrame({"point": list(means), "weight": np.bincount(labels, weights)})
+
+    blocks = block_count(points.size, block_points)
+    blocked = points.frame.withColumn("block", hashed_block(blocks, "point"))
+    condensed = materialize(apply_to_blocks(blocked, blocks, condense_block, "point array<double>, weight double"))
+    return DistinctPoints(condensed, condensed.count())
+
+
+def _run_starts(summary: DistinctPoints, ks: Sequence[int], seed: int) -> list[np.ndarray]:
+    """The best centres that each task finds for each k, with its share of the starts."""
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
-        matrix, task = np.stack(block["point"]), block["task"].iloc[0]
-        order = np.lexsort(matrix.T)
-        matrix, weights = matrix[order], block["weight"].to_numpy(float)[order]
+        (matrix, weights), task = _in_fixed_order(block), block["block"].iloc[0]
         found = [_best_start(matrix, weights, k, np.random.default_rng([seed, task, k])) for k in ks]
         return pd.DataFrame({"task": task, "k": ks, "centres": [centres.ravel() for centres in found]})
 
-    solutions = (
-        points.frame.withColumn("block", F.pmod(F.xxhash64("point"), F.lit(blocks)))
-        .where(F.col("block") < tasks)
-        .withColumn("task", F.explode(F.sequence("block", F.lit(tasks - 1), F.lit(blocks))))
-        .repartition(2 * tasks, "task")
-        .groupBy("task")
-        .applyInPandas(search, "task bigint, k int, centres array<double>")
-    )
+    tasks = STARTS // STARTS_PER_TASK
+    copies = summary.frame.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    solutions = apply_to_blocks(copies, tasks, search, "task int, k int, centres array<double>")
     return [np.reshape(row.centres, (row.k, -1)) for row in sorted(solutions.collect())]
 
 
+def _in_fixed_order(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A block's points and weights, sorted so that seeded draws do not depend on the order of arrival."""
+    matrix = np.stack(block["point"])
+    order = np.lexsort(matrix.T)
+    return matrix[order], block["weight"].to_numpy(float)[order]
+
+
 def _lloyd_pass(
     points: DataFrame, anchor_sets: Sequence[np.ndarray], former_sets: Sequence[np.ndarray]
 ) -> list[tuple[Clustering, float]]:

@@ -1,16 +1,19 @@
-"""Passes over a frame in which every task does linear algebra on Arrow batches and Spark adds up the results."""
+"""Ways to hand NumPy bounded pieces of a frame, while Spark partitions the work and combines the results."""
 
 import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.session import materialize
 
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 30_000
+# The subtotals of more tasks than this are added up by a shuffle instead of being collected.
+MAX_COLLECTED_SUBTOTALS = 16
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -24,21 +27,39 @@ def laid_out(frame: DataFrame, row_count: int) -> DataFrame:
     Partition and order depend on the rows' values alone, so a seeded fit does not depend on how they arrived.
     """
     partitions = max(math.ceil(row_count / ROWS_PER_TASK), 1)
-    return materialize(frame.repartition(partitions, *frame.columns).sortWithinPartitions(*frame.columns))
+    fingerprinted = frame.withColumn("_fingerprint", F.xxhash64(*frame.columns))
+    arranged = fingerprinted.repartition(partitions, "_fingerprint").sortWithinPartitions("_fingerprint")
+    return materialize(arranged.select(frame.columns))
 
 
 def sum_over_batches(
-    frame: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+    stored: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of `statistics(batch)` over the frame. Only that one array is collected, however many tasks run."""
+    """The sum of `statistics(batch)` over a materialized frame. What is collected does not grow with the frame."""
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subtotal = sum((statistics(batch) for batch in batches if batch.num_rows), np.zeros(shape)).ravel()
         cells = np.flatnonzero(subtotal)
         yield pa.record_batch({"cell": cells, "amount": subtotal[cells]})
 
-    subtotals = frame.mapInArrow(partition_sum, "cell bigint, amount double")
-    sums = subtotals.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-    total = np.zeros(shape)
-    total.flat[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
-    return total
+    subtotals = stored.mapInArrow(partition_sum, "cell bigint, amount double")
+    if stored.rdd.getNumPartitions() > MAX_COLLECTED_SUBTOTALS:
+        subtotals = subtotals.groupBy("cell").agg(F.sum("amount").alias("amount"))
+    cells, amounts = (column.to_numpy() for column in subtotals.toArrow().columns)
+    return np.bincount(cells, amounts, math.prod(shape)).reshape(shape)
+
+
+def block_count(row_count: int, block_rows: int) -> int:
+    return max(math.ceil(row_count / block_rows), 1)
+
+
+def hashed_block(blocks: int, *identity: Column | str) -> Column:
+    """A block number below `blocks`. Rows of distinct identity fill the blocks evenly."""
+    return F.pmod(F.xxhash64(*identity), F.lit(blocks)).cast("int")
+
+
+def apply_to_blocks(
+    frame: DataFrame, blocks: int, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Applies the function to the rows of each `block`, a number below `blocks`. Every block gets its own task."""
+    return frame.repartitionById(blocks, "block").groupBy("block").applyInPandas(function, schema)

@@ -3,48 +3,81 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbcast.session import materialize
 
+# About what an ordinary task sorts.
+MAX_UNCUT_ROWS = 1_000_000
+RANGES_PER_PARTITION = 4
 
-def running_totals(frame: DataFrame, keys: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:
-    """Adds `running_<amount>`, summed up to and including each row, and the group's `total_<amount>`.
 
-    A window over the keys would sort each group in one task. Here the sorted rows are cut into ranges of
-    about equal size, whatever the sizes of the groups. Each range runs its own sum and adds the subtotals
-    of the ranges before it. `order` must not tie within a group, so aggregate equal values first.
-    """
-    ranged = frame.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
-    # Range borders come from sampling. The checkpoint pins them for the two reads below.
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+def running_totals(
+    frame: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """Adds `running_<amount>`, summed in order of `value` up to each row, and the group's `total_<amount>`.
+
+    A window over the keys sorts each group in one task, so it is used only if the frame is counted and found
+    small. Otherwise the values are cut into ranges of about equal size, whatever the sizes of the groups. Each
+    range runs its own sum and adds the subtotals of the ranges before it.
 
-    across = Window.partitionBy(*keys).orderBy("_range")
+    The value is a number that is never null and does not repeat within a group: aggregate equal values first.
+    """
+    frame = materialize(frame)
+    order = F.desc if descending else F.asc
+    ranges = _range_count(frame)
+    if ranges <= 1:
+        return frame.withColumns(window_totals(Window.partitionBy(*keys).orderBy(order(value)), amounts))
+
+    cutter = QuantileDiscretizer(inputCol=value, outputCol="_range", numBuckets=ranges, relativeError=0.25 / ranges)
+    # As one struct, keys that are null still join, and the join and the window share a shuffle.
+    ranged = cutter.fit(frame).transform(frame).withColumn("_stretch", F.struct(*keys, F.col("_range").cast("int")))
+    across = Window.partitionBy(*keys).orderBy(order("_range"))
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stretch = F.struct(*keys, "_range").alias("_stretch")
     offsets = (
-        ranged.groupBy(*keys, "_range")
+        ranged.groupBy(*keys, "_range", "_stretch")
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            stretch,
+            "_stretch",
             *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
+            *(F.sum(name).over(_whole(across)).alias(f"total_{name}") for name in amounts),
         )
     )
-    within = Window.partitionBy("_stretch").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.select("*", stretch)
-        .join(offsets, "_stretch")
-        .select(
-            *frame.columns,
-            *((F.col(f"_before_{name}") + F.sum(name).over(within)).alias(f"running_{name}") for name in amounts),
-            *(f"total_{name}" for name in amounts),
-        )
+    within = _so_far(Window.partitionBy("_stretch", *keys).orderBy(order(value)))
+    return ranged.join(offsets, "_stretch").select(
+        *frame.columns,
+        *((F.col(f"_before_{name}") + F.sum(name).over(within)).alias(f"running_{name}") for name in amounts),
+        *(f"total_{name}" for name in amounts),
     )
 
 
+def window_totals(window: WindowSpec, amounts: Sequence[str]) -> dict[str, Column]:
+    """The columns of `running_totals` from one ordered window. For groups of bounded size."""
+    return {
+        **{f"running_{name}": F.sum(name).over(_so_far(window)) for name in amounts},
+        **{f"total_{name}": F.sum(name).over(_whole(window)) for name in amounts},
+    }
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _range_count(frame: DataFrame) -> int:
+    """One range for a small frame, else enough to keep every task of a shuffle evenly filled."""
+    if frame.count() <= MAX_UNCUT_ROWS:
+        return 1
+    spark = frame.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), frame.rdd.getNumPartitions())
+    return RANGES_PER_PARTITION * partitions
+
+
 class Levels(NamedTuple):
     """Evenly spaced quantile levels `(first + stride * step) / scale`, kept as whole numbers to stay exact."""
 
@@ -95,6 +128,6 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, levels: L
         .groupBy(*keys, F.col(value).alias("value"))
         .agg(F.count("*").alias("rows"))
     )
-    ranked = running_totals(counted, keys, F.col("value"), ["rows"])
+    ranked = running_totals(counted, keys, "value", ["rows"])
     ranked = ranked.withColumn("rows_below", F.col("running_rows") - F.col("rows"))
     return quantiles_from_ranks(ranked, keys, levels).select(*keys, "step", "quantile")

@@ -15,9 +15,9 @@ def rows_earlier(measure: str, steps: int, day: str, keys: Sequence[str]) -> Col
     return F.lag(measure, steps).over(_in_date_order(day, keys))
 
 
-def days_earlier(measure: str, steps: int, day: str, keys: Sequence[str]) -> Column:
-    """The measure from that many calendar days earlier; null if the series lacks that day."""
-    return F.max(measure).over(_in_date_order(day, keys).rangeBetween(-steps, -steps))
+def follows_without_gap(steps: int, day: str, keys: Sequence[str]) -> Column:
+    """Whether the series has all of that many calendar days before the row's own."""
+    return F.datediff(day, rows_earlier(day, steps, day, keys)).eqNullSafe(steps)
 
 
 def trailing_sum(measure: str, days: int, day: str, keys: Sequence[str]) -> Column:

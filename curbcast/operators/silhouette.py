@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from curbcast.functions.numeric import dot, ratio_or_zero
 from curbcast.operators.kmeans import squared_distances
 from curbcast.operators.lookup import lookup_join
+from curbcast.operators.passes import apply_to_blocks, block_count, hashed_block
+from curbcast.operators.selection import stack
 from curbcast.session import materialize
 from curbcast.settings import SEED
 
-BLOCK_MEMBERS = 8192
+BLOCK_MEMBERS = 4096
 ROWS_PER_PRODUCT = 128
 PEERS_PER_CLUSTER = 4096
 
@@ -34,7 +36,8 @@ def silhouettes(members: DataFrame, key: str, block_members: int = BLOCK_MEMBERS
     is 0 for a lone member and null if there is no other cluster.
     """
     members = members.select(F.col(key).alias("member"), "point", "labels")
-    return _measure(members, members.withColumn("weight", F.lit(1.0)), block_members).withColumnRenamed("member", key)
+    blocks = block_count(members.count(), block_members)
+    return _measure(members, blocks, members.withColumn("weight", F.lit(1.0)), blocks).withColumnRenamed("member", key)
 
 
 def estimate_silhouettes(
@@ -45,39 +48,43 @@ def estimate_silhouettes(
     Members far from their cluster's mean move mean distances most, so they are drawn with higher odds and
     weigh less (Chechik, Cohen and Kaplan, "Average distance queries through weighted samples", 2015).
     """
+    member_count = members.count()
+    if member_count <= peers_per_cluster:
+        return silhouettes(members, key)
     members = members.select(F.col(key).alias("member"), "point", "labels")
+    peers = materialize(members.join(_draw_peers(members, peers_per_cluster, seed), "member"))
+    member_blocks, peer_blocks = (block_count(count, BLOCK_MEMBERS) for count in (member_count, peers.count()))
+    return _measure(members, member_blocks, peers, peer_blocks).withColumnRenamed("member", key)
+
+
+def _draw_peers(members: DataFrame, peers_per_cluster: int, seed: int) -> DataFrame:
+    """The drawn members, each with the inverse of its odds as `weight`."""
     cluster = ["grouping", "label"]
     placed = members.select("member", "point", F.posexplode("labels").alias(*cluster))
     centres = placed.groupBy(*cluster).agg(vector_to_array(Summarizer.mean(array_to_vector("point"))).alias("centre"))
     offset = F.zip_with("point", "centre", lambda value, mean: value - mean)
-    radii = lookup_join(placed, centres, cluster).select("member", *cluster, F.sqrt(dot(offset, offset)).alias("radius"))
+    radii = lookup_join(placed, centres, cluster).withColumn("radius", F.sqrt(dot(offset, offset)))
     totals = radii.groupBy(*cluster).agg(F.count("*").alias("size"), F.sum("radius").alias("radii"))
     odds = F.least(peers_per_cluster * F.greatest(1 / F.col("size"), ratio_or_zero("radius", "radii")), F.lit(1.0))
     draw = F.pmod(F.xxhash64("member", F.lit(seed)), F.lit(2**52)) / 2**52
-    drawn = lookup_join(radii, totals, cluster).where(draw < odds).groupBy("member").agg((1 / F.max(odds)).alias("weight"))
-    return _measure(members, materialize(members.join(drawn, "member")), BLOCK_MEMBERS).withColumnRenamed("member", key)
+    drawn = lookup_join(radii.select("member", *cluster, "radius"), totals, cluster).where(draw < odds)
+    return drawn.groupBy("member").agg((1 / F.max(odds)).alias("weight"))
 
 
-def _measure(members: DataFrame, peers: DataFrame, block_members: int) -> DataFrame:
-    blocks = {
-        "member_block": max(math.ceil(members.count() / block_members), 1),
-        "peer_block": max(math.ceil(peers.count() / block_members), 1),
-    }
+def _measure(members: DataFrame, member_blocks: int, peers: DataFrame, peer_blocks: int) -> DataFrame:
+    blocks = {"member_block": member_blocks, "peer_block": peer_blocks}
 
     def tiled(side: DataFrame, own: str, opposite: str) -> DataFrame:
-        side = side.withColumn(own, F.pmod(F.hash("member"), F.lit(blocks[own])))
+        side = side.withColumn(own, hashed_block(blocks[own], "member"))
         side = side.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.lit(blocks[opposite] - 1))))
-        return side.withColumn("is_peer", F.lit(own == "peer_block"))
+        tile = F.col("member_block") * peer_blocks + F.col("peer_block")
+        return side.withColumns({"block": tile, "is_peer": F.lit(own == "peer_block")})
 
+    tiles = stack([tiled(members, "member_block", "peer_block"), tiled(peers, "peer_block", "member_block")])
     key_type = members.schema["member"].dataType.simpleString()
+    schema = f"member {key_type}, grouping int, label int, peer_label int, distance double, peers double"
     sums = (
-        tiled(members, "member_block", "peer_block")
-        .unionByName(tiled(peers, "peer_block", "member_block"), allowMissingColumns=True)
-        .repartition(math.prod(blocks.values()), *blocks)
-        .groupBy(*blocks)
-        .applyInPandas(
-            _distance_sums, f"member {key_type}, grouping int, label int, peer_label int, distance double, peers double"
-        )
+        apply_to_blocks(tiles, member_blocks * peer_blocks, _distance_sums, schema)
         .groupBy("member", "grouping", "label", "peer_label")
         .agg(F.try_divide(F.sum("distance"), F.sum("peers")).alias("mean_distance"))
     )
@@ -97,7 +104,7 @@ def _silhouette(own: Column, other: Column) -> Column:
 
 
 def _distance_sums(tile: pd.DataFrame) -> pd.DataFrame:
-    """Per member and cluster: the weighted sum of distances to this tile's peers other than itself, and their weight."""
+    """Per member and cluster: the weighted sum of distances to the tile's other peers, and their weight."""
     members, peers = tile[~tile["is_peer"]], tile[tile["is_peer"]]
     if members.empty or peers.empty:
         return pd.DataFrame()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.dates import day_of, in_snow_season
 from curbcast.functions.numeric import sum_if, whole_number_above
 from curbcast.functions.requests import requested_in_years
-from curbcast.operators.correlation import centred_rank, correlation
+from curbcast.operators.correlation import centred_rank, correlation, counted_rank
 from curbcast.operators.regression import error_metrics
 from curbcast.plans.snow.days import HIGH_DEMAND_QUANTILE
 from curbcast.settings import ANALYSIS_WINDOW, LAST_TRAINING_YEAR, TEST_WINDOW, TRAINING_WINDOW
@@ -56,20 +56,22 @@ def weather_sensitivity(requests: DataFrame, weather_daily: DataFrame) -> DataFr
         .withColumn("value", F.nanvl("value", F.lit(None)))
         .select(F.col("time").alias("request_day"), "measure", centred_rank("value", ["measure"]).alias("measure_rank"))
     )
-    x, y = F.col("measure_rank"), F.col("rank_among_busy")
-    per_measure = measures.groupBy("measure").agg(F.count(x).alias("days"), F.sum(x * x).alias("measure_squares"))
+    per_measure = measures.groupBy("measure").agg(
+        F.expr("count(measure_rank) AS days"), F.expr("sum(measure_rank * measure_rank) AS measure_squares")
+    )
     busy_days = (
         service_days(requests)
         .join(measures, "request_day")
-        .withColumn("request_count", F.when(x.isNotNull(), F.col("request_count")))
-        .withColumn("rank_among_busy", centred_rank("request_count", pair))
+        .groupBy(*pair, "request_count")
+        .agg(F.count("measure_rank").alias("rows"), F.sum("measure_rank").alias("measure_ranks"))
+        .withColumn("rank_among_busy", counted_rank("request_count", pair))
         .groupBy(*pair)
         .agg(
-            F.count("request_count").cast("double").alias("busy"),
-            sum_if(x.isNotNull(), "request_count").alias("requests"),
-            F.sum(x).alias("measure_ranks"),
-            F.sum(x * y).alias("products"),
-            F.sum(y * y).alias("squares"),
+            F.expr("double(sum(rows)) AS busy"),
+            F.expr("sum(rows * request_count) AS requests"),
+            F.expr("sum(measure_ranks) AS measure_ranks"),
+            F.expr("sum(measure_ranks * rank_among_busy) AS products"),
+            F.expr("sum(rows * rank_among_busy * rank_among_busy) AS squares"),
         )
     )
     # Among all days, a busy day's centred rank rises by idle / 2, and every idle day has the rank -busy / 2.
@@ -84,7 +86,9 @@ def baseline_errors(community_snow_counts: DataFrame) -> DataFrame:
     day, count = F.col("request_day"), F.col("request_count")
     in_training = F.year(day) <= LAST_TRAINING_YEAR
     training_days = {month: sum(monthrange(year, month)[1] for year in TRAINING_WINDOW.years) for month in range(1, 13)}
-    monthly_means = (sum_if(in_training & (F.month(day) == month), count) / days for month, days in training_days.items())
+    monthly_means = (
+        sum_if(in_training & (F.month(day) == month), count) / days for month, days in training_days.items()
+    )
     communities = (
         community_snow_counts.dropna(subset="comm_code")
         .groupBy("comm_code", day)

@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from curbcast.operators.correlation import feature_correlations
 from curbcast.operators.glm import poisson_errors_per_series
 from curbcast.operators.selection import position_within
-from curbcast.operators.series import days_earlier
 from curbcast.plans.snow.counts import POISSON_ALPHAS
 from curbcast.plans.snow.daily import WEATHER_FEATURES, daily_features
 from curbcast.plans.snow.days import feature_vector, season_days
 
 
 def site_features(site_weather: DataFrame, community_snow_counts: DataFrame, communities: DataFrame) -> DataFrame:
-    """The daily table of every site, counting the requests of its communities. Lags follow the calendar across gaps."""
+    """The daily table of every site, counting the requests of its communities. Lags go by calendar days."""
     counts = community_snow_counts.join(communities.select("comm_code", "site_id"), "comm_code")
-    return daily_features(site_weather, counts, ["site_id"], days_earlier)
+    return daily_features(site_weather, counts, ["site_id"], lags_cross_gaps=False)
 
 
 def site_correlations(site_daily: DataFrame) -> DataFrame:

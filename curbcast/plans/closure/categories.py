@@ -58,10 +58,9 @@ def collapse(frame: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def category_drift(extract: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per year and dimension: what was never seen in training, and what falls outside the vocabulary."""
     unseen = F.min("year").over(Window.partitionBy("dimension", "category")) > LAST_TRAINING_YEAR
-    outside = F.coalesce(
-        *(F.when(F.col("dimension") == name, ~F.col("category").isin(list(known))) for name, known in vocabulary.items()),
-        "unseen",
-    )
+    outside = F.col("unseen")
+    for name, known in vocabulary.items():
+        outside = F.when(F.col("dimension") == name, ~F.col("category").isin(list(known))).otherwise(outside)
     return (
         category_volumes(extract)
         .withColumn("unseen", unseen)

@@ -1,87 +1,113 @@
 """Encoding requests for the closure models: one-hot categories, then the standardised month and weekday."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.dates import SPLITS, TRAIN, in_split
+from curbcast.functions.dates import SPLITS, in_split
 from curbcast.functions.numeric import sum_if
 from curbcast.functions.requests import CATEGORY_COLUMNS
 from curbcast.operators.glm import MAX_COEFFICIENTS
-from curbcast.operators.scaling import Scaler, fit_scaler
-from curbcast.plans.closure.examples import NUMERIC_COLUMNS
-from curbcast.session import in_parallel, small_table
+from curbcast.session import small_table
+
+NUMERIC_COLUMNS = ("month", "day_of_week")
+PREDICTORS = (*NUMERIC_COLUMNS, *CATEGORY_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The values that each category column takes in training, and the scaling of the numeric columns."""
+    """The values that each category column takes in training, and each numeric column's centre and spread."""
 
     levels: dict[str, list[str]]
-    scaler: Scaler
+    scaling: dict[str, tuple[float, float]]
 
     @classmethod
-    def learn(cls, examples: DataFrame) -> "Encoding":
-        training = examples.where(in_split(TRAIN))
-        distinct = training.unpivot([], list(CATEGORY_COLUMNS), "dimension", "category").distinct()
-        seen, scaler = in_parallel(
-            examples.sparkSession,
-            [lambda: distinct.take(MAX_COEFFICIENTS), lambda: fit_scaler(training, _numeric_vector())],
+    def learn(cls, training: DataFrame) -> "Encoding":
+        """Learn both from one count of every predictor's values. A row stands for its number of `rows`."""
+        counted = (
+            training.select("rows", *(F.col(name).cast("string") for name in PREDICTORS))
+            .unpivot("rows", list(PREDICTORS), "column", "value")
+            .groupBy("column", "value")
+            .sum("rows")
+            .take(MAX_COEFFICIENTS)
+        )
+        if len(counted) == MAX_COEFFICIENTS:
+            raise ValueError(f"The predictors have {MAX_COEFFICIENTS} values or more; one must hold free text")
+        counts = {name: {value: rows for column, value, rows in counted if column == name} for name in PREDICTORS}
+        return cls(
+            {name: sorted(counts[name]) for name in CATEGORY_COLUMNS},
+            {name: _center_and_spread(counts[name]) for name in NUMERIC_COLUMNS if counts[name]},
         )
-        if len(seen) == MAX_COEFFICIENTS:
-            raise ValueError(f"The category columns have {MAX_COEFFICIENTS} values or more; one must hold free text")
-        levels = {name: sorted(row.category for row in seen if row.dimension == name) for name in CATEGORY_COLUMNS}
-        return cls(levels, scaler)
 
     def features(self) -> list[tuple[str, float, float]]:
         """Name, centre and spread of each feature, in the order of the encoded vector."""
         indicators = [(f"cat__{name}_{level}", 0.0, 1.0) for name in CATEGORY_COLUMNS for level in self.levels[name]]
-        numeric_names = (f"num__{name}" for name in NUMERIC_COLUMNS)
-        return [*indicators, *zip(numeric_names, self.scaler.centers, self.scaler.spreads, strict=False)]
-
-    def scaled_numbers(self) -> Column:
-        return self.scaler.standardise(_numeric_vector())
-
-    def encode(self, frame: DataFrame) -> DataFrame:
-        """Adds the sparse vector `features`. A value that training did not have sets none of its column's features."""
-        positions, indicators = ([f"_{name}_{part}" for name in CATEGORY_COLUMNS] for part in ("position", "one_hot"))
-        numbers = [f"_{name}_scaled" for name in NUMERIC_COLUMNS]
-        indexed = frame.select(
-            "*",
-            *map(self._position, CATEGORY_COLUMNS, positions),
-            *(self.scaled_numbers()[index].alias(name) for index, name in enumerate(numbers)),
-        )
-        one_hot = OneHotEncoder(inputCols=positions, outputCols=indicators).fit(indexed).transform(indexed)
+        return indicators + [(f"num__{name}", *self.scaling[name]) for name in NUMERIC_COLUMNS if name in self.scaling]
+
+    def scaled(self, name: str) -> Column:
+        center, spread = self.scaling[name]
+        return (F.col(name) - center) / spread
+
+    def with_entries(self, frame: DataFrame) -> DataFrame:
+        """Adds the encoding in sparse form: one entry of `positions` and `features` per predictor.
+
+        A value that training did not have sets none of its column's features, so its entry is 0.
+        """
+        positions, values, start = [], [], 0
+        for name in CATEGORY_COLUMNS:
+            place = self._place(name)
+            positions.append(start + F.greatest(place - 1, F.lit(0)))
+            values.append((place > 0).cast("double"))
+            start += len(self.levels[name])
+        for position, name in enumerate(NUMERIC_COLUMNS, start):
+            positions.append(F.lit(position))
+            values.append(self.scaled(name))
+        return frame.withColumns({"positions": F.array(*positions), "features": F.array(*values)})
+
+    def with_vectors(self, frame: DataFrame) -> DataFrame:
+        """Adds the same encoding as the MLlib vector `features`."""
+        columns, indexes, indicators = [], [], []
+        for name in CATEGORY_COLUMNS:
+            # Unseen values take one more index, which the one-hot encoder drops.
+            size = len(self.levels[name]) + 1
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
+            columns.append(F.pmod(self._place(name) - 1, F.lit(size)).alias(f"_{name}_index", metadata=nominal))
+            indexes.append(f"_{name}_index")
+            indicators.append(f"_{name}_one_hot")
+        numbers = {f"_{name}_scaled": self.scaled(name) for name in NUMERIC_COLUMNS}
+        indexed = frame.select("*", *columns).withColumns(numbers)
+        one_hot = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(indexed).transform(indexed)
         assembled = VectorAssembler(inputCols=[*indicators, *numbers], outputCol="features").transform(one_hot)
         return assembled.select(*frame.columns, "features")
 
-    def _position(self, column: str, alias: str) -> Column:
-        """The value's place among the levels. Unseen values take one more place, which the one-hot encoder drops."""
-        places = len(self.levels[column]) + 1
-        position = F.pmod(F.array_position(F.lit(self.levels[column]), F.col(column)) - 1, F.lit(places))
-        return position.alias(alias, metadata={"ml_attr": {"type": "nominal", "num_vals": places}})
+    def _place(self, name: str) -> Column:
+        """The value's place among the column's levels, from 1; 0 if training did not have it."""
+        return F.array_position(F.lit(self.levels[name]), F.col(name)).cast("int")
 
 
-def encoded_totals(examples: DataFrame, encoding: Encoding) -> DataFrame:
-    """Each feature's centre and spread, and its request-weighted sum in every split."""
+def encoded_totals(kinds: DataFrame, encoding: Encoding) -> DataFrame:
+    """Each feature's centre and spread, and its request-weighted sum in every split of `RequestKinds.frame`."""
     features = small_table(
-        examples.sparkSession,
+        kinds.sparkSession,
         [(position, *feature) for position, feature in enumerate(encoding.features())],
         "position int, feature string, center double, spread double",
     )
     if not encoding.features():
         return features.drop("position").withColumns({f"{split}_sum": F.lit(0.0) for split in SPLITS})
-    vector = F.unwrap_udt("features")
     sums = (
-        encoding.encode(examples)
-        .select("split_name", "sample_weight", vector["indices"].alias("indices"), F.posexplode(vector["values"]))
-        .groupBy(F.coalesce(F.col("indices")[F.col("pos")], "pos").alias("position"))
-        .agg(*(sum_if(in_split(split), F.expr("sample_weight * col")).alias(f"{split}_sum") for split in SPLITS))
+        encoding.with_entries(kinds)
+        .select("*", F.posexplode("positions").alias("entry", "position"))
+        .withColumn("amount", F.expr("(positive + negative) * features[entry]"))
+        .groupBy("position")
+        .agg(*(sum_if(in_split(split), "amount").alias(f"{split}_sum") for split in SPLITS))
     )
-    return features.join(sums, "position", "left").drop("position").fillna(0.0)
+    return features.join(sums, "position").drop("position")
 
 
-def _numeric_vector() -> Column:
-    return F.array(*NUMERIC_COLUMNS).cast("array<double>")
+def _center_and_spread(counts: dict[str, int]) -> tuple[float, float]:
+    """Mean and population standard deviation of counted whole numbers. A constant gets spread 1."""
+    rows, total, squares = (sum(count * int(value) ** power for value, count in counts.items()) for power in range(3))
+    return total / rows, math.sqrt(rows * squares - total**2) / rows or 1.0

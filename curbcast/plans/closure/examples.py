@@ -1,18 +1,17 @@
 """From grouped closure outcomes to weighted training examples. Requests are never expanded back to one row each."""
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.dates import TRAIN, in_split, split_of
-from curbcast.functions.requests import CATEGORY_COLUMNS
 from curbcast.plans.closure.categories import Vocabulary, collapse, learn_vocabulary
+from curbcast.plans.closure.encoding import PREDICTORS, Encoding
 from curbcast.plans.ingest.extracts import CLOSURE_KEYS
 from curbcast.session import in_parallel, materialize
-
-NUMERIC_COLUMNS = ("month", "day_of_week")
-PREDICTORS = (*NUMERIC_COLUMNS, *CATEGORY_COLUMNS)
+from curbcast.settings import LAST_TRAINING_YEAR
 
 
 def split_summary(extract: DataFrame) -> DataFrame:
@@ -39,65 +38,72 @@ def split_summary(extract: DataFrame) -> DataFrame:
     )
 
 
-class ClosureData(NamedTuple):
-    """The closure extract with what its training years determine: the vocabulary and the class factors."""
+class ClassFactors(NamedTuple):
+    """What a quick and a slow request weigh if both classes weigh the same in training; None for an absent class."""
 
-    extract: DataFrame
-    vocabulary: Vocabulary
-    quick_factor: float | None
-    slow_factor: float | None
+    quick: float | None
+    slow: float | None
 
     @classmethod
-    def of(cls, extract: DataFrame) -> "ClosureData":
-        extract = materialize(extract)
-        vocabulary, factors = in_parallel(
-            extract.sparkSession,
-            [lambda: learn_vocabulary(extract), lambda: split_summary(extract).select("quick_factor", "slow_factor").first()],
-        )
-        return cls(extract, vocabulary, *(factors or (None, None)))
+    def learn(cls, extract: DataFrame) -> "ClassFactors":
+        training = extract.where(F.col("year") <= LAST_TRAINING_YEAR)
+        requests, *class_sizes = training.selectExpr("sum(n)", "sum(quick)", "sum(n - quick)").first()
+        return cls(*(requests / (2 * size) if size else None for size in class_sizes))
 
     @property
     def has_both_classes(self) -> bool:
-        return None not in (self.quick_factor, self.slow_factor)
-
-    def examples(self) -> DataFrame:
-        """Each group as up to two rows, one per outcome, weighted by its requests and again to balance the classes."""
-        outcomes = F.posexplode(F.array("quick", F.col("n") - F.col("quick"))).alias("target_slow", "sample_weight")
-        return (
-            collapse(self.extract, self.vocabulary)
-            .select(split_of("year").alias("split_name"), *CLOSURE_KEYS, outcomes)
-            .where(F.col("sample_weight") > 0)
-            .withColumn("balanced_weight", self._balanced_weight())
-        )
+        return None not in self
+
+
+def weighted_examples(extract: DataFrame) -> DataFrame:
+    """Each group as up to two rows, one per outcome, weighted by its requests and again to balance the classes."""
+    groups, _, factors = _collapsed_groups(extract)
+    outcomes = F.posexplode(F.array("quick", F.col("n") - F.col("quick"))).alias("target_slow", "sample_weight")
+    factor = F.when(F.col("target_slow") == 1, factors.slow).otherwise(factors.quick).cast("double")
+    return (
+        groups.select("split_name", *CLOSURE_KEYS, outcomes)
+        .where(F.col("sample_weight") > 0)
+        .withColumn("balanced_weight", F.col("sample_weight") * factor)
+    )
+
 
-    def kinds(self) -> DataFrame:
-        """The examples merged where no model can tell them apart: one row per split and combination of predictors.
-
-        As the metric operators expect, `positive` and `negative` weigh the slow and the quick requests, and
-        `rows` counts the examples that were merged.
-        """
-        target, requests = F.col("target_slow"), F.col("sample_weight").cast("double")
-        return (
-            self.examples()
-            .groupBy("split_name", *PREDICTORS)
-            .agg(
-                F.sum(target * requests).alias("positive"),
-                F.sum((1 - target) * requests).alias("negative"),
-                F.count("*").alias("rows"),
+@dataclass(frozen=True)
+class RequestKinds:
+    """The weighted examples merged where no model can tell them apart, with all that training determines.
+
+    `frame` has one row per split and combination of predictors, so the vocabulary bounds its size. As the metric
+    operators expect, `positive` and `negative` weigh the slow and the quick requests, and `rows` counts the
+    examples that were merged.
+    """
+
+    frame: DataFrame
+    vocabulary: Vocabulary
+    factors: ClassFactors
+    encoding: Encoding
+
+    @classmethod
+    def of(cls, extract: DataFrame) -> "RequestKinds":
+        groups, vocabulary, factors = _collapsed_groups(extract)
+        frame = materialize(
+            groups.groupBy("split_name", *PREDICTORS).agg(
+                F.expr("double(sum(n - quick)) AS positive"),
+                F.expr("double(sum(quick)) AS negative"),
+                F.expr("count_if(quick < n) + count_if(quick > 0) AS rows"),
             )
         )
+        return cls(frame, vocabulary, factors, Encoding.learn(frame.where(in_split(TRAIN))))
 
-    def training_rows(self) -> DataFrame:
-        """The training examples merged across years, with the `label` and balanced `weight` that models learn from."""
-        merged = (
-            self.examples()
-            .where(in_split(TRAIN))
-            .groupBy(*PREDICTORS, "target_slow")
-            .agg(F.sum("sample_weight").alias("sample_weight"))
-        )
-        label = F.col("target_slow").cast("double")
-        return merged.select(*PREDICTORS, label.alias("label"), self._balanced_weight().alias("weight"))
+    def training_examples(self) -> DataFrame:
+        """The training kinds with their balanced `weight`, and its slow share as `label`. Needs both classes."""
+        slow, quick = F.col("positive") * self.factors.slow, F.col("negative") * self.factors.quick
+        training = self.frame.where(in_split(TRAIN))
+        return training.select(*PREDICTORS, (slow / (slow + quick)).alias("label"), (slow + quick).alias("weight"))
 
-    def _balanced_weight(self) -> Column:
-        factor = F.when(F.col("target_slow") == 1, self.slow_factor).otherwise(self.quick_factor)
-        return F.col("sample_weight") * factor.cast("double")
+
+def _collapsed_groups(extract: DataFrame) -> tuple[DataFrame, Vocabulary, ClassFactors]:
+    """The extract with its `split_name` and rare categories pooled, and what was learned from the training years."""
+    extract = materialize(extract)
+    vocabulary, factors = in_parallel(
+        extract.sparkSession, [lambda: learn_vocabulary(extract), lambda: ClassFactors.learn(extract)]
+    )
+    return collapse(extract, vocabulary).withColumn("split_name", split_of("year")), vocabulary, factors

@@ -11,11 +11,10 @@ from curbcast.functions.numeric import sigmoid, total_of
 from curbcast.functions.requests import CATEGORY_COLUMNS
 from curbcast.operators.classification import score_curve
 from curbcast.operators.glm import LOGISTIC, LinearModel, fit_linear_models
-from curbcast.operators.scaling import Scaler
 from curbcast.operators.thresholds import best_thresholds
 from curbcast.plans.closure.categories import Vocabulary, collapse
-from curbcast.plans.closure.encoding import Encoding
-from curbcast.plans.closure.examples import NUMERIC_COLUMNS, ClosureData
+from curbcast.plans.closure.encoding import NUMERIC_COLUMNS, Encoding
+from curbcast.plans.closure.examples import RequestKinds
 from curbcast.plans.ingest.extracts import with_submission_dates
 from curbcast.session import small_table
 from curbcast.sources.published import PublishedTable, publish
@@ -25,7 +24,7 @@ C_VALUE = 0.5
 
 STORED_MODEL_SCHEMA = (
     "vocabulary map<string, array<string>>, levels map<string, array<string>>, "
-    "centers array<double>, spreads array<double>, intercept double, coefficients array<double>"
+    "scaling map<string, struct<center: double, spread: double>>, intercept double, coefficients array<double>"
 )
 
 
@@ -38,14 +37,13 @@ class RiskModel:
     linear: LinearModel
 
     @classmethod
-    def fit(cls, data: ClosureData, encoding: Encoding | None = None) -> "RiskModel | None":
+    def fit(cls, kinds: RequestKinds) -> "RiskModel | None":
         """The model of the training years; None if they lack slow or quick requests."""
-        if not data.has_both_classes:
+        if not kinds.factors.has_both_classes:
             return None
-        encoding = encoding or Encoding.learn(data.examples())
-        examples = encoding.encode(data.training_rows())
-        (linear,) = fit_linear_models(examples, LOGISTIC, [1 / C_VALUE], penalise_intercept=True)
-        return cls(data.vocabulary, encoding, linear)
+        examples, feature_count = kinds.encoding.with_entries(kinds.training_examples()), len(kinds.encoding.features())
+        (linear,) = fit_linear_models(examples, feature_count, LOGISTIC, [1 / C_VALUE], penalise_intercept=True)
+        return cls(kinds.vocabulary, kinds.encoding, linear)
 
     def score(self, collapsed: DataFrame) -> DataFrame:
         """Adds the `score` of rows whose categories are already collapsed. It also works on streams.
@@ -60,9 +58,7 @@ class RiskModel:
             lookup = small_table(collapsed.sparkSession, effects, f"{name} string, _{name}_effect double")
             scored = scored.join(F.broadcast(lookup), name, "left")
             terms.append(F.coalesce(f"_{name}_effect", F.lit(0.0)))
-        scaler = self.encoding.scaler
-        for name, center, spread in zip(NUMERIC_COLUMNS, scaler.centers, scaler.spreads, strict=True):
-            terms.append(next(coefficients) * (F.col(name) - center) / spread)
+        terms += [next(coefficients) * self.encoding.scaled(name) for name in NUMERIC_COLUMNS]
         return scored.select(*collapsed.columns, sigmoid(total_of(terms)).alias("score"))
 
     def score_requests(self, requests: DataFrame) -> DataFrame:
@@ -70,9 +66,9 @@ class RiskModel:
         scored = self.score(collapse(with_submission_dates(requests), self.vocabulary))
         return scored.withColumnRenamed("score", "probability")
 
-    def best_threshold(self, data: ClosureData) -> float | None:
+    def best_threshold(self, kinds: RequestKinds) -> float | None:
         """The threshold with the best F1 on the validation year; None if that year has no requests."""
-        curve = score_curve(self.score(data.kinds().where(in_split(VALIDATION))), ["split_name"])
+        curve = score_curve(self.score(kinds.frame.where(in_split(VALIDATION))), ["split_name"])
         return best_thresholds(curve, ["split_name"]).agg(F.min("threshold")).first()[0]
 
     @staticmethod
@@ -80,15 +76,14 @@ class RiskModel:
         return PublishedTable(spark, path, STORED_MODEL_SCHEMA, "json")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        scaler, linear = self.encoding.scaler, self.linear
-        row = (self.vocabulary, self.encoding.levels, scaler.centers, scaler.spreads, linear.intercept, linear.coefficients)
+        encoding, linear = self.encoding, self.linear
+        row = (self.vocabulary, encoding.levels, encoding.scaling, linear.intercept, linear.coefficients)
         self.stored_at(spark, path).replace(small_table(spark, [row], STORED_MODEL_SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         row = cls.stored_at(spark, path).read().first()
-        encoding = Encoding(row.levels, Scaler(row.centers, row.spreads))
-        return cls(row.vocabulary, encoding, LinearModel(row.intercept, row.coefficients))
+        return cls(row.vocabulary, Encoding(row.levels, row.scaling), LinearModel(row.intercept, row.coefficients))
 
 
 def publish_coefficients(spark: SparkSession, model: RiskModel | None, output_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.functions.requests import requested_in_years
+from curbcast.functions.requests import CATEGORY_COLUMNS, requested_in_years
 from curbcast.plans.closure.categories import category_drift, learn_vocabulary, top_categories
-from curbcast.plans.closure.encoding import Encoding, encoded_totals
-from curbcast.plans.closure.examples import PREDICTORS, ClosureData, split_summary
+from curbcast.plans.closure.encoding import PREDICTORS, encoded_totals
+from curbcast.plans.closure.examples import RequestKinds, split_summary, weighted_examples
 from curbcast.plans.closure.logistic import RiskModel, publish_coefficients
 from curbcast.plans.closure.rates import publish_slow_rates
 from curbcast.plans.closure.study import run_closure_study
@@ -22,8 +22,13 @@ def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return closure_groups(read_table(spark, data_dir, "service_requests"))
 
 
-def _data(spark: SparkSession, data_dir: str) -> ClosureData:
-    return ClosureData.of(_extract(spark, data_dir))
+def _kinds(spark: SparkSession, data_dir: str) -> RequestKinds:
+    return RequestKinds.of(_extract(spark, data_dir))
+
+
+def _yearly_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract without months and weekdays, which makes it many times smaller."""
+    return materialize(closure_groups(read_table(spark, data_dir, "service_requests"), ["year", *CATEGORY_COLUMNS]))
 
 
 def closure_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +38,8 @@ def closure_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per year how many requests fall outside the training vocabulary, as services and agencies are renamed."""
-    extract = materialize(_extract(spark, data_dir))
-    return category_drift(extract, learn_vocabulary(extract))
+    groups = _yearly_groups(spark, data_dir)
+    return category_drift(groups, learn_vocabulary(groups))
 
 
 def closure_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,25 +49,24 @@ def closure_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closure_weighted_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn grouped outcomes into weighted, class-balanced examples with rare categories collapsed."""
-    return _data(spark, data_dir).examples()
+    return weighted_examples(_extract(spark, data_dir))
 
 
 def closure_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the models' encoding on the training years and total every encoded feature over each split."""
-    examples = _data(spark, data_dir).examples()
-    return encoded_totals(examples, Encoding.learn(examples))
+    kinds = _kinds(spark, data_dir)
+    return encoded_totals(kinds.frame, kinds.encoding)
 
 
 def closure_logistic_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the logistic model of slow closure and publish its coefficients and odds ratios."""
-    model = RiskModel.fit(_data(spark, data_dir))
+    model = RiskModel.fit(_kinds(spark, data_dir))
     return publish_coefficients(spark, model, output_dir or scratch_folder(spark))
 
 
 def closure_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the decision tree of slow closure and score every kind of request."""
-    data = _data(spark, data_dir)
-    return tree_scores(data, Encoding.learn(data.examples())).select(
+    return tree_scores(_kinds(spark, data_dir)).select(
         "split_name",
         *PREDICTORS,
         F.expr("positive + negative").cast("bigint").alias("n"),
@@ -75,8 +79,8 @@ def closure_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closure_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request of the test year for slow closure and flag those that reach the validated threshold."""
-    data = _data(spark, data_dir)
-    model = RiskModel.fit(data)
+    kinds = _kinds(spark, data_dir)
+    model = RiskModel.fit(kinds)
     if model is None:
         return small_table(spark, [], "request_id bigint, probability double, threshold double, flagged boolean")
     requests = read_table(spark, data_dir, "service_requests").where(requested_in_years(TEST_WINDOW.years))
@@ -84,15 +88,15 @@ def closure_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         model.score_requests(requests)
         .select("request_id", "probability")
         .distinct()
-        .withColumn("threshold", F.lit(model.best_threshold(data)).cast("double"))
+        .withColumn("threshold", F.lit(model.best_threshold(kinds)).cast("double"))
         .withColumn("flagged", F.col("probability") >= F.col("threshold"))
     )
 
 
 def slow_rate_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the test year's slow shares by service, agency and source, ranking the slowest and fastest services."""
-    extract = materialize(_extract(spark, data_dir))
-    return publish_slow_rates(extract, learn_vocabulary(extract), output_dir or scratch_folder(spark))
+    groups = _yearly_groups(spark, data_dir)
+    return publish_slow_rates(groups, learn_vocabulary(groups), output_dir or scratch_folder(spark))
 
 
 def slow_closure_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

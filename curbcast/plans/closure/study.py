@@ -9,8 +9,8 @@ from curbcast.functions.dates import SPLITS, TEST, in_split
 from curbcast.functions.numeric import sum_if
 from curbcast.operators.selection import stack
 from curbcast.operators.thresholds import HOLDOUT_METRICS, evaluate_on_holdout
-from curbcast.plans.closure.encoding import Encoding
-from curbcast.plans.closure.examples import ClosureData
+from curbcast.plans.closure.encoding import PREDICTORS
+from curbcast.plans.closure.examples import RequestKinds
 from curbcast.plans.closure.logistic import RiskModel, publish_coefficients
 from curbcast.plans.closure.rates import publish_slow_rates
 from curbcast.plans.closure.tree import tree_scores
@@ -25,20 +25,20 @@ class ClosureStudy:
 
 def run_closure_study(extract: DataFrame, output_dir: str) -> ClosureStudy:
     """Compare the logistic model and the tree. Both learn from balanced weights but are judged on request counts."""
-    spark, data = extract.sparkSession, ClosureData.of(extract)
-    encoding = Encoding.learn(data.examples())
+    spark, kinds = extract.sparkSession, RequestKinds.of(extract)
     model, by_tree, rates = in_parallel(
         spark,
         [
-            lambda: RiskModel.fit(data, encoding),
-            lambda: tree_scores(data, encoding),
-            lambda: publish_slow_rates(data.extract, data.vocabulary, output_dir),
+            lambda: RiskModel.fit(kinds),
+            lambda: tree_scores(kinds),
+            lambda: publish_slow_rates(extract, kinds.vocabulary, output_dir),
         ],
     )
     publish_coefficients(spark, model, output_dir)
 
-    by_model = {"decision_tree": by_tree, **({"logistic": model.score(data.kinds())} if model else {})}
+    by_model = {"decision_tree": by_tree, **({"logistic": model.score(kinds.frame)} if model else {})}
     scores = stack(frame.withColumn("model_name", F.lit(name)) for name, frame in by_model.items())
+    scores = materialize(scores.drop(*PREDICTORS))
     requests = {split: sum_if(in_split(split), F.expr("positive + negative")) for split in SPLITS}
     volumes = scores.groupBy("model_name", "max_depth").agg(
         *(total.cast("bigint").alias(f"{split}_requests") for split, total in requests.items()),

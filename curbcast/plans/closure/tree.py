@@ -1,57 +1,36 @@
 """The decision tree of slow closure."""
 
-from functools import partial
-
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.dates import VALIDATION, in_split
-from curbcast.operators.forest import MIN_GAIN
 from curbcast.operators.passes import laid_out
+from curbcast.operators.tree import score_by_depth
 from curbcast.operators.tuning import average_precisions, first_highest
-from curbcast.plans.closure.encoding import Encoding
-from curbcast.plans.closure.examples import ClosureData
-from curbcast.session import in_parallel, materialize
-from curbcast.settings import SEED
+from curbcast.plans.closure.examples import RequestKinds
+from curbcast.session import materialize
 
 # The depth limits that are tried, and the least share of the training weight that a leaf must hold.
 DEPTH_LIMITS = (6, 10, 14)
 MIN_LEAF_WEIGHT_SHARE = 0.0004
 
 
-def tree_scores(data: ClosureData, encoding: Encoding) -> DataFrame:
+def tree_scores(kinds: RequestKinds) -> DataFrame:
     """Every kind of request with its `leaf_id` and `score` under the `max_depth` of best validation average precision.
 
-    As in `operators.forest`, a regression tree on the label stands in for a Gini tree: the splits are the same,
-    and each leaf keeps its own slow share. There are no rows if training lacks a class.
+    There are no rows if training lacks a class.
     """
-    kinds = data.kinds()
-    if not data.has_both_classes:
-        return kinds.limit(0).withColumns({"leaf_id": F.lit(0).cast("bigint"), "score": F.lit(0.0), "max_depth": F.lit(0)})
-    training = data.training_rows()
-    training = encoding.encode(laid_out(training, training.count()))
-    learners = [
-        DecisionTreeRegressor(
-            maxDepth=depth,
-            minWeightFractionPerNode=MIN_LEAF_WEIGHT_SHARE,
-            minInfoGain=MIN_GAIN,
-            weightCol="weight",
-            predictionCol=f"score_{depth}",
-            leafCol=f"leaf_{depth}",
-            seed=SEED,
-        )
-        for depth in DEPTH_LIMITS
-    ]
-    scored = encoding.encode(kinds)
-    for tree in in_parallel(kinds.sparkSession, (partial(learner.fit, training) for learner in learners)):
-        scored = tree.transform(scored)
+    if not kinds.factors.has_both_classes:
+        unscored = {"leaf_id": F.lit(0).cast("bigint"), "score": F.lit(0.0), "max_depth": F.lit(0)}
+        return kinds.frame.limit(0).withColumns(unscored)
+    training, encode = kinds.training_examples(), kinds.encoding.with_vectors
+    training = laid_out(training, training.count())
+    scored = score_by_depth(encode(training), encode(kinds.frame), DEPTH_LIMITS, MIN_LEAF_WEIGHT_SHARE)
     scored = materialize(scored.drop("features"))
-    candidates = scored.withColumn("scores", F.array(*(f"score_{depth}" for depth in DEPTH_LIMITS)))
-    depth = DEPTH_LIMITS[first_highest(average_precisions(candidates.where(in_split(VALIDATION)), "scores"))]
+    best = first_highest(average_precisions(scored.where(in_split(VALIDATION)), "scores"))
     return scored.select(
-        *kinds.columns,
-        F.col(f"leaf_{depth}").cast("bigint").alias("leaf_id"),
-        F.col(f"score_{depth}").alias("score", metadata={}),
-        F.lit(depth).alias("max_depth"),
+        *kinds.frame.columns,
+        F.col("leaves")[best].alias("leaf_id"),
+        F.col("scores")[best].alias("score"),
+        F.lit(DEPTH_LIMITS[best]).alias("max_depth"),
     )

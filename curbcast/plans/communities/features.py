@@ -1,6 +1,6 @@
 """Community features: the mix of requests, and their volume, variation and trend.
 
-The input has the columns of `read_community_counts`, aggregated or not. A community is its code; its names are pooled.
+A community is its code; its names are pooled.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.numeric import sum_if, total_of
 from curbcast.operators.scaling import fit_scaler
 from curbcast.operators.selection import top_rows
+from curbcast.plans.ingest.extracts import COMMUNITY_KEYS, community_requests
 from curbcast.session import in_parallel, materialize
 from curbcast.settings import PROFILE_YEARS
 
@@ -77,13 +78,25 @@ class Profiles:
     share_names: list[str]
 
     @classmethod
-    def of(cls, communities: DataFrame, available: Sequence[str], share_names: list[str]) -> "Profiles":
-        """Keeps the named shares out of the `available` ones that `requests` holds, and standardises."""
-        positions = F.lit([available.index(name) for name in share_names]).cast("array<int>")
+    def of(cls, communities: DataFrame, counted: Sequence[str], kept: Sequence[str] | None = None) -> "Profiles":
+        """Standardise communities whose `requests` hold the `counted` shares.
+
+        Only the `kept` shares become features: by default those that at least one of the communities has.
+        """
         shares = F.transform("requests", lambda count: count / F.col("total_requests"))
-        frame = communities.withColumn("requests", F.transform(positions, lambda position: F.col("requests")[position]))
-        frame = frame.withColumn("raw", F.concat(shares, F.array(*INTENSITY_FEATURES)))
-        return cls(frame.withColumn("point", fit_scaler(frame, "raw").standardise("raw")), share_names)
+        frame = communities.withColumn("raw", F.concat(shares, F.array(*INTENSITY_FEATURES)))
+        scaler = fit_scaler(frame, "raw")
+        if kept is None:
+            kept = [name for name, mean_share in zip(counted, scaler.centers, strict=False) if mean_share > 0]
+        names = [*counted, *INTENSITY_FEATURES]
+
+        def pick(array: str, wanted: Sequence[str]) -> Column:
+            positions = ", ".join(str(names.index(name)) for name in wanted)
+            return F.expr(f"transform(CAST(array({positions}) AS ARRAY<INT>), position -> {array}[position])")
+
+        features = [*kept, *INTENSITY_FEATURES]
+        picked = {"requests": pick("requests", kept), "raw": pick("raw", features), "point": pick("point", features)}
+        return cls(materialize(frame.withColumn("point", scaler.standardise("raw"))).withColumns(picked), list(kept))
 
     @property
     def feature_names(self) -> list[str]:
@@ -112,30 +125,38 @@ class YearlyMix:
     share_names: list[str]
 
     @classmethod
-    def of(cls, counts: DataFrame) -> "YearlyMix":
+    def of_requests(cls, requests: DataFrame) -> "YearlyMix":
+        """From raw requests, each of which counts once in both dimensions."""
+        return cls._of(community_requests(requests).withColumns({f"n_by_{dimension}": F.lit(1) for dimension in MIXES}))
+
+    @classmethod
+    def of_extracts(cls, counts: DataFrame) -> "YearlyMix":
+        """From the rows of `read_community_counts`, each of which counts in one dimension."""
+        for dimension in MIXES:
+            amount = F.when(F.col("dimension") == dimension, F.col("n")).otherwise(0)
+            counts = counts.withColumns({dimension: F.col("category"), f"n_by_{dimension}": amount})
+        return cls._of(counts)
+
+    @classmethod
+    def _of(cls, counts: DataFrame) -> "YearlyMix":
         leaders = _leading_categories(counts)
-        share_names = sorted({mix.prefix + name for key, mix in MIXES.items() for name in [*leaders[key], mix.others]})
-
-        def position_in(dimension: str) -> Column:
-            mix = MIXES[dimension]
-            known = (F.when(F.col("category") == name, share_names.index(mix.prefix + name)) for name in leaders[dimension])
-            position = F.coalesce(*known, F.lit(share_names.index(mix.prefix + mix.others)))
-            return F.when(F.col("dimension") == dimension, position)
-
-        per_share = (F.expr(f"sum(IF(position = {position}, n, 0))") for position in range(len(share_names)))
-        yearly = (
-            counts.withColumn("position", F.coalesce(*map(position_in, MIXES)))
-            .groupBy("comm_code", "comm_name", "year")
-            .agg(sum_if(F.col("dimension") == "service_name", "n").alias("n"), F.array(*per_share).alias("requests"))
-        )
+        sums = {}
+        for dimension, mix in MIXES.items():
+            categories = [mix.others, *(name for name in leaders[dimension] if name != mix.others)]
+            place = F.array_position(F.lit(categories), F.col(dimension))
+            counts = counts.withColumn(f"{dimension}_place", F.greatest(place, F.lit(1)))
+            for place, name in enumerate(categories, 1):
+                sums[mix.prefix + name] = f"sum(IF({dimension}_place = {place}, n_by_{dimension}, 0))"
+        share_names = sorted(sums)
+        per_share = F.expr(f"array({', '.join(sums[name] for name in share_names)})")
+        yearly = counts.groupBy(*COMMUNITY_KEYS).agg(F.sum("n_by_service_name").alias("n"), per_share.alias("requests"))
         return cls(materialize(yearly), share_names)
 
     def profiles(self, years: range = PROFILE_YEARS) -> Profiles:
         """The communities that are eligible in these years, with the shares that at least one of them has."""
-        per_share = F.array(*(F.expr(f"sum(requests[{position}])") for position in range(len(self.share_names))))
-        eligible = materialize(community_volumes(self.frame, years, [per_share.alias("requests")]).where("eligible"))
-        used = eligible.select(F.posexplode("requests")).where(F.col("col") > 0).select("pos").distinct().collect()
-        return Profiles.of(eligible, self.share_names, [self.share_names[position] for (position,) in sorted(used)])
+        sums = ", ".join(f"sum(requests[{position}])" for position in range(len(self.share_names)))
+        eligible = community_volumes(self.frame, years, [F.expr(f"array({sums}) AS requests")]).where("eligible")
+        return Profiles.of(materialize(eligible), self.share_names)
 
     def window_profiles(self, whole: Profiles) -> dict[str, Profiles]:
         """The early and the late window, on the communities and shares that both have in common with all years."""
@@ -154,10 +175,19 @@ class YearlyMix:
 
 
 def _leading_categories(counts: DataFrame) -> dict[str, list[str]]:
-    totals = counts.dropna(subset="category").groupBy("dimension", "category").agg(F.sum("n").alias("n"))
+    """Each dimension's leading categories, busiest first."""
+    combinations = counts.groupBy(*MIXES).agg(*(F.sum(f"n_by_{name}").alias(f"n_by_{name}") for name in MIXES))
+    entries = (F.expr(f"named_struct('dimension', '{name}', 'category', {name}, 'n', n_by_{name})") for name in MIXES)
+    totals = (
+        combinations.select(F.inline(F.array(*entries)))
+        .where("category IS NOT NULL AND n > 0")
+        .groupBy("dimension", "category")
+        .agg(F.sum("n").alias("n"))
+    )
     most = max(mix.leaders for mix in MIXES.values())
-    leaders = top_rows(totals, ["dimension"], [F.desc("n"), "category"], most, "rank").collect()
+    ranked = top_rows(totals, ["dimension"], [F.desc("n"), "category"], most, "rank")
+    leaders = sorted(ranked.select("rank", "dimension", "category").collect())
     return {
-        dimension: [row.category for row in leaders if row.dimension == dimension and row.rank <= mix.leaders]
+        dimension: [row.category for row in leaders if row.dimension == dimension][: mix.leaders]
         for dimension, mix in MIXES.items()
     }

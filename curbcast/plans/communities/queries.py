@@ -17,7 +17,7 @@ from curbcast.plans.communities.clustering import (
 from curbcast.plans.communities.features import Profiles, YearlyMix, community_volumes
 from curbcast.plans.communities.segments import describe_segments, labelled, share_lifts
 from curbcast.plans.communities.study import run_cluster_study
-from curbcast.plans.ingest.extracts import community_counts, community_mentions
+from curbcast.plans.ingest.extracts import community_counts
 from curbcast.plans.ingest.queries import community_year_extract
 from curbcast.session import materialize, scratch_folder
 from curbcast.sources.published import publish
@@ -27,7 +27,7 @@ SEGMENT = "label_a"
 
 
 def _mix(spark: SparkSession, data_dir: str) -> YearlyMix:
-    return YearlyMix.of(community_mentions(read_table(spark, data_dir, "service_requests")))
+    return YearlyMix.of_requests(read_table(spark, data_dir, "service_requests"))
 
 
 def _segment_members(spark: SparkSession, data_dir: str) -> Profiles:
@@ -93,7 +93,7 @@ def community_temporal_stability(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def community_clustering_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the profiling study from its extracts: every community with its cluster, that cluster's story and the checks."""
+    """Run the profiling study from its extracts: every community with its cluster's profile and the checks."""
     output_dir = output_dir or scratch_folder(spark)
     return run_cluster_study(community_year_extract(spark, data_dir, f"{output_dir}/extracts"), output_dir).communities
 

@@ -29,7 +29,7 @@ class ClusterStudy:
 
 
 def run_cluster_study(counts: DataFrame, output_dir: str, exact_silhouettes: bool = True) -> ClusterStudy:
-    mix = YearlyMix.of(counts)
+    mix = YearlyMix.of_extracts(counts)
     selection = select_clustering(mix.profiles(), exact_silhouettes)
     members, chosen = labelled(selection.profiles, selection.assignments, "cluster"), selection.chosen
     # One row per feature: categories that differ only in case, or hold line breaks, make poor column names.

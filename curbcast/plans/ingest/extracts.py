@@ -1,5 +1,6 @@
 """The extracts: compact aggregates of the request register, which are all that the studies read."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +93,9 @@ def closure_outcomes(requests: DataFrame) -> DataFrame:
     return counted.withColumns({"n": F.lit(1).cast("bigint"), "quick": is_quick().cast("bigint")})
 
 
-def closure_groups(requests: DataFrame) -> DataFrame:
+def closure_groups(requests: DataFrame, keys: Sequence[str] = CLOSURE_KEYS) -> DataFrame:
     """Requests grouped by what is known at submission: `n` in all, `quick` of them closed within the limit."""
-    return closure_outcomes(requests).groupBy(*CLOSURE_KEYS).agg(F.sum("n").alias("n"), F.sum("quick").alias("quick"))
+    return closure_outcomes(requests).groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("quick").alias("quick"))
 
 
 def community_requests(requests: DataFrame) -> DataFrame:
@@ -107,12 +108,6 @@ def community_counts(requests: DataFrame, *dimensions: str) -> DataFrame:
     return community_requests(requests).groupBy(*COMMUNITY_KEYS, *dimensions).agg(F.count("*").alias("n"))
 
 
-def community_mentions(requests: DataFrame) -> DataFrame:
-    """What `read_community_counts` returns, before aggregation: each request once per dimension, with `n` 1."""
-    long = community_requests(requests).unpivot(COMMUNITY_KEYS, list(COMMUNITY_BY_DIMENSION), "dimension", "category")
-    return long.withColumn("n", F.lit(1).cast("bigint"))
-
-
 def read_community_counts(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Both published community extracts as one table, with a `dimension` and a `category` column."""
     by_service, by_agency = (

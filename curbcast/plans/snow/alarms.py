@@ -5,16 +5,21 @@ Comparing the two feature sets shows whether a model has learned the weather or
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.functions.dates import TRAIN, VALIDATION, in_split
 from curbcast.functions.numeric import sigmoid
-from curbcast.operators.forest import Forest, ForestGrid, forest_predictions, grow_forests
+from curbcast.operators.forest import (
+    Forest,
+    ForestGrid,
+    forest_prediction,
+    forest_predictions,
+    grow_forests,
+    setting_columns,
+)
 from curbcast.operators.glm import LOGISTIC, fit_linear_models
 from curbcast.operators.tuning import average_precisions, first_highest
-from curbcast.plans.snow.counts import setting_columns
 from curbcast.plans.snow.daily import MODEL_FEATURES, WEATHER_FEATURES
 from curbcast.session import materialize, small_table
 
@@ -39,10 +44,11 @@ class AlarmForest:
 def logistic_scores(days: DataFrame, feature_set: str) -> DataFrame:
     """Every day's `probability` under every C, with the C of the highest validation average precision `chosen`."""
     features = _features_of(feature_set)
-    examples = _balanced_examples(days, array_to_vector(features))
-    models = fit_linear_models(examples, LOGISTIC, [1 / c_value for c_value in LOGISTIC_C_VALUES])
-    scored, best = _compare(days, F.array(*(sigmoid(model.predictor(features)) for model in models)))
-    return scored.select("*", F.posexplode("probabilities").alias("candidate", "probability")).select(
+    penalties = [1 / c_value for c_value in LOGISTIC_C_VALUES]
+    models = fit_linear_models(_balanced_examples(days, features), len(FEATURE_SETS[feature_set]), LOGISTIC, penalties)
+    probabilities = F.array(*(sigmoid(model.predictor(features)) for model in models)).cast("array<double>")
+    best = _best_candidate(days, probabilities)
+    return days.select(*LABEL_COLUMNS, F.posexplode(probabilities).alias("candidate", "probability")).select(
         F.lit(feature_set).alias("feature_set"),
         F.lit(list(LOGISTIC_C_VALUES))[F.col("candidate")].alias("c_value"),
         *LABEL_COLUMNS,
@@ -53,17 +59,16 @@ def logistic_scores(days: DataFrame, feature_set: str) -> DataFrame:
 
 def search_alarm_forest(days: DataFrame, feature_set: str, grid: ForestGrid = ALARM_FOREST_GRID) -> AlarmForest:
     """Grow a forest for every setting and choose by validation average precision."""
-    features = _features_of(feature_set)
+    spark, features = days.sparkSession, _features_of(feature_set)
     forests = grow_forests(_balanced_examples(days, features), grid)
-    scored, best = _compare(days, forest_predictions(days.sparkSession, forests, features))
-    winner = forests[best] if forests else None
-    scores = scored.select(
+    winner = forests[_best_candidate(days, forest_predictions(spark, forests, features))] if forests else None
+    scores = days.where(F.lit(winner is not None)).select(
         F.lit(feature_set).alias("feature_set"),
         *LABEL_COLUMNS,
-        F.get("probabilities", best).alias("probability"),
+        forest_prediction(spark, winner, features).alias("probability"),
         *setting_columns(winner),
     )
-    return AlarmForest(winner, scores.where(F.col("probability").isNotNull()))
+    return AlarmForest(winner, scores)
 
 
 def impurity_importances(spark: SparkSession, forest: Forest | None) -> DataFrame:
@@ -96,10 +101,9 @@ def _balanced_examples(days: DataFrame, features: Column) -> DataFrame:
     )
 
 
-def _compare(days: DataFrame, probabilities: Column) -> tuple[DataFrame, int]:
-    """All days with the candidates' `probabilities`, and the position of the best candidate."""
-    scored = materialize(days.select(*LABEL_COLUMNS, probabilities.cast("array<double>").alias("probabilities")))
-    outcomes = scored.where(in_split(VALIDATION)).withColumns(
-        {"positive": F.col("high_demand"), "negative": 1 - F.col("high_demand")}
+def _best_candidate(days: DataFrame, probabilities: Column) -> int:
+    """The position in an array of `probabilities` with the highest average precision on the validation days."""
+    outcomes = days.where(in_split(VALIDATION)).withColumns(
+        {"positive": F.col("high_demand"), "negative": 1 - F.col("high_demand"), "probabilities": probabilities}
     )
-    return scored, first_highest(average_precisions(outcomes, "probabilities"))
+    return first_highest(average_precisions(outcomes, "probabilities"))

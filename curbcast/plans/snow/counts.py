@@ -2,18 +2,25 @@
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.dates import TEST, TRAIN, VALIDATION, in_split
-from curbcast.operators.forest import Forest, ForestGrid, forest_predictions, grow_forests
+from curbcast.operators.forest import (
+    Forest,
+    ForestGrid,
+    forest_prediction,
+    forest_predictions,
+    grow_forests,
+    setting_columns,
+)
 from curbcast.operators.glm import POISSON, fit_linear_models
 from curbcast.operators.importance import permutation_importance
 from curbcast.operators.tuning import first_lowest, mean_absolute_errors
 from curbcast.plans.snow.daily import MODEL_FEATURES
-from curbcast.session import materialize, small_table
+from curbcast.session import in_parallel, small_table
 
 # The settings that are tried.
 POISSON_ALPHAS = (0.001, 0.01, 0.1, 1.0)
@@ -48,12 +55,14 @@ def search_poisson(days: DataFrame) -> PoissonSearch:
     # Alpha weighs the penalty against the mean loss, and the solver sums the losses.
     training_days = training.count()
     penalties = [alpha * training_days for alpha in POISSON_ALPHAS]
-    models = fit_linear_models(_examples(training, array_to_vector("features")), POISSON, penalties)
+    models = fit_linear_models(_examples(training), len(MODEL_FEATURES), POISSON, penalties)
     predictions = F.array(*(F.exp(model.predictor("features")) for model in models)).cast("array<double>")
-    scored = materialize(days.select(*DAY_COLUMNS, predictions.alias("predictions")))
-    train_errors, validation_errors = (
-        mean_absolute_errors(scored.where(in_split(name)), "request_count", "predictions") for name in (TRAIN, VALIDATION)
-    )
+    scored = days.select(*DAY_COLUMNS, predictions.alias("predictions"))
+
+    def errors_in(split: str) -> list[float]:
+        return mean_absolute_errors(scored.where(in_split(split)), "request_count", "predictions")
+
+    train_errors, validation_errors = in_parallel(spark, (partial(errors_in, split) for split in (TRAIN, VALIDATION)))
     best = first_lowest(validation_errors)
     candidates = [
         (POISSON_ALPHAS[index], models[index].intercept, train_errors[index], error, index == best)
@@ -85,27 +94,19 @@ class ForestSearch:
 
 def search_demand_forest(days: DataFrame, grid: ForestGrid = DEMAND_FOREST_GRID) -> ForestSearch:
     """Grow a forest for every setting and choose by validation error."""
-    forests = grow_forests(_examples(days.where(in_split(TRAIN)), F.col("features")), grid)
-    predictions = forest_predictions(days.sparkSession, forests, "features")
-    scored = materialize(days.select(*DAY_COLUMNS, predictions.alias("predictions")))
-    best = first_lowest(mean_absolute_errors(scored.where(in_split(VALIDATION)), "request_count", "predictions"))
-    winner = forests[best] if forests else None
-    forecast = scored.select(*DAY_COLUMNS, F.get("predictions", best).alias("prediction"), *setting_columns(winner))
-    return ForestSearch(winner, forecast)
-
-
-def setting_columns(forest: Forest | None) -> list[Column]:
-    max_depth, min_samples_leaf = forest.setting if forest else (None, None)
-    return [F.lit(max_depth).cast("int").alias("max_depth"), F.lit(min_samples_leaf).cast("int").alias("min_samples_leaf")]
+    spark, forests = days.sparkSession, grow_forests(_examples(days.where(in_split(TRAIN))), grid)
+    tried = days.where(in_split(VALIDATION)).withColumn("predictions", forest_predictions(spark, forests, "features"))
+    winner = forests[first_lowest(mean_absolute_errors(tried, "request_count", "predictions"))] if forests else None
+    prediction = forest_prediction(spark, winner, "features").alias("prediction")
+    return ForestSearch(winner, days.select(*DAY_COLUMNS, prediction, *setting_columns(winner)))
 
 
 def forest_importances(days: DataFrame, forest: Forest | None) -> DataFrame:
     """How much the forest's error on the test days grows when each feature is shuffled among them."""
-    forests = [forest] if forest else []
     importances = permutation_importance(
         days.where(in_split(TEST)).withColumnRenamed("request_count", "label"),
         "weather_date",
-        lambda features: F.get(forest_predictions(days.sparkSession, forests, features), 0),
+        partial(forest_prediction, days.sparkSession, forest),
         PERMUTATION_REPEATS,
     )
     feature = F.lit(list(MODEL_FEATURES))[F.col("position")]
@@ -114,6 +115,5 @@ def forest_importances(days: DataFrame, forest: Forest | None) -> DataFrame:
     )
 
 
-def _examples(training: DataFrame, features: Column) -> DataFrame:
-    label = F.col("request_count").cast("double")
-    return training.select(features.alias("features"), label.alias("label"), F.lit(1.0).alias("weight"))
+def _examples(training: DataFrame) -> DataFrame:
+    return training.select("features", F.col("request_count").cast("double").alias("label"), F.lit(1.0).alias("weight"))

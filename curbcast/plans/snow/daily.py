@@ -1,14 +1,14 @@
 """The daily table of weather, snow request counts and derived features."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.dates import calendar_parts, month_start, seasonal_terms
 from curbcast.operators.correlation import feature_correlations
 from curbcast.operators.selection import position_within
-from curbcast.operators.series import fill_months, rows_earlier
+from curbcast.operators.series import fill_months, follows_without_gap, rows_earlier
 from curbcast.sources.tables import CONTINUOUS_MEASURES, MEASURES
 
 LAGGED_MEASURES = ("snowfall_sum", "precipitation_sum", "temperature_2m_mean")
@@ -30,13 +30,11 @@ CALENDAR_FEATURES = ("month_sin", "month_cos", "doy_sin", "doy_cos", "weekend",
 MODEL_FEATURES = (*WEATHER_FEATURES, *CALENDAR_FEATURES)
 
 
-def daily_features(
-    weather: DataFrame, counts: DataFrame, keys: Sequence[str], earlier: Callable[..., Column]
-) -> DataFrame:
+def daily_features(weather: DataFrame, counts: DataFrame, keys: Sequence[str], lags_cross_gaps: bool) -> DataFrame:
     """One row per series and `weather_date` whose measures and lags are all known; days without requests count 0.
 
-    `counts` has the keys, `request_day` and `request_count`, at any finer grain. `earlier` is one of the lag
-    operators in `operators.series` and decides how gaps in the weather are treated.
+    `counts` has the keys, `request_day` and `request_count`, at any finer grain. Lags reach back over missing
+    days only if `lags_cross_gaps`; otherwise the days just after a gap have no row.
     """
     day = "weather_date"
     totals = counts.groupBy(*keys, F.col("request_day").alias(day)).agg(F.sum("request_count").alias("request_count"))
@@ -46,18 +44,21 @@ def daily_features(
         **calendar_parts(day),
         "freeze_thaw": crosses_zero.cast("int"),
         **seasonal_terms(day),
-        **{f"{name}_lag{lag}": earlier(name, lag, day, keys) for name in LAGGED_MEASURES for lag in LAGS},
+        **{f"{name}_lag{lag}": rows_earlier(name, lag, day, keys) for name in LAGGED_MEASURES for lag in LAGS},
+        "has_lags": F.lit(True) if lags_cross_gaps else follows_without_gap(max(LAGS), day, keys),
     }
     three_day_sums = {
-        f"{kind}_3day": F.expr(f"{kind}_sum_lag2 + {kind}_sum_lag1 + {kind}_sum") for kind in ("snowfall", "precipitation")
+        f"{kind}_3day": F.expr(f"{kind}_sum_lag2 + {kind}_sum_lag1 + {kind}_sum")
+        for kind in ("snowfall", "precipitation")
     }
-    days = weather.select(*keys, day, *MEASURES).join(totals, [*keys, day], "left")
-    return days.withColumns(derived).withColumns(three_day_sums).dropna()
+    days = weather.select(*keys, day, *MEASURES).join(totals, [*keys, day], "left").withColumns(derived)
+    return days.where("has_lags").drop("has_lags").withColumns(three_day_sums).dropna()
 
 
 def city_daily_features(weather_daily: DataFrame, snow_counts: DataFrame) -> DataFrame:
     """The daily table of the whole city: one series, of the centre's weather and all snow requests."""
-    return daily_features(weather_daily.withColumnRenamed("time", "weather_date"), snow_counts, [], rows_earlier)
+    weather = weather_daily.withColumnRenamed("time", "weather_date")
+    return daily_features(weather, snow_counts, [], lags_cross_gaps=True)
 
 
 def monthly_totals(daily: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ WITH days AS (
            sum(precipitation_sum) OVER (w ROWS 2 PRECEDING) AS precipitation_3day
     FROM days WINDOW w AS (ORDER BY weather_date)
 )
-SELECT * FROM derived WHERE NOT isnan(COLUMNS(* EXCLUDE weather_date)::DOUBLE)
+-- DuckDB would settle isnan() from the Parquet statistics, which leave NaN out.
+SELECT * FROM derived WHERE COLUMNS(*)::VARCHAR NOT LIKE '%nan'
 """
 
 SEASON_DAYS = f"SELECT *, {SPLIT_NAME} AS split_name FROM ({DAILY_FEATURES}) WHERE snow_season AND year <= 2025"

@@ -47,7 +47,11 @@ def run_count_study(daily: DataFrame, output_dir: str) -> CountStudy:
     tables.publish_poisson_effects(poisson.effects, output_dir)
     importances = tables.publish_permutation_importances(forest_importances(days, forest.forest), output_dir)
 
-    forecasts = {"seasonal_baseline": seasonal_baseline(days), "poisson": poisson.forecast, "random_forest": forest.forecast}
+    forecasts = {
+        "seasonal_baseline": seasonal_baseline(days),
+        "poisson": poisson.forecast,
+        "random_forest": forest.forecast,
+    }
     settings = ["alpha", "max_depth", "min_samples_leaf"]
     metrics = (
         stack(forecast.withColumn("model_name", F.lit(name)) for name, forecast in forecasts.items())
@@ -74,12 +78,11 @@ def run_alarm_study(daily: DataFrame, output_dir: str) -> AlarmStudy:
     def named(scores: DataFrame, kind: str) -> DataFrame:
         return scores.withColumn("model_name", F.concat_ws("_", F.lit(kind), F.nullif("feature_set", F.lit("all"))))
 
-    scores = stack(
-        [
-            *(named(candidates.where("chosen"), "logistic") for candidates in logistics),
-            *(named(search.scores, "random_forest") for search in forests),
-        ]
-    )
+    chosen = [
+        *(named(candidates.where("chosen"), "logistic") for candidates in logistics),
+        *(named(search.scores, "random_forest") for search in forests),
+    ]
+    scores = materialize(stack(chosen))
     settings = ["c_value", "max_depth", "min_samples_leaf"]
     test_year = (
         scores.where(in_split(TEST))

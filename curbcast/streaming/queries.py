@@ -6,7 +6,7 @@ Each call processes the files that have arrived and returns the job's table. Cal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.plans.closure.examples import ClosureData
+from curbcast.plans.closure.examples import RequestKinds
 from curbcast.plans.closure.logistic import RiskModel
 from curbcast.plans.ingest.extracts import closure_groups, snow_daily_counts
 from curbcast.plans.snow.daily import city_daily_features
@@ -59,7 +59,7 @@ def stream_closure_risk_scoring(spark: SparkSession, data_dir: str, output_dir:
     output_dir = output_dir or scratch_folder(spark)
     job = RiskScoring(spark, output_dir, f"{output_dir}/model")
     if not RiskModel.stored_at(spark, job.model_path).exists():
-        model = RiskModel.fit(ClosureData.of(closure_groups(read_table(spark, data_dir, "service_requests"))))
+        model = RiskModel.fit(RequestKinds.of(closure_groups(read_table(spark, data_dir, "service_requests"))))
         if model is None:
             return job.result()
         model.save(spark, job.model_path)

@@ -36,7 +36,7 @@ def points(data_dir):
 
 @pytest.fixture(scope="module")
 def mix(spark, data_dir):
-    return YearlyMix.of(queries.community_year_extract(spark, data_dir))
+    return YearlyMix.of_extracts(queries.community_year_extract(spark, data_dir))
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from curbcast.operators import running
 from curbcast.operators.agreement import adjusted_rand_index, pair_agreement
 from curbcast.operators.binned_ranking import PR_AUC_TOLERANCE, ROC_AUC_TOLERANCE, estimate_ranking_metrics
 from curbcast.operators.classification import metrics_at_threshold, ranking_metrics, score_curve, tally
@@ -42,21 +43,27 @@ def scored():
     return pd.concat(frames, ignore_index=True)
 
 
+@pytest.fixture(params=[running.MAX_UNCUT_ROWS, 0], ids=["one_window", "cut_into_ranges"])
+def either_layout(request, monkeypatch):
+    """Runs a test with running totals laid out for a small frame and for a large one."""
+    monkeypatch.setattr(running, "MAX_UNCUT_ROWS", request.param)
+
+
 @pytest.fixture
-def tallies(spark, scored):
+def tallies(spark, scored, either_layout):
     return tally(spark.createDataFrame(scored), "y", "p", "w")
 
 
-def test_running_totals_cross_partitions_and_keep_null_groups(spark):
+def test_running_totals_cross_partitions_and_keep_null_groups(spark, either_layout):
     rows = spark.range(1000).select("id", F.when(F.col("id") % 10 > 0, "hot").alias("group"))
-    result = to_pandas(running_totals(rows, ["group"], F.desc("id"), ["id"])).sort_values("id", ascending=False)
+    result = to_pandas(running_totals(rows, ["group"], "id", ["id"], descending=True)).sort_values("id")[::-1]
     groups = result.groupby("group", dropna=False)["id"]
     assert len(result) == 1000
     assert result["running_id"].equals(groups.cumsum())
     assert result["total_id"].equals(groups.transform("sum"))
 
 
-def test_exact_quantiles(spark):
+def test_exact_quantiles(spark, either_layout):
     groups = {"single": [4.0], "pair": [1.0, 2.0], "tied": [1.0] * 7 + [3.0] * 3, "many": np.arange(101.0) ** 2}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     levels = Levels(first=0, stride=1, scale=7, steps=8)
@@ -130,7 +137,7 @@ def test_forecast_errors_in_degenerate_groups(spark):
     assert (errors["floored"].mae, errors["floored"].poisson_deviance) == (1e-8, 2e-8)
 
 
-def test_spearman(spark, scored):
+def test_spearman(spark, either_layout, scored):
     found = to_pandas(spearman(spark.createDataFrame(scored), ["model"], coarse="y", fine="p")).set_index("model")
     for model, rows in scored.groupby("model"):
         assert found.row_count[model] == len(rows)

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from curbcast.operators import passes
@@ -11,6 +12,7 @@ from curbcast.operators.forest import ForestGrid, forest_predictions, grow_fores
 from curbcast.operators.glm import LOGISTIC, POISSON, fit_linear_models, poisson_errors_per_series
 from curbcast.operators.importance import permutation_importance
 from curbcast.operators.scaling import fit_scaler
+from curbcast.operators.tree import MIN_GAIN, score_by_depth
 from curbcast.operators.tuning import first_highest, first_lowest
 from curbcast.session import small_table
 from tests import brute_force
@@ -32,11 +34,13 @@ def vectors(frame):
     return frame.withColumn("features", array_to_vector("features"))
 
 
-def test_poisson_fits_reach_the_optimum_over_several_tasks(spark, features, monkeypatch):
+@pytest.mark.parametrize("collected_subtotals", [16, 2])
+def test_poisson_fits_reach_the_optimum_over_several_tasks(spark, features, monkeypatch, collected_subtotals):
     monkeypatch.setattr(passes, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_SUBTOTALS", collected_subtotals)
     counts = np.random.default_rng(3).poisson(np.exp(1 + 2.5 * features[:, 0] - features[:, 1]))
     penalties = [0.1, 400.0]
-    models = fit_linear_models(vectors(examples(spark, features, counts)), POISSON, penalties)
+    models = fit_linear_models(examples(spark, features, counts), 5, POISSON, penalties)
     for penalty, model in zip(penalties, models, strict=True):
         intercept, coefficients = brute_force.ridge_fit(features, counts, np.ones(400), penalty, poisson=True)
         assert [model.intercept, *model.coefficients] == pytest.approx([intercept, *coefficients], abs=1e-7)
@@ -46,18 +50,31 @@ def test_poisson_fits_reach_the_optimum_over_several_tasks(spark, features, monk
 @pytest.mark.parametrize("scale", [1.0, 1e8])
 def test_a_penalised_intercept_on_separable_classes(spark, features, scale):
     label, weight = features[:, 0] > 1, scale * np.random.default_rng(4).integers(1, 9, 400)
-    frame = vectors(examples(spark, features, label, weight))
-    (model,) = fit_linear_models(frame, LOGISTIC, [2.0], penalise_intercept=True)
+    frame = examples(spark, features, label, weight)
+    (model,) = fit_linear_models(frame, 5, LOGISTIC, [2.0], penalise_intercept=True)
     solution, design = np.r_[model.intercept, model.coefficients], np.column_stack([np.ones(400), features])
     probability = (1 + np.tanh(design @ solution / 2)) / 2
     assert (weight * (probability - label)) @ design + 2 * solution == pytest.approx(0, abs=1e-3)
 
 
+def test_sparse_and_dense_examples_give_the_same_model(spark, features):
+    positions = np.random.default_rng(7).permuted(np.tile(np.arange(9), (400, 1)), axis=1)[:, :2]
+    dense = np.zeros((400, 9))
+    np.put_along_axis(dense, positions, features[:, :2], axis=1)
+    share = brute_force.sigmoid(features[:, 0] + features[:, 2])
+    columns = {"positions": list(positions), "features": list(features[:, :2]), "label": share, "weight": 1.0}
+    (found,), (expected,) = (
+        fit_linear_models(frame, 9, LOGISTIC, [1.0])
+        for frame in (spark.createDataFrame(pd.DataFrame(columns)), examples(spark, dense, share))
+    )
+    assert [found.intercept, *found.coefficients] == pytest.approx([expected.intercept, *expected.coefficients])
+
+
 def test_nothing_is_fitted_without_anything_to_learn(spark, features):
-    zeros = vectors(examples(spark, features, np.zeros(400)))
-    assert fit_linear_models(zeros, POISSON, [1.0]) == []
-    assert fit_linear_models(zeros.withColumn("label", F.lit(1)), LOGISTIC, [1.0]) == []
-    assert fit_linear_models(zeros.limit(0), LOGISTIC, [1.0]) == []
+    zeros = examples(spark, features, np.zeros(400))
+    assert fit_linear_models(zeros, 5, POISSON, [1.0]) == []
+    assert fit_linear_models(zeros.withColumn("label", F.lit(1)), 5, LOGISTIC, [1.0]) == []
+    assert fit_linear_models(zeros.limit(0), 5, LOGISTIC, [1.0]) == []
 
 
 def test_series_need_training_counts_and_validation_days(spark):
@@ -72,6 +89,25 @@ def test_series_need_training_counts_and_validation_days(spark):
     assert errors == ("no_test_days", 0.1, 2, pytest.approx(2), None)
 
 
+def test_a_cut_tree_equals_one_grown_with_that_depth_limit(spark, features):
+    rows = vectors(examples(spark, features, 5 * (features[:, 0] > 0) + features[:, 1] ** 2)).coalesce(1)
+    limits = (1, 3, 8)
+    cut = to_pandas(score_by_depth(rows, rows, limits, min_leaf_share=0.01).drop("features")).sort_values("label")
+    for position, limit in enumerate(limits):
+        learner = DecisionTreeRegressor(
+            maxDepth=limit, minWeightFractionPerNode=0.01, minInfoGain=MIN_GAIN, weightCol="weight", leafCol="leaf"
+        )
+        grown = to_pandas(learner.fit(rows).transform(rows).drop("features")).sort_values("label")
+        assert cut.scores.str[position].tolist() == pytest.approx(grown.prediction.tolist())
+        assert brute_force.adjusted_rand_index(cut.leaves.str[position], grown.leaf) == 1
+
+
+def test_forests_that_could_outgrow_memory_are_refused(spark, features):
+    grid = ForestGrid(trees=10_000, depth_limits=(None,), leaf_sizes=(1,), sample_features=False)
+    with pytest.raises(ValueError, match="use larger leaves"):
+        grow_forests(examples(spark, features, features[:, 0]), grid)
+
+
 def test_a_cut_forest_equals_one_grown_with_that_depth_limit(spark, features):
     training = examples(spark, features, 5 * (features[:, 0] > 0) + features[:, 1] ** 2)
     grid = ForestGrid(trees=8, depth_limits=(3, None), leaf_sizes=(5,), sample_features=False)
