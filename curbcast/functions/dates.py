@@ -6,13 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbcast.settings import (
-    ANALYSIS_WINDOW,
-    LAST_TRAINING_YEAR,
-    SNOW_SEASON_MONTHS,
-    TEST_YEAR,
-    VALIDATION_YEAR,
-)
+from curbcast.settings import ANALYSIS_WINDOW, SNOW_SEASON_MONTHS, TEST_YEAR
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
@@ -58,13 +52,10 @@ def in_snow_season(day: str) -> Column:
     return F.month(day).isin(*SNOW_SEASON_MONTHS)
 
 
-def split_of(year: str) -> Column:
+def split_of(year: str, test_year: Column | int = TEST_YEAR) -> Column:
     """The chronological split that a year belongs to; null after the test year."""
-    return (
-        F.when(F.col(year) <= LAST_TRAINING_YEAR, TRAIN)
-        .when(F.col(year) == VALIDATION_YEAR, VALIDATION)
-        .when(F.col(year) == TEST_YEAR, TEST)
-    )
+    years_before = test_year - F.col(year)
+    return F.when(years_before > 1, TRAIN).when(years_before == 1, VALIDATION).when(years_before == 0, TEST)
 
 
 def in_split(*names: str) -> Column:

@@ -5,6 +5,7 @@ and the number of scored `rows` behind them. `tally` makes these from plain scor
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def tally(scored: DataFrame, label: str, score: str, weight: str | None = None)
     )
 
 
+def score_band(score: Column, bands: int) -> Column:
+    """Which of that many equally wide bands from 0 to 1 a score lies in, counted from 1."""
+    return F.least(F.floor(score * bands) + 1, F.lit(bands)).cast("int")
+
+
 def confusion_sums(threshold: Column | float) -> list[Column]:
     """Aggregates `tp`, `fp`, `fn` and `tn`, where scores at or above the threshold predict positive."""
     flagged = F.col("score") >= threshold
@@ -110,6 +116,31 @@ def ranking_metrics(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def roc_auc_intervals(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: `roc_auc`, its `standard_error` and a 95% interval. Weights count cases.
+
+    After DeLong, DeLong and Clarke-Pearson (1988), the variance follows from the share of the other class that
+    each case beats, which the score curve already holds. It needs more than one case of each class.
+    """
+    negatives_beaten = "try_divide(total_negative - fp + negative / 2, total_negative)"
+    positives_ahead = "try_divide(tp - positive / 2, total_positive)"
+
+    def variance_of_mean(share: str, weight: str) -> Column:
+        cases = F.sum(weight)
+        spread = F.try_divide(F.expr(f"sum({weight} * pow({share}, 2))"), cases) - F.pow(roc_auc(), 2)
+        return F.when(cases > 1, F.try_divide(F.greatest(spread, F.lit(0.0)), cases - 1))
+
+    variance = variance_of_mean(negatives_beaten, "positive") + variance_of_mean(positives_ahead, "negative")
+    area, reach = F.col("roc_auc"), NormalDist().inv_cdf(0.975) * F.col("standard_error")
+    bounds = {"lower_bound": F.greatest(area - reach, F.lit(0.0)), "upper_bound": F.least(area + reach, F.lit(1.0))}
+    return (
+        score_curve(tallies, keys)
+        .groupBy(*keys)
+        .agg(roc_auc(), F.sqrt(variance).alias("standard_error"))
+        .withColumns({name: F.when(reach.isNotNull(), bound) for name, bound in bounds.items()})
+    )
+
+
 def curve_points(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every point of the precision-recall and ROC curves. A rate is null if its class is absent."""
     return score_curve(tallies, keys).select(

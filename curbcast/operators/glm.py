@@ -88,10 +88,10 @@ def fit_linear_models(
     return [LinearModel(intercept, coefficients) for intercept, *coefficients in optima.tolist()]
 
 
-def poisson_errors_per_series(days: DataFrame, key: str, alphas: Sequence[float]) -> DataFrame:
+def poisson_errors_per_series(days: DataFrame, keys: Sequence[str], alphas: Sequence[float]) -> DataFrame:
     """Fits every daily series on its own training days, for each alpha, and gives its held-out mean errors.
 
-    `days` has the key, `split_name`, unscaled `features` and `label`. A series is no longer than the calendar,
+    `days` has the keys, `split_name`, unscaled `features` and `label`. A series is no longer than the calendar,
     so each is fitted inside one task. Series without a training count or a validation day give no rows.
     """
 
@@ -111,7 +111,7 @@ def poisson_errors_per_series(days: DataFrame, key: str, alphas: Sequence[float]
         errors = np.abs(np.exp(optima[:, 0] + features @ optima[:, 1:].T) - label[:, None])
         return pd.DataFrame(
             {
-                key: series[key].iloc[0],
+                **{key: series[key].iloc[0] for key in keys},
                 "alpha": alphas,
                 "train_days": train.sum(),
                 "validation_mae": errors[validation].mean(axis=0),
@@ -119,9 +119,9 @@ def poisson_errors_per_series(days: DataFrame, key: str, alphas: Sequence[float]
             }
         )
 
-    key_type = days.schema[key].dataType.simpleString()
-    schema = f"{key} {key_type}, alpha double, train_days bigint, validation_mae double, test_mae double"
-    return days.select(key, "split_name", "features", "label").groupBy(key).applyInPandas(fit_series, schema)
+    key_fields = ", ".join(f"{key} {days.schema[key].dataType.simpleString()}" for key in keys)
+    schema = f"{key_fields}, alpha double, train_days bigint, validation_mae double, test_mae double"
+    return days.select(*keys, "split_name", "features", "label").groupBy(*keys).applyInPandas(fit_series, schema)
 
 
 class _DenseRows:

@@ -25,6 +25,16 @@ def trailing_sum(measure: str, days: int, day: str, keys: Sequence[str]) -> Colu
     return F.sum(measure).over(_in_date_order(day, keys).rangeBetween(1 - days, Window.currentRow))
 
 
+def following_sum(measure: str, days: int, day: str, keys: Sequence[str]) -> Column:
+    """The sum of the non-null values over this many calendar days after the row's own."""
+    return F.sum(measure).over(_in_date_order(day, keys).rangeBetween(1, days))
+
+
+def run_of_days(day: str, keys: Sequence[str]) -> Column:
+    """A number that rows share exactly if the series has every day between them."""
+    return F.unix_date(day) - F.row_number().over(_in_date_order(day, keys))
+
+
 def fill_months(
     monthly: DataFrame, keys: Sequence[str], first: Column | None = None, last: Column | None = None
 ) -> DataFrame:

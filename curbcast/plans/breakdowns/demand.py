@@ -4,6 +4,7 @@ Requests are counted per day before anything else, so even the busiest key is th
 """
 
 from calendar import monthrange
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from curbcast.functions.numeric import sum_if, whole_number_above
 from curbcast.functions.requests import requested_in_years
 from curbcast.operators.correlation import centred_rank, correlation, counted_rank
 from curbcast.operators.regression import error_metrics
+from curbcast.operators.selection import position_within
 from curbcast.plans.snow.days import HIGH_DEMAND_QUANTILE
 from curbcast.settings import ANALYSIS_WINDOW, LAST_TRAINING_YEAR, TEST_WINDOW, TRAINING_WINDOW
 
 SCREENED_MEASURES = ("snowfall_sum", "rain_sum", "temperature_2m_mean", "wind_gusts_10m_max")
+SNOWFALL_LAGS = range(8)
 
 
 def service_days(requests: DataFrame) -> DataFrame:
@@ -44,7 +47,9 @@ def busy_service_days(requests: DataFrame) -> DataFrame:
     )
 
 
-def weather_sensitivity(requests: DataFrame, weather_daily: DataFrame) -> DataFrame:
+def weather_sensitivity(
+    requests: DataFrame, weather_daily: DataFrame, screened: Sequence[str] = SCREENED_MEASURES
+) -> DataFrame:
     """Spearman correlation of every service's daily count with each screened measure.
 
     A service's days without requests all share one rank, so they enter the sums as a block and the grid of
@@ -52,7 +57,7 @@ def weather_sensitivity(requests: DataFrame, weather_daily: DataFrame) -> DataFr
     """
     pair = ["service_name", "measure"]
     measures = (
-        weather_daily.unpivot(["time"], list(SCREENED_MEASURES), "measure", "value")
+        weather_daily.unpivot(["time"], list(screened), "measure", "value")
         .withColumn("value", F.nanvl("value", F.lit(None)))
         .select(F.col("time").alias("request_day"), "measure", centred_rank("value", ["measure"]).alias("measure_rank"))
     )
@@ -81,6 +86,25 @@ def weather_sensitivity(requests: DataFrame, weather_daily: DataFrame) -> DataFr
     return busy_days.join(per_measure, "measure").select(*pair, "days", "requests", rho.alias("spearman_rho"))
 
 
+def snowfall_lags(requests: DataFrame, weather_daily: DataFrame) -> DataFrame:
+    """Spearman correlation of every service's daily count with the snowfall `lag_days` earlier.
+
+    The days are those of the weather table. `strongest` marks a service's highest correlation.
+    """
+    lagged = (
+        weather_daily.select("time", "snowfall_sum", F.explode(F.lit(list(SNOWFALL_LAGS))).alias("lag"))
+        .groupBy(F.date_add("time", "lag").alias("time"))
+        .pivot("lag", list(SNOWFALL_LAGS))
+        .max("snowfall_sum")
+        .join(weather_daily, "time", "left_semi")
+    )
+    correlations = weather_sensitivity(requests, lagged, [str(lag) for lag in SNOWFALL_LAGS]).select(
+        "service_name", F.col("measure").cast("int").alias("lag_days"), "days", "spearman_rho"
+    )
+    is_first = position_within(["service_name"], F.round("spearman_rho", 12).desc(), "lag_days") == 1
+    return correlations.withColumn("strongest", is_first & F.col("spearman_rho").isNotNull())
+
+
 def baseline_errors(community_snow_counts: DataFrame) -> DataFrame:
     """Each community's errors on the test year's season days when forecast by its monthly training means."""
     day, count = F.col("request_day"), F.col("request_count")

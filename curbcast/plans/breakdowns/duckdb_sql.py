@@ -6,6 +6,7 @@ from curbcast.plans.ingest.duckdb_sql import (
     IS_QUICK,
     SITE_WEATHER_DAYS,
     SNOW_REQUESTS,
+    VALID_STATUS,
 )
 from curbcast.plans.monitoring.duckdb_sql import ERROR_COLUMNS
 from curbcast.plans.snow.daily import LAGGED_MEASURES, LAGS
@@ -17,14 +18,34 @@ from curbcast.plans.snow.duckdb_sql import (
     mean_rank,
 )
 
+_SITE_DAYS = f"""
+SELECT * EXCLUDE (response_id, n), coalesce(n, 0) AS request_count
+FROM ({SITE_WEATHER_DAYS})
+LEFT JOIN (
+    SELECT site_id, request_day AS weather_date, count(*) AS n
+    FROM ({SNOW_REQUESTS}) JOIN communities USING (comm_code) GROUP BY ALL
+) USING (site_id, weather_date)
+"""
+
+SNOWSTORMS = f"""
+WITH days AS ({_SITE_DAYS}),
+snowy AS (
+    SELECT *, weather_date - 1 IS DISTINCT FROM lag(weather_date) OVER w AS begins
+    FROM days WHERE snowfall_sum >= 1 WINDOW w AS (PARTITION BY site_id ORDER BY weather_date)
+), storms AS (
+    SELECT site_id, min(weather_date) AS first_day, max(weather_date) AS last_day, sum(snowfall_sum) AS snowfall,
+           sum(request_count)::BIGINT AS requests_during
+    FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY site_id ORDER BY weather_date) AS storm FROM snowy)
+    GROUP BY site_id, storm
+)
+SELECT storms.*, coalesce(sum(request_count), 0)::BIGINT AS requests_after
+FROM storms LEFT JOIN days ON days.site_id = storms.site_id AND weather_date BETWEEN last_day + 1 AND last_day + 3
+GROUP BY ALL
+"""
+
 SITE_FEATURES = f"""
 WITH days AS (
-    SELECT * EXCLUDE (response_id, n), coalesce(n, 0) AS request_count, {CALENDAR_COLUMNS}
-    FROM ({SITE_WEATHER_DAYS})
-    LEFT JOIN (
-        SELECT site_id, request_day AS weather_date, count(*) AS n
-        FROM ({SNOW_REQUESTS}) JOIN communities USING (comm_code) GROUP BY ALL
-    ) USING (site_id, weather_date)
+    SELECT *, {CALENDAR_COLUMNS} FROM ({_SITE_DAYS})
 ), derived AS (
     SELECT d0.*, {", ".join(f"d{lag}.{name} AS {name}_lag{lag}" for name in LAGGED_MEASURES for lag in LAGS)},
            d0.snowfall_sum + d1.snowfall_sum + d2.snowfall_sum AS snowfall_3day,
@@ -82,23 +103,74 @@ SELECT * FROM counts JOIN thresholds USING (service_name)
 WHERE year(request_day) IN (2024, 2025) AND request_count >= demand_threshold
 """
 
-WEATHER_SENSITIVITY = f"""
-WITH counts AS (SELECT * FROM ({_SERVICE_DAYS}) WHERE request_day IN (SELECT time FROM weather_daily)),
-readings AS (
-    SELECT time AS request_day, unnest(['snowfall_sum', 'rain_sum', 'temperature_2m_mean', 'wind_gusts_10m_max']) AS measure,
-           unnest([snowfall_sum, rain_sum, temperature_2m_mean, wind_gusts_10m_max]) AS reading
-    FROM weather_daily
-), grid AS (
-    SELECT service_name, measure, reading, coalesce(request_count, 0) AS n
-    FROM (SELECT *, unnest((SELECT list(DISTINCT service_name) FROM counts)) AS service_name FROM readings)
-    LEFT JOIN counts USING (service_name, request_day)
-), ranked AS (
-    SELECT *, {mean_rank("reading", "service_name, measure")} AS x_rank, {mean_rank("n", "service_name, measure")} AS y_rank
-    FROM grid WHERE NOT isnan(reading)
+
+def _correlations_with(readings: str) -> str:
+    """Every service's rank correlation with readings of `request_day`, `measure` and `reading`."""
+    return f"""
+    WITH counts AS (SELECT * FROM ({_SERVICE_DAYS}) WHERE request_day IN (SELECT time FROM weather_daily)),
+    grid AS (
+        SELECT service_name, measure, reading, coalesce(request_count, 0) AS n
+        FROM (SELECT *, unnest((SELECT list(DISTINCT service_name) FROM counts)) AS service_name FROM ({readings}))
+        LEFT JOIN counts USING (service_name, request_day)
+    ), ranked AS (
+        SELECT *, {mean_rank("reading", "service_name, measure")} AS x_rank,
+               {mean_rank("n", "service_name, measure")} AS y_rank
+        FROM grid WHERE reading::VARCHAR NOT LIKE '%nan'
+    )
+    SELECT service_name, measure, count(n) AS days, coalesce(sum(n), 0)::BIGINT AS requests,
+           {RANK_CORRELATION} AS spearman_rho
+    FROM (SELECT DISTINCT service_name, measure FROM grid) LEFT JOIN ranked USING (service_name, measure)
+    GROUP BY service_name, measure
+    """
+
+
+WEATHER_SENSITIVITY = _correlations_with("""
+SELECT time AS request_day,
+       unnest(['snowfall_sum', 'rain_sum', 'temperature_2m_mean', 'wind_gusts_10m_max']) AS measure,
+       unnest([snowfall_sum, rain_sum, temperature_2m_mean, wind_gusts_10m_max]) AS reading
+FROM weather_daily
+""")
+
+_EARLIER_SNOWFALL = """
+SELECT request_day, measure, snowfall_sum AS reading
+FROM (SELECT time AS request_day, unnest(range(8))::INT AS measure FROM weather_daily)
+LEFT JOIN weather_daily ON time = request_day - measure
+"""
+
+SNOWFALL_LAG_CORRELATIONS = f"""
+SELECT service_name, measure AS lag_days, days, spearman_rho,
+       spearman_rho IS NOT NULL AND row_number() OVER by_strength = 1 AS strongest
+FROM ({_correlations_with(_EARLIER_SNOWFALL)})
+WINDOW by_strength AS (PARTITION BY service_name ORDER BY round(spearman_rho, 12) DESC NULLS LAST, measure)
+"""
+
+_LIFETIMES = f"""
+SELECT coalesce(service_name, 'MISSING') AS service_name, coalesce(agency_responsible, 'MISSING') AS agency_responsible,
+       requested_date::DATE AS made, if(closed_date < requested_date, requested_date, closed_date)::DATE AS ended,
+       max(greatest(requested_date, updated_date, closed_date)) OVER ()::DATE AS today
+FROM service_requests WHERE {VALID_STATUS}
+"""
+
+DAILY_BACKLOG = f"""
+WITH requests AS ({_LIFETIMES}),
+flows AS (
+    SELECT agency_responsible, activity_day, coalesce(opened, 0) AS opened, coalesce(closed, 0) AS closed
+    FROM (SELECT agency_responsible, made AS activity_day, count(*) AS opened FROM requests GROUP BY ALL)
+    FULL JOIN (SELECT agency_responsible, ended AS activity_day, count(*) AS closed FROM requests GROUP BY ALL)
+    USING (agency_responsible, activity_day)
+)
+SELECT *, sum(opened - closed) OVER (PARTITION BY agency_responsible ORDER BY activity_day)::BIGINT AS backlog
+FROM flows WHERE activity_day IS NOT NULL
+"""
+
+SURVIVAL_CURVES = f"""
+WITH requests AS (SELECT *, (coalesce(ended, today) - made)::INT AS age FROM ({_LIFETIMES})),
+steps AS (
+    SELECT service_name, days_open, count(*) AS at_risk, count(ended) FILTER (age = days_open) AS closed
+    FROM (SELECT DISTINCT service_name, age AS days_open FROM requests WHERE ended IS NOT NULL)
+    JOIN requests USING (service_name) WHERE age >= days_open GROUP BY ALL
 )
-SELECT service_name, measure, count(n) AS days, coalesce(sum(n), 0)::BIGINT AS requests, {RANK_CORRELATION} AS spearman_rho
-FROM (SELECT DISTINCT service_name, measure FROM grid) LEFT JOIN ranked USING (service_name, measure)
-GROUP BY service_name, measure
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY service_name ORDER BY days_open) AS open_share FROM steps
 """
 
 _OUTCOMES = f"""

@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.plans.breakdowns.backlog import daily_backlog, survival_curves
 from curbcast.plans.breakdowns.closing import (
     closing_time_quantiles,
     excess_slow_rates,
     monthly_slow_rates,
     slow_rates_by_demand,
 )
-from curbcast.plans.breakdowns.demand import baseline_errors, busy_service_days, weather_sensitivity
+from curbcast.plans.breakdowns.demand import baseline_errors, busy_service_days, snowfall_lags, weather_sensitivity
 from curbcast.plans.breakdowns.reach import service_reach
-from curbcast.plans.breakdowns.sites import site_correlations, site_features, site_poisson_errors
+from curbcast.plans.breakdowns.sites import (
+    counts_by_site,
+    site_backtest,
+    site_correlations,
+    site_features,
+    site_poisson_errors,
+)
+from curbcast.plans.breakdowns.storms import snowstorms
 from curbcast.plans.ingest.extracts import closure_outcomes, snow_daily_counts
 from curbcast.plans.ingest.weather import parse_answers, site_weather
 from curbcast.plans.snow.queries import high_demand_labels
@@ -25,10 +33,17 @@ def _community_snow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return snow_daily_counts(_requests(spark, data_dir), read_table(spark, data_dir, "snow_services"), "comm_code")
 
 
+def _site_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_weather(parse_answers(read_table(spark, data_dir, "weather_responses")))
+
+
+def _site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts_by_site(_community_snow_counts(spark, data_dir), read_table(spark, data_dir, "communities"))
+
+
 def site_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily feature table of every weather site, from raw answers and its communities' snow requests."""
-    weather = site_weather(parse_answers(read_table(spark, data_dir, "weather_responses")))
-    return site_features(weather, _community_snow_counts(spark, data_dir), read_table(spark, data_dir, "communities"))
+    return site_features(_site_weather(spark, data_dir), _site_counts(spark, data_dir))
 
 
 def site_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +56,16 @@ def site_poisson_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_poisson_errors(site_daily_features(spark, data_dir))
 
 
+def site_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit every site's Poisson model as of each year since 2021, to see whether one test year is typical."""
+    return site_backtest(site_daily_features(spark, data_dir))
+
+
+def site_snowstorm_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every site's snowstorms with their snowfall and the snow requests during and after them."""
+    return snowstorms(_site_weather(spark, data_dir), _site_counts(spark, data_dir))
+
+
 def community_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every community's daily snow requests by its monthly training means and measure the test errors."""
     return baseline_errors(_community_snow_counts(spark, data_dir))
@@ -56,6 +81,11 @@ def service_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame
     return weather_sensitivity(_requests(spark, data_dir), read_table(spark, data_dir, "weather_daily"))
 
 
+def service_snowfall_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many days after snowfall, from 0 to 7, each service's demand follows it most closely."""
+    return snowfall_lags(_requests(spark, data_dir), read_table(spark, data_dir, "weather_daily"))
+
+
 def service_monthly_slow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every service's monthly volume and slow-closure rate, with a trailing three-month rate."""
     return monthly_slow_rates(closure_outcomes(_requests(spark, data_dir)))
@@ -72,6 +102,16 @@ def slow_rate_by_demand_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return slow_rates_by_demand(outcomes, labels, read_table(spark, data_dir, "snow_services"))
 
 
+def agency_daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each agency's opened, closed and still open requests from day to day."""
+    return daily_backlog(_requests(spark, data_dir))
+
+
+def closure_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per service the share of requests still open after each number of days, counting the unclosed."""
+    return survival_curves(_requests(spark, data_dir))
+
+
 def approx_closure_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and 95th-percentile closing times per service and year, to put the seven-day limit in context."""
     return closing_time_quantiles(closure_outcomes(_requests(spark, data_dir)))

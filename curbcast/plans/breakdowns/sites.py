@@ -1,20 +1,31 @@
 """Snow demand per weather site. Sites are independent, so one shuffle by site serves each whole job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.functions.dates import split_of
 from curbcast.operators.correlation import feature_correlations
 from curbcast.operators.glm import poisson_errors_per_series
 from curbcast.operators.selection import position_within
 from curbcast.plans.snow.counts import POISSON_ALPHAS
 from curbcast.plans.snow.daily import WEATHER_FEATURES, daily_features
 from curbcast.plans.snow.days import feature_vector, season_days
+from curbcast.settings import ANALYSIS_WINDOW
+
+# Every year that has a validation year and at least two training years before it.
+BACKTEST_YEARS = ANALYSIS_WINDOW.years[3:]
+
+
+def counts_by_site(community_snow_counts: DataFrame, communities: DataFrame) -> DataFrame:
+    """The counts with the `site_id` of their community. Unlisted communities count nowhere."""
+    return community_snow_counts.join(communities.select("comm_code", "site_id"), "comm_code")
 
 
-def site_features(site_weather: DataFrame, community_snow_counts: DataFrame, communities: DataFrame) -> DataFrame:
-    """The daily table of every site, counting the requests of its communities. Lags go by calendar days."""
-    counts = community_snow_counts.join(communities.select("comm_code", "site_id"), "comm_code")
-    return daily_features(site_weather, counts, ["site_id"], lags_cross_gaps=False)
+def site_features(site_weather: DataFrame, site_counts: DataFrame) -> DataFrame:
+    """The daily table of every site. Lags go by calendar days."""
+    return daily_features(site_weather, site_counts, ["site_id"], lags_cross_gaps=False)
 
 
 def site_correlations(site_daily: DataFrame) -> DataFrame:
@@ -23,6 +34,17 @@ def site_correlations(site_daily: DataFrame) -> DataFrame:
 
 def site_poisson_errors(site_daily: DataFrame) -> DataFrame:
     """Held-out errors of each site's own Poisson model under every alpha, the best on validation days `chosen`."""
-    days = season_days(site_daily).withColumns({"features": feature_vector(), "label": F.col("request_count")})
-    errors = poisson_errors_per_series(days, "site_id", POISSON_ALPHAS)
-    return errors.withColumn("chosen", position_within(["site_id"], "validation_mae", "alpha") == 1)
+    return _tuned_errors(season_days(site_daily), ["site_id"])
+
+
+def site_backtest(site_daily: DataFrame) -> DataFrame:
+    """Per site and `test_year`: the errors of the model that could have been fitted and tuned before that year."""
+    days = season_days(site_daily).withColumn("test_year", F.explode(F.lit(list(BACKTEST_YEARS))))
+    days = days.withColumn("split_name", split_of("year", F.col("test_year"))).dropna(subset="split_name")
+    return _tuned_errors(days, ["site_id", "test_year"]).where("chosen").drop("chosen")
+
+
+def _tuned_errors(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    examples = days.withColumns({"features": feature_vector(), "label": F.col("request_count")})
+    errors = poisson_errors_per_series(examples, keys, POISSON_ALPHAS)
+    return errors.withColumn("chosen", position_within(keys, "validation_mae", "alpha") == 1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.functions.requests import CATEGORY_COLUMNS, requested_in_years
+from curbcast.plans.closure.calibration import calibration_table
 from curbcast.plans.closure.categories import category_drift, learn_vocabulary, top_categories
 from curbcast.plans.closure.encoding import PREDICTORS, encoded_totals
 from curbcast.plans.closure.examples import RequestKinds, split_summary, weighted_examples
@@ -93,6 +94,12 @@ def closure_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def closure_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the slow share that the logistic model expects with the share observed in the test year, band by band."""
+    kinds = _kinds(spark, data_dir)
+    return calibration_table(kinds, RiskModel.fit(kinds))
+
+
 def slow_rate_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the test year's slow shares by service, agency and source, ranking the slowest and fastest services."""
     groups = _yearly_groups(spark, data_dir)

@@ -1,9 +1,15 @@
-"""Accounting for every raw request."""
+"""Checks on the raw inputs: what is excluded, what changes after submission and what never came."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.functions.dates import month_start
 from curbcast.functions.requests import CATEGORY_COLUMNS, status_exclusion
+from curbcast.operators.series import rows_earlier
+from curbcast.plans.ingest.weather import daily_readings
+from curbcast.settings import ANALYSIS_WINDOW
+
+SUBMITTED_FIELDS = ("requested_date", *CATEGORY_COLUMNS, "comm_code")
 
 
 def exclusion_audit(requests: DataFrame) -> DataFrame:
@@ -17,3 +23,38 @@ def exclusion_audit(requests: DataFrame) -> DataFrame:
         F.count_if(F.col("closed_date") < F.col("requested_date")).alias("closed_early"),
         F.count_if(lacks_category).alias("missing_category"),
     )
+
+
+def field_changes(updates: DataFrame) -> DataFrame:
+    """Per month and submitted field: the `requests` in the change feed, and how many had it `changed`.
+
+    The closure models treat these fields as known at submission but learn from their latest values. A field
+    that is often corrected later leaks the outcome. A request counts in the earliest month that it ever had.
+    """
+    # Versions differ if their hashes do, which lets any number of them combine before the shuffle.
+    fingerprints = {name: F.xxhash64(F.col(name).isNull(), name) for name in SUBMITTED_FIELDS}
+    requests = updates.groupBy("request_id").agg(
+        F.min(month_start("requested_date")).alias("month_start"),
+        *((F.min(value) < F.max(value)).alias(name) for name, value in fingerprints.items()),
+    )
+    return (
+        requests.unpivot("month_start", list(SUBMITTED_FIELDS), "field", "differs")
+        .groupBy("month_start", "field")
+        .agg(F.count("*").alias("requests"), F.count_if("differs").alias("changed"))
+        .withColumn("changed_share", F.col("changed") / F.col("requests"))
+    )
+
+
+def weather_gaps(parsed_answers: DataFrame) -> DataFrame:
+    """The stretches of the analysis window that no good answer covers, for every site that has any answer."""
+    first, last = map(F.lit, ANALYSIS_WINDOW)
+    day = F.col("weather_date")
+    covered = daily_readings(parsed_answers, []).where(day.between(first, last)).select("site_id", day)
+    # With the two days just outside the window, a missing start or end is a gap like any other.
+    borders = F.explode(F.array(F.date_sub(first, 1), F.date_add(last, 1)))
+    days = covered.union(parsed_answers.select("site_id", borders)).distinct()
+    return (
+        days.withColumn("first_day", F.date_add(rows_earlier("weather_date", 1, "weather_date", ["site_id"]), 1))
+        .where(F.col("first_day") < day)
+        .select("site_id", "first_day", F.date_sub(day, 1).alias("last_day"), F.datediff(day, "first_day").alias("days"))
+    )

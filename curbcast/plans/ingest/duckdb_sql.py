@@ -115,3 +115,27 @@ FROM (
 )
 GROUP BY ALL
 """
+
+WEATHER_GAPS = f"""
+WITH missing AS (
+    SELECT site_id, unnest(generate_series(DATE '2018-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS day
+    FROM (SELECT DISTINCT site_id FROM weather_responses)
+    EXCEPT SELECT site_id, weather_date FROM ({SITE_WEATHER_DAYS})
+)
+SELECT site_id, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS days
+FROM (SELECT *, day - row_number() OVER (PARTITION BY site_id ORDER BY day)::INT AS stretch FROM missing)
+GROUP BY site_id, stretch
+"""
+
+FIELD_CHANGES = " UNION ALL ".join(
+    f"""
+    SELECT month_start, '{field}' AS field, count(*) AS requests, count(*) FILTER (variants > 1) AS changed,
+           changed / requests AS changed_share
+    FROM (
+        SELECT date_trunc('month', min(requested_date))::DATE AS month_start, count(DISTINCT [{field}]) AS variants
+        FROM request_updates GROUP BY request_id
+    )
+    GROUP BY month_start
+    """
+    for field in ("requested_date", "source", "service_name", "agency_responsible", "location_type", "comm_code")
+)

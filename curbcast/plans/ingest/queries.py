@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.plans.ingest.audit import exclusion_audit
+from curbcast.plans.ingest.audit import exclusion_audit, field_changes, weather_gaps
 from curbcast.plans.ingest.changes import merge_updates, open_request_table, refresh_closure_extract
 from curbcast.plans.ingest.extracts import CLOSURE, SITE_WEATHER, SNOW_DAILY, read_community_counts
 from curbcast.plans.ingest.pages import load_pages
 from curbcast.plans.ingest.run import COMMUNITY_EXTRACTS, publish_extracts, run_ingest
+from curbcast.plans.ingest.weather import parse_answers
 from curbcast.session import scratch_folder
 from curbcast.sources.tables import read_table
 
@@ -44,6 +45,11 @@ def weather_response_flatten(spark: SparkSession, data_dir: str, output_dir: str
     return SITE_WEATHER.read(spark, output_dir)
 
 
+def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periods that must be fetched again for each weather site, because no good answer covers them."""
+    return weather_gaps(parse_answers(read_table(spark, data_dir, "weather_responses")))
+
+
 def request_pages_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load fetched pages into a typed table, reporting rejected records and pages that never came whole."""
     return load_pages(read_table(spark, data_dir, "request_pages"), output_dir or scratch_folder(spark)).accepted
@@ -54,6 +60,11 @@ def request_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclusion_audit(read_table(spark, data_dir, "service_requests"))
 
 
+def submitted_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often the fields that count as known at submission are changed afterwards."""
+    return field_changes(read_table(spark, data_dir, "request_updates"))
+
+
 def request_updates_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored request table, which then holds every request's newest version."""
     output_dir = output_dir or scratch_folder(spark)

@@ -128,3 +128,38 @@ FROM entrants JOIN ({ALL_METRICS}) USING ({_MODEL})
 WINDOW standings AS (PARTITION BY contest ORDER BY coalesce(mae, -pr_auc), place)
 QUALIFY row_number() OVER standings = 1
 """
+
+ROC_AREA_INTERVALS = f"""
+WITH errors AS (
+    SELECT {_SPLIT}, roc_auc,
+           CASE WHEN least(sum(pos), sum(neg)) > 1 THEN sqrt(
+               sum(pos * (1 - (fp - neg / 2) / negative_weight - roc_auc) ** 2) / (sum(pos) - 1) / sum(pos)
+               + sum(neg * ((tp - pos / 2) / positive_weight - roc_auc) ** 2) / (sum(neg) - 1) / sum(neg)
+           ) END AS standard_error
+    FROM ({_curve(_SPLIT)}) JOIN (SELECT {_SPLIT}, roc_auc FROM ({ROC_AREAS})) USING ({_SPLIT})
+    GROUP BY {_SPLIT}, roc_auc
+)
+SELECT * REPLACE (if(lower_bound < 0, 0, lower_bound) AS lower_bound, if(upper_bound > 1, 1, upper_bound) AS upper_bound)
+FROM (
+    SELECT *, roc_auc - 1.95996398454 * standard_error AS lower_bound,
+           roc_auc + 1.95996398454 * standard_error AS upper_bound
+    FROM errors
+)
+"""
+
+SCORE_DRIFT = f"""
+WITH scores AS (SELECT *, least(floor(score * 10), 9) AS band FROM ({USABLE_SCORES})),
+months AS (SELECT {_MODEL}, month_start, sum(w) AS total_weight FROM scores GROUP BY ALL),
+observed AS (SELECT {_MODEL}, month_start, band, sum(w) AS band_weight FROM scores GROUP BY ALL),
+validated AS (
+    SELECT {_MODEL}, band, sum(w) / sum(sum(w)) OVER (PARTITION BY {_MODEL}) AS share
+    FROM scores WHERE split_name = 'validation' GROUP BY {_MODEL}, band
+), shares AS (
+    SELECT *, greatest(band_weight / total_weight, 1e-4) AS p, greatest(share, 1e-4) AS q
+    FROM (SELECT *, unnest(range(10)) AS band FROM months)
+    LEFT JOIN observed USING ({_MODEL}, month_start, band) LEFT JOIN validated USING ({_MODEL}, band)
+)
+SELECT {_MODEL}, month_start, total_weight, if(count(share) > 0, sum((p - q) * ln(p / q)), NULL) AS stability_index,
+       stability_index >= 0.25 AS drifted
+FROM shares GROUP BY {_MODEL}, month_start, total_weight
+"""

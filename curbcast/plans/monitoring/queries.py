@@ -10,11 +10,13 @@ from curbcast.operators.classification import (
     curve_points,
     metrics_at_threshold,
     ranking_metrics,
+    roc_auc_intervals,
     score_curve,
 )
 from curbcast.operators.correlation import spearman
 from curbcast.operators.regression import error_metrics
 from curbcast.operators.thresholds import estimate_candidates, evaluate_on_holdout, sweep_thresholds
+from curbcast.plans.monitoring.drift import score_drift
 from curbcast.plans.monitoring.logs import (
     CLASSIFIER,
     CLASSIFIER_MONTH,
@@ -64,6 +66,11 @@ def weighted_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select(*CLASSIFIER_SPLIT, "positive_weight", "negative_weight", "roc_auc")
 
 
+def roc_auc_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each classifier's ROC-AUC a 95% interval, to tell a real lead from luck when positives are rare."""
+    return roc_auc_intervals(_tallies(spark, data_dir), CLASSIFIER_SPLIT)
+
+
 def weighted_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each classifier's exact weighted average precision, beside the prevalence it has to beat."""
     metrics = ranking_metrics(_tallies(spark, data_dir), CLASSIFIER_SPLIT)
@@ -96,6 +103,11 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_ranking_metrics(_tallies(spark, data_dir), CLASSIFIER_MONTH)
 
 
+def score_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show month by month how far each classifier's scores have moved from those it was validated on."""
+    return score_drift(_tallies(spark, data_dir))
+
+
 def model_metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the results of all logged models as one sparse table and one nested document."""
     return publish_metrics(_all_metrics(spark, data_dir), output_dir or scratch_folder(spark))

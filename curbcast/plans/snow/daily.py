@@ -30,17 +30,24 @@ CALENDAR_FEATURES = ("month_sin", "month_cos", "doy_sin", "doy_cos", "weekend",
 MODEL_FEATURES = (*WEATHER_FEATURES, *CALENDAR_FEATURES)
 
 
+def with_request_counts(weather: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series' weather days with their `request_count`, 0 if there were none.
+
+    `counts` has the keys, `request_day` and `request_count`, at any finer grain.
+    """
+    by_day = counts.groupBy(*keys, F.col("request_day").alias("weather_date"))
+    totals = by_day.agg(F.sum("request_count").alias("request_count"))
+    return weather.join(totals, [*keys, "weather_date"], "left").fillna(0, "request_count")
+
+
 def daily_features(weather: DataFrame, counts: DataFrame, keys: Sequence[str], lags_cross_gaps: bool) -> DataFrame:
-    """One row per series and `weather_date` whose measures and lags are all known; days without requests count 0.
+    """One row per series and `weather_date` whose measures and lags are all known, with its request count.
 
-    `counts` has the keys, `request_day` and `request_count`, at any finer grain. Lags reach back over missing
-    days only if `lags_cross_gaps`; otherwise the days just after a gap have no row.
+    Lags reach back over missing days only if `lags_cross_gaps`; otherwise the days just after a gap have no row.
     """
     day = "weather_date"
-    totals = counts.groupBy(*keys, F.col("request_day").alias(day)).agg(F.sum("request_count").alias("request_count"))
     crosses_zero = (F.col("temperature_2m_min") < 0) & (F.col("temperature_2m_max") > 0)
     derived = {
-        "request_count": F.coalesce("request_count", F.lit(0)),
         **calendar_parts(day),
         "freeze_thaw": crosses_zero.cast("int"),
         **seasonal_terms(day),
@@ -51,7 +58,7 @@ def daily_features(weather: DataFrame, counts: DataFrame, keys: Sequence[str], l
         f"{kind}_3day": F.expr(f"{kind}_sum_lag2 + {kind}_sum_lag1 + {kind}_sum")
         for kind in ("snowfall", "precipitation")
     }
-    days = weather.select(*keys, day, *MEASURES).join(totals, [*keys, day], "left").withColumns(derived)
+    days = with_request_counts(weather.select(*keys, day, *MEASURES), counts, keys).withColumns(derived)
     return days.where("has_lags").drop("has_lags").withColumns(three_day_sums).dropna()
 
 

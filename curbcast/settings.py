@@ -24,9 +24,8 @@ CLOSURE_WINDOW = Period(date(2021, 1, 1), date(2025, 12, 31))
 PROFILE_YEARS = range(2021, 2026)
 
 # Models learn from the early years, are tuned on the next one and are judged on the last.
-LAST_TRAINING_YEAR = 2023
-VALIDATION_YEAR = 2024
 TEST_YEAR = 2025
+LAST_TRAINING_YEAR = TEST_YEAR - 2
 TRAINING_WINDOW = Period(ANALYSIS_WINDOW.first, date(LAST_TRAINING_YEAR, 12, 31))
 TEST_WINDOW = Period(date(TEST_YEAR, 1, 1), date(TEST_YEAR, 12, 31))
 

@@ -24,8 +24,10 @@ STATED_IN_SQL = {
     ingest.closure_outcome_extract: ingest_sql.CLOSURE_GROUPS,
     ingest.community_year_extract: ingest_sql.COMMUNITY_COUNTS,
     ingest.weather_response_flatten: ingest_sql.SITE_WEATHER_DAYS,
+    ingest.weather_coverage_gaps: ingest_sql.WEATHER_GAPS,
     ingest.request_pages_load: ingest_sql.PAGE_RECORDS,
     ingest.request_exclusion_audit: ingest_sql.EXCLUSION_AUDIT,
+    ingest.submitted_field_changes: ingest_sql.FIELD_CHANGES,
     ingest.request_updates_upsert: ingest_sql.NEWEST_REQUESTS,
     ingest.closure_extract_refresh: ingest_sql.REFRESHED_CLOSURE_GROUPS,
     snow.snow_daily_features: snow_sql.DAILY_FEATURES,
@@ -52,20 +54,26 @@ STATED_IN_SQL = {
     monitoring.forecast_rank_correlation: monitoring_sql.FORECAST_CORRELATIONS,
     monitoring.classification_metrics: monitoring_sql.METRICS_AT_ONE_HALF,
     monitoring.weighted_roc_auc: monitoring_sql.ROC_AREAS,
+    monitoring.roc_auc_confidence: monitoring_sql.ROC_AREA_INTERVALS,
     monitoring.weighted_average_precision: monitoring_sql.AVERAGE_PRECISIONS,
     monitoring.precision_recall_curve: monitoring_sql.CURVE_POINTS,
     monitoring.threshold_sweep: monitoring_sql.THRESHOLD_CANDIDATES,
     monitoring.holdout_evaluation: monitoring_sql.HOLDOUT_RESULTS,
+    monitoring.score_distribution_drift: monitoring_sql.SCORE_DRIFT,
     monitoring.model_metrics_table: monitoring_sql.ALL_METRICS,
     monitoring.best_model_per_question: monitoring_sql.CONTEST_WINNERS,
     breakdowns.site_daily_features: breakdowns_sql.SITE_FEATURES,
     breakdowns.site_weather_correlations: breakdowns_sql.SITE_CORRELATIONS,
+    breakdowns.site_snowstorm_response: breakdowns_sql.SNOWSTORMS,
     breakdowns.community_baseline_errors: breakdowns_sql.BASELINE_ERRORS,
     breakdowns.service_high_demand_days: breakdowns_sql.BUSY_SERVICE_DAYS,
     breakdowns.service_weather_sensitivity: breakdowns_sql.WEATHER_SENSITIVITY,
+    breakdowns.service_snowfall_lags: breakdowns_sql.SNOWFALL_LAG_CORRELATIONS,
     breakdowns.service_monthly_slow_rates: breakdowns_sql.MONTHLY_SLOW_RATES,
     breakdowns.community_excess_slow_rates: breakdowns_sql.EXCESS_SLOW_RATES,
     breakdowns.slow_rate_by_demand_level: breakdowns_sql.SLOW_RATES_BY_DEMAND,
+    breakdowns.agency_daily_backlog: breakdowns_sql.DAILY_BACKLOG,
+    breakdowns.closure_survival_curves: breakdowns_sql.SURVIVAL_CURVES,
     report.dataset_totals: report_sql.DATA_TOTALS,
 }
 

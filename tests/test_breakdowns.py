@@ -11,36 +11,97 @@ from tests import brute_force
 from tests.support import assert_same_rows, at, request, run_sql, to_pandas, write_table
 
 
-def test_site_poisson_models(spark, data_dir):
+@pytest.fixture(scope="module")
+def site_seasons(data_dir):
+    return to_pandas(run_sql(duckdb_sql.SITE_FEATURES, data_dir)).query("snow_season").groupby("site_id")
+
+
+def plain_poisson_errors(days, test_year: int, alpha: float) -> tuple[int, float, float]:
+    """The number of training days, and the mean errors in the validation and the test year."""
+    raw, train = days[list(MODEL_FEATURES)], days.year < test_year - 1
+    features = (raw - raw[train].mean()) / raw[train].std(ddof=0).replace(0, 1)
+    intercept, coefficients = brute_force.ridge_fit(
+        features[train], days.request_count[train], np.ones(train.sum()), alpha * train.sum(), poisson=True
+    )
+    errors = np.abs(np.exp(intercept + features @ coefficients) - days.request_count).groupby(days.year).mean()
+    return train.sum(), *errors.reindex([test_year - 1, test_year])
+
+
+def test_site_poisson_models(spark, data_dir, site_seasons):
     fits = to_pandas(queries.site_poisson_models(spark, data_dir))
-    season = to_pandas(run_sql(duckdb_sql.SITE_FEATURES, data_dir)).query("snow_season")
-    for site, days in season.groupby("site_id"):
-        raw, train = days[list(MODEL_FEATURES)], days.year <= 2023
-        features = (raw - raw[train].mean()) / raw[train].std(ddof=0).replace(0, 1)
+    for site, days in site_seasons:
         own = fits[fits.site_id == site]
         assert own.index[own.chosen].tolist() == [own.validation_mae.idxmin()]
         for fit in own.itertuples():
-            intercept, coefficients = brute_force.ridge_fit(
-                features[train], days.request_count[train], np.ones(train.sum()), fit.alpha * train.sum(), poisson=True
-            )
-            errors = np.abs(np.exp(intercept + features @ coefficients) - days.request_count).groupby(days.year).mean()
-            assert (fit.train_days, fit.validation_mae, fit.test_mae) == pytest.approx((train.sum(), *errors[[2024, 2025]]))
+            expected = plain_poisson_errors(days, 2025, fit.alpha)
+            assert (fit.train_days, fit.validation_mae, fit.test_mae) == pytest.approx(expected)
+
+
+def test_the_backtest_fits_and_tunes_before_each_test_year(spark, data_dir, site_seasons):
+    fits = to_pandas(queries.site_rolling_backtest(spark, data_dir))
+    assert set(fits.test_year) == {2021, 2022, 2023, 2024, 2025}
+    assert not fits.duplicated(["site_id", "test_year"]).any()
+    for fit in fits.itertuples():
+        days = site_seasons.get_group(fit.site_id)
+        tried = [(alpha, *plain_poisson_errors(days, fit.test_year, alpha)) for alpha in (0.001, 0.01, 0.1, 1)]
+        best = min(tried, key=lambda errors: errors[2])
+        assert (fit.alpha, fit.train_days, fit.validation_mae, fit.test_mae) == pytest.approx(best, nan_ok=True)
 
 
-def test_site_lags_stop_at_gaps_and_never_cross_sites(spark, tmp_path):
+@pytest.fixture
+def two_sites(tmp_path):
+    """January days whose measures all equal the day's number. The first site lacks the 5th."""
+
     def answer(site, days):
-        daily = {"time": [f"2020-01-{day:02d}" for day in days], **dict.fromkeys(MEASURES, days)}
-        return {"response_id": site, "site_id": site, "fetched_at": at("2026-01-01"), "body": json.dumps({"daily": daily})}
+        body = json.dumps({"daily": {"time": [f"2020-01-{day:02d}" for day in days], **dict.fromkeys(MEASURES, days)}})
+        return {"response_id": site, "site_id": site, "fetched_at": at("2026-01-01"), "body": body}
 
     write_table(tmp_path, "weather_responses", [answer(1, [1, 2, 3, 4, 6, 7, 8, 9]), answer(2, [10, 11, 12, 13])])
     write_table(tmp_path, "communities", [{"comm_code": "01", "site_id": 1}, {"comm_code": "02"}])
     write_table(tmp_path, "snow_services", [{"service_name": "Ploughing"}])
     rows = [request(n, "2020-01-09", comm_code=code) for n, code in enumerate(["01", "01", "1", "02", None])]
-    days = queries.site_daily_features(spark, write_table(tmp_path, "service_requests", rows))
+    return write_table(tmp_path, "service_requests", [*rows, request(7, "2020-01-05"), request(8, "2020-01-07")])
+
+
+def test_site_lags_stop_at_gaps_and_never_cross_sites(spark, two_sites):
+    days = queries.site_daily_features(spark, two_sites)
     found = days.select("site_id", "day_of_year", "request_count", "snowfall_sum_lag3", "snowfall_3day")
     assert sorted(found.collect()) == [(1, 4, 0, 1.0, 9.0), (1, 9, 2, 6.0, 24.0), (2, 13, 0, 10.0, 36.0)]
 
 
+def test_a_day_without_weather_ends_a_storm(spark, two_sites):
+    assert sorted(queries.site_snowstorm_response(spark, two_sites).collect()) == [
+        (1, date(2020, 1, 1), date(2020, 1, 4), 10.0, 0, 1),
+        (1, date(2020, 1, 6), date(2020, 1, 9), 30.0, 3, 0),
+        (2, date(2020, 1, 10), date(2020, 1, 13), 46.0, 0, 0),
+    ]
+
+
+@pytest.fixture
+def lifetimes(tmp_path):
+    rows = [
+        request(1, "2024-01-01", "2023-12-01"),
+        request(2, "2024-01-01", "2024-01-03T23:00"),
+        request(3, "2024-01-01", "2024-01-06"),
+        request(4, "2024-01-03"),
+        request(5, "2024-01-03", status_description="Duplicate (Open)"),
+    ]
+    return write_table(tmp_path, "service_requests", [{**row, "agency_responsible": None} for row in rows])
+
+
+def test_the_backlog_is_what_was_opened_and_not_yet_closed(spark, lifetimes):
+    assert sorted(queries.agency_daily_backlog(spark, lifetimes).collect()) == [
+        ("MISSING", date(2024, 1, 1), 3, 1, 2),
+        ("MISSING", date(2024, 1, 3), 1, 1, 2),
+        ("MISSING", date(2024, 1, 6), 0, 1, 1),
+    ]
+
+
+def test_an_open_request_is_at_risk_only_up_to_its_age(spark, lifetimes):
+    curve = queries.closure_survival_curves(spark, lifetimes).drop("service_name")
+    assert sorted(curve.collect()) == [(0, 4, 1, 0.75), (2, 3, 1, pytest.approx(0.5)), (5, 1, 1, 0.0)]
+
+
 def test_weather_sensitivity_with_unknown_and_constant_measures(spark, tmp_path):
     days = [date(2020, 1, 1) + timedelta(offset) for offset in range(6)]
     snowfall = [0.0, 0.0, 2.0, float("nan"), None, 5.0]
@@ -57,6 +118,8 @@ def test_weather_sensitivity_with_unknown_and_constant_measures(spark, tmp_path)
     found = queries.service_weather_sensitivity(spark, data_dir).toArrow()
     assert (found.num_rows, found["spearman_rho"].null_count) == (12, 11)
     assert_same_rows(found, run_sql(duckdb_sql.WEATHER_SENSITIVITY, data_dir))
+    lags = queries.service_snowfall_lags(spark, data_dir)
+    assert_same_rows(lags, run_sql(duckdb_sql.SNOWFALL_LAG_CORRELATIONS, data_dir))
 
 
 def test_excess_rates_without_training_years(spark, tmp_path):

@@ -66,6 +66,18 @@ def test_request_risk(spark, data_dir, logistic, examples):
     assert risks.flagged.equals(risks.probability >= risks.threshold)
 
 
+def test_calibration_undoes_the_class_balancing(spark, data_dir, logistic, examples):
+    bands = to_pandas(queries.closure_risk_calibration(spark, data_dir)).set_index("band").sort_index()
+    train, test = (examples[examples.split_name == name] for name in ("train", "test"))
+    prevalence, score = np.average(train.target_slow, weights=train.sample_weight), logistic.probability(test)
+    expected = brute_force.sigmoid(np.log(score / (1 - score)) + np.log(prevalence / (1 - prevalence)))
+    amounts = pd.DataFrame({"n": 1, "slow": test.target_slow, "expected": expected, "score": score})
+    sums = amounts.mul(test.sample_weight, axis=0).groupby((expected * 20).astype(int) + 1).sum()
+    assert bands[["n", "slow"]].to_dict() == sums[["n", "slow"]].to_dict()
+    assert np.allclose(bands[["expected_rate", "mean_score"]], sums[["expected", "score"]].div(sums.n, axis=0))
+    assert abs(sums.expected.sum() - sums.slow.sum()) < abs(sums.score.sum() - sums.slow.sum())
+
+
 def test_the_stream_scores_each_open_update_once_with_the_stored_model(spark, data_dir, logistic, tmp_path):
     updates = run_sql("FROM request_updates", data_dir)
     feed, output = copy_tables(data_dir, tmp_path / "feed", "service_requests"), str(tmp_path / "out")
@@ -122,4 +134,5 @@ def test_nothing_is_fitted_without_both_classes_in_training(spark, tmp_path, fir
     assert_same_rows(queries.closure_weighted_examples(spark, data_dir), run_sql(duckdb_sql.WEIGHTED_EXAMPLES, data_dir))
     assert_same_rows(queries.closure_feature_encoding(spark, data_dir), run_sql(duckdb_sql.ENCODED_TOTALS, data_dir))
     assert queries.closure_request_risk(spark, data_dir).isEmpty()
+    assert queries.closure_risk_calibration(spark, data_dir).isEmpty()
     assert queries.slow_closure_study(spark, data_dir).isEmpty()

@@ -187,3 +187,24 @@ def test_a_refresh_rewrites_only_months_that_requests_leave_or_enter(spark, chan
     assert extract.locations(["202403"]) == march
     assert sorted(extract.read().select("month", "n", "quick").collect()) == [(1, 1, 0), (3, 1, 0), (6, 1, 1)]
     assert refresh_closure_extract(table, extract) == []
+
+
+def test_gaps_cover_the_start_the_middle_the_end_and_sites_without_a_good_answer(spark, tmp_path):
+    bodies = {1: json.dumps({"daily": {"time": ["2017-06-01", "2018-01-02", "2018-01-02", "2025-12-30"]}}), 2: None}
+    rows = [{"response_id": site, "site_id": site, "body": body} for site, body in bodies.items()]
+    gaps = queries.weather_coverage_gaps(spark, write_table(tmp_path, "weather_responses", rows))
+    assert sorted((gap.site_id, str(gap.first_day), str(gap.last_day), gap.days) for gap in gaps.collect()) == [
+        (1, "2018-01-01", "2018-01-01", 1),
+        (1, "2018-01-03", "2025-12-29", 2918),
+        (1, "2025-12-31", "2025-12-31", 1),
+        (2, "2018-01-01", "2025-12-31", 2922),
+    ]
+
+
+def test_filling_in_a_field_is_a_change_but_a_repeated_version_is_not(spark, tmp_path):
+    versions = [request(1, "2024-01-31", source=None), request(1, "2024-02-01", source=""), *[request(2, "2024-01-09")] * 2]
+    changes = queries.submitted_field_changes(spark, write_table(tmp_path, "request_updates", versions))
+    assert dict(changes.where("changed > 0").select("field", "changed_share").collect()) == {
+        "requested_date": 0.5,
+        "source": 0.5,
+    }

@@ -128,6 +128,29 @@ def test_unusable_log_entries_are_left_out(spark, tmp_path):
     assert metrics.select("tp", "fp", "fn", "tn", "brier").collect() == [(1.0, 0.0, 0.0, 2.5, 0.0)]
 
 
+def test_intervals_and_drift_of_degenerate_classifiers(spark, tmp_path):
+    entries = [
+        *(("flawless", "validation", "2024-01-05", y, float(y), 2.0) for y in (0, 1)),
+        *(("flawless", "test", "2025-01-05", y, 0.5, 3.0) for y in (0, 1)),
+        *(("one_positive", "test", "2025-01-05", y, 0.2, 4.0 - 3 * y) for y in (0, 1)),
+        ("one_class", "validation", "2024-02-01", 0, 0.3, None),
+    ]
+    names = ("model_name", "split_name", "scored_at", "y", "score", "weight")
+    rows = [{**dict(zip(names, entry, strict=True)), "question": "q", "scored_at": at(entry[2])} for entry in entries]
+    data_dir = write_table(tmp_path, "risk_scores", rows)
+
+    intervals = queries.roc_auc_confidence(spark, data_dir)
+    assert sorted(intervals.drop("question").collect()) == [
+        ("flawless", "test", 0.5, 0.0, 0.5, 0.5),
+        ("flawless", "validation", 1.0, 0.0, 1.0, 1.0),
+        ("one_class", "validation", None, None, None, None),
+        ("one_positive", "test", 0.5, None, None, None),
+    ]
+    drift = queries.score_distribution_drift(spark, data_dir)
+    assert [row.drifted for row in sorted(drift.collect())] == [False, True, False, None]
+    assert_same_rows(drift, run_sql(duckdb_sql.SCORE_DRIFT, data_dir))
+
+
 def test_forecast_errors_in_degenerate_groups(spark):
     rows = [("one", 3.0, 1.0), *[("flawless", 0.1, 0.1)] * 3, ("floored", 0.0, -5.0), ("floored", 0.0, 0.0)]
     forecasts = small_table(spark, rows, "model string, y double, p double")

@@ -85,7 +85,7 @@ def test_series_need_training_counts_and_validation_days(spark):
     }
     rows = [(name, split, [7.0], label) for name, days in series.items() for split, label in days]
     days = small_table(spark, rows, "name string, split_name string, features array<double>, label bigint")
-    (errors,) = poisson_errors_per_series(days, "name", [0.1]).collect()
+    (errors,) = poisson_errors_per_series(days, ["name"], [0.1]).collect()
     assert errors == ("no_test_days", 0.1, 2, pytest.approx(2), None)
 
 
