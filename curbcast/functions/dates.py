@@ -33,19 +33,12 @@ def midnight(day: date | str) -> Column:
     return F.lit(str(day)).cast("timestamp_ntz")
 
 
-def _seconds_between(start: Column, end: Column) -> Column:
-    # The built-in differences and epoch functions would first place both clock times in the session's zone.
-    return (end - start).cast("decimal(18, 6)")
+def in_hours(duration: Column) -> Column:
+    """The difference of two clock times in hours, with fractions.
 
-
-def hours_between(start: str, end: str) -> Column:
-    """Difference of two clock times in hours, with fractions and without regard to daylight saving."""
-    return _seconds_between(F.col(start), F.col(end)).cast("double") / 3600
-
-
-def clock_microseconds(time: str) -> Column:
-    """A clock time as a whole number with the same order."""
-    return (_seconds_between(midnight("1970-01-01"), F.col(time)) * 1_000_000).cast("bigint")
+    Subtracting them ignores daylight saving, whereas `timestampdiff` would place both in the session's zone.
+    """
+    return duration.cast("decimal(18, 6)").cast("double") / 3600
 
 
 def in_snow_season(day: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.functions.dates import day_of, hours_between, month_start
+from curbcast.functions.dates import day_of, in_hours, month_start
 from curbcast.functions.requests import or_missing
 from curbcast.operators.lookup import lookup_join
 from curbcast.operators.series import fill_months
@@ -81,9 +81,10 @@ def slow_rates_by_demand(outcomes: DataFrame, labels: DataFrame, snow_services:
 
 def closing_time_quantiles(outcomes: DataFrame) -> DataFrame:
     """Sketched median and 95th percentile of the hours to close, per service and year."""
-    quantiles = F.percentile_approx(hours_between("requested_date", "closed_date"), [0.5, 0.95], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(F.col("closed_date") - F.col("requested_date"), [0.5, 0.95], QUANTILE_ACCURACY)
+    median, p95 = in_hours(quantiles[0]), in_hours(quantiles[1])
     return (
         outcomes.where(F.col("closed_date") >= F.col("requested_date"))
         .groupBy(or_missing("service_name"), "year")
-        .agg(F.count("*").alias("closed_requests"), quantiles[0].alias("median_hours"), quantiles[1].alias("p95_hours"))
+        .agg(F.count("*").alias("closed_requests"), median.alias("median_hours"), p95.alias("p95_hours"))
     )

@@ -23,7 +23,8 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_date DESC, u
 """
 
 MONTHLY_CLOSURE_RATES = f"""
-SELECT date_trunc('month', requested_date)::DATE AS month_start, coalesce(agency_responsible, 'MISSING') AS agency_responsible,
+SELECT date_trunc('month', requested_date)::DATE AS month_start,
+       coalesce(agency_responsible, 'MISSING') AS agency_responsible,
        count(*) AS n, count(*) FILTER (NOT {IS_QUICK}) AS slow, avg((NOT {IS_QUICK})::INT) AS slow_rate
 FROM ({_NEWEST_VERSIONS}) WHERE {VALID_STATUS} GROUP BY ALL
 """
@@ -39,7 +40,8 @@ WHERE days_open > 7
 
 SITE_SNOWFALL = f"""
 SELECT site_id, weather_date, snowfall_sum,
-       sum(snowfall_sum) OVER (PARTITION BY site_id ORDER BY weather_date RANGE INTERVAL 2 DAYS PRECEDING) AS snowfall_3day
+       sum(snowfall_sum) OVER (PARTITION BY site_id ORDER BY weather_date RANGE INTERVAL 2 DAYS PRECEDING)
+           AS snowfall_3day
 FROM ({SITE_WEATHER_DAYS})
 """
 

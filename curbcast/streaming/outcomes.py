@@ -1,103 +1,62 @@
-"""Monthly slow-closure rates per agency, kept current from the change feed.
+"""Monthly slow-closure rates per agency, kept current from the change feed."""
 
-The state remembers where each request's newest version counts. A newer version takes that count back and adds
-its own, so a batch costs what it changes and history is never read again.
-"""
-
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from curbcast.functions.dates import clock_microseconds, month_start
+from curbcast.functions.dates import month_number, month_start
 from curbcast.functions.requests import has_valid_status, is_quick, or_missing
+from curbcast.plans.ingest.changes import VERSION_ORDER
 from curbcast.streaming.job import RevisingJob
 
-# Up to 2**8 requests with neighbouring ids share a state row, which spreads the cost of calling Python.
-ID_BITS_PER_STATE_ROW = 8
-
-# Tuples in this order compare by request and then by age.
-VERSION_FIELDS = {
-    "request_id": "bigint",
-    "updated": "bigint",
-    "update_id": "bigint",
-    "month": "int",
-    "agency_responsible": "string",
-    "n": "int",
-    "slow": "int",
-}
-VERSION_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in VERSION_FIELDS.items())
-STATE_SCHEMA = f"newest array<struct<{VERSION_SCHEMA}>>"
-CHANGE_SCHEMA = "month int, agency_responsible string, n bigint, slow bigint"
-RATES_SCHEMA = "month_start date, agency_responsible string, n bigint, slow bigint, slow_rate double"
+GROUP_FIELDS = "month_start date, agency_responsible string"
 
 
 class ClosureRates(RevisingJob):
-    """Keeps `rates`: per month of request and agency, the requests whose newest version counts and the slow ones."""
+    """Keeps `rates`: per month of request and agency, the requests whose newest version counts and the slow ones.
+
+    `outcomes` holds where each request counts now, split by month. The state knows a request's newest version and
+    every month that it has been in, so a batch takes back and recounts only the months that it touches.
+    """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.rates = self.table("rates", RATES_SCHEMA)
+        self.outcomes = self.table("outcomes", f"request_id bigint, {GROUP_FIELDS}, is_slow boolean")
+        self.rates = self.table("rates", f"{GROUP_FIELDS}, n bigint, slow bigint, slow_rate double")
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        outcome = F.struct(
+            month_start("requested_date").alias("month_start"),
+            or_missing("agency_responsible"),
+            (~is_quick()).alias("is_slow"),
+        )
         versions = stream.select(
             "request_id",
-            clock_microseconds("updated_date").alias("updated"),
-            "update_id",
-            F.unix_date(month_start("requested_date")).alias("month"),
-            or_missing("agency_responsible"),
-            has_valid_status().cast("int").alias("n"),
-            (has_valid_status() & ~is_quick()).cast("int").alias("slow"),
+            F.struct(*VERSION_ORDER).alias("age"),
+            F.when(has_valid_status(), outcome).alias("outcome"),
+            month_number("requested_date").alias("month"),
         )
-        return (
-            versions.mapInPandas(_newest_in_task, VERSION_SCHEMA)
-            .withColumn("state_row", F.shiftright("request_id", ID_BITS_PER_STATE_ROW))
-            .groupBy("state_row")
-            .applyInPandasWithState(_count_changes, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        return versions.groupBy("request_id").agg(
+            F.max_by("outcome", "age").alias("outcome"), F.collect_set("month").alias("months")
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.rates.current().notes.get("batch_id") == batch_id:
+        touched = [number for (number,) in batch.select(F.explode("months")).distinct().collect()]
+        if not touched:
             return
-        changes = batch.select(F.date_from_unix_date("month").alias("month_start"), "agency_responsible", "n", "slow")
-        rates = (
-            changes.unionByName(self.rates.read().drop("slow_rate"))
+        parts, month = list(map(str, touched)), month_number("month_start")
+        unchanged = self.outcomes.read(parts).join(batch, "request_id", "left_anti")
+        counted = batch.dropna(subset="outcome").select("request_id", "outcome.*")
+        self.outcomes.replace_parts(parts, unchanged.unionByName(counted), month)
+
+        recounted = (
+            self.outcomes.read(parts)
             .groupBy("month_start", "agency_responsible")
-            .agg(F.sum("n").alias("n"), F.sum("slow").alias("slow"))
-            .where(F.col("n") > 0)
+            .agg(F.count("*").alias("n"), F.count_if("is_slow").alias("slow"))
             .withColumn("slow_rate", F.col("slow") / F.col("n"))
         )
-        self.rates.replace(rates, notes={"batch_id": batch_id})
+        self.rates.replace(self.rates.read().where(~month.isin(touched)).unionByName(recounted))
 
     def result(self) -> DataFrame:
         return self.rates.read()
-
-
-def _newest_in_task(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drops superseded versions before the shuffle, so that a request with very many does not flood one task."""
-    for versions in chunks:
-        yield versions.sort_values(["updated", "update_id"]).drop_duplicates("request_id", keep="last")
-
-
-def _count_changes(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the arriving versions add to, or take from, each month and agency."""
-    before = {version[0]: tuple(version) for version in state.get[0]} if state.exists else {}
-    after = dict(before)
-    for chunk in chunks:
-        for version in zip(*(chunk[name].tolist() for name in VERSION_FIELDS), strict=True):
-            after[version[0]] = max(version, after.get(version[0], version))
-    state.update((list(after.values()),))
-
-    requests, slow_requests = Counter(), Counter()
-    for sign, versions in ((1, after.items() - before.items()), (-1, before.items() - after.items())):
-        for _, (*_, month, agency, n, slow) in versions:
-            requests[month, agency] += sign * n
-            slow_requests[month, agency] += sign * slow
-    if requests:
-        changes = [(*group, n, slow_requests[group]) for group, n in requests.items()]
-        yield pd.DataFrame(changes, columns=["month", "agency_responsible", "n", "slow"])

@@ -62,7 +62,8 @@ def test_alerts_use_the_threshold_of_the_training_years(spark, data_dir):
 def test_an_alert_is_written_once_in_the_batch_that_reaches_the_threshold(spark, tmp_path):
     def catch_up(*days, threshold=2, name="out"):
         feed = write_table(tmp_path, "service_requests", [request(1, day) for day in days])
-        job = DemandAlerts(spark, str(tmp_path / name), small_table(spark, [["Ploughing"]], "service_name string"), threshold)
+        snow_services = small_table(spark, [["Ploughing"]], "service_name string")
+        job = DemandAlerts(spark, str(tmp_path / name), snow_services, threshold)
         job.catch_up(stream_table(spark, feed, "service_requests"))
         return job
 
@@ -104,6 +105,7 @@ def test_a_superseded_version_leaves_no_trace_in_the_rates(spark, tmp_path):
     second = request(2**62 + 1, "2024-02-01", "2024-02-02", updated="2024-03-10T03:10", agency_responsible=None)
     assert rates_after(2, first) == [(date(2024, 1, 1), "Streets", 1, 1, 1.0)]
     assert rates_after(1, second) == [(date(2024, 2, 1), "MISSING", 1, 0, 0.0)]
+    assert rates_after(3, {**second, "status_description": "TO BE DELETED"}) == []
 
 
 def test_a_revised_day_corrects_the_sums_of_the_next_month(spark, tmp_path):
@@ -113,7 +115,8 @@ def test_a_revised_day_corrects_the_sums_of_the_next_month(spark, tmp_path):
         body = snowfall and json.dumps({"daily": {"time": list(snowfall), "snowfall_sum": list(snowfall.values())}})
         answer = {"response_id": response_id, "site_id": 1, "fetched_at": at(fetched), "body": body}
         feed = write_table(tmp_path, "weather_responses", [answer])
-        return [row.snowfall_3day for row in sorted(job.catch_up(stream_table(spark, feed, "weather_responses")).collect())]
+        site_days = job.catch_up(stream_table(spark, feed, "weather_responses"))
+        return [row.snowfall_3day for row in sorted(site_days.collect())]
 
     assert sums_after(1, "2026-01-02", {"2021-01-01": None, "2021-01-02": 2, "2021-01-03": 4}) == [None, 2, 6]
     assert sums_after(2, "2026-01-02", {"2020-12-31": 8}) == [8, 8, 10, 6]
