@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField
 
 from curbcast.operators.regression import ERROR_METRICS
 from curbcast.operators.selection import stack
@@ -23,8 +23,10 @@ RESULTS_SCHEMA = f"""
     data_totals struct<
         snow_requests bigint, daily_rows bigint, closure_requests bigint, closure_grouped_rows bigint,
         community_service_grouped_rows bigint, eligible_communities bigint>,
-    headline_models array<struct<contest string, model_name string, metric string, best_value double, other_value double>>,
-    count_models array<struct<model_name string, test_days bigint, {_doubles(*ERROR_METRICS, "alpha")}, {_FOREST_SETTINGS}>>,
+    headline_models array<struct<
+        contest string, model_name string, metric string, best_value double, other_value double>>,
+    count_models array<struct<
+        model_name string, test_days bigint, {_doubles(*ERROR_METRICS, "alpha")}, {_FOREST_SETTINGS}>>,
     count_leading_features array<struct<feature string, importance_mae double>>,
     weather_correlations array<struct<feature string, spearman_rho double>>,
     high_demand_models array<struct<
@@ -68,9 +70,14 @@ def publish_results(
 
 def document_fields(document: DataFrame) -> DataFrame:
     """Every value of the document as a row of text, under its `section`, `entry` (from 1) and `field`."""
-    as_maps = (F.from_json(F.to_json(name, {"ignoreNullFields": "false"}), "array<map<string, string>>") for name in document.columns)
+
+    def entries_as_text(section: StructField) -> Column:
+        entries = section.name if isinstance(section.dataType, ArrayType) else F.array(section.name)
+        return F.from_json(F.to_json(entries, {"ignoreNullFields": "false"}), "array<map<string, string>>")
+
+    as_maps = F.array(*map(entries_as_text, document.schema))
     return (
-        document.select(F.explode(F.map_from_arrays(F.lit(document.columns), F.array(*as_maps))).alias("section", "entries"))
+        document.select(F.explode(F.map_from_arrays(F.lit(document.columns), as_maps)).alias("section", "entries"))
         .select("section", F.posexplode("entries").alias("position", "fields"))
         .select("section", (F.col("position") + 1).alias("entry"), F.explode("fields").alias("field", "value"))
     )
