@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from curbcast.session import materialize
 
-# About what an ordinary task sorts.
-MAX_UNCUT_ROWS = 1_000_000
+# One task sorts this many rows in less time than cutting them into ranges takes.
+MAX_UNCUT_ROWS = 250_000
 RANGES_PER_PARTITION = 4
 
 

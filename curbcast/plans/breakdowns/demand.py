@@ -113,6 +113,7 @@ def baseline_errors(community_snow_counts: DataFrame) -> DataFrame:
     monthly_means = (
         sum_if(in_training & (F.month(day) == month), count) / days for month, days in training_days.items()
     )
+    test_days = F.collect_list(F.when(day >= TEST_WINDOW.first, F.struct(day, count)))
     communities = (
         community_snow_counts.dropna(subset="comm_code")
         .groupBy("comm_code", day)
@@ -121,7 +122,7 @@ def baseline_errors(community_snow_counts: DataFrame) -> DataFrame:
         .agg(
             sum_if(in_training & in_snow_season("request_day"), count).alias("train_requests"),
             F.array(*monthly_means).alias("monthly_means"),
-            F.map_from_entries(F.collect_list(F.when(day >= TEST_WINDOW.first, F.struct(day, count)))).alias("observed"),
+            F.map_from_entries(test_days).alias("observed"),
         )
     )
     return (

@@ -71,14 +71,16 @@ GROUP BY site_id, feature
 _EVERY_DAY = "unnest(generate_series(DATE '2018-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS request_day"
 
 BASELINE_ERRORS = f"""
-WITH counts AS (SELECT comm_code, request_day, count(*) AS n FROM ({SNOW_REQUESTS}) WHERE comm_code IS NOT NULL GROUP BY ALL),
-series AS (
+WITH counts AS (
+    SELECT comm_code, request_day, count(*) AS n FROM ({SNOW_REQUESTS}) WHERE comm_code IS NOT NULL GROUP BY ALL
+), series AS (
     SELECT comm_code, year(request_day) AS year, month(request_day) AS month, coalesce(n, 0) AS y
     FROM (SELECT comm_code, {_EVERY_DAY} FROM (SELECT DISTINCT comm_code FROM counts))
     LEFT JOIN counts USING (comm_code, request_day)
     WHERE month(request_day) NOT BETWEEN 5 AND 9
 ), means AS (
-    SELECT comm_code, month, greatest(avg(y), 1e-8) AS p, sum(sum(y)) OVER (PARTITION BY comm_code)::BIGINT AS train_requests
+    SELECT comm_code, month, greatest(avg(y), 1e-8) AS p,
+           sum(sum(y)) OVER (PARTITION BY comm_code)::BIGINT AS train_requests
     FROM series WHERE year <= 2023 GROUP BY comm_code, month
 )
 SELECT comm_code, train_requests, sum(y)::BIGINT AS test_requests, {ERROR_COLUMNS}
@@ -183,10 +185,12 @@ FROM service_requests WHERE {IN_CLOSURE_EXTRACT}
 MONTHLY_SLOW_RATES = f"""
 WITH outcomes AS (SELECT *, date_trunc('month', requested_date)::DATE AS month_start FROM ({_OUTCOMES})),
 months AS (
-    SELECT service_name, unnest(generate_series(DATE '2021-01-01', DATE '2025-12-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT service_name,
+           unnest(generate_series(DATE '2021-01-01', DATE '2025-12-01', INTERVAL 1 MONTH))::DATE AS month_start
     FROM (SELECT DISTINCT service_name FROM outcomes)
 )
-SELECT *, slow / nullif(n, 0) AS slow_rate, sum(n) OVER w::BIGINT AS trailing_n, sum(slow) OVER w::BIGINT AS trailing_slow,
+SELECT *, slow / nullif(n, 0) AS slow_rate,
+       sum(n) OVER w::BIGINT AS trailing_n, sum(slow) OVER w::BIGINT AS trailing_slow,
        trailing_slow / nullif(trailing_n, 0) AS trailing_slow_rate
 FROM (
     SELECT service_name, month_start, count(is_slow) AS n, count(*) FILTER (is_slow = 1) AS slow
@@ -196,8 +200,8 @@ WINDOW w AS (PARTITION BY service_name ORDER BY month_start ROWS 2 PRECEDING)
 """
 
 EXCESS_SLOW_RATES = f"""
-SELECT comm_code, count(*) AS n, sum(is_slow)::BIGINT AS slow, avg(is_slow) AS slow_rate, avg(baseline) AS expected_rate,
-       avg(is_slow) - avg(baseline) AS excess_rate
+SELECT comm_code, count(*) AS n, sum(is_slow)::BIGINT AS slow, avg(is_slow) AS slow_rate,
+       avg(baseline) AS expected_rate, avg(is_slow) - avg(baseline) AS excess_rate
 FROM (
     SELECT *, coalesce(avg(is_slow) FILTER (year <= 2023) OVER (PARTITION BY service_name),
                        avg(is_slow) FILTER (year <= 2023) OVER ()) AS baseline

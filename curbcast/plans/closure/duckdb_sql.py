@@ -94,7 +94,8 @@ marked AS (
     SELECT mentions.*, seen IS NULL AS unseen,
            if(dimension IN ('source', 'location_type'), seen IS NULL, volume_rank IS NULL) AS outside
     FROM mentions
-    LEFT JOIN (SELECT DISTINCT dimension, category, true AS seen FROM mentions WHERE year <= 2023) USING (dimension, category)
+    LEFT JOIN (SELECT DISTINCT dimension, category, true AS seen FROM mentions WHERE year <= 2023)
+    USING (dimension, category)
     LEFT JOIN ({TOP_CATEGORIES}) USING (dimension, category)
 )
 SELECT year, dimension, sum(n)::BIGINT AS requests, count(DISTINCT category) AS categories,

@@ -24,7 +24,8 @@ def _mix(first: int, last: int) -> str:
     WITH counts AS ({COMMUNITY_COUNTS}),
     members AS (SELECT comm_code, total_requests FROM ({_volumes(first, last)}) WHERE eligible),
     leaders AS (
-        SELECT dimension, category, category AS leader FROM counts WHERE category IS NOT NULL GROUP BY dimension, category
+        SELECT dimension, category, category AS leader
+        FROM counts WHERE category IS NOT NULL GROUP BY dimension, category
         QUALIFY row_number() OVER (PARTITION BY dimension ORDER BY sum(n) DESC, category)
                 <= if(dimension = 'service_name', 15, 8)
     ), held AS (
@@ -58,7 +59,9 @@ COMMUNITY_VOLUMES = _volumes(2021, 2025)
 
 REQUEST_MIX = _mix(2021, 2025)
 
-FEATURE_MATRIX = f"SELECT *, {_Z_VALUE} AS z_value FROM ({_raw_features(2021, 2025)}) WINDOW w AS (PARTITION BY feature)"
+FEATURE_MATRIX = f"""
+SELECT *, {_Z_VALUE} AS z_value FROM ({_raw_features(2021, 2025)}) WINDOW w AS (PARTITION BY feature)
+"""
 
 WINDOW_FEATURES = f"""
 WITH shared AS (
@@ -110,7 +113,8 @@ WITH points AS (
     FROM to_segments GROUP BY ALL
 ), scored AS (
     SELECT *, CASE WHEN other_distance IS NOT NULL THEN
-           coalesce((other_distance - own_distance) / nullif(greatest(own_distance, other_distance), 0), 0) END AS silhouette
+           coalesce((other_distance - own_distance) / nullif(greatest(own_distance, other_distance), 0), 0)
+       END AS silhouette
     FROM measured
 )
 SELECT *, avg(silhouette) OVER () AS mean_silhouette FROM scored
@@ -128,7 +132,8 @@ WITH members AS (
     FROM members
 )
 SELECT * EXCLUDE (expected),
-       if(pairs_a = pairs_both AND pairs_b = pairs_both, 1, (pairs_both - expected) / ((pairs_a + pairs_b) / 2 - expected))
+       if(pairs_a = pairs_both AND pairs_b = pairs_both, 1,
+          (pairs_both - expected) / ((pairs_a + pairs_b) / 2 - expected))
            AS ari
 FROM (SELECT *, pairs_a::DOUBLE * pairs_b / pairs_all AS expected FROM pairs)
 """

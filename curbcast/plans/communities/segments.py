@@ -58,7 +58,9 @@ def describe_segments(members: Profiles, label: str) -> DataFrame:
     medians = (
         exact_quantiles(measured, [label, "measure"], "value", MEDIAN)
         .groupBy(label)
-        .agg(*(F.max(F.when(F.col("measure") == name, F.col("quantile"))).alias(alias) for name, alias in MEDIANS.items()))
+        .pivot("measure", list(MEDIANS))
+        .max("quantile")
+        .withColumnsRenamed(MEDIANS)
     )
     sizes = members.frame.groupBy(label).agg(F.count("*").alias("members"))
     return sizes.join(medians, label).join(distinguishing, label).join(examples, label)

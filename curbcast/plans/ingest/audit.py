@@ -55,6 +55,7 @@ def weather_gaps(parsed_answers: DataFrame) -> DataFrame:
     days = covered.union(parsed_answers.select("site_id", borders)).distinct()
     return (
         days.withColumn("first_day", F.date_add(rows_earlier("weather_date", 1, "weather_date", ["site_id"]), 1))
-        .where(F.col("first_day") < day)
-        .select("site_id", "first_day", F.date_sub(day, 1).alias("last_day"), F.datediff(day, "first_day").alias("days"))
+        .withColumns({"last_day": F.date_sub(day, 1), "days": F.datediff(day, "first_day")})
+        .where(F.col("days") > 0)
+        .drop("weather_date")
     )

@@ -76,7 +76,8 @@ WITH pages AS (
 SELECT * EXCLUDE (record) FROM typed
 WHERE request_id IS NOT NULL AND requested_date IS NOT NULL AND regexp_full_match(record ->> 'request_id', '[0-9]+')
 """ + "".join(
-    f" AND strftime({name}, '%Y-%m-%dT%H:%M:%S.%g') IS NOT DISTINCT FROM (record ->> '{name}')" for name in REQUEST_TIMES
+    f" AND strftime({name}, '%Y-%m-%dT%H:%M:%S.%g') IS NOT DISTINCT FROM (record ->> '{name}')"
+    for name in REQUEST_TIMES
 )
 
 SITE_WEATHER_DAYS = f"""

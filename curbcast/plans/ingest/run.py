@@ -28,7 +28,9 @@ COMMUNITY_EXTRACTS = tuple(COMMUNITY_BY_DIMENSION.values())
 INGEST_EXTRACTS = (SNOW_DAILY, CLOSURE, *COMMUNITY_EXTRACTS, SITE_WEATHER)
 STUDY_EXTRACTS = (SNOW_DAILY, CLOSURE, *COMMUNITY_EXTRACTS, CENTRE_WEATHER)
 
-MANIFEST_SCHEMA = "analysis_window array<date>, closure_window array<date>, snow_services array<string>, extracts array<string>"
+MANIFEST_SCHEMA = (
+    "analysis_window array<date>, closure_window array<date>, snow_services array<string>, extracts array<string>"
+)
 
 
 def publish_extracts(spark: SparkSession, data_dir: str, extract_dir: str, wanted: Collection[Extract]) -> list[str]:

@@ -12,7 +12,8 @@ from curbcast.session import in_parallel, materialize
 from curbcast.sources.published import publish
 from curbcast.sources.tables import MEASURES, SCHEMAS
 
-ANSWER_SCHEMA = f"struct<daily: struct<time: array<string>, {', '.join(f'{name}: array<double>' for name in MEASURES)}>>"
+_MEASURE_ARRAYS = ", ".join(f"{name}: array<double>" for name in MEASURES)
+ANSWER_SCHEMA = f"struct<daily: struct<time: array<string>, {_MEASURE_ARRAYS}>>"
 DAY_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 QUARANTINE_SCHEMA = f"{SCHEMAS['weather_responses']}, reason string"
 

@@ -60,7 +60,8 @@ def _curve(keys: str) -> str:
 def _ranking(keys: str) -> str:
     return f"""
     SELECT {keys}, sum(pos) AS positive_weight, sum(neg) AS negative_weight, sum(pos + neg) AS total_weight,
-           sum(pos) / sum(pos + neg) AS prevalence, sum(pos * (1 - score) ** 2 + neg * score ** 2) / sum(pos + neg) AS brier,
+           sum(pos) / sum(pos + neg) AS prevalence,
+           sum(pos * (1 - score) ** 2 + neg * score ** 2) / sum(pos + neg) AS brier,
            sum(pos * (negative_weight - fp + neg / 2)) / nullif(sum(pos) * sum(neg), 0) AS roc_auc,
            coalesce(sum(pos * tp / (tp + fp)) / nullif(sum(pos), 0), 0) AS pr_auc
     FROM ({_curve(keys)}) GROUP BY {keys}
@@ -69,11 +70,12 @@ def _ranking(keys: str) -> str:
 
 _MODEL = "question, model_name"
 _SPLIT = f"{_MODEL}, split_name"
+_MONTH = f"{_MODEL}, month_start"
 
 METRICS_AT_ONE_HALF = confusion(USABLE_SCORES, _SPLIT, "0.5")
 ROC_AREAS = f"SELECT {_SPLIT}, positive_weight, negative_weight, roc_auc FROM ({_ranking(_SPLIT)})"
 AVERAGE_PRECISIONS = f"SELECT {_SPLIT}, prevalence, pr_auc FROM ({_ranking(_SPLIT)})"
-EXACT_MONTHLY_RANKING = f"SELECT * EXCLUDE (positive_weight, negative_weight) FROM ({_ranking(f'{_MODEL}, month_start')})"
+EXACT_MONTHLY_RANKING = f"SELECT * EXCLUDE (positive_weight, negative_weight) FROM ({_ranking(_MONTH)})"
 
 CURVE_POINTS = f"""
 SELECT {_SPLIT}, score, tp, fp, tp / (tp + fp) AS "precision", tp / nullif(positive_weight, 0) AS recall,
@@ -86,7 +88,8 @@ WITH validation AS (
     SELECT *, row_number() OVER (PARTITION BY {_MODEL} ORDER BY score) - 1 AS place
     FROM ({USABLE_SCORES}) WHERE split_name = 'validation'
 ), places AS (
-    SELECT *, (318 + 96 * step) * last_place // 15900 AS place, (318 + 96 * step) * last_place % 15900 / 15900 AS fraction
+    SELECT *, (318 + 96 * step) * last_place // 15900 AS place,
+           (318 + 96 * step) * last_place % 15900 / 15900 AS fraction
     FROM (SELECT {_MODEL}, max(place) AS last_place, unnest(range(160)) AS step FROM validation GROUP BY {_MODEL})
 ), neighbours AS (
     SELECT {_MODEL}, place, score, lead(score, 1, score) OVER (PARTITION BY {_MODEL} ORDER BY place) AS next_score
@@ -139,7 +142,8 @@ WITH errors AS (
     FROM ({_curve(_SPLIT)}) JOIN (SELECT {_SPLIT}, roc_auc FROM ({ROC_AREAS})) USING ({_SPLIT})
     GROUP BY {_SPLIT}, roc_auc
 )
-SELECT * REPLACE (if(lower_bound < 0, 0, lower_bound) AS lower_bound, if(upper_bound > 1, 1, upper_bound) AS upper_bound)
+SELECT * REPLACE (if(lower_bound < 0, 0, lower_bound) AS lower_bound,
+                  if(upper_bound > 1, 1, upper_bound) AS upper_bound)
 FROM (
     SELECT *, roc_auc - 1.95996398454 * standard_error AS lower_bound,
            roc_auc + 1.95996398454 * standard_error AS upper_bound

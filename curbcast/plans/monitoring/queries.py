@@ -99,7 +99,7 @@ def approx_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor each classifier by month, with ROC-AUC and average precision of bounded error and an exact Brier score."""
+    """Monitor each classifier by month: ROC-AUC and average precision of bounded error, and an exact Brier score."""
     return estimate_ranking_metrics(_tallies(spark, data_dir), CLASSIFIER_MONTH)
 
 

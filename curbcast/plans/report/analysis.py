@@ -27,8 +27,8 @@ from curbcast.plans.report.scoreboard import (
 from curbcast.plans.report.totals import data_totals
 from curbcast.plans.snow.daily import city_daily_features, monthly_totals
 from curbcast.plans.snow.studies import AlarmStudy, CountStudy, run_alarm_study, run_count_study
+from curbcast.plans.snow.tables import publish_monthly_totals
 from curbcast.session import in_parallel, materialize
-from curbcast.sources.published import publish
 
 MODEL_SETTINGS = ("alpha", "c_value", "max_depth", "min_samples_leaf")
 LEADING_FEATURES = 10
@@ -60,12 +60,12 @@ def run_analysis(spark: SparkSession, extract_dir: str, output_dir: str, exact_s
             lambda: run_closure_study(closure, output_dir),
             lambda: run_cluster_study(community_counts, output_dir, exact_silhouettes),
             lambda: materialize(data_totals(snow_counts, weather, closure, by_service)),
-            lambda: publish(monthly_totals(daily).orderBy("month_start"), f"{output_dir}/monthly_requests_and_snowfall"),
+            lambda: publish_monthly_totals(monthly_totals(daily), output_dir),
         ],
     )
     by_question = {COUNT: counts.metrics, HIGH_DEMAND: alarms.metrics, SLOW_CLOSURE: closures.metrics}
-    stacked = stack_metrics((rows.withColumn("question", F.lit(name)) for name, rows in by_question.items()), MODEL_SETTINGS)
-    metrics = publish_metrics(with_headlines(stacked), output_dir)
+    labelled = (rows.withColumn("question", F.lit(name)) for name, rows in by_question.items())
+    metrics = publish_metrics(with_headlines(stack_metrics(labelled, MODEL_SETTINGS)), output_dir)
     sections = {
         "data_totals": (totals, []),
         "headline_models": (contest_winners(metrics), []),

@@ -57,7 +57,7 @@ def contest_winners(metrics: DataFrame) -> DataFrame:
         metrics.join(F.broadcast(entrants), list(MODEL_KEY))
         .groupBy("contest", "question", "metric")
         .agg(F.min(standing).alias("best"), F.when(F.count("*") > 1, F.max(standing)["value"]).alias("other_value"))
-        .select("contest", "question", "best.model_name", "metric", F.col("best.value").alias("best_value"), "other_value")
+        .selectExpr("contest", "question", "best.model_name", "metric", "best.value AS best_value", "other_value")
     )
 
 

@@ -8,7 +8,9 @@ from curbcast.plans.communities.features import community_volumes
 from curbcast.plans.snow.daily import city_daily_features
 
 
-def data_totals(snow_counts: DataFrame, weather_daily: DataFrame, closure: DataFrame, by_service: DataFrame) -> DataFrame:
+def data_totals(
+    snow_counts: DataFrame, weather_daily: DataFrame, closure: DataFrame, by_service: DataFrame
+) -> DataFrame:
     """One row of totals over the extracts; `by_service` is the community extract by service. Nothing counts as 0."""
     days_with_weather = weather_daily.select(F.col("time").alias("request_day"))
     communities = community_volumes(by_service, sums=[F.count("*").alias("grouped_rows")])

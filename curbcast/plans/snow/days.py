@@ -15,7 +15,7 @@ HIGH_DEMAND_QUANTILE = 0.95
 
 def season_days(daily: DataFrame) -> DataFrame:
     """The snow-season rows of a daily table that fall into a split, with their `split_name`."""
-    return daily.withColumn("split_name", split_of("year")).where(F.col("snow_season") & F.col("split_name").isNotNull())
+    return daily.where("snow_season").withColumn("split_name", split_of("year")).dropna(subset="split_name")
 
 
 def feature_vector() -> Column:

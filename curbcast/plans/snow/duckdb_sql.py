@@ -12,14 +12,16 @@ dayofyear(weather_date)::INT AS day_of_year, (isodow(weather_date) > 5)::INT AS
 month(weather_date) NOT BETWEEN 5 AND 9 AS snow_season,
 (temperature_2m_min < 0 AND temperature_2m_max > 0)::INT AS freeze_thaw,
 sin(2 * pi() * month(weather_date) / 12) AS month_sin, cos(2 * pi() * month(weather_date) / 12) AS month_cos,
-sin(2 * pi() * dayofyear(weather_date) / 365.25) AS doy_sin, cos(2 * pi() * dayofyear(weather_date) / 365.25) AS doy_cos,
+sin(2 * pi() * dayofyear(weather_date) / 365.25) AS doy_sin,
+cos(2 * pi() * dayofyear(weather_date) / 365.25) AS doy_cos,
 (year(weather_date) - 2018)::INT AS trend
 """
 
 
 def mean_rank(value: str, keys: str) -> str:
     """The rank of a value within its group, with ties sharing the mean of their ranks."""
-    return f"rank() OVER (PARTITION BY {keys} ORDER BY {value}) + (count(*) OVER (PARTITION BY {keys}, {value}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {keys}, {value})"
+    return f"rank() OVER (PARTITION BY {keys} ORDER BY {value}) + ({ties} - 1) / 2"
 
 
 RANK_CORRELATION = "CASE WHEN min(x_rank) < max(x_rank) AND min(y_rank) < max(y_rank) THEN corr(x_rank, y_rank) END"
@@ -66,7 +68,8 @@ FROM (SELECT feature, {RANK_CORRELATION} AS spearman_rho FROM ranked GROUP BY AL
 """
 
 _SCALED_FEATURE = """
-({0} - avg({0}) FILTER (year <= 2023) OVER ()) / coalesce(nullif(stddev_pop({0}) FILTER (year <= 2023) OVER (), 0), 1) AS {0}
+({0} - avg({0}) FILTER (year <= 2023) OVER ())
+/ coalesce(nullif(stddev_pop({0}) FILTER (year <= 2023) OVER (), 0), 1) AS {0}
 """
 
 STANDARDISED_DAYS = f"""

@@ -32,7 +32,8 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_through_extracts(spark: SparkSession, data_dir: str, extract_dir: str) -> DataFrame:
     publish_extracts(spark, data_dir, extract_dir, [SNOW_DAILY, CENTRE_WEATHER])
-    return materialize(city_daily_features(CENTRE_WEATHER.read(spark, extract_dir), SNOW_DAILY.read(spark, extract_dir)))
+    weather, snow_counts = CENTRE_WEATHER.read(spark, extract_dir), SNOW_DAILY.read(spark, extract_dir)
+    return materialize(city_daily_features(weather, snow_counts))
 
 
 def _labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:

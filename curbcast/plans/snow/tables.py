@@ -10,6 +10,10 @@ def publish_daily_features(daily: DataFrame, output_dir: str) -> DataFrame:
     return publish(daily.sortWithinPartitions("weather_date"), f"{output_dir}/daily_features")
 
 
+def publish_monthly_totals(monthly: DataFrame, output_dir: str) -> DataFrame:
+    return publish(monthly.orderBy("month_start"), f"{output_dir}/monthly_requests_and_snowfall")
+
+
 def publish_weather_correlations(correlations: DataFrame, output_dir: str) -> DataFrame:
     return publish(correlations.orderBy("strength_rank"), f"{output_dir}/weather_correlations")
 

@@ -32,7 +32,7 @@ def to_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order. Doubles may differ by the tolerance, absolute or relative."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     others = [name for name in actual.column_names if name not in doubles]
     actual, expected = (rows.sort_by([(name, "ascending") for name in others + doubles]) for rows in (actual, expected))

@@ -145,7 +145,8 @@ def test_closing_times_ignore_daylight_saving(spark, tmp_path):
 
 
 def test_reach_estimates_stay_near_the_exact_counts(spark, data_dir):
-    estimated, exact = queries.approx_service_reach(spark, data_dir).toArrow(), run_sql(duckdb_sql.EXACT_SERVICE_REACH, data_dir)
+    estimated = queries.approx_service_reach(spark, data_dir).toArrow()
+    exact = run_sql(duckdb_sql.EXACT_SERVICE_REACH, data_dir)
     assert_same_rows(estimated.drop(["communities_reached"]), exact.drop(["communities_reached"]))
     both = to_pandas(estimated).merge(to_pandas(exact), on=["service_name", "year"], suffixes=("", "_exactly"))
     errors = (both.communities_reached - both.communities_reached_exactly).abs()

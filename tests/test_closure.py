@@ -59,7 +59,8 @@ def test_request_risk(spark, data_dir, logistic, examples):
     risks = to_pandas(queries.closure_request_risk(spark, data_dir)).sort_values("request_id")
     sql = "SELECT DISTINCT * FROM service_requests WHERE year(requested_date) = 2025 ORDER BY request_id"
     requests, validation = to_pandas(run_sql(sql, data_dir)), examples.query("split_name == 'validation'")
-    threshold = brute_force.best_threshold(validation.target_slow, logistic.probability(validation), validation.sample_weight)
+    scores = logistic.probability(validation)
+    threshold = brute_force.best_threshold(validation.target_slow, scores, validation.sample_weight)
     assert risks.request_id.tolist() == requests.request_id.tolist()
     assert np.allclose(risks.probability, logistic.request_probability(requests), rtol=0, atol=1e-8)
     assert risks.threshold.unique() == pytest.approx([threshold])
@@ -107,8 +108,10 @@ def test_tree_leaves_hold_enough_weight_and_predict_their_slow_share(spark, data
 @pytest.fixture
 def awkward_requests(tmp_path):
     """Ties at the vocabulary's cut, categories named like the pooled ones, and values first seen after training."""
-    names = [None, "MISSING", "", "OTHER_SERVICE", "it's", "\U0001f6b2", "～", *(f"S{number}" for number in range(175))]
-    rows = [request(n, "2022-05-02", "2022-05-03" if n % 3 else None, service_name=name) for n, name in enumerate(names)]
+    names = [None, "MISSING", "", "OTHER_SERVICE", "it's", "\U0001f6b2", "～", *(f"S{n}" for n in range(175))]
+    rows = [
+        request(n, "2022-05-02", "2022-05-03" if n % 3 else None, service_name=name) for n, name in enumerate(names)
+    ]
     rows += [request(900, "2025-07-08", service_name="New", source="Drone", location_type=None)] * 700
     return write_table(tmp_path, "service_requests", rows)
 
@@ -131,7 +134,8 @@ def test_awkward_categories(spark, awkward_requests, job, sql):
 def test_nothing_is_fitted_without_both_classes_in_training(spark, tmp_path, first_request):
     rows = [request(1, first_request, first_request), request(2, "2025-01-01")]
     data_dir = write_table(tmp_path, "service_requests", rows)
-    assert_same_rows(queries.closure_weighted_examples(spark, data_dir), run_sql(duckdb_sql.WEIGHTED_EXAMPLES, data_dir))
+    examples = queries.closure_weighted_examples(spark, data_dir)
+    assert_same_rows(examples, run_sql(duckdb_sql.WEIGHTED_EXAMPLES, data_dir))
     assert_same_rows(queries.closure_feature_encoding(spark, data_dir), run_sql(duckdb_sql.ENCODED_TOTALS, data_dir))
     assert queries.closure_request_risk(spark, data_dir).isEmpty()
     assert queries.closure_risk_calibration(spark, data_dir).isEmpty()

@@ -23,7 +23,7 @@ def test_extracts_at_the_edges_of_their_rules(spark, tmp_path):
         request(3, "2024-03-10T02:30", "2024-03-01"),
         request(4, "2024-03-10"),
         request(4, "2024-03-10"),
-        *(request(5, "2024-03-10", status_description=status) for status in [None, "Duplicate (Open)", "TO BE DELETED"]),
+        *(request(5, "2024-03-10", status_description=text) for text in [None, "Duplicate (Open)", "TO BE DELETED"]),
         request(6, "2025-12-31T00:00", status_description="duplicate", service_name="ploughing", comm_code=None),
         request(7, "2025-12-31T13:00"),
     ]
@@ -202,7 +202,8 @@ def test_gaps_cover_the_start_the_middle_the_end_and_sites_without_a_good_answer
 
 
 def test_filling_in_a_field_is_a_change_but_a_repeated_version_is_not(spark, tmp_path):
-    versions = [request(1, "2024-01-31", source=None), request(1, "2024-02-01", source=""), *[request(2, "2024-01-09")] * 2]
+    versions = [request(1, "2024-01-31", source=None), request(1, "2024-02-01", source="")]
+    versions += [request(2, "2024-01-09")] * 2
     changes = queries.submitted_field_changes(spark, write_table(tmp_path, "request_updates", versions))
     assert dict(changes.where("changed > 0").select("field", "changed_share").collect()) == {
         "requested_date": 0.5,
