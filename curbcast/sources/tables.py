@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.sources.files import Folder
+
 REQUEST_TIMES = ("requested_date", "updated_date", "closed_date")
 REQUEST_TEXTS = (
     "status_description",
@@ -61,6 +63,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The table as a stream that also picks up files added later."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     # A file stream refuses the plain path of a single file, but takes a glob that matches it or a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.plans.closure.examples import RequestKinds
 from curbcast.plans.closure.logistic import RiskModel
-from curbcast.plans.ingest.extracts import closure_groups, snow_daily_counts
-from curbcast.plans.snow.daily import city_daily_features
-from curbcast.plans.snow.days import demand_threshold, season_days
+from curbcast.plans.ingest.extracts import closure_groups
+from curbcast.plans.snow.queries import high_demand_labels
 from curbcast.session import scratch_folder
+from curbcast.sources.published import PublishedTable
 from curbcast.sources.tables import read_table, stream_table
 from curbcast.streaming.monitor import ModelMonitor
 from curbcast.streaming.open_requests import OverdueRequests, RiskScoring
@@ -33,12 +33,16 @@ def stream_snow_daily_counts(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_high_demand_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise one alert for each snow-season day whose arriving requests reach the training years' threshold."""
-    snow_services = read_table(spark, data_dir, "snow_services")
-    history = snow_daily_counts(read_table(spark, data_dir, "service_requests"), snow_services)
-    daily = city_daily_features(read_table(spark, data_dir, "weather_daily"), history)
-    threshold = demand_threshold(season_days(daily))
-    job = DemandAlerts(spark, output_dir or scratch_folder(spark), snow_services, threshold)
+    """Raise one alert for each snow-season day whose arriving requests reach the training years' threshold.
+
+    The threshold is fixed and stored on the first call, so that a restart cannot move it.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    stored = PublishedTable(spark, f"{output_dir}/threshold", "demand_threshold bigint", "json")
+    if not stored.is_finished():
+        stored.replace(high_demand_labels(spark, data_dir).select("demand_threshold").distinct())
+    threshold = next((row.demand_threshold for row in stored.read().take(1)), None)
+    job = DemandAlerts(spark, output_dir, read_table(spark, data_dir, "snow_services"), threshold)
     return job.catch_up(stream_table(spark, data_dir, "service_requests"))
 
 

@@ -3,8 +3,7 @@ import os
 import pytest
 
 from curbcast.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.town import build_town
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -13,6 +12,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            # The tests' many short jobs end before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any accidental use of it shows.
@@ -24,7 +25,7 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -33,6 +34,17 @@ def tiny_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def town_dir(spark, tmp_path_factory) -> str:
+    return build_town(tmp_path_factory.mktemp("town"))
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "town_dir"])
+def data_dir(request) -> str:
+    """Runs a test on the sample tables and on the small town that the tests build."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps small shuffles spread over all partitions and joins unbroadcast, as they would be on large data."""

@@ -79,5 +79,5 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_job_matches_sql(spark, data_dir, job):
-    assert_same_rows(job(spark, data_dir), run_sql(STATED_IN_SQL[job], data_dir))
+def test_job_matches_sql(spark, sample_dir, job):
+    assert_same_rows(job(spark, sample_dir), run_sql(STATED_IN_SQL[job], sample_dir))

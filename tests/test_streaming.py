@@ -55,8 +55,18 @@ def test_any_order_repeats_and_a_stop(spark, tiny_data_dir, tmp_path, job):
     assert_same_rows(job(spark, feed, output), run_sql(sql, feed))
 
 
-def test_alerts_use_the_threshold_of_the_training_years(spark, data_dir):
-    assert_same_rows(queries.stream_high_demand_alerts(spark, data_dir), run_sql(duckdb_sql.ALERTED_DAYS, data_dir))
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="request_updates"):
+        queries.stream_closure_outcomes(spark, str(tmp_path))
+
+
+def test_alerts_use_the_threshold_of_the_training_years_and_keep_it(spark, sample_dir, tmp_path):
+    feed = copy_tables(sample_dir, tmp_path / "feed", "service_requests", "snow_services", "weather_daily")
+    expected = run_sql(duckdb_sql.ALERTED_DAYS, feed)
+    assert_same_rows(queries.stream_high_demand_alerts(spark, feed, str(tmp_path / "out")), expected)
+    history = run_sql("FROM service_requests WHERE year(requested_date) <= 2023", feed)
+    write_table(tmp_path / "feed", "service_requests", history)
+    assert_same_rows(queries.stream_high_demand_alerts(spark, feed, str(tmp_path / "out")), expected)
 
 
 def test_an_alert_is_written_once_in_the_batch_that_reaches_the_threshold(spark, tmp_path):
