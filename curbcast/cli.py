@@ -9,17 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.catalog import AREAS, all_jobs, jobs_of
 from curbcast.plans.ingest.extracts import CENTRE_WEATHER
-from curbcast.plans.ingest.run import INGEST_EXTRACTS, run_ingest
+from curbcast.plans.ingest.imports import import_extract
+from curbcast.plans.ingest.run import INGEST_EXTRACTS, STUDY_EXTRACTS, run_ingest
 from curbcast.plans.report.analysis import run_analysis
 from curbcast.plans.report.document import results_table
 from curbcast.session import build_session
-from curbcast.sources.published import DamagedTableError, MissingTableError, NoRowsError, publish
+from curbcast.sources.published import DamagedTableError, NoRowsError, PublishedTable, publish
+
+IMPORTABLE = {extract.name: extract for extract in STUDY_EXTRACTS}
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show(run_ingest(spark, arguments.data, arguments.extracts, [*INGEST_EXTRACTS, CENTRE_WEATHER]))
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _show(import_extract(spark, arguments.csv, IMPORTABLE[arguments.extract], arguments.extracts))
+
+
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
     exact = not arguments.estimate_silhouettes
     _show(run_analysis(spark, arguments.extracts, arguments.output, exact_silhouettes=exact).metrics)
@@ -30,6 +37,14 @@ def _results(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(document.asDict(recursive=True), indent=2, ensure_ascii=False))
 
 
+def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table = PublishedTable.at(spark, arguments.table)
+    _show(table.read())
+    for state, folders in (("current", table.locations()), ("unused", table.unused_folders())):
+        for folder in folders:
+            print(f"{state}: {folder}")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     if "output_dir" in inspect.signature(job).parameters:
@@ -63,6 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--extracts", required=True, help="folder to publish the extracts in")
     ingest.set_defaults(action=_ingest)
 
+    imported = commands.add_parser("import", help="publish an extract from CSV files that are already aggregated")
+    imported.add_argument("extract", choices=IMPORTABLE)
+    imported.add_argument("--csv", required=True, help="file or folder of CSV files with a header")
+    imported.add_argument("--extracts", required=True, help="folder to publish the extract in")
+    imported.set_defaults(action=_import)
+
     analyse = commands.add_parser("analyse", help="run the four studies from the extracts")
     analyse.add_argument("--extracts", required=True, help="folder that `ingest` wrote")
     analyse.add_argument("--output", required=True, help="folder to publish the results in")
@@ -73,6 +94,10 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("--output", required=True, help="folder that `analyse` wrote")
     results.set_defaults(action=_results)
 
+    show = commands.add_parser("show", help="show the first rows of a published table and where its files are")
+    show.add_argument("table", help="the table's folder")
+    show.set_defaults(action=_inspect)
+
     run = commands.add_parser("run", help="run one job and show its first rows")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
@@ -89,5 +114,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
     try:
         arguments.action(spark, arguments)
-    except (MissingTableError, DamagedTableError, NoRowsError) as error:
+    except (FileNotFoundError, DamagedTableError, NoRowsError) as error:
         raise SystemExit(f"curbcast: {error}") from error

@@ -86,6 +86,10 @@ class Levels(NamedTuple):
     scale: int
     steps: int
 
+    @classmethod
+    def from_percent(cls, lowest: int, highest: int, steps: int) -> "Levels":
+        return cls(first=lowest * (steps - 1), stride=highest - lowest, scale=100 * (steps - 1), steps=steps)
+
     def values(self) -> list[float]:
         return [(self.first + self.stride * step) / self.scale for step in range(self.steps)]
 

@@ -21,7 +21,7 @@ from curbcast.operators.running import Levels, quantiles_from_ranks
 from curbcast.operators.selection import position_within
 
 # The candidates are the score quantiles at 160 evenly spaced levels from 0.02 to 0.98.
-CANDIDATE_LEVELS = Levels(first=2 * 159, stride=98 - 2, scale=100 * 159, steps=160)
+CANDIDATE_LEVELS = Levels.from_percent(lowest=2, highest=98, steps=160)
 
 HOLDOUT_METRICS = ("threshold", "roc_auc", "pr_auc", "brier", *CONFUSION_RATES)
 

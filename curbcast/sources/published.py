@@ -22,7 +22,8 @@ from curbcast.session import as_struct, small_table
 from curbcast.sources.files import Folder
 
 # Quotes are doubled. Unless the second escape character is named too, the reader takes NUL for it and drops it.
-_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+STANDARD_CSV = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_CSV_DIALECT = {**STANDARD_CSV, "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     "json": {"ignoreNullFields": "false"},
@@ -61,11 +62,13 @@ class NoRowsError(ValueError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: the folder and size of each part, and whatever the writer noted down."""
+    """One state of a table: the folder and size of each part, whatever the writer noted down, and how to read it."""
 
     number: int = 0
     parts: dict[str, dict] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    schema: str = ""
+    file_format: str = ""
 
 
 class PublishedTable:
@@ -78,6 +81,12 @@ class PublishedTable:
         self.file_format = file_format
         self._newest_seen: int | None = None
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "PublishedTable":
+        """An existing table, with the schema and format that it was published with."""
+        commit = cls(spark, path, StructType())._published()
+        return cls(spark, path, commit.schema, commit.file_format)
+
     def current(self) -> Commit:
         """The newest commit; number 0 if there is none yet."""
         if self._newest_seen is None:
@@ -101,10 +110,7 @@ class PublishedTable:
 
     def locations(self, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table, or the named parts of it, checked against their published sizes."""
-        commit = self.current()
-        if commit.number == 0:
-            raise MissingTableError(f"Nothing has been published at {self.folder.path}")
-        wanted = [part for name, part in commit.parts.items() if parts is None or name in parts]
+        wanted = [part for name, part in self._published().parts.items() if parts is None or name in parts]
         for part in wanted:
             if self.folder.size(part["folder"]) != part["bytes"]:
                 raise DamagedTableError(f"{self.folder / part['folder']} has changed since it was published")
@@ -157,6 +163,12 @@ class PublishedTable:
         used = {part["folder"].split("/")[0] for part in self.current().parts.values()}
         return [self.folder / name for name in self.folder.children() if name.startswith("data-") and name not in used]
 
+    def _published(self) -> Commit:
+        commit = self.current()
+        if commit.number == 0:
+            raise MissingTableError(f"Nothing has been published at {self.folder.path}")
+        return commit
+
     def _load(self, locations: list[str]) -> DataFrame:
         if not locations:
             return small_table(self.spark, [], self.schema)
@@ -177,7 +189,7 @@ class PublishedTable:
         return {"folder": name, "bytes": self.folder.size(name)}
 
     def _commit(self, base: Commit, parts: dict[str, dict], notes: Mapping | None = None) -> None:
-        commit = Commit(base.number + 1, parts, dict(notes or {}))
+        commit = Commit(base.number + 1, parts, dict(notes or {}), self.schema.toDDL(), self.file_format)
         self.folder.create_text(_commit_name(commit.number), json.dumps(asdict(commit), indent=1, sort_keys=True))
 
 
