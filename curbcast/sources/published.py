@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from curbcast.session import as_struct, small_table
@@ -128,7 +128,7 @@ class PublishedTable:
     def replace(self, rows: DataFrame, *, require_rows: bool = False, notes: Mapping | None = None) -> None:
         """Make these rows the whole table."""
         base = self.current()
-        written = self._write(base, rows)
+        written = self._write(base, rows.select(self.schema.names).write)
         if require_rows and self._load([self.folder / written]).isEmpty():
             raise NoRowsError(f"There are no rows to publish at {self.folder.path}")
         self._commit(base, {_WHOLE_TABLE: self._describe(written)}, notes)
@@ -136,17 +136,27 @@ class PublishedTable:
     def put_part(self, name: str, rows: DataFrame) -> None:
         """Add the rows as one part. Using a name again replaces that part, so a retry doubles nothing."""
         base = self.current()
-        self._commit(base, {**base.parts, name: self._describe(self._write(base, rows))})
+        written = self._write(base, rows.select(self.schema.names).write)
+        self._commit(base, {**base.parts, name: self._describe(written)})
 
     def replace_parts(
-        self, names: Collection[str], rows: DataFrame, part_of: Column, notes: Mapping | None = None
+        self,
+        names: Collection[str],
+        rows: DataFrame,
+        part_of: Column,
+        notes: Mapping | None = None,
+        gather: bool = True,
     ) -> None:
         """In one commit, drop the named parts and add the rows, which must not fall into a part that stays.
 
-        `part_of` gives each row's part as a number. A large part is spread over many tasks and files.
+        `part_of` gives each row's part as a number. With `gather`, a shuffle brings each part into few files,
+        spreading a large one over several tasks. A handful of large parts is better off without it.
         """
         base = self.current()
-        written = self._write(base, rows, part_of)
+        parted = rows.select(*self.schema.names, part_of.alias(_PART_COLUMN))
+        if gather:
+            parted = parted.hint("rebalance", _PART_COLUMN)
+        written = self._write(base, parted.write.partitionBy(_PART_COLUMN))
         prefix = f"{_PART_COLUMN}="
         fresh = {
             child.removeprefix(prefix): self._describe(f"{written}/{child}")
@@ -175,13 +185,8 @@ class PublishedTable:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         return reader.options(**_READ_OPTIONS[self.file_format]).load(locations)
 
-    def _write(self, base: Commit, rows: DataFrame, part_of: Column | None = None) -> str:
+    def _write(self, base: Commit, writer: DataFrameWriter) -> str:
         name = f"data-{base.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        if part_of is None:
-            writer = rows.select(self.schema.names).write
-        else:
-            parted = rows.select(*self.schema.names, part_of.alias(_PART_COLUMN))
-            writer = parted.hint("rebalance", _PART_COLUMN).write.partitionBy(_PART_COLUMN)
         writer.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format]).save(self.folder / name)
         return name
 
