@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from curbcast.functions.dates import TEST, TRAIN, VALIDATION
 from curbcast.functions.numeric import dot, vector_literal

@@ -34,3 +34,10 @@ def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """The columns of frames that each have one row per key, in one table. One aggregation stands in for the joins."""
+    stacked = stack(frames)
+    others = [name for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*(F.first(name, ignorenulls=True).alias(name) for name in others))

@@ -18,7 +18,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.session import cached, scratch_folder, small_table
+from curbcast.session import scratch_folder, small_table
 from curbcast.settings import SEED
 
 # Smaller gains are rounding noise in nodes that are already pure.
@@ -41,8 +41,7 @@ def score_by_depth(
         leafCol="deepest_leaf",
         seed=SEED,
     )
-    with cached(examples):
-        model = learner.fit(examples)
+    model = learner.fit(examples)
     nodes = link_nodes([saved_nodes(rows.sparkSession, model)])
     # Nodes are numbered depth first, so a leaf falls into the last node before it that is within the limit.
     cuts = [np.maximum.accumulate(nodes.index.where(nodes["depth"] <= limit, 0)) for limit in depth_limits]

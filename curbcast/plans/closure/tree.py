@@ -24,8 +24,8 @@ def tree_scores(kinds: RequestKinds) -> DataFrame:
         unscored = {"leaf_id": F.lit(0).cast("bigint"), "score": F.lit(0.0), "max_depth": F.lit(0)}
         return kinds.frame.limit(0).withColumns(unscored)
     training, encode = kinds.training_examples(), kinds.encoding.with_vectors
-    training = laid_out(training, training.count())
-    scored = score_by_depth(encode(training), encode(kinds.frame), DEPTH_LIMITS, MIN_LEAF_WEIGHT_SHARE)
+    examples = laid_out(encode(training).select("features", "label", "weight"), training.count())
+    scored = score_by_depth(examples, encode(kinds.frame), DEPTH_LIMITS, MIN_LEAF_WEIGHT_SHARE)
     scored = materialize(scored.drop("features"))
     best = first_highest(average_precisions(scored.where(in_split(VALIDATION)), "scores"))
     return scored.select(

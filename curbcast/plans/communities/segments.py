@@ -5,9 +5,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.operators.lookup import lookup_join
 from curbcast.operators.running import MEDIAN, exact_quantiles
-from curbcast.operators.selection import position_within, top_rows
+from curbcast.operators.selection import position_within, side_by_side, top_rows
 from curbcast.plans.communities.features import Profiles
 
 DISTINGUISHING_SHARES = 4
@@ -32,7 +31,8 @@ def share_lifts(members: Profiles, label: str) -> DataFrame:
     )
     overall = per_segment.groupBy("feature").agg((F.sum("shares") / F.sum("members")).alias("overall_share"))
     return (
-        lookup_join(per_segment, overall, ["feature"])
+        # There is one overall row for each of the few leading categories.
+        per_segment.join(F.broadcast(overall), "feature")
         .select(label, "feature", (F.col("shares") / F.col("members")).alias("segment_share"), "overall_share")
         .withColumn("lift", F.col("segment_share") - F.col("overall_share"))
         .withColumn("lift_rank", position_within([label], F.round("lift", LIFT_DECIMALS).desc(), "feature"))
@@ -63,7 +63,7 @@ def describe_segments(members: Profiles, label: str) -> DataFrame:
         .withColumnsRenamed(MEDIANS)
     )
     sizes = members.frame.groupBy(label).agg(F.count("*").alias("members"))
-    return sizes.join(medians, label).join(distinguishing, label).join(examples, label)
+    return side_by_side([sizes, medians, distinguishing, examples], [label])
 
 
 def _joined(text: Column, rank: str, separator: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
 from curbcast.operators.regression import ERROR_METRICS
-from curbcast.operators.selection import stack
+from curbcast.operators.selection import side_by_side
 from curbcast.operators.thresholds import HOLDOUT_METRICS
 from curbcast.sources.published import PublishedTable
 
@@ -64,7 +64,7 @@ def publish_results(
         entry = F.struct(*(section.dataType.elementType if is_list else section.dataType).names).alias("entry")
         entries = F.sort_array(F.collect_list(F.struct(*order, entry)))["entry"]
         gathered.append(rows.agg((entries if is_list else F.get(entries, 0)).alias(section.name)))
-    table.replace(stack(gathered).agg(*(F.first(name, ignorenulls=True).alias(name) for name in table.schema.names)))
+    table.replace(side_by_side(gathered))
     return table.read()
 
 

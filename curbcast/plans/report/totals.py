@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.operators.selection import stack
+from curbcast.operators.selection import side_by_side
 from curbcast.plans.communities.features import community_volumes
 from curbcast.plans.snow.daily import city_daily_features
 
@@ -14,7 +14,7 @@ def data_totals(
     """One row of totals over the extracts; `by_service` is the community extract by service. Nothing counts as 0."""
     days_with_weather = weather_daily.select(F.col("time").alias("request_day"))
     communities = community_volumes(by_service, sums=[F.count("*").alias("grouped_rows")])
-    partial_totals = stack(
+    totals = side_by_side(
         [
             snow_counts.join(days_with_weather, "request_day").agg(F.sum("request_count").alias("snow_requests")),
             city_daily_features(weather_daily, snow_counts).agg(F.count("*").alias("daily_rows")),
@@ -25,4 +25,4 @@ def data_totals(
             ),
         ]
     )
-    return partial_totals.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in partial_totals.columns))
+    return totals.fillna(0)

@@ -13,8 +13,8 @@ from curbcast.session import cached, small_table
 from curbcast.sources.files import Folder
 from curbcast.sources.published import PublishedTable
 
-# State without a watermark outgrows the heap, so it is kept on disk unless the session says otherwise.
-STATE_STORE_DEFAULTS = {
+# State per id, without a watermark, outgrows the heap, so it is kept on disk unless the session says otherwise.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,6 +26,8 @@ STATE_STORE_DEFAULTS = {
 class StreamJob(ABC):
     """A stream that ends in stored tables. Started again on the same folder, it resumes where it stopped."""
 
+    has_bounded_state = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -46,7 +48,7 @@ class StreamJob(ABC):
         """Run a batch at every interval, such as '5 minutes', or without one until all present input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.sink(self.transform(stream).writeStream)
-        with _settings_where_unset(self.spark, STATE_STORE_DEFAULTS):
+        with _settings_where_unset(self.spark, {} if self.has_bounded_state else STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

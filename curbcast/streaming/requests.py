@@ -41,6 +41,7 @@ class SnowCounts(RevisingJob):
     """Keeps the snow extract current. Its state is one count per day and listed service."""
 
     output_mode = "complete"
+    has_bounded_state = True
 
     def __init__(self, spark: SparkSession, folder: str, snow_services: DataFrame):
         super().__init__(spark, folder)
@@ -65,6 +66,7 @@ class DemandAlerts(RevisingJob):
     """
 
     output_mode = "complete"
+    has_bounded_state = True
 
     def __init__(self, spark: SparkSession, folder: str, snow_services: DataFrame, threshold: int | None):
         super().__init__(spark, folder)
