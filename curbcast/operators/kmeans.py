@@ -29,7 +29,7 @@ BLOCK_POINTS = 2048
 SHRINK_FACTOR = 4
 MAX_ITERATIONS = 300
 # Refinement ends once at most this share of the points is nearer to another cluster's mean than to its own.
-UNSETTLED_SHARE = 0.001
+UNSETTLED_SHARE = 0.004
 
 
 class DistinctPoints(NamedTuple):
@@ -73,7 +73,10 @@ class Clustering:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.maximum((left**2).sum(axis=1)[:, None] - 2 * (left @ right.T) + (right**2).sum(axis=1), 0)
+    squared = -2 * left @ right.T
+    squared += (left**2).sum(axis=1)[:, None]
+    squared += (right**2).sum(axis=1)
+    return np.maximum(squared, 0, out=squared)
 
 
 def fit_kmeans(

@@ -5,8 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.numeric import vector_literal
-
 
 @dataclass(frozen=True)
 class Scaler:
@@ -15,12 +13,14 @@ class Scaler:
     centers: list[float]
     spreads: list[float]
 
-    def standardise(self, vector: Column | str) -> Column:
-        centred = F.zip_with(vector, vector_literal(self.centers), lambda value, center: value - center)
-        return F.zip_with(centred, vector_literal(self.spreads), lambda value, spread: value / spread)
+    def standardise(self, vector: str) -> Column:
+        """The scaled array, written out term by term so that it is compiled instead of interpreted."""
+        scaling = enumerate(zip(self.centers, self.spreads, strict=True))
+        terms = (f"({vector}[{at}] - double('{center}')) / double('{spread}')" for at, (center, spread) in scaling)
+        return F.expr(f"CAST(array({', '.join(terms)}) AS ARRAY<DOUBLE>)")
 
 
-def fit_scaler(frame: DataFrame, vector: Column | str) -> Scaler:
+def fit_scaler(frame: DataFrame, vector: str) -> Scaler:
     """Learn the scaling of an array<double> column. A constant feature gets spread 1 and so scales to exactly 0."""
     # Comparing the extremes finds constants reliably; their computed deviation can be a hair above 0.
     varies = F.min("value") < F.max("value")

@@ -6,8 +6,6 @@ cluster. The exact silhouette still does quadratic arithmetic, spread evenly wha
 estimate measures every member against a bounded number of peers per cluster, and so is linear.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.numeric import dot, ratio_or_zero
+from curbcast.functions.numeric import ratio_or_zero, total_of
 from curbcast.operators.kmeans import squared_distances
 from curbcast.operators.lookup import lookup_join
 from curbcast.operators.passes import apply_to_blocks, block_count, hashed_block
@@ -23,8 +21,11 @@ from curbcast.operators.selection import stack
 from curbcast.session import materialize
 from curbcast.settings import SEED
 
-BLOCK_MEMBERS = 4096
-ROWS_PER_PRODUCT = 128
+BLOCK_MEMBERS = 2048
+# A member's sums are shuffled once for every block of peers, so those blocks are larger.
+PEER_BLOCK_FACTOR = 16
+# Distances are taken in squares of this side, which fit the processor's cache.
+PRODUCT_SIDE = 256
 PEERS_PER_CLUSTER = 4096
 
 
@@ -36,8 +37,8 @@ def silhouettes(members: DataFrame, key: str, block_members: int = BLOCK_MEMBERS
     is 0 for a lone member and null if there is no other cluster.
     """
     members = members.select(F.col(key).alias("member"), "point", "labels")
-    blocks = block_count(members.count(), block_members)
-    return _measure(members, blocks, members.withColumn("weight", F.lit(1.0)), blocks).withColumnRenamed("member", key)
+    peers, count = members.withColumn("weight", F.lit(1.0)), members.count()
+    return _measure(members, count, peers, count, block_members).withColumnRenamed("member", key)
 
 
 def estimate_silhouettes(
@@ -48,30 +49,31 @@ def estimate_silhouettes(
     Members far from their cluster's mean move mean distances most, so they are drawn with higher odds and
     weigh less (Chechik, Cohen and Kaplan, "Average distance queries through weighted samples", 2015).
     """
-    member_count = members.count()
+    member_count, dimensions = members.agg(F.count("*"), F.max(F.size("point"))).first()
     if member_count <= peers_per_cluster:
         return silhouettes(members, key)
     members = members.select(F.col(key).alias("member"), "point", "labels")
-    peers = materialize(members.join(_draw_peers(members, peers_per_cluster, seed), "member"))
-    member_blocks, peer_blocks = (block_count(count, BLOCK_MEMBERS) for count in (member_count, peers.count()))
-    return _measure(members, member_blocks, peers, peer_blocks).withColumnRenamed("member", key)
+    peers = materialize(members.join(_draw_peers(members, dimensions, peers_per_cluster, seed), "member"))
+    return _measure(members, member_count, peers, peers.count(), BLOCK_MEMBERS).withColumnRenamed("member", key)
 
 
-def _draw_peers(members: DataFrame, peers_per_cluster: int, seed: int) -> DataFrame:
+def _draw_peers(members: DataFrame, dimensions: int, peers_per_cluster: int, seed: int) -> DataFrame:
     """The drawn members, each with the inverse of its odds as `weight`."""
     cluster = ["grouping", "label"]
     placed = members.select("member", "point", F.posexplode("labels").alias(*cluster))
     centres = placed.groupBy(*cluster).agg(vector_to_array(Summarizer.mean(array_to_vector("point"))).alias("centre"))
-    offset = F.zip_with("point", "centre", lambda value, mean: value - mean)
-    radii = lookup_join(placed, centres, cluster).withColumn("radius", F.sqrt(dot(offset, offset)))
+    radius = F.sqrt(total_of(F.expr(f"pow(point[{axis}] - centre[{axis}], 2)") for axis in range(dimensions)))
+    radii = lookup_join(placed, centres, cluster).select("member", *cluster, radius.alias("radius"))
     totals = radii.groupBy(*cluster).agg(F.count("*").alias("size"), F.sum("radius").alias("radii"))
     odds = F.least(peers_per_cluster * F.greatest(1 / F.col("size"), ratio_or_zero("radius", "radii")), F.lit(1.0))
     draw = F.pmod(F.xxhash64("member", F.lit(seed)), F.lit(2**52)) / 2**52
-    drawn = lookup_join(radii.select("member", *cluster, "radius"), totals, cluster).where(draw < odds)
+    drawn = lookup_join(radii, totals, cluster).where(draw < odds)
     return drawn.groupBy("member").agg((1 / F.max(odds)).alias("weight"))
 
 
-def _measure(members: DataFrame, member_blocks: int, peers: DataFrame, peer_blocks: int) -> DataFrame:
+def _measure(members: DataFrame, member_count: int, peers: DataFrame, peer_count: int, block_members: int) -> DataFrame:
+    member_blocks = block_count(member_count, block_members)
+    peer_blocks = block_count(peer_count, PEER_BLOCK_FACTOR * block_members)
     blocks = {"member_block": member_blocks, "peer_block": peer_blocks}
 
     def tiled(side: DataFrame, own: str, opposite: str) -> DataFrame:
@@ -111,9 +113,13 @@ def _distance_sums(tile: pd.DataFrame) -> pd.DataFrame:
     peer_labels = np.stack(peers["labels"])
     grouping, label = np.array([(index, value) for index, row in enumerate(peer_labels.T) for value in set(row)]).T
     weights = (peer_labels[:, grouping] == label) * peers["weight"].to_numpy()[:, None]
-    peer_points = np.stack(peers["point"])
-    strips = np.array_split(np.stack(members["point"]), math.ceil(len(members) / ROWS_PER_PRODUCT))
-    distance = np.vstack([_distances(strip, peer_points) @ weights for strip in strips])
+    peer_strips = list(zip(_strips(np.stack(peers["point"])), _strips(weights), strict=True))
+    distance = np.vstack(
+        [
+            sum(_distances(strip, peer_points) @ peer_weights for peer_points, peer_weights in peer_strips)
+            for strip in _strips(np.stack(members["point"]))
+        ]
+    )
     as_peer = pd.Index(peers["member"]).get_indexer(members["member"])
     return pd.DataFrame(
         {
@@ -127,9 +133,15 @@ def _distance_sums(tile: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _strips(matrix: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(matrix, block_count(len(matrix), PRODUCT_SIDE))
+
+
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squared = squared_distances(left, right)
     # The product form loses half its digits for points that nearly coincide, so those are subtracted directly.
-    rows, columns = np.nonzero(squared < 1e-6 * (left**2).sum(axis=1)[:, None])
-    squared[rows, columns] = ((left[rows] - right[columns]) ** 2).sum(axis=1)
-    return np.sqrt(squared)
+    doubtful = squared < 1e-6 * (left**2).sum(axis=1)[:, None]
+    if doubtful.any():
+        rows, columns = np.nonzero(doubtful)
+        squared[rows, columns] = ((left[rows] - right[columns]) ** 2).sum(axis=1)
+    return np.sqrt(squared, out=squared)

@@ -19,6 +19,10 @@ from curbcast.sources.published import publish
 CLUSTER_COUNTS = range(2, 9)
 # Clusterings with a smaller cluster are chosen only if there is no other.
 MIN_CLUSTER_SIZE = 8
+# Up to this many communities, exact silhouettes cost no more than estimates.
+ALWAYS_EXACT_MEMBERS = 60_000
+# Estimated mean silhouettes that lie closer than this, which is many times their error, do not decide.
+DECISIVE_LEAD = 0.01
 
 
 class Candidate(NamedTuple):
@@ -39,6 +43,13 @@ def choose_candidate(candidates: Sequence[Candidate]) -> Candidate | None:
     return max(candidates, key=merit, default=None)
 
 
+def is_close_call(candidates: Sequence[Candidate]) -> bool:
+    """Whether another candidate would win if the winner's silhouette were lower by `DECISIVE_LEAD`."""
+    winner = choose_candidate(candidates)
+    weakened = winner._replace(silhouette=winner.silhouette - DECISIVE_LEAD)
+    return choose_candidate([weakened if candidate == winner else candidate for candidate in candidates]) != weakened
+
+
 def sweep_cluster_counts(profiles: Profiles) -> list[Clustering]:
     """The best k-means clustering for every k that is below the number of distinct points."""
     points = DistinctPoints.of(profiles.frame)
@@ -71,19 +82,29 @@ class Selection:
 
 
 def select_clustering(profiles: Profiles, exact_silhouettes: bool = True) -> Selection:
-    """Sweep k and choose by mean silhouette. Estimating it keeps the cost linear for millions of communities."""
+    """Sweep k and choose by mean silhouette.
+
+    Exact silhouettes take quadratic time. Where only the choice matters, pass `exact_silhouettes=False`: very many
+    communities are then judged by estimates, in linear time, and measured exactly only in a close call.
+    """
     clusterings = sweep_cluster_counts(profiles)
     if not clusterings:
         nobody = small_table(profiles.frame.sparkSession, [], "comm_code string, selected_k int, cluster int")
         return Selection(profiles, [], None, nobody)
     labels = F.array(*(found.assign("point")["cluster"] for found in clusterings))
     members = materialize(profiles.frame.select("comm_code", "point", labels.alias("labels")))
-    measured = (silhouettes if exact_silhouettes else estimate_silhouettes)(members, "comm_code")
-    means = dict(measured.groupBy("grouping").agg(F.avg("silhouette")).collect())
-    candidates = [
-        Candidate(found.k, int(found.sizes.sum()), found.within_ss, int(found.sizes.min()), means[index])
-        for index, found in enumerate(clusterings)
-    ]
+
+    def candidates_from(measured: DataFrame) -> list[Candidate]:
+        means = dict(measured.groupBy("grouping").agg(F.avg("silhouette")).collect())
+        return [
+            Candidate(found.k, int(found.sizes.sum()), found.within_ss, int(found.sizes.min()), means[index])
+            for index, found in enumerate(clusterings)
+        ]
+
+    may_estimate = not exact_silhouettes and clusterings[0].sizes.sum() > ALWAYS_EXACT_MEMBERS
+    candidates = candidates_from(estimate_silhouettes(members, "comm_code")) if may_estimate else []
+    if not candidates or is_close_call(candidates):
+        candidates = candidates_from(silhouettes(members, "comm_code"))
     chosen = choose_candidate(candidates)
     cluster = F.col("labels")[candidates.index(chosen)]
     assignments = members.select("comm_code", F.lit(chosen.k).alias("selected_k"), cluster.alias("cluster"))

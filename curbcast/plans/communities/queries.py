@@ -7,6 +7,7 @@ from curbcast.operators.agreement import pair_agreement
 from curbcast.operators.selection import stack
 from curbcast.operators.silhouette import estimate_silhouettes, silhouettes
 from curbcast.plans.communities.clustering import (
+    Selection,
     composition_agreement,
     hierarchical_agreement,
     select_clustering,
@@ -30,6 +31,10 @@ def _mix(spark: SparkSession, data_dir: str) -> YearlyMix:
     return YearlyMix.of_requests(read_table(spark, data_dir, "service_requests"))
 
 
+def _chosen(mix: YearlyMix) -> Selection:
+    return select_clustering(mix.profiles(), exact_silhouettes=False)
+
+
 def _segment_members(spark: SparkSession, data_dir: str) -> Profiles:
     return labelled(_mix(spark, data_dir).profiles(), read_table(spark, data_dir, "communities"), SEGMENT)
 
@@ -78,18 +83,18 @@ def community_k_selection(spark: SparkSession, data_dir: str, output_dir: str |
 
 def community_hierarchical_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the chosen clusters against Ward's hierarchical clustering."""
-    return hierarchical_agreement(select_clustering(_mix(spark, data_dir).profiles()))
+    return hierarchical_agreement(_chosen(_mix(spark, data_dir)))
 
 
 def community_composition_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the chosen clusters survive when only the request mix is used."""
-    return composition_agreement(select_clustering(_mix(spark, data_dir).profiles()))
+    return composition_agreement(_chosen(_mix(spark, data_dir)))
 
 
 def community_temporal_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether communities cluster alike in the early and in the late four years."""
     mix = _mix(spark, data_dir)
-    return temporal_agreement(select_clustering(mix.profiles()), mix)
+    return temporal_agreement(_chosen(mix), mix)
 
 
 def community_clustering_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def test_ward_is_exact_in_one_block_and_close_in_many(spark):
     assert brute_force.within_ss(points, blocked) <= 1.1 * brute_force.within_ss(points, expected)
 
 
-@pytest.mark.parametrize("block_members", [8192, 40])
+@pytest.mark.parametrize("block_members", [8192, 40, 8])
 def test_silhouettes_with_copies_lone_members_and_a_single_cluster(spark, block_members):
     points, groups = blobs(150, copies=50)
     groups[-1] = -9

@@ -1,12 +1,16 @@
+from functools import partial
+
 import pandas as pd
 import pytest
 
-from curbcast.plans.communities import duckdb_sql, queries
+from curbcast.operators.silhouette import estimate_silhouettes
+from curbcast.plans.communities import clustering, duckdb_sql, queries
 from curbcast.plans.communities.clustering import (
     Candidate,
     choose_candidate,
     composition_agreement,
     hierarchical_agreement,
+    is_close_call,
     select_clustering,
     temporal_agreement,
 )
@@ -64,6 +68,22 @@ def test_choosing_among_candidates():
     assert chosen((5, 10, 0.2), (2, 9, 0.2), (4, 10, 0.2)) == 4
 
 
+def test_only_rivals_that_could_be_chosen_make_a_close_call():
+    def close(*candidates):
+        return is_close_call([Candidate(k, 99, 0.0, size, score) for k, size, score in candidates])
+
+    assert close((2, 9, 0.305), (3, 9, 0.3))
+    assert not close((2, 9, 0.35), (3, 9, 0.3))
+    assert not close((2, 9, 0.305), (3, 7, 0.3))
+    assert not close((2, 1, 0.0))
+
+
+def test_estimates_lead_to_the_same_choice(selection, monkeypatch):
+    monkeypatch.setattr(clustering, "ALWAYS_EXACT_MEMBERS", 0)
+    monkeypatch.setattr(clustering, "estimate_silhouettes", partial(estimate_silhouettes, peers_per_cluster=10))
+    assert_same_rows(select_clustering(selection.profiles, exact_silhouettes=False).assignments, selection.assignments)
+
+
 def test_hierarchical_agreement(points, selection):
     rows = by_code(hierarchical_agreement(selection))
     ward = brute_force.ward_labels(points, selection.chosen.k)
