@@ -14,8 +14,8 @@ COUNT_COLUMNS = ("request_count", "n", "quick")
 def import_extract(spark: SparkSession, csv_path: str, extract: Extract, extract_dir: str) -> DataFrame:
     """Publish plain CSV files as the extract and return it as read back.
 
-    Columns are matched by their header, and counts of the same group are added up. A missing column or an
-    unreadable value stops the import and leaves the extract as it was.
+    Columns are matched by their header, empty values are missing, and counts of the same group are added up.
+    An absent column or an unreadable value stops the import and leaves the extract as it was.
     """
     text = spark.read.options(**STANDARD_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(csv_path)
     text = text.withColumnsRenamed(PORTAL_NAMES)

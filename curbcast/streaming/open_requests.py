@@ -42,10 +42,9 @@ class OverdueRequests(RevisingJob):
         if latest_change is None:
             return
         today = max(latest_change, date.fromisoformat(self.backlog.current().notes.get("today", str(date.min))))
-        stored = self.backlog.read().select("request_id", F.struct("*").alias("stored"))
-        still_open = F.when(F.col("update_id").isNull(), F.col("stored")).otherwise(F.col("if_open"))
-        backlog = stored.join(batch, "request_id", "full").select(still_open.alias("request")).dropna()
-        self.backlog.replace(backlog.select("request.*"), notes={"today": str(today)})
+        unchanged = self.backlog.read().join(batch, "request_id", "left_anti")
+        still_open = batch.dropna(subset="if_open").select("if_open.*")
+        self.backlog.replace(unchanged.unionByName(still_open), notes={"today": str(today)})
 
         aged = self.backlog.read().withColumn("days_open", F.datediff(F.lit(today), day_of("requested_date")))
         self.overdue.replace(aged.where(F.col("days_open") > QUICK_CLOSURE_DAYS))

@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from curbcast.plans.ingest import duckdb_sql, queries
+from curbcast.plans.ingest import changes, duckdb_sql, queries
 from curbcast.plans.ingest.changes import merge_updates, open_request_table, refresh_closure_extract
 from curbcast.plans.ingest.extracts import CLOSURE, SNOW_DAILY, closure_groups, community_counts, snow_daily_counts
 from curbcast.plans.ingest.pages import load_pages
@@ -165,7 +165,9 @@ def change_feed(tmp_path):
     return write_table(tmp_path, "request_updates", [{"update_id": n, **row} for n, row in enumerate(versions)] * 2)
 
 
-def test_merging_gives_the_same_table_for_any_batching(spark, change_feed, tmp_path):
+@pytest.mark.parametrize("broadcast_ids", [100, 0])
+def test_merging_gives_the_same_table_for_any_batching(spark, change_feed, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(changes, "MAX_BROADCAST_IDS", broadcast_ids)
     table = open_request_table(spark, str(tmp_path / "stored"), read_table(spark, change_feed, "service_requests"))
     updates = read_table(spark, change_feed, "request_updates")
     for batch in ("update_id % 2 = 1", "update_id % 2 = 0"):
@@ -204,8 +206,8 @@ def test_gaps_cover_the_start_the_middle_the_end_and_sites_without_a_good_answer
 def test_filling_in_a_field_is_a_change_but_a_repeated_version_is_not(spark, tmp_path):
     versions = [request(1, "2024-01-31", source=None), request(1, "2024-02-01", source="")]
     versions += [request(2, "2024-01-09")] * 2
-    changes = queries.submitted_field_changes(spark, write_table(tmp_path, "request_updates", versions))
-    assert dict(changes.where("changed > 0").select("field", "changed_share").collect()) == {
+    fields = queries.submitted_field_changes(spark, write_table(tmp_path, "request_updates", versions))
+    assert dict(fields.where("changed > 0").select("field", "changed_share").collect()) == {
         "requested_date": 0.5,
         "source": 0.5,
     }
