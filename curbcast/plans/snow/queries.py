@@ -58,7 +58,7 @@ def snow_weather_correlations(spark: SparkSession, data_dir: str, output_dir: st
 
 def snow_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the snow-season days by year and standardise the 24 model features by the training days."""
-    features = (F.col("features")[position].alias(name) for position, name in enumerate(MODEL_FEATURES))
+    features = (F.get("features", position).alias(name) for position, name in enumerate(MODEL_FEATURES))
     return model_days(_daily(spark, data_dir)).select(*DAY_COLUMNS, *features)
 
 
