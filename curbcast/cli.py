@@ -87,7 +87,11 @@ def _parser() -> argparse.ArgumentParser:
     analyse = commands.add_parser("analyse", help="run the four studies from the extracts")
     analyse.add_argument("--extracts", required=True, help="folder that `ingest` wrote")
     analyse.add_argument("--output", required=True, help="folder to publish the results in")
-    analyse.add_argument("--estimate-silhouettes", action="store_true", help="for millions of communities")
+    analyse.add_argument(
+        "--estimate-silhouettes",
+        action="store_true",
+        help="for very many communities: estimate, and measure exactly only in a close call",
+    )
     analyse.set_defaults(action=_analyse)
 
     results = commands.add_parser("results", help="print the results document of the last analysis")

@@ -67,6 +67,24 @@ def test_request_risk(spark, data_dir, logistic, examples):
     assert risks.flagged.equals(risks.probability >= risks.threshold)
 
 
+@pytest.mark.parametrize("data_dir", ["town_dir"], indirect=True)
+def test_the_study_judges_on_request_counts_at_the_validated_threshold(spark, data_dir, logistic, examples):
+    study = to_pandas(queries.slow_closure_study(spark, data_dir)).set_index("model_name")
+    scored = examples.assign(score=logistic.probability(examples))[["target_slow", "score", "sample_weight"]]
+    validation, test = (scored[examples.split_name == name].to_numpy().T for name in ("validation", "test"))
+    (slow, score, weight), threshold = test, brute_force.best_threshold(*validation)
+    expected = {
+        "test_requests": weight.sum(),
+        "threshold": threshold,
+        "roc_auc": brute_force.roc_auc(*test),
+        "pr_auc": brute_force.average_precision(*test),
+        "brier": np.average((score - slow) ** 2, weights=weight),
+        "f1": brute_force.f1(slow, score, threshold, weight),
+    }
+    assert study.loc["logistic", list(expected)].to_dict() == pytest.approx(expected)
+    assert study.roc_auc["decision_tree"] > 0.7
+
+
 def test_calibration_undoes_the_class_balancing(spark, data_dir, logistic, examples):
     bands = to_pandas(queries.closure_risk_calibration(spark, data_dir)).set_index("band").sort_index()
     train, test = (examples[examples.split_name == name] for name in ("train", "test"))

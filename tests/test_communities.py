@@ -106,6 +106,17 @@ def test_temporal_agreement(data_dir, selection, mix):
     assert rows.temporal_ari.unique() == pytest.approx([expected])
 
 
+@pytest.mark.parametrize("data_dir", ["town_dir"], indirect=True)
+def test_the_study_describes_the_clustering_that_it_returns(spark, data_dir, points):
+    rows = by_code(queries.community_clustering_study(spark, data_dir))
+    k = rows.selected_k.unique().item()
+    assert_good_kmeans(points, rows.cluster, k)
+    assert rows.cluster_size.equals(rows.groupby("cluster").cluster.transform("size"))
+    assert rows.silhouette.unique() == pytest.approx([brute_force.silhouettes(points, rows.cluster).mean()])
+    ward = brute_force.ward_labels(points, k)
+    assert rows.ward_ari.unique() == pytest.approx([brute_force.adjusted_rand_index(rows.cluster, ward)])
+
+
 def test_estimated_segment_silhouettes(spark, data_dir):
     exact = f"""
     SELECT label_a, count(*) AS members, avg(silhouette) AS silhouette, max(mean_silhouette) AS mean_silhouette
