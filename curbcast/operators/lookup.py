@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.session import materialize
+from curbcast.session import materialize, working_name
 
 BROADCAST_BYTES = 32 * 2**20
-SALTS = 64
+SALTS_PER_PARTITION = 4
 
 
 def lookup_join(
@@ -17,16 +17,30 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner or left join that never sends all rows of one key to one task.
 
     The lookup table is measured first. A small one is broadcast, which leaves the large side unshuffled.
-    A larger one is repeated for every salt, and the rows of each key are spread over the salts.
+    A larger one goes through `salted_join`.
     """
     lookup = materialize(lookup)
     size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return frame.join(F.broadcast(lookup), list(keys), how)
-    salted = frame.withColumn("_salt", F.pmod(F.hash(*frame.columns), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted_join(frame, lookup, keys, how, spread_by)
+
+
+def salted_join(
+    frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Inner or left join that spreads the rows of each key over all tasks.
+
+    The salt is a hash of the columns `spread_by`, by default all. A lookup row is repeated only for the salts
+    that its key occurs with, so a rare key costs no more than in a plain join.
+    """
+    salt = working_name("salt")
+    salts = SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = frame.withColumn(salt, F.pmod(F.xxhash64(*(spread_by or frame.columns)), F.lit(salts)))
+    repeated = salted.select(*keys, salt).distinct().join(lookup, list(keys))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)

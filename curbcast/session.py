@@ -72,6 +72,11 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list
         return [future.result() for future in [pool.submit(step) for step in steps]]
 
 
+def working_name(stem: str) -> str:
+    """A name for a temporary column that none of the caller's columns can have."""
+    return f"{stem}_{uuid.uuid4().int % 10**18}"
+
+
 def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
