@@ -17,7 +17,7 @@ MIN_TOXIC_SHARE = 0.85
 BLAME_PASSES = 6
 # Blame is averaged as if each word had been harmless in so many more texts, which holds back rare words.
 HARMLESS_PRIOR_TEXTS = 4
-MIN_BLAME = 0.08
+MIN_BLAME = 0.05
 
 
 def spans_from_document_labels(
