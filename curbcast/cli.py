@@ -40,9 +40,7 @@ def _results(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = PublishedTable.at(spark, arguments.table)
     _show(table.read())
-    for state, folders in (("current", table.locations()), ("unused", table.unused_folders())):
-        for folder in folders:
-            print(f"{state}: {folder}")
+    print(*table.locations(), sep="\n")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:

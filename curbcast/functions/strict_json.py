@@ -1,5 +1,7 @@
 """All-or-nothing JSON parsing."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,17 +13,19 @@ def parse_whole(text: str, schema: str) -> Column:
 
     On its own `from_json` salvages what it can: it keeps the readable fields of a broken object, ignores
     whatever follows the first value and takes a lone object for an array. Parsing the text inside an
-    envelope turns all three into errors.
+    envelope turns all three into errors. The text stands between two keys that it cannot know, so one that
+    closes the envelope early and opens another is noticed too.
     """
+    before, after = uuid.uuid4().hex, uuid.uuid4().hex
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}')),
-        f"found array<{schema}>, complete boolean, error string",
+        F.concat(F.lit(f'{{"found":{{"{before}":'), text, F.lit(f',"{after}":null}}}}')),
+        f"found map<string, {schema}>, error string",
         _OPTIONS,
     )
 
     def unwrap(parsed: Column) -> Column:
-        sound = parsed["complete"] & parsed["error"].isNull() & (F.size(parsed["found"]) == 1)
-        return F.when(sound, parsed["found"][0])
+        intact = F.array_join(F.map_keys(parsed["found"]), " ") == f"{before} {after}"
+        return F.when(parsed["error"].isNull() & intact, parsed["found"][before])
 
     # The lambda binds the parsed envelope, so that the text is parsed once however often it is looked at.
     return F.transform(F.array(envelope), unwrap)[0]

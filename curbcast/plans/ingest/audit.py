@@ -25,20 +25,25 @@ def exclusion_audit(requests: DataFrame) -> DataFrame:
     )
 
 
-def field_changes(updates: DataFrame) -> DataFrame:
+def field_changes(updates: DataFrame, register: DataFrame) -> DataFrame:
     """Per month and submitted field: the `requests` in the change feed, and how many had it `changed`.
 
     The closure models treat these fields as known at submission but learn from their latest values. A field
     that is often corrected later leaks the outcome. A request counts in the earliest month that it ever had.
+    Its row in the register counts as a version too, since the feed can lack the first ones.
     """
     # Versions differ if their hashes do, which lets any number of them combine before the shuffle.
     fingerprints = {name: F.xxhash64(F.col(name).isNull(), name) for name in SUBMITTED_FIELDS}
-    requests = updates.groupBy("request_id").agg(
+    versions = updates.drop("update_id").withColumn("in_feed", F.lit(True))
+    versions = versions.unionByName(register.withColumn("in_feed", F.lit(False)))
+    requests = versions.groupBy("request_id").agg(
+        F.bool_or("in_feed").alias("in_feed"),
         F.min(month_start("requested_date")).alias("month_start"),
         *((F.min(value) < F.max(value)).alias(name) for name, value in fingerprints.items()),
     )
     return (
-        requests.unpivot("month_start", list(SUBMITTED_FIELDS), "field", "differs")
+        requests.where("in_feed")
+        .unpivot("month_start", list(SUBMITTED_FIELDS), "field", "differs")
         .groupBy("month_start", "field")
         .agg(F.count("*").alias("requests"), F.count_if("differs").alias("changed"))
         .withColumn("changed_share", F.col("changed") / F.col("requests"))

@@ -134,7 +134,8 @@ FIELD_CHANGES = " UNION ALL ".join(
            changed / requests AS changed_share
     FROM (
         SELECT date_trunc('month', min(requested_date))::DATE AS month_start, count(DISTINCT [{field}]) AS variants
-        FROM request_updates GROUP BY request_id
+        FROM (FROM request_updates UNION ALL BY NAME FROM service_requests)
+        WHERE request_id IN (SELECT request_id FROM request_updates) GROUP BY request_id
     )
     GROUP BY month_start
     """

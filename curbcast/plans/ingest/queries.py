@@ -62,7 +62,8 @@ def request_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submitted_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the fields that count as known at submission are changed afterwards."""
-    return field_changes(read_table(spark, data_dir, "request_updates"))
+    updates, register = (read_table(spark, data_dir, name) for name in ("request_updates", "service_requests"))
+    return field_changes(updates, register)
 
 
 def request_updates_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -33,22 +33,25 @@ MANIFEST_SCHEMA = (
 )
 
 
-def publish_extracts(spark: SparkSession, data_dir: str, extract_dir: str, wanted: Collection[Extract]) -> list[str]:
+def publish_extracts(
+    spark: SparkSession, data_dir: str, extract_dir: str, wanted: Collection[Extract], keep_finished: bool = True
+) -> list[str]:
     """Publish the wanted extracts side by side, and say for each whether it was kept or written.
 
-    Finished request extracts are kept. Weather is always renewed.
+    An ingest keeps finished request extracts, so that it can resume. A study must describe its own input and
+    turns that off. Weather is always renewed.
     """
     table = partial(read_table, spark, data_dir)
 
+    def publish(extract: Extract, rows: DataFrame) -> str:
+        return extract.publish_once(rows, extract_dir) if keep_finished else extract.renew(rows, extract_dir)
+
     def publish_community(dimension: str) -> str:
-        rows = community_counts(table("service_requests"), dimension)
-        return COMMUNITY_BY_DIMENSION[dimension].publish_once(rows, extract_dir)
+        return publish(COMMUNITY_BY_DIMENSION[dimension], community_counts(table("service_requests"), dimension))
 
     steps: dict[Extract, Callable[[], str]] = {
-        SNOW_DAILY: lambda: SNOW_DAILY.publish_once(
-            snow_daily_counts(table("service_requests"), table("snow_services")), extract_dir
-        ),
-        CLOSURE: lambda: CLOSURE.publish_once(closure_groups(table("service_requests")), extract_dir),
+        SNOW_DAILY: lambda: publish(SNOW_DAILY, snow_daily_counts(table("service_requests"), table("snow_services"))),
+        CLOSURE: lambda: publish(CLOSURE, closure_groups(table("service_requests"))),
         **{extract: partial(publish_community, dimension) for dimension, extract in COMMUNITY_BY_DIMENSION.items()},
         SITE_WEATHER: lambda: publish_site_weather(table("weather_responses"), extract_dir),
         CENTRE_WEATHER: lambda: CENTRE_WEATHER.renew(table("weather_daily"), extract_dir),

@@ -1,17 +1,20 @@
-"""Small-file access through Hadoop, so that any path Spark can write to works. Nothing here removes a file."""
+"""File access through Hadoop, so that any path Spark can write to works."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
+RETIRED = "_retired"
+
 
 class Folder:
-    """A folder on any Hadoop file system. Names are relative to it."""
+    """A folder on any Hadoop file system. Names are relative to it. It removes only what this object has made."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -23,13 +26,14 @@ class Folder:
         return self._system.exists(self._locate(name))
 
     def children(self, name: str = "") -> list[str]:
-        if not self.exists(name):
+        if not self._system.isDirectory(self._locate(name)):
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._locate(name)))
 
     def size(self, name: str) -> int | None:
-        """Bytes in all files below the name; None if it does not exist."""
-        return self._system.getContentSummary(self._locate(name)).getLength() if self.exists(name) else None
+        """The bytes in a file; None if it does not exist."""
+        path = self._locate(name)
+        return self._system.getFileStatus(path).getLen() if self._system.exists(path) else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))
@@ -48,3 +52,37 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._system.rename(draft, self._locate(name)):
             raise FileExistsError(f"Another writer has already created {self / name}")
+        self._made.add(name)
+
+    def new_subfolder(self, parent: str) -> str:
+        """An unused name under `parent`. What is written there counts as made by this object."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def move(self, name: str, target: str) -> None:
+        if not self._system.rename(self._locate(name), self._locate(target)):
+            raise OSError(f"Could not move {self / name} to {self / target}")
+        steps = name.split("/")
+        if any("/".join(steps[: depth + 1]) in self._made for depth in range(len(steps))):
+            self._made.add(target)
+
+    def retire(self, name: str) -> None:
+        """Take a file or folder out of readers' sight.
+
+        What this object made is removed. Anything else is kept under `_retired`, which Spark and Hive skip, and
+        its files get an ending that no reader asks for.
+        """
+        if name in self._made:
+            self._made.remove(name)
+            self._system.delete(self._locate(name), True)
+            return
+        kept = f"{RETIRED}/{name.replace('/', '-')}-{uuid.uuid4().hex[:8]}.retired"
+        self._system.mkdirs(self._locate(RETIRED))
+        self.move(name, kept)
+        self._mark_contents_retired(kept)
+
+    def _mark_contents_retired(self, name: str) -> None:
+        for child in self.children(name):
+            self.move(f"{name}/{child}", f"{name}/{child}.retired")
+            self._mark_contents_retired(f"{name}/{child}.retired")

@@ -1,19 +1,20 @@
-"""Publishing results whole or not at all.
+"""Publishing results whole or not at all, as plain files at a fixed path.
 
-Spark writes every result into a folder of its own, and one small commit file then makes it current:
+Spark writes a result out of sight, one small commit file makes it current, and its files then move into place:
 
-    closure/_commits/00000002.json     names the folders that make up the table now
-    closure/data-00000002-3fa9c1d2/    ordinary CSV, JSON or Parquet part files
+    closure/data-00000002-all-00000.csv    the current rows, and only those, for any CSV, JSON or Parquet reader
+    closure/_commits/00000002.json         the names and sizes of these files
+    closure/_staging/, closure/_retired/   unfinished writes, and what earlier runs left behind
 
-Readers follow the newest commit, so a stopped write stays invisible and the previous table stays readable,
-also on object stores, which cannot rename a folder atomically. A table has one writer at a time. Nothing is
-overwritten or removed; `unused_folders` tells a housekeeping job what it may clear away.
+A stopped write leaves the previous table as it was. `read` follows the commit, so it gives the whole new table
+even if the writer was stopped while moving files; the next write tidies up. A table has one writer at a time.
+A writer removes only files that it wrote itself, and nothing under `_retired` is ever needed again.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -25,7 +26,13 @@ from curbcast.sources.files import Folder
 STANDARD_CSV = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_DIALECT = {**STANDARD_CSV, "lineSep": "\n"}
 _WRITE_OPTIONS = {
-    "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    # A CSV file with line breaks inside its values can be read by only one task, so none may grow large.
+    "csv": {
+        **_CSV_DIALECT,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "maxRecordsPerFile": "1000000",
+    },
     "json": {"ignoreNullFields": "false"},
     "parquet": {},
 }
@@ -44,6 +51,8 @@ _READ_OPTIONS = {
 }
 
 _COMMITS = "_commits"
+_STAGING = "_staging"
+_DATA_PREFIX = "data-"
 _PART_COLUMN = "part"
 _WHOLE_TABLE = "all"
 
@@ -60,16 +69,27 @@ class NoRowsError(ValueError):
     """A result that must have rows has none, so it was not published."""
 
 
+# For each part, its files: the `name` in the table's folder, where it was `staged`, and its `bytes`.
+Parts = dict[str, list[dict]]
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: the folder and size of each part, whatever the writer noted down, and how to read it."""
+    """One state of a table: the files of each part, whatever the writer noted down, and how to read it."""
 
     number: int = 0
-    parts: dict[str, dict] = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     schema: str = ""
     file_format: str = ""
 
+    def files(self, parts: Collection[str] | None = None) -> list[dict]:
+        names = self.parts.keys() if parts is None else self.parts.keys() & parts
+        return [file for name in sorted(names) for file in self.parts[name]]
+
+    def part_sizes(self) -> dict[str, int]:
+        return {name: sum(file["bytes"] for file in files) for name, files in self.parts.items()}
+
 
 class PublishedTable:
     """A table at a path, with a declared schema. It may be split into named parts, such as months."""
@@ -79,7 +99,6 @@ class PublishedTable:
         self.folder = Folder(spark, path)
         self.schema = as_struct(schema)
         self.file_format = file_format
-        self._newest_seen: int | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "PublishedTable":
@@ -89,14 +108,8 @@ class PublishedTable:
 
     def current(self) -> Commit:
         """The newest commit; number 0 if there is none yet."""
-        if self._newest_seen is None:
-            names = [name for name in self.folder.children(_COMMITS) if name.endswith(".json")]
-            self._newest_seen = max((int(name.removesuffix(".json")) for name in names), default=0)
-        while self.folder.exists(_commit_name(self._newest_seen + 1)):
-            self._newest_seen += 1
-        if self._newest_seen == 0:
-            return Commit()
-        return Commit(**json.loads(self.folder.read_text(_commit_name(self._newest_seen))))
+        newest = max((name for name in self.folder.children(_COMMITS) if name.endswith(".json")), default=None)
+        return Commit(**json.loads(self.folder.read_text(f"{_COMMITS}/{newest}"))) if newest else Commit()
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -109,15 +122,11 @@ class PublishedTable:
             return False
 
     def locations(self, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table, or the named parts of it, checked against their published sizes."""
-        wanted = [part for name, part in self._published().parts.items() if parts is None or name in parts]
-        for part in wanted:
-            if self.folder.size(part["folder"]) != part["bytes"]:
-                raise DamagedTableError(f"{self.folder / part['folder']} has changed since it was published")
-        return [self.folder / part["folder"] for part in wanted]
+        """The files that hold the table, or the named parts of it, checked against their published sizes."""
+        return [self._location(file) for file in self._published().files(parts)]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now. Later commits do not change the returned frame."""
+        """The table as it is now. The frame can be used until a later commit replaces one of its files."""
         return self._load(self.locations(parts))
 
     def create_if_missing(self) -> "PublishedTable":
@@ -128,50 +137,31 @@ class PublishedTable:
     def replace(self, rows: DataFrame, *, require_rows: bool = False, notes: Mapping | None = None) -> None:
         """Make these rows the whole table."""
         base = self.current()
-        written = self._write(base, rows.select(self.schema.names).write)
-        if require_rows and self._load([self.folder / written]).isEmpty():
+        written = self._write(base, rows.select(self.schema.names).write, _WHOLE_TABLE)
+        if require_rows and self._load([self.folder / file["staged"] for file in written[_WHOLE_TABLE]]).isEmpty():
             raise NoRowsError(f"There are no rows to publish at {self.folder.path}")
-        self._commit(base, {_WHOLE_TABLE: self._describe(written)}, notes)
+        self._commit(base, written, notes)
 
     def put_part(self, name: str, rows: DataFrame) -> None:
         """Add the rows as one part. Using a name again replaces that part, so a retry doubles nothing."""
         base = self.current()
-        written = self._write(base, rows.select(self.schema.names).write)
-        self._commit(base, {**base.parts, name: self._describe(written)})
+        self._commit(base, base.parts | self._write(base, rows.select(self.schema.names).write, name))
 
     def replace_parts(
-        self,
-        names: Collection[str],
-        rows: DataFrame,
-        part_of: Column,
-        notes: Mapping | None = None,
-        gather: bool = True,
+        self, names: Collection[str], rows: DataFrame, part_of: Column, notes: Mapping | None = None
     ) -> None:
         """In one commit, drop the named parts and add the rows, which must not fall into a part that stays.
 
-        `part_of` gives each row's part as a number. With `gather`, a shuffle brings each part into few files,
-        spreading a large one over several tasks. A handful of large parts is better off without it.
+        `part_of` names each row's part. A shuffle brings each part into few files, spreading a large one over
+        several tasks.
         """
         base = self.current()
-        parted = rows.select(*self.schema.names, part_of.alias(_PART_COLUMN))
-        if gather:
-            parted = parted.hint("rebalance", _PART_COLUMN)
+        parted = rows.select(*self.schema.names, part_of.alias(_PART_COLUMN)).hint("rebalance", _PART_COLUMN)
         written = self._write(base, parted.write.partitionBy(_PART_COLUMN))
-        prefix = f"{_PART_COLUMN}="
-        fresh = {
-            child.removeprefix(prefix): self._describe(f"{written}/{child}")
-            for child in self.folder.children(written)
-            if child.startswith(prefix)
-        }
-        kept = {name: part for name, part in base.parts.items() if name not in names}
-        if clashes := fresh.keys() & kept.keys():
+        kept = {name: base.parts[name] for name in base.parts.keys() - names}
+        if clashes := written.keys() & kept.keys():
             raise ValueError(f"Rows fall into parts that are not being replaced: {sorted(clashes)}")
-        self._commit(base, {**kept, **fresh}, notes)
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that the newest commit does not use: superseded, broken off or still being written."""
-        used = {part["folder"].split("/")[0] for part in self.current().parts.values()}
-        return [self.folder / name for name in self.folder.children() if name.startswith("data-") and name not in used]
+        self._commit(base, kept | written, notes)
 
     def _published(self) -> Commit:
         commit = self.current()
@@ -185,17 +175,48 @@ class PublishedTable:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         return reader.options(**_READ_OPTIONS[self.file_format]).load(locations)
 
-    def _write(self, base: Commit, writer: DataFrameWriter) -> str:
-        name = f"data-{base.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        writer.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format]).save(self.folder / name)
-        return name
-
-    def _describe(self, name: str) -> dict:
-        return {"folder": name, "bytes": self.folder.size(name)}
+    def _location(self, file: dict) -> str:
+        for name in (file["name"], file["staged"]):
+            if self.folder.size(name) == file["bytes"]:
+                return self.folder / name
+        raise DamagedTableError(f"{self.folder / file['name']} has changed since it was published")
+
+    def _write(self, base: Commit, writer: DataFrameWriter, only_part: str | None = None) -> Parts:
+        """Stage the rows, as one part or as the parts that the writer is partitioned by."""
+        staging = self.folder.new_subfolder(_STAGING)
+        writer.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format]).save(self.folder / staging)
+
+        def files_in(folder: str, part: str) -> list[dict]:
+            staged = [f"{folder}/{name}" for name in self.folder.children(folder) if name.endswith(self.file_format)]
+            stem = f"{_DATA_PREFIX}{base.number + 1:08d}-{part}"
+            return [
+                {"name": f"{stem}-{index:05d}.{self.file_format}", "staged": name, "bytes": self.folder.size(name)}
+                for index, name in enumerate(staged)
+            ]
+
+        if only_part:
+            return {only_part: files_in(staging, only_part)}
+        prefix = f"{_PART_COLUMN}="
+        parts = [name.removeprefix(prefix) for name in self.folder.children(staging) if name.startswith(prefix)]
+        return {part: files_in(f"{staging}/{prefix}{part}", part) for part in parts}
 
-    def _commit(self, base: Commit, parts: dict[str, dict], notes: Mapping | None = None) -> None:
+    def _commit(self, base: Commit, parts: Parts, notes: Mapping | None = None) -> None:
         commit = Commit(base.number + 1, parts, dict(notes or {}), self.schema.toDDL(), self.file_format)
-        self.folder.create_text(_commit_name(commit.number), json.dumps(asdict(commit), indent=1, sort_keys=True))
+        self.folder.create_text(_commit_name(commit.number), json.dumps(vars(commit), indent=1, sort_keys=True))
+        self._expose(commit)
+        if base.number:
+            self.folder.retire(_commit_name(base.number))
+
+    def _expose(self, commit: Commit) -> None:
+        """Leave exactly the commit's files in sight. The old ones go first, so no reader meets a row twice."""
+        visible = {name for name in self.folder.children() if name.startswith(_DATA_PREFIX)}
+        staged = {file["name"]: file["staged"] for file in commit.files()}
+        for name in visible - staged.keys():
+            self.folder.retire(name)
+        for name in staged.keys() - visible:
+            self.folder.move(staged[name], name)
+        for name in self.folder.children(_STAGING):
+            self.folder.retire(f"{_STAGING}/{name}")
 
 
 def _commit_name(number: int) -> str:

@@ -56,15 +56,19 @@ SCHEMAS = {
     ),
 }
 
+# By default a file stream skips files that are a week older than the newest, such as a backfill moved into place.
+ANY_FILE_AGE = "3650000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The table as a stream that also picks up files added later."""
+    """The table as a stream that also picks up files added later, however old their modification times."""
     if not Folder(spark, data_dir).exists(f"{name}.parquet"):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     # A file stream refuses the plain path of a single file, but takes a glob that matches it or a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(pattern)

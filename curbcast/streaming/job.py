@@ -4,8 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -100,20 +98,6 @@ class RevisingJob(StreamJob):
             self.store(batch, batch_id)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each row of a stream once, however far apart its copies arrive. Copies share the key, a whole number.
-
-    Spark would send all copies to one task, so those that arrive together are dropped before the shuffle.
-    """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key], return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
-
-
 @contextmanager
 def _settings_where_unset(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.operators.classification import metrics_at_threshold
 from curbcast.plans.monitoring.logs import CLASSIFIER_MONTH, DEFAULT_THRESHOLD, score_tallies
-from curbcast.streaming.job import RevisingJob, first_arrivals
+from curbcast.streaming.job import RevisingJob
 
 
 class ModelMonitor(RevisingJob):
@@ -22,7 +22,7 @@ class ModelMonitor(RevisingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         entries = score_tallies(stream).select("score_id", *CLASSIFIER_MONTH, "score", "positive", "negative")
-        return metrics_at_threshold(first_arrivals(entries, "score_id"), CLASSIFIER_MONTH, DEFAULT_THRESHOLD)
+        return metrics_at_threshold(entries.dropDuplicates(["score_id"]), CLASSIFIER_MONTH, DEFAULT_THRESHOLD)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.metrics.replace(batch)

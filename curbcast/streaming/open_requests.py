@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.functions.dates import day_of
+from curbcast.functions.dates import day_of, month_number
 from curbcast.functions.requests import has_valid_status
 from curbcast.operators.selection import newest
 from curbcast.plans.closure.logistic import RiskModel
 from curbcast.plans.ingest.changes import VERSION_ORDER
 from curbcast.settings import QUICK_CLOSURE_DAYS
-from curbcast.streaming.job import AppendingJob, RevisingJob, first_arrivals
+from curbcast.sources.bucketed import BucketedTable
+from curbcast.streaming.job import AppendingJob, RevisingJob
 
 OPEN_REQUEST_FIELDS = (
     "request_id bigint, requested_date timestamp_ntz, service_name string, agency_responsible string, comm_code string"
@@ -19,38 +20,39 @@ OPEN_REQUEST_FIELDS = (
 
 
 class OverdueRequests(RevisingJob):
-    """Keeps the `backlog` of open requests and, from it, the `overdue` list.
+    """Keeps the `backlog` of open requests, stamped with today's date. Together they give the overdue list.
 
     Today is the day of the latest change in the feed, never the wall clock, so a replay gives the same list.
+    `days_open` is worked out on reading, so a new day rewrites nothing.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.backlog = self.table("backlog", OPEN_REQUEST_FIELDS)
-        self.overdue = self.table("overdue", f"{OPEN_REQUEST_FIELDS}, days_open int")
+        backlog = self.table("backlog", OPEN_REQUEST_FIELDS)
+        self.backlog = BucketedTable(backlog, "request_id", month_number("requested_date"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Of a request that is not open, the state needs only the age of its newest version.
         is_open = F.col("closed_date").isNull() & has_valid_status()
-        if_open = F.when(is_open, F.struct(*self.backlog.schema.names)).alias("if_open")
+        if_open = F.when(is_open, F.struct(*self.backlog.stored.schema.names)).alias("if_open")
         return newest(stream.select("request_id", *VERSION_ORDER, if_open), ["request_id"], VERSION_ORDER)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         latest_change = batch.agg(F.max(day_of("updated_date"))).first()[0]
         if latest_change is None:
             return
-        today = max(latest_change, date.fromisoformat(self.backlog.current().notes.get("today", str(date.min))))
-        unchanged = self.backlog.read().join(batch, "request_id", "left_anti")
         still_open = batch.dropna(subset="if_open").select("if_open.*")
-        self.backlog.replace(unchanged.unionByName(still_open), notes={"today": str(today)})
-
-        aged = self.backlog.read().withColumn("days_open", F.datediff(F.lit(today), day_of("requested_date")))
-        self.overdue.replace(aged.where(F.col("days_open") > QUICK_CLOSURE_DAYS))
+        parts = self.backlog.parts_of(self.backlog.matching(batch).unionByName(still_open))
+        self.backlog.exchange(parts, batch, still_open, today=str(max(latest_change, self._today())))
 
     def result(self) -> DataFrame:
-        return self.overdue.read()
+        days_open = F.datediff(F.lit(str(self._today())).cast("date"), day_of("requested_date"))
+        return self.backlog.read().withColumn("days_open", days_open).where(days_open > QUICK_CLOSURE_DAYS)
+
+    def _today(self) -> date:
+        return date.fromisoformat(self.backlog.notes().get("today", str(date.min)))
 
 
 class RiskScoring(AppendingJob):
@@ -65,7 +67,7 @@ class RiskScoring(AppendingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scored = RiskModel.load(self.spark, self.model_path).score_requests(stream.where(F.col("closed_date").isNull()))
-        return first_arrivals(scored.select("update_id", "request_id", "probability"), "update_id")
+        return scored.select("update_id", "request_id", "probability").dropDuplicates(["update_id"])
 
     def result(self) -> DataFrame:
         return self.written()

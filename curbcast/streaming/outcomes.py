@@ -5,58 +5,60 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.dates import month_number, month_start
 from curbcast.functions.requests import has_valid_status, is_quick, or_missing
+from curbcast.operators.selection import newest
 from curbcast.plans.ingest.changes import VERSION_ORDER
+from curbcast.session import cached
+from curbcast.sources.bucketed import BucketedTable
 from curbcast.streaming.job import RevisingJob
 
+GROUP = ("month_start", "agency_responsible")
 GROUP_FIELDS = "month_start date, agency_responsible string"
 
 
 class ClosureRates(RevisingJob):
     """Keeps `rates`: per month of request and agency, the requests whose newest version counts and the slow ones.
 
-    `outcomes` holds where each request counts now, split by month. The state knows a request's newest version and
-    every month that it has been in, so a batch takes back and recounts only the months that it touches.
+    `outcomes` holds where each request counts now. A batch takes its requests' former outcomes off the rates and
+    adds the new ones, so nothing is recounted.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.outcomes = self.table("outcomes", f"request_id bigint, {GROUP_FIELDS}, is_slow boolean")
+        outcomes = self.table("outcomes", f"request_id bigint, {GROUP_FIELDS}, slow bigint")
+        self.outcomes = BucketedTable(outcomes, "request_id", month_number("month_start"))
         self.rates = self.table("rates", f"{GROUP_FIELDS}, n bigint, slow bigint, slow_rate double")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         outcome = F.struct(
             month_start("requested_date").alias("month_start"),
             or_missing("agency_responsible"),
-            (~is_quick()).alias("is_slow"),
-        )
-        versions = stream.select(
-            "request_id",
-            F.struct(*VERSION_ORDER).alias("age"),
-            F.when(has_valid_status(), outcome).alias("outcome"),
-            month_number("requested_date").alias("month"),
-        )
-        return versions.groupBy("request_id").agg(
-            F.max_by("outcome", "age").alias("outcome"), F.collect_set("month").alias("months")
+            (~is_quick()).cast("bigint").alias("slow"),
         )
+        versions = stream.select("request_id", *VERSION_ORDER, F.when(has_valid_status(), outcome).alias("outcome"))
+        return newest(versions, ["request_id"], VERSION_ORDER)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = [number for (number,) in batch.select(F.explode("months")).distinct().collect()]
-        if not touched:
-            return
-        parts, month = list(map(str, touched)), month_number("month_start")
-        unchanged = self.outcomes.read(parts).join(batch, "request_id", "left_anti")
-        counted = batch.dropna(subset="outcome").select("request_id", "outcome.*")
-        self.outcomes.replace_parts(parts, unchanged.unionByName(counted), month)
-
-        recounted = (
-            self.outcomes.read(parts)
-            .groupBy("month_start", "agency_responsible")
-            .agg(F.count("*").alias("n"), F.count_if("is_slow").alias("slow"))
-            .withColumn("slow_rate", F.col("slow") / F.col("n"))
-        )
-        self.rates.replace(self.rates.read().where(~month.isin(touched)).unionByName(recounted))
+        new = batch.dropna(subset="outcome").select("request_id", "outcome.*")
+        with cached(self.outcomes.matching(batch)) as former:
+            # The rates go first and note the batch. If it comes again, only the repeatable second step is done.
+            if self.rates.current().notes.get("batch_id") != batch_id:
+                self.rates.replace(_adjusted(self.rates.read(), former, new), notes={"batch_id": batch_id})
+            if parts := self.outcomes.parts_of(former.unionByName(new)):
+                self.outcomes.exchange(parts, batch, new)
 
     def result(self) -> DataFrame:
         return self.rates.read()
+
+
+def _adjusted(rates: DataFrame, former: DataFrame, new: DataFrame) -> DataFrame:
+    return (
+        rates.select(*GROUP, "n", "slow")
+        .union(former.select(*GROUP, F.lit(-1), -F.col("slow")))
+        .union(new.select(*GROUP, F.lit(1), "slow"))
+        .groupBy(*GROUP)
+        .agg(F.sum("n").alias("n"), F.sum("slow").alias("slow"))
+        .where("n > 0")
+        .withColumn("slow_rate", F.col("slow") / F.col("n"))
+    )

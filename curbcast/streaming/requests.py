@@ -9,7 +9,7 @@ from curbcast.operators.lookup import lookup_join
 from curbcast.plans.ingest.extracts import SNOW_DAILY
 from curbcast.settings import ANALYSIS_WINDOW, LAST_TRAINING_YEAR
 from curbcast.sources.tables import REQUEST_FIELDS
-from curbcast.streaming.job import AppendingJob, RevisingJob, first_arrivals
+from curbcast.streaming.job import AppendingJob, RevisingJob
 
 
 class RequestLanding(AppendingJob):
@@ -23,7 +23,7 @@ class RequestLanding(AppendingJob):
     partition_columns = ("destination",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        judged = first_arrivals(stream, "request_id").withColumn("reason", status_exclusion())
+        judged = stream.dropDuplicates(["request_id"]).withColumn("reason", status_exclusion())
         return judged.withColumn("destination", F.when(F.col("reason").isNull(), "landed").otherwise("excluded"))
 
     def result(self) -> DataFrame:

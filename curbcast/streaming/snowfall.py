@@ -1,9 +1,8 @@
 """Each site's daily and three-day snowfall, kept current as weather answers and their revisions arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.functions.dates import month_number
 from curbcast.operators.selection import newest
 from curbcast.operators.series import trailing_sum
 from curbcast.plans.ingest.weather import (
@@ -14,13 +13,15 @@ from curbcast.plans.ingest.weather import (
     daily_readings,
     parse_answers,
 )
+from curbcast.sources.bucketed import BucketedTable
 from curbcast.streaming.job import RevisingJob
 
 SUMMED_DAYS = 3
+FIRST_SITE_BUCKETS = 8
 
 
 class SiteSnowfall(RevisingJob):
-    """Upserts readings into `site_days`, which is split by month, and appends broken answers to `quarantine`.
+    """Upserts readings into `site_days`, split by year and site, and appends broken answers to `quarantine`.
 
     A stored day remembers which reading won it, so the table is all the state there is.
     """
@@ -28,11 +29,12 @@ class SiteSnowfall(RevisingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
-        self.site_days = self.table(
+        site_days = self.table(
             "site_days",
             "site_id bigint, weather_date date, snowfall_sum double, snowfall_3day double, "
             "fetched_at timestamp_ntz, response_id bigint, position int",
         )
+        self.site_days = BucketedTable(site_days, "site_id", F.year("weather_date"), FIRST_SITE_BUCKETS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_answers(stream)
@@ -42,22 +44,21 @@ class SiteSnowfall(RevisingJob):
         if not broken.isEmpty():
             self.quarantine.put_part(str(batch_id), broken)
         readings = daily_readings(batch, ["snowfall_sum"])
-        month = month_number("weather_date")
-        # A reading also changes the sums of the next days, and a month's first sums reach into the month before.
-        reached = F.explode(F.array(month, month_number(F.date_add("weather_date", SUMMED_DAYS - 1))))
-        changed = [number for (number,) in readings.select(reached).distinct().collect()]
+        # A reading also changes the sums of the next days, and a year's first sums reach into the year before.
+        reached = _on_days(readings, F.col("weather_date"), F.date_add("weather_date", SUMMED_DAYS - 1))
+        changed = self.site_days.parts_of(reached)
         if not changed:
             return
-        stored = self.site_days.read({str(number) for each in changed for number in (each, _month_before(each))})
+        years_before = self.site_days.parts_of(_on_days(reached, F.add_months("weather_date", -12)))
+        stored = self.site_days.stored.read(changed | years_before)
         winners = newest(stored.drop("snowfall_3day").unionByName(readings), SITE_DAY, READING_ORDER)
         three_days = trailing_sum("snowfall_sum", SUMMED_DAYS, "weather_date", ["site_id"])
-        summed = winners.withColumn("snowfall_3day", three_days).where(month.isin(changed))
-        self.site_days.replace_parts(list(map(str, changed)), summed, month)
+        summed = winners.withColumn("snowfall_3day", three_days)
+        self.site_days.rewrite(changed, summed.where(self.site_days.part().isin(changed)))
 
     def result(self) -> DataFrame:
         return self.site_days.read().drop(*READING_ORDER)
 
 
-def _month_before(number: int) -> int:
-    year, month = divmod(number, 100)
-    return number - 1 if month > 1 else (year - 1) * 100 + 12
+def _on_days(site_days: DataFrame, *days: Column) -> DataFrame:
+    return site_days.select("site_id", F.explode(F.array(*days)).alias("weather_date"))

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import os
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -56,6 +57,13 @@ def write_table(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -
     return str(data_dir)
 
 
+def backdate(data_dir: Path, name: str) -> None:
+    """Make the file last added to an input table look a year older than the one before, as a backfill would."""
+    position = len(list((data_dir / f"{name}.parquet").iterdir())) - 1
+    modified = (datetime.now() - timedelta(days=365 * position)).timestamp()
+    os.utime(data_dir / f"{name}.parquet" / f"part-{position}.parquet", (modified, modified))
+
+
 def copy_tables(source_dir: str, data_dir: Path, *names: str) -> str:
     for name in names:
         write_table(data_dir, name, pq.read_table(f"{source_dir}/{name}.parquet"))
@@ -89,6 +97,5 @@ def file_contents(folder: Path | str) -> dict[Path, bytes]:
 
 
 def published_csv(path: Path | str) -> pd.DataFrame:
-    """The newest files of a published CSV table, read in file order without Spark."""
-    newest = max(Path(path).glob("data-*"))
-    return pd.concat([pd.read_csv(part) for part in sorted(newest.glob("*.csv"))], ignore_index=True)
+    """A published CSV table, read without Spark from every CSV file below its folder, in file order."""
+    return pd.concat([pd.read_csv(part) for part in sorted(Path(path).rglob("*.csv"))], ignore_index=True)

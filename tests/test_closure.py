@@ -6,7 +6,16 @@ from curbcast.functions.requests import CATEGORY_COLUMNS
 from curbcast.plans.closure import duckdb_sql, queries
 from curbcast.streaming.queries import stream_closure_risk_scoring
 from tests import brute_force
-from tests.support import assert_same_rows, copy_tables, published_csv, request, run_sql, to_pandas, write_table
+from tests.support import (
+    assert_same_rows,
+    backdate,
+    copy_tables,
+    published_csv,
+    request,
+    run_sql,
+    to_pandas,
+    write_table,
+)
 
 
 class PlainLogistic:
@@ -103,6 +112,7 @@ def test_the_stream_scores_each_open_update_once_with_the_stored_model(spark, da
     write_table(tmp_path / "feed", "request_updates", updates[1000:])
     stream_closure_risk_scoring(spark, feed, output)
     write_table(tmp_path / "feed", "request_updates", updates[:2000])
+    backdate(tmp_path / "feed", "request_updates")
     write_table(tmp_path / "feed", "service_requests", [request(1, "2022-01-01")] * 5000)
     scores = to_pandas(stream_closure_risk_scoring(spark, feed, output)).sort_values("update_id")
 

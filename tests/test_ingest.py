@@ -4,15 +4,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from curbcast.plans.ingest import changes, duckdb_sql, queries
+from curbcast.plans.ingest import duckdb_sql, queries
 from curbcast.plans.ingest.changes import merge_updates, open_request_table, refresh_closure_extract
 from curbcast.plans.ingest.extracts import CLOSURE, SNOW_DAILY, closure_groups, community_counts, snow_daily_counts
 from curbcast.plans.ingest.pages import load_pages
 from curbcast.plans.ingest.run import manifest_table, publish_extracts, run_ingest
 from curbcast.plans.ingest.weather import QUARANTINE_SCHEMA
+from curbcast.sources import bucketed
 from curbcast.sources.published import NoRowsError, PublishedTable
 from curbcast.sources.tables import SCHEMAS, read_table
-from tests.support import assert_same_rows, at, copy_tables, file_contents, request, run_sql, write_table
+from tests.support import assert_same_rows, at, copy_tables, file_contents, published_csv, request, run_sql, write_table
 
 
 def test_extracts_at_the_edges_of_their_rules(spark, tmp_path):
@@ -58,11 +59,12 @@ def test_a_failed_ingest_has_no_manifest_and_is_finished_by_the_next(spark, tiny
 
 def test_empty_and_half_written_extracts_are_rebuilt(spark, tiny_data_dir, tmp_path):
     groups = closure_groups(read_table(spark, tiny_data_dir, "service_requests"))
-    groups.where(F.col("year") == 2021).write.csv(str(tmp_path / "closure" / "data-00000001-stopped"), header=True)
+    groups.where(F.col("year") == 2021).write.csv(str(tmp_path / "closure" / "_staging" / "stopped"), header=True)
     snow = SNOW_DAILY.table(spark, str(tmp_path))
     snow.replace(spark.createDataFrame([], snow.schema))
     assert publish_extracts(spark, tiny_data_dir, str(tmp_path), [SNOW_DAILY, CLOSURE]) == ["written", "written"]
     assert_same_rows(CLOSURE.read(spark, str(tmp_path)), groups)
+    assert len(published_csv(tmp_path / "closure")) == groups.count()
 
 
 def record(request_id="7", requested_date="2021-03-14T02:30:00.000", **fields):
@@ -81,6 +83,7 @@ def test_pages_survive_retries_broken_bodies_and_bad_records(spark, tmp_path):
     sound = json.dumps([record()])
     broken = [None, "", "null", sound[:-1], sound + " x", sound + "]", sound[1:-1], sound.replace('"', "'")]
     broken += [json.dumps([record(), stray]) for stray in (None, 3, [], "text")]
+    broken += [sound + forged for forged in ('],"x":[', ',"x":null', '},"x":{"y":1', f'}},"found":{{"x":{sound}')]
     records = [
         record("007", source=' a"\n', service_name="", unknown={"x": 1}, closed_date=None),
         record(None),
@@ -167,7 +170,7 @@ def change_feed(tmp_path):
 
 @pytest.mark.parametrize("broadcast_ids", [100, 0])
 def test_merging_gives_the_same_table_for_any_batching(spark, change_feed, tmp_path, monkeypatch, broadcast_ids):
-    monkeypatch.setattr(changes, "MAX_BROADCAST_IDS", broadcast_ids)
+    monkeypatch.setattr(bucketed, "MAX_BROADCAST_KEYS", broadcast_ids)
     table = open_request_table(spark, str(tmp_path / "stored"), read_table(spark, change_feed, "service_requests"))
     updates = read_table(spark, change_feed, "request_updates")
     for batch in ("update_id % 2 = 1", "update_id % 2 = 0"):
@@ -177,6 +180,16 @@ def test_merging_gives_the_same_table_for_any_batching(spark, change_feed, tmp_p
     assert merge_updates(table, updates) == []
 
 
+def test_one_update_rewrites_only_the_parts_that_it_leaves_and_enters(spark, tmp_path):
+    starting = [request(number, f"2024-{1 + number % 3:02d}-05") for number in range(90)]
+    write_table(tmp_path, "service_requests", starting)
+    feed = write_table(tmp_path, "request_updates", [{"update_id": 1, **request(0, "2024-02-01", updated="2024-04-01")}])
+    table = open_request_table(spark, str(tmp_path / "stored"), read_table(spark, feed, "service_requests"), buckets=4)
+    before = set(table.stored.locations())
+    assert merge_updates(table, read_table(spark, feed, "request_updates")) == ["202401", "202402"]
+    assert (len(before), len(before - set(table.stored.locations())), table.read().count()) == (12, 2, 90)
+
+
 def test_a_refresh_rewrites_only_months_that_requests_leave_or_enter(spark, change_feed, tmp_path):
     table = open_request_table(spark, str(tmp_path / "stored"), read_table(spark, change_feed, "service_requests"))
     publish_extracts(spark, change_feed, str(tmp_path), [CLOSURE])
@@ -203,11 +216,13 @@ def test_gaps_cover_the_start_the_middle_the_end_and_sites_without_a_good_answer
     ]
 
 
-def test_filling_in_a_field_is_a_change_but_a_repeated_version_is_not(spark, tmp_path):
+def test_filling_in_a_field_or_departing_from_the_register_is_a_change_but_a_repeat_is_not(spark, tmp_path):
     versions = [request(1, "2024-01-31", source=None), request(1, "2024-02-01", source="")]
     versions += [request(2, "2024-01-09")] * 2
+    write_table(tmp_path, "service_requests", [request(2, "2024-01-09", comm_code="02"), request(3, "2024-01-09")])
     fields = queries.submitted_field_changes(spark, write_table(tmp_path, "request_updates", versions))
     assert dict(fields.where("changed > 0").select("field", "changed_share").collect()) == {
         "requested_date": 0.5,
         "source": 0.5,
+        "comm_code": 0.5,
     }

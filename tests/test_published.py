@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast.session import materialize, scratch_folder, shared_folder, small_table
+from curbcast.sources.bucketed import BucketedTable
 from curbcast.sources.files import Folder
 from curbcast.sources.published import DamagedTableError, MissingTableError, NoRowsError, PublishedTable, publish
-from tests.support import assert_same_rows, file_contents
+from tests.support import assert_same_rows, file_contents, published_csv
 
 
 @pytest.fixture
@@ -39,13 +40,42 @@ def test_a_failed_write_leaves_the_previous_table(spark, table):
     assert ids(table.read()) == [0, 1, 2]
 
 
-def test_replacing_removes_nothing_and_does_not_disturb_readers(spark, table, tmp_path):
-    table.replace(spark.range(3))
-    earlier, locations, files = table.read(), table.locations(), file_contents(tmp_path)
+def test_any_reader_finds_only_the_current_rows_and_an_earlier_run_loses_nothing(spark, table, tmp_path):
+    path = table.folder.path
+    publish(spark.range(3), path)
+    spark.range(9).write.csv(f"{path}/_staging/stopped", header=True)
+    earlier = file_contents(path).values()
     table.replace(spark.range(5, 7))
-    assert (ids(earlier), ids(table.read())) == ([0, 1, 2], [5, 6])
-    assert files.items() <= file_contents(tmp_path).items()
-    assert table.unused_folders() == locations
+    assert published_csv(path).id.tolist() == ids(spark.read.csv(path, "id bigint", header=True)) == [5, 6]
+    assert set(earlier) <= set(file_contents(tmp_path / "numbers" / "_retired").values())
+
+
+def test_one_writer_leaves_no_trace_of_its_own_earlier_versions(spark, table):
+    file_counts = set()
+    for size in range(1, 21):
+        table.replace(spark.range(0, size, 1, 1))
+        file_counts.add(len(file_contents(table.folder.path)))
+    assert len(file_counts) == 1
+
+
+def test_a_writer_stopped_while_moving_files_has_still_published_them(spark, table, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(PublishedTable, "_expose", lambda self, commit: None)
+        table.put_part("1", spark.range(3))
+    resumed = PublishedTable.at(spark, table.folder.path)
+    assert ids(resumed.read()) == [0, 1, 2]
+    resumed.put_part("2", spark.range(3, 4))
+    assert published_csv(table.folder.path).id.tolist() == [0, 1, 2, 3]
+
+
+def test_buckets_double_as_parts_grow_and_a_change_rewrites_only_its_own(spark, table):
+    bucketed = BucketedTable(table, "id", F.floor(F.col("id") / 1000), part_bytes=1500)
+    bucketed.rewrite([], spark.range(2000))
+    before, leaving = set(table.locations()), spark.range(1500, 1501)
+    assert (bucketed.notes()["buckets"], len(before), ids(bucketed.matching(leaving))) == (4, 8, [1500])
+    bucketed.exchange(bucketed.parts_of(leaving), leaving, spark.range(0))
+    assert len(before - set(table.locations())) == 1
+    assert ids(bucketed.read()) == [*range(1500), *range(1501, 2000)]
 
 
 def test_required_rows_and_missing_tables(spark, table):
@@ -58,7 +88,7 @@ def test_required_rows_and_missing_tables(spark, table):
 
 def test_a_truncated_file_is_noticed(spark, table):
     table.replace(spark.range(100).coalesce(1))
-    (part,) = Path(table.locations()[0]).glob("*.csv")
+    (part,) = map(Path, table.locations())
     part.write_bytes(part.read_bytes()[:50])
     assert not table.is_finished()
     with pytest.raises(DamagedTableError):

@@ -14,7 +14,7 @@ from curbcast.sources.tables import read_table, stream_table
 from curbcast.streaming import duckdb_sql, queries
 from curbcast.streaming.requests import DemandAlerts, RequestLanding
 from curbcast.streaming.snowfall import SiteSnowfall
-from tests.support import assert_same_rows, at, copy_tables, request, run_sql, write_table
+from tests.support import assert_same_rows, at, backdate, copy_tables, request, run_sql, write_table
 
 STREAMS = {
     queries.stream_request_landing: ("service_requests", duckdb_sql.LANDED_REQUESTS),
@@ -40,7 +40,7 @@ def stop_after_storing(job_class, run) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_any_order_repeats_and_a_stop(spark, tiny_data_dir, tmp_path, job):
+def test_any_order_repeats_a_stop_and_an_old_file(spark, tiny_data_dir, tmp_path, job):
     source, sql = STREAMS[job]
     rows = run_sql(f"FROM {source}", tiny_data_dir)
     shuffled, third = rows.take(np.random.default_rng(6).permutation(len(rows))), len(rows) // 3
@@ -52,9 +52,15 @@ def test_any_order_repeats_and_a_stop(spark, tiny_data_dir, tmp_path, job):
     for mark in Path(output, "checkpoint", "commits").iterdir():
         mark.unlink()
     write_table(tmp_path / "feed", source, shuffled[third:])
+    backdate(tmp_path / "feed", source)
     assert_same_rows(job(spark, feed, output), run_sql(sql, feed))
 
 
+def test_landing_stays_in_the_jvm(spark, tiny_data_dir, tmp_path, capsys):
+    RequestLanding(spark, str(tmp_path)).transform(stream_table(spark, tiny_data_dir, "service_requests")).explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="request_updates"):
         queries.stream_closure_outcomes(spark, str(tmp_path))
@@ -72,6 +78,7 @@ def test_alerts_use_the_threshold_of_the_training_years_and_keep_it(spark, sampl
 def test_an_alert_is_written_once_in_the_batch_that_reaches_the_threshold(spark, tmp_path):
     def catch_up(*days, threshold=2, name="out"):
         feed = write_table(tmp_path, "service_requests", [request(1, day) for day in days])
+        backdate(tmp_path, "service_requests")
         snow_services = small_table(spark, [["Ploughing"]], "service_name string")
         job = DemandAlerts(spark, str(tmp_path / name), snow_services, threshold)
         job.catch_up(stream_table(spark, feed, "service_requests"))
