@@ -11,9 +11,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from curbcast.llm.frames import with_text_columns
-from curbcast.llm.page_tree import FURNITURE_WORDS, Block, Element, PageTree
+from curbcast.llm.page_tree import CONTAINER_TAGS, FURNITURE_WORDS, Block, Element, PageTree
 
-CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 ARTICLE_TAGS = frozenset("article main".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # With mostly links for text, these are menus by another name.
@@ -27,8 +26,12 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # What a container's points are multiplied by if its tag, or else its name, announces the article.
 ARTICLE_TAG_FACTOR = 4
 ARTICLE_NAME_FACTOR = 2
+# What the headline earns, and how many times the paragraphs beside it count.
 HEADLINE_POINTS = 10
+HEADLINE_FACTOR = 3
+# What a container beside the best one must earn by its own paragraphs: this share of the best score, and these points.
 MIN_SIBLING_SHARE = 0.2
+MIN_SIBLING_POINTS = 10
 MAX_LINK_DENSITY = 0.5
 
 
@@ -53,14 +56,15 @@ def main_text(html: str) -> str:
     chars = _subtree_totals(tree, blocks, lambda block: len(block.text))
     link_chars = _subtree_totals(tree, blocks, lambda block: block.link_chars)
     link_density = {element: link_chars[element] / count for element, count in chars.items()}
+    own_points = _own_points(tree, blocks)
     scores = {
         container: points * _prominence(container) * (1 - link_density[container])
-        for container, points in _container_points(tree, blocks).items()
+        for container, points in _passed_up(own_points).items()
     }
     if not any(scores.values()):
         return ""
 
-    chosen = _article_parts(tree, blocks, scores, link_density)
+    chosen = _article_parts(tree, blocks, scores, own_points, link_density)
     kept = _within(tree, chosen)
     menus = (each for each in kept - chosen if each.tag in MENU_LIKE_TAGS)
     kept -= _within(tree, (each for each in menus if link_density.get(each, 0) > MAX_LINK_DENSITY))
@@ -91,6 +95,10 @@ def _is_headline(block: Block) -> bool:
     return block.element.tag == "h1" and block.link_chars == 0
 
 
+def _headline_counts(tree: PageTree, blocks: list[Block]) -> Counter:
+    return _subtree_totals(tree, list(filter(_is_headline, blocks)), lambda block: 1)
+
+
 def _furniture(tree: PageTree) -> list[Element]:
     """The elements whose tag or name says that they are not the article.
 
@@ -98,7 +106,7 @@ def _furniture(tree: PageTree) -> list[Element]:
     headline and most of the text merely wraps the page.
     """
     chars = _subtree_totals(tree, tree.blocks, lambda block: len(block.text))
-    headlines = _subtree_totals(tree, list(filter(_is_headline, tree.blocks)), lambda block: 1)
+    headlines = _headline_counts(tree, tree.blocks)
     in_article = _within(tree, (element for element in tree.elements if element.tag in ARTICLE_TAGS))
 
     def is_furniture(element: Element) -> bool:
@@ -113,22 +121,31 @@ def _furniture(tree: PageTree) -> list[Element]:
     return list(filter(is_furniture, chars))
 
 
-def _container_points(tree: PageTree, blocks: list[Block]) -> Counter:
-    containers: dict[Element | None, tuple[Element, ...]] = {None: ()}
-    for element in tree.elements:
-        outer = containers[element.parent]
-        containers[element] = (element, *outer)[: len(ANCESTOR_SHARES)] if element.tag in CONTAINER_TAGS else outer
+def _own_points(tree: PageTree, blocks: list[Block]) -> Counter:
+    """What each container earns by the paragraphs that it is the nearest container of."""
     block_counts = _subtree_totals(tree, blocks, lambda block: 1)
-
-    points = Counter()
+    points, headed = Counter(), set()
     for block in blocks:
         element = block.element
         # A plain division or cell with nothing but one block of text serves as a paragraph.
         is_paragraph = element.tag in ("div", "td") and block_counts[element] == 1 and _prominence(element) == 1
-        earned = 1 + block.text.count(",") + len(block.text) / CHARS_PER_POINT + HEADLINE_POINTS * _is_headline(block)
-        around = containers[element.parent if is_paragraph else element]
-        for container, share in zip(around, ANCESTOR_SHARES, strict=False):
+        container = (element.parent if is_paragraph else element).container
+        points[container] += 1 + block.text.count(",") + len(block.text) / CHARS_PER_POINT
+        if _is_headline(block):
+            headed.add(container)
+    for container in headed:
+        points[container] = HEADLINE_FACTOR * points[container] + HEADLINE_POINTS
+    return points
+
+
+def _passed_up(own_points: Counter) -> Counter:
+    points = Counter()
+    for container, earned in own_points.items():
+        for share in ANCESTOR_SHARES:
             points[container] += earned * share
+            if container.parent is None:
+                break
+            container = container.parent.container
     return points
 
 
@@ -139,11 +156,15 @@ def _prominence(container: Element) -> int:
 
 
 def _article_parts(
-    tree: PageTree, blocks: list[Block], scores: dict[Element, float], link_density: dict[Element, float]
+    tree: PageTree,
+    blocks: list[Block],
+    scores: dict[Element, float],
+    own_points: Counter,
+    link_density: dict[Element, float],
 ) -> set[Element]:
     """The best container, widened to the `<article>` or bare wrappers around it, and the siblings that belong."""
     top = max(scores, key=scores.get)
-    enough = MIN_SIBLING_SHARE * scores[top]
+    enough = max(MIN_SIBLING_SHARE * scores[top], MIN_SIBLING_POINTS)
     article = top
     while article and article.tag != "article":
         article = article.parent
@@ -151,11 +172,15 @@ def _article_parts(
     block_counts = _subtree_totals(tree, blocks, lambda block: 1)
     while top.parent and block_counts[top.parent] == block_counts[top]:
         top = top.parent
+    headlines = _headline_counts(tree, blocks)
 
     def continues(sibling: Element) -> bool:
         if link_density[sibling] > MAX_LINK_DENSITY:
             return False
-        # Loose headings and paragraphs belong, unless the page itself has marked where its article ends.
-        return scores.get(sibling, 0) >= enough if sibling.tag in CONTAINER_TAGS else article is None
+        if sibling.tag not in CONTAINER_TAGS:
+            # Loose headings and paragraphs belong, unless the page itself has marked where its article ends.
+            return article is None
+        is_twin = article is None and top.classes != "" and (sibling.tag, sibling.classes) == (top.tag, top.classes)
+        return is_twin or own_points[sibling] >= enough or (sibling in headlines and top not in headlines)
 
     return {top, *(element for element in block_counts if element.parent is top.parent and continues(element))}

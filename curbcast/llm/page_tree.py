@@ -9,6 +9,8 @@ from curbcast.llm.markup import BLOCK_TAGS, UNSEEN_TAGS
 
 # The HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The elements that may hold a whole article.
+CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 # The controls of forms, whose labels are no part of any text.
 CONTROL_TAGS = frozenset("button select textarea".split())
 # For each start tag, the open elements that it ends, innermost first. Any block also ends a paragraph.
@@ -23,10 +25,11 @@ IMPLIED_ENDS = {
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The words in a class, id or role that announce something other than the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice notification overlay pager pagination popup "
+    "promo recommended related replies reply respond responses search share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -37,12 +40,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """`names` are the words of its class, id and role. `block` is the nearest block around its text, maybe itself."""
+    """`names` are the words of its `classes`, id and role. `block` and `container` are the nearest, or itself."""
 
     tag: str
     parent: "Element | None" = None
     names: frozenset[str] = frozenset()
+    classes: str = ""
     block: "Element | None" = None
+    container: "Element | None" = None
     silent: bool = False
     in_link: bool = False
 
@@ -62,7 +67,7 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         root = Element("body")
-        root.block = root
+        root.block = root.container = root
         self.elements, self.blocks = [root], []
         self._current, self._open_tags = root, Counter()
         self._parts, self._link_chars, self._after_break = [], 0, False
@@ -78,8 +83,10 @@ class PageTree(HTMLParser):
         if tag in VOID_TAGS:
             return
         parent, given = self._current, {name: value or "" for name, value in attrs}
-        element = Element(tag, parent, _names(given), in_link=parent.in_link or (tag == "a" and "href" in given))
+        element = Element(tag, parent, _names(tag, given), given.get("class", ""))
+        element.in_link = parent.in_link or (tag == "a" and "href" in given)
         element.block = element if tag in BLOCK_TAGS and not parent.silent else parent.block
+        element.container = element if tag in CONTAINER_TAGS else parent.container
         element.silent = parent.silent or _is_silent(element, given)
         self.elements.append(element)
         self._open_tags[tag] += 1
@@ -128,16 +135,20 @@ class PageTree(HTMLParser):
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
-def _names(attributes: dict[str, str]) -> frozenset[str]:
-    named = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    # The id of a heading is an anchor made from its own words.
+    telling = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    named = " ".join(attributes[name] for name in telling if name in attributes)
     return frozenset(word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", named)))
 
 
 def _is_silent(element: Element, attributes: dict[str, str]) -> bool:
+    # In a listing, classes such as comment only colour the code.
+    is_inline = element.tag in ("a", "ins", "span") and element.block.tag != "pre"
     return (
         element.tag in UNSEEN_TAGS
         or element.tag in CONTROL_TAGS
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        or (element.tag in ("a", "ins", "span") and not FURNITURE_WORDS.isdisjoint(element.names))
+        or (is_inline and not FURNITURE_WORDS.isdisjoint(element.names))
     )
