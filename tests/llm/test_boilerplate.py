@@ -69,7 +69,8 @@ def test_hosts(spark):
 def test_visible_text(spark):
     texts = {
         '<title>t</title><SCRIPT>a="</p>"</script><!-- <p>c --><li><a>Home</a><p> a <b>b</b><br>c': "Home\na b\nc",
-        "&copy; &#233;&#x1F600; &amp;lt; &nosuch; R&D &#55296; &#9999999; &": "© é😀 &lt; &nosuch; R&D &#55296; &#9999999; &",
+        "&copy; &#233;&#x1F600; &amp;lt;": "© é😀 &lt;",
+        "&nosuch; R&D &#55296; &#9999999; &": "&nosuch; R&D &#55296; &#9999999; &",
         "1 < 2 <script>never closed": "1 < 2",
         "": "",
         None: None,

@@ -81,7 +81,8 @@ def test_the_digest_covers_the_spans_of_known_shape(spark, sample_dir, given):
     listed = run(queries.secret_spans, spark, sample_dir)
     shaped = [",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", spans)) for spans in listed.spans]
     assert listed.base_sha256.tolist() == [hashlib.sha256(spans.encode()).hexdigest() for spans in shaped]
-    assert listed.n_hex.tolist() == [sum(len(run) >= 32 for run in re.findall("[0-9a-f]+", text)) for text in given.text]
+    hex_runs = (re.findall("[0-9a-f]+", text) for text in given.text)
+    assert listed.n_hex.tolist() == [sum(len(digits) >= 32 for digits in own) for own in hex_runs]
     assert listed.spans.str.contains("random").any()
 
 

@@ -24,7 +24,8 @@ def characters_by_source(mixed):
 
 def test_quantiles_invert_the_distribution_at_any_rate(spark):
     cases = [(rate, level) for rate in (1e-9, 0.3, 1.0, 7.5, 2000.0) for level in (1e-12, 0.3, 0.5, 0.99, 1 - 1e-8)]
-    found = small_table(spark, cases, "rate double, level double").select(poisson_quantile(F.col("rate"), F.col("level")))
+    quantile = poisson_quantile(F.col("rate"), F.col("level"))
+    found = small_table(spark, cases, "rate double, level double").select(quantile)
     for (rate, level), (count,) in zip(cases, found.collect(), strict=True):
         masses = (math.exp(each * math.log(rate) - rate - math.lgamma(each + 1)) for each in range(3000))
         assert count == sum(reached <= level for reached in accumulate(masses))
