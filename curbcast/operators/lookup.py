@@ -1,6 +1,7 @@
 """Joining a large table with hot keys to a table that has one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,36 @@ BROADCAST_BYTES = 32 * 2**20
 SALTS_PER_PARTITION = 4
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, stored and measured once for any number of joins."""
+
+    frame: DataFrame
+    rows: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, frame: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Lookup":
+        stored = materialize(frame)
+        rows, size = stored.select(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        return cls(stored, rows, (size or 0) <= broadcast_bytes)
+
+    def derive(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """The table after a change that hardly adds to its size, such as a filter or one more number per row."""
+        return replace(self, frame=change(self.frame))
+
+    def join_to(
+        self, frame: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Inner or left join that never sends all rows of one key to one task.
+
+        A small table is broadcast, which leaves the frame unshuffled. A larger one goes through `salted_join`.
+        """
+        if self.is_small:
+            return frame.join(F.broadcast(self.frame), list(keys), how)
+        return salted_join(frame, self.frame, keys, how, spread_by)
+
+
 def lookup_join(
     frame: DataFrame,
     lookup: DataFrame,
@@ -19,16 +50,8 @@ def lookup_join(
     broadcast_bytes: int = BROADCAST_BYTES,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Inner or left join that never sends all rows of one key to one task.
-
-    The lookup table is measured first. A small one is broadcast, which leaves the large side unshuffled.
-    A larger one goes through `salted_join`.
-    """
-    lookup = materialize(lookup)
-    size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return frame.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(frame, lookup, keys, how, spread_by)
+    """`Lookup.join_to` for a table that is needed only once."""
+    return Lookup.of(lookup, broadcast_bytes).join_to(frame, keys, how, spread_by)
 
 
 def salted_join(
@@ -37,10 +60,13 @@ def salted_join(
     """Inner or left join that spreads the rows of each key over all tasks.
 
     The salt is a hash of the columns `spread_by`, by default all. A lookup row is repeated only for the salts
-    that its key occurs with, so a rare key costs no more than in a plain join.
+    that its key occurs with, so a rare key costs no more than in a plain join. A stream may yet bring any salt.
     """
     salt = working_name("salt")
     salts = SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = frame.withColumn(salt, F.pmod(F.xxhash64(*(spread_by or frame.columns)), F.lit(salts)))
-    repeated = salted.select(*keys, salt).distinct().join(lookup, list(keys))
+    if frame.isStreaming:
+        repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    else:
+        repeated = salted.select(*keys, salt).distinct().join(lookup, list(keys))
     return salted.join(repeated, [*keys, salt], how).drop(salt)

@@ -15,6 +15,9 @@ ROWS_PER_TASK = 30_000
 # The subtotals of more tasks than this are added up by a shuffle instead of being collected.
 MAX_COLLECTED_SUBTOTALS = 16
 
+# Part of a flat array: the numbers of some of its cells, and an amount for each.
+Cells = tuple[np.ndarray, np.ndarray]
+
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with one row per array."""
@@ -37,16 +40,40 @@ def sum_over_batches(
 ) -> np.ndarray:
     """The sum of `statistics(batch)` over a materialized frame. What is collected does not grow with the frame."""
 
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> Cells:
+        amounts = sum(map(statistics, batches), np.zeros(shape)).ravel()
+        cells = np.flatnonzero(amounts)
+        return cells, amounts[cells]
+
+    return np.bincount(*_sum_subtotals(stored, subtotal), math.prod(shape)).reshape(shape)
+
+
+def sum_cells_over_batches(stored: DataFrame, statistics: Callable[[pa.RecordBatch], Cells]) -> Cells:
+    """Like `sum_over_batches`, for an array that is mostly zero. The cells of the sum are distinct and ascending."""
+
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> Cells:
+        total = np.empty(0, np.int64), np.empty(0)
+        for cells, amounts in map(statistics, batches):
+            total = _merged(np.append(total[0], cells), np.append(total[1], amounts))
+        return total
+
+    return _merged(*_sum_subtotals(stored, subtotal))
+
+
+def _merged(cells: np.ndarray, amounts: np.ndarray) -> Cells:
+    places, distinct = pd.factorize(cells, sort=True)
+    return distinct, np.bincount(places, amounts).astype(float)
+
+
+def _sum_subtotals(stored: DataFrame, subtotal: Callable[[Iterator[pa.RecordBatch]], Cells]) -> Cells:
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subtotal = sum((statistics(batch) for batch in batches if batch.num_rows), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(subtotal)
-        yield pa.record_batch({"cell": cells, "amount": subtotal[cells]})
+        yield pa.record_batch(list(subtotal(batch for batch in batches if batch.num_rows)), ["cell", "amount"])
 
     subtotals = stored.mapInArrow(partition_sum, "cell bigint, amount double")
     if stored.rdd.getNumPartitions() > MAX_COLLECTED_SUBTOTALS:
         subtotals = subtotals.groupBy("cell").agg(F.sum("amount").alias("amount"))
-    cells, amounts = (column.to_numpy() for column in subtotals.toArrow().columns)
-    return np.bincount(cells, amounts, math.prod(shape)).reshape(shape)
+    cells, amounts = subtotals.toArrow().columns
+    return cells.to_numpy(), amounts.to_numpy()
 
 
 def block_count(row_count: int, block_rows: int) -> int:
