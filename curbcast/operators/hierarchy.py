@@ -1,71 +1,42 @@
-"""Ward's hierarchical clustering in blocks.
+"""Divisive hierarchical clustering under Ward's criterion.
 
-Ward's method repeatedly merges the two clusters whose union adds least to the sum of squares. Here the
-current clusters are hashed into blocks of bounded size, each task merges its block down to a quarter, and
-the survivors are shuffled again until they fit one block. Every point takes part, and up to `BLOCK_CLUSTERS`
-points the result is exactly Ward's.
+Ward's method merges from the bottom up and needs all pairs. Its hierarchy is built here from the top down: the
+cluster whose best split in two saves the most squared distance is split next. Every split takes passes over the
+cluster's points, so the method is the same for any number of them. MLlib's BisectingKMeans instead makes one start
+per split and takes the largest clusters first, which loses small groups that lie far out.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from curbcast.operators.kmeans import squared_distances
-from curbcast.operators.passes import apply_to_blocks, block_count, hashed_block
-from curbcast.session import materialize
+from functools import partial
+from typing import NamedTuple
 
-BLOCK_CLUSTERS = 2048
-SHRINK_FACTOR = 4
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from curbcast.operators.kmeans import Clustering, DistinctPoints, fit_kmeans
+from curbcast.operators.selection import stack
+from curbcast.session import in_parallel, materialize
+from curbcast.settings import SEED
 
-def ward_clusters(members: DataFrame, key: str, k: int, block_clusters: int = BLOCK_CLUSTERS) -> DataFrame:
-    """Each member's key and `cluster`, from 1 to k. `members` has a unique key and a `point`."""
-    if block_clusters < SHRINK_FACTOR * k:
-        raise ValueError(f"Blocks of {block_clusters} clusters are too small to end with {k}")
-    clusters = members.select(F.col(key).alias("node"), F.lit(1.0).alias("weight"), "point")
-    levels, blocks = [], None
-    while blocks != 1:
-        blocks = block_count(clusters.count(), block_clusters)
-        keep = k if blocks == 1 else block_clusters // SHRINK_FACTOR
-        merged = materialize(_merge_blocks(clusters, blocks, keep, level=len(levels)))
-        levels.append(merged.select("node", "parent"))
-        clusters = merged.where(F.col("node") == F.col("parent")).select("node", "weight", "point")
 
-    labels = clusters.select("node", F.row_number().over(Window.orderBy(F.desc("weight"), "node")).alias("cluster"))
-    for level in reversed(levels):
-        labels = level.join(labels.withColumnRenamed("node", "parent"), "parent").select("node", "cluster")
-    return labels.withColumnRenamed("node", key)
+class _Cluster(NamedTuple):
+    members: DataFrame
+    split: Clustering | None
 
 
-def _merge_blocks(clusters: DataFrame, blocks: int, keep: int, level: int) -> DataFrame:
-    key_type = clusters.schema["node"].dataType.simpleString()
-    schema = f"node {key_type}, parent {key_type}, weight double, point array<double>"
-    blocked = clusters.withColumn("block", hashed_block(blocks, "node", F.lit(level)))
-    return apply_to_blocks(blocked, blocks, lambda block: _merge_block(block, keep), schema)
+def hierarchical_clusters(members: DataFrame, key: str, k: int, seed: int = SEED) -> DataFrame:
+    """Each member's key and `cluster`, from 1 to k, which may not exceed the number of distinct `point`s."""
+    judged: list[_Cluster] = []
+    newest = [members.select(key, "point")]
+    while len(judged) + len(newest) < k:
+        judged += in_parallel(members.sparkSession, (partial(_with_best_split, each, seed) for each in newest))
+        judged.sort(key=lambda cluster: cluster.split.between_ss if cluster.split else -1)
+        parent, split = judged.pop()
+        sided = materialize(parent.withColumn("side", split.assign("point")["cluster"]))
+        newest = [sided.where(F.col("side") == side).drop("side") for side in (1, 2)]
+    leaves = [*(cluster.members for cluster in judged), *newest]
+    return stack(leaf.select(key, F.lit(number).alias("cluster")) for number, leaf in enumerate(leaves, 1))
 
 
-def _merge_block(block: pd.DataFrame, keep: int) -> pd.DataFrame:
-    """Names every cluster's `parent`. Survivors are their own parents and carry the merged weight and mean."""
-    block = block.sort_values("node", ignore_index=True)
-    means, weights = np.stack(block["point"]), block["weight"].to_numpy(copy=True)
-    everyone = np.arange(len(block))
-    parent = everyone.copy()
-    cost = squared_distances(means, means) / (1 / weights + 1 / weights[:, None])
-    np.fill_diagonal(cost, np.inf)
-    partner = cost.argmin(axis=1)
-    for _ in range(len(block) - keep):
-        stays = cost[everyone, partner].argmin()
-        goes = partner[stays]
-        means[stays] = np.average(means[[stays, goes]], axis=0, weights=weights[[stays, goes]])
-        weights[stays] += weights[goes]
-        parent[parent == goes] = stays
-        alive = parent == everyone
-        renewed = ((means - means[stays]) ** 2).sum(axis=1) / (1 / weights + 1 / weights[stays])
-        cost[stays] = cost[:, stays] = np.where(alive & (everyone != stays), renewed, np.inf)
-        cost[goes] = cost[:, goes] = np.inf
-        # A merge never brings a cluster nearer to a third one, so only former partners need to look again.
-        stale = alive & ((partner == stays) | (partner == goes))
-        partner[stale] = cost[stale].argmin(axis=1)
-    nodes = block["node"].to_numpy()
-    return pd.DataFrame({"node": nodes, "parent": nodes[parent], "weight": weights, "point": list(means)})
+def _with_best_split(members: DataFrame, seed: int) -> _Cluster:
+    points = DistinctPoints.of(members)
+    return _Cluster(members, fit_kmeans(points, [2], seed)[0] if points.size > 1 else None)

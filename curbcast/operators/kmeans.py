@@ -1,15 +1,11 @@
 """K-means with many starts, for several k at once.
 
-MLlib's KMeans makes one start per fit, so 80 starts for each of seven k would take thousands of jobs. Here,
-after Ailon, Jaiswal and Monteleoni's "Streaming k-means approximation" (2009):
-
-1. Blocks of points are condensed to weighted means, again and again, until a summary of bounded size is left.
-   Every point counts in it, and small groups that lie far out keep means of their own.
-2. Tasks run the starts on the summary in parallel. One pass over all points scores what they found.
-3. Lloyd passes over all points, shared by all k, refine the best until hardly any point changes cluster.
+MLlib's KMeans makes one start per fit, so 80 starts for each of seven k would take thousands of jobs. Here all
+starts of all k advance together: one pass over the points draws everyone's next k-means++ seed, and one pass makes
+everyone's next Lloyd step, until each has converged. Tasks hold a share of the points and return only sums.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,17 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.operators.passes import apply_to_blocks, as_matrix, block_count, hashed_block, sum_over_batches
+from curbcast.operators.passes import ROWS_PER_TASK, as_matrix, block_count, sum_over_batches
 from curbcast.session import materialize
 from curbcast.settings import SEED
 
 STARTS = 80
-STARTS_PER_TASK = 10
-BLOCK_POINTS = 2048
-SHRINK_FACTOR = 4
-MAX_ITERATIONS = 300
-# Refinement ends once at most this share of the points is nearer to another cluster's mean than to its own.
-UNSETTLED_SHARE = 0.004
+# A point is compared with thousands of centres, so this few are worth a task and fill a core's cache.
+POINTS_PER_CHUNK = 256
+# A start that has converged goes on only if moving single points saves this share of its sum of squares.
+MIN_GAIN_BY_MOVES = 0.001
 
 
 class DistinctPoints(NamedTuple):
@@ -40,7 +34,10 @@ class DistinctPoints(NamedTuple):
 
     @classmethod
     def of(cls, members: DataFrame, point: Column | str = "point") -> "DistinctPoints":
-        frame = materialize(members.select(point).toDF("point").groupBy("point").agg(F.count("*").alias("weight")))
+        count, cores = members.count(), members.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(block_count(count, POINTS_PER_CHUNK), cores), block_count(count, ROWS_PER_TASK))
+        weighted = members.select(point).toDF("point").groupBy("point").agg(F.count("*").alias("weight"))
+        frame = materialize(weighted.repartition(tasks, F.xxhash64("point")))
         return cls(frame, frame.count())
 
 
@@ -57,10 +54,15 @@ class Clustering:
     def k(self) -> int:
         return len(self.anchors)
 
+    @property
+    def between_ss(self) -> float:
+        """How much smaller the sum of squares is than with all points in one cluster."""
+        return float(self.sizes @ ((self.means - np.average(self.means, axis=0, weights=self.sizes)) ** 2).sum(axis=1))
+
     def assign(self, point: Column | str) -> Column:
         """A struct of the point's `cluster`, from 1 for the largest, and its `squared_distance` to the mean."""
         anchors, means = self.anchors, self.means
-        numbers = np.argsort(np.argsort(-self.sizes, kind="stable")) + 1
+        numbers = np.argsort(np.lexsort([*means.round(9).T, -self.sizes])) + 1
 
         @F.pandas_udf("cluster int, squared_distance double")
         def nearest(batch: pd.Series) -> pd.DataFrame:
@@ -72,6 +74,13 @@ class Clustering:
         return nearest(point)
 
 
+class _Step(NamedTuple):
+    """The anchors that a start tries next, and the sizes that their clusters had last."""
+
+    anchors: np.ndarray
+    sizes: np.ndarray
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squared = -2 * left @ right.T
     squared += (left**2).sum(axis=1)[:, None]
@@ -79,148 +88,102 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squared, 0, out=squared)
 
 
-def fit_kmeans(
-    points: DistinctPoints, ks: Sequence[int], seed: int = SEED, block_points: int = BLOCK_POINTS
-) -> list[Clustering]:
-    """The best clustering found for each k, which may not exceed the number of distinct points."""
+def fit_kmeans(points: DistinctPoints, ks: Sequence[int], seed: int = SEED, starts: int = STARTS) -> list[Clustering]:
+    """For each k, which may not exceed the number of distinct points, the best clustering that any start reaches.
+
+    Where Lloyd's steps stall, a start tries moving the points that Hartigan's rule would move. It ends when that
+    gains next to nothing, or before a step that would empty a cluster.
+    """
     if not ks:
         return []
-    if block_points < SHRINK_FACTOR * max(ks):
-        raise ValueError(f"Blocks of {block_points} points are too small for {max(ks)} clusters")
-    summary = points
-    while summary.size > block_points:
-        summary = _condense(summary, seed, block_points)
-    candidates = _run_starts(summary, ks, seed)
-    scored = [clustering for clustering, _ in _lloyd_pass(points.frame, candidates, candidates)]
-    best = {k: min((found for found in scored if found.k == k), key=lambda found: found.within_ss) for k in ks}
-    unsettled = [found for found in best.values() if not np.allclose(found.anchors, found.means, rtol=0, atol=1e-12)]
-    for _ in range(MAX_ITERATIONS):
-        if not unsettled:
-            break
-        proposals = [_next_anchors(points.frame, found) for found in unsettled]
-        refined = _lloyd_pass(points.frame, proposals, [found.anchors for found in unsettled])
-        unsettled = [
-            after
-            for before, (after, moved) in zip(unsettled, refined, strict=True)
-            if moved > UNSETTLED_SHARE * after.sizes.sum() or not before.sizes.all()
-        ]
-        best.update({found.k: found for found in unsettled})
-    return list(best.values())
-
-
-def _condense(points: DistinctPoints, seed: int, block_points: int) -> DistinctPoints:
-    """Fewer points of the same total weight: in each block, the means of the points around well-spread seeds."""
-
-    def condense_block(block: pd.DataFrame) -> pd.DataFrame:
-        matrix, weights = _in_fixed_order(block)
-        keep = min(block_points // SHRINK_FACTOR, len(np.unique(matrix, axis=0)))
-        labels = _seed_labels(matrix, weights, keep, np.random.default_rng([seed, block["block"].iloc[0]]))
-        means = _cluster_means(matrix, weights, labels, keep)
-        return pd.DataFrame({"point": list(means), "weight": np.bincount(labels, weights)})
-
-    blocks = block_count(points.size, block_points)
-    blocked = points.frame.withColumn("block", hashed_block(blocks, "point"))
-    condensed = materialize(apply_to_blocks(blocked, blocks, condense_block, "point array<double>, weight double"))
-    return DistinctPoints(condensed, condensed.count())
-
-
-def _run_starts(summary: DistinctPoints, ks: Sequence[int], seed: int) -> list[np.ndarray]:
-    """The best centres that each task finds for each k, with its share of the starts."""
-
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        (matrix, weights), task = _in_fixed_order(block), block["block"].iloc[0]
-        found = [_best_start(matrix, weights, k, np.random.default_rng([seed, task, k])) for k in ks]
-        return pd.DataFrame({"task": task, "k": ks, "centres": [centres.ravel() for centres in found]})
-
-    tasks = STARTS // STARTS_PER_TASK
-    copies = summary.frame.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    solutions = apply_to_blocks(copies, tasks, search, "task int, k int, centres array<double>")
-    return [np.reshape(row.centres, (row.k, -1)) for row in sorted(solutions.collect())]
-
-
-def _in_fixed_order(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A block's points and weights, sorted so that seeded draws do not depend on the order of arrival."""
-    matrix = np.stack(block["point"])
-    order = np.lexsort(matrix.T)
-    return matrix[order], block["weight"].to_numpy(float)[order]
-
-
-def _lloyd_pass(
-    points: DataFrame, anchor_sets: Sequence[np.ndarray], former_sets: Sequence[np.ndarray]
-) -> list[tuple[Clustering, float]]:
-    """Per set of anchors: its clustering of all points, and how many of them the former set placed elsewhere."""
-    shape = (len(anchor_sets), max(map(len, anchor_sets)), 3 + anchor_sets[0].shape[1])
-
-    def cluster_sums(batch: pa.RecordBatch) -> np.ndarray:
-        matrix, weights = as_matrix(batch["point"]), batch["weight"].to_numpy()
-        sums = np.zeros(shape)
-        for index, (anchors, former) in enumerate(zip(anchor_sets, former_sets, strict=True)):
-            distances = squared_distances(matrix, anchors)
-            labels = distances.argmin(axis=1)
-            moved = labels != squared_distances(matrix, former).argmin(axis=1)
-            per_point = np.column_stack([np.ones(len(matrix)), moved, distances.min(axis=1), matrix])
-            sums[index, : len(anchors)] = _membership(labels, weights, len(anchors)) @ per_point
-        return sums
-
-    results = []
-    for anchors, sums in zip(anchor_sets, sum_over_batches(points, cluster_sums, shape), strict=True):
-        sizes, moved, cost = sums[: len(anchors), :3].T
-        means = np.divide(sums[: len(anchors), 3:], sizes[:, None], out=anchors.copy(), where=sizes[:, None] > 0)
-        within_ss = cost.sum() - sizes @ ((means - anchors) ** 2).sum(axis=1)
-        results.append((Clustering(anchors, means, sizes, max(float(within_ss), 0.0)), moved.sum()))
-    return results
-
-
-def _next_anchors(points: DataFrame, clustering: Clustering) -> np.ndarray:
-    """The cluster means. A cluster that has lost all its points restarts at the point that fits worst."""
-    anchors = clustering.means.copy()
-    if not clustering.sizes.all():
-        misfit = clustering.assign("point")["squared_distance"]
-        anchors[clustering.sizes.argmin()] = points.agg(F.max_by("point", misfit)).first()[0]
-    return anchors
-
-
-def _membership(labels: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    return (labels == np.arange(k)[:, None]) * weights
-
-
-def _cluster_means(matrix: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    membership = _membership(labels, weights, k)
-    return membership @ matrix / membership.sum(axis=1, keepdims=True)
-
-
-def _best_start(matrix: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    found = [_settle(matrix, weights, _seed_labels(matrix, weights, k, random), k) for _ in range(STARTS_PER_TASK)]
-    return min(found, key=lambda centres: weights @ squared_distances(matrix, centres).min(axis=1))
-
-
-def _seed_labels(matrix: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """K-means++: each further seed is drawn in proportion to its squared distance from the earlier ones."""
-    labels, nearest, odds = np.zeros(len(matrix), int), np.full(len(matrix), np.inf), weights
-    for cluster in range(k):
-        distances = ((matrix - matrix[random.choice(len(matrix), p=odds / odds.sum())]) ** 2).sum(axis=1)
-        labels[distances < nearest] = cluster
-        nearest = np.minimum(nearest, distances)
-        odds = weights * nearest
-    return labels
-
-
-def _settle(matrix: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """Lloyd steps and, where they stall, the best move of a single point (Hartigan), until neither helps."""
-    rows = np.arange(len(matrix))
-    for _ in range(MAX_ITERATIONS):
-        distances = squared_distances(matrix, _cluster_means(matrix, weights, labels, k))
-        nearest = distances.argmin(axis=1)
-        if (nearest != labels).any() and np.bincount(nearest, minlength=k).all():
-            labels = nearest
-            continue
-        sizes = np.bincount(labels, weights, k)
-        staying = sizes[labels] - weights
-        saved = distances[rows, labels] * np.divide(sizes[labels], staying, out=np.zeros(len(rows)), where=staying > 0)
-        gains = weights[:, None] * (saved[:, None] - distances * sizes / (sizes + weights[:, None]))
-        gains[rows, labels] = 0
-        if gains.max() <= 1e-9:
-            break
-        mover, target = divmod(gains.argmax(), k)
-        labels[mover] = target
-    return _cluster_means(matrix, weights, labels, k)
+    seeds = np.empty((starts, 0, 0))
+    for _ in range(max(ks)):
+        seeds = _with_next_seeds(points.frame, seeds, seed)
+    firsts = [_Step(own[:k], np.full(k, np.inf)) for k in ks for own in seeds]
+    moving, ended = _lloyd_pass(points.frame, firsts), []
+    while moving:
+        outcomes = zip(moving, _lloyd_pass(points.frame, [step for _, step in moving]), strict=True)
+        moving = []
+        for (before, _), (after, step) in outcomes:
+            gained = after.within_ss < (1 - MIN_GAIN_BY_MOVES) * before.within_ss
+            if (_coincide(before.anchors, before.means) and not gained) or not after.sizes.all():
+                ended.append(before)
+            elif _coincide(step.anchors, after.anchors):
+                ended.append(after)
+            else:
+                moving.append((after, step))
+    return [min((found for found in ended if found.k == k), key=lambda found: found.within_ss) for k in ks]
+
+
+def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, POINTS_PER_CHUNK) for first in range(0, batch.num_rows, POINTS_PER_CHUNK))
+
+
+def _distances_to_sets(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances by point, set of centres and centre within the set."""
+    return squared_distances(points, centres.reshape(-1, points.shape[1])).reshape(len(points), *centres.shape[:2])
+
+
+def _with_next_seeds(points: DataFrame, seeds: np.ndarray, seed: int) -> np.ndarray:
+    """One more k-means++ seed for every start, drawn in proportion to the squared distance from its earlier ones.
+
+    The points race with exponential times at those rates. The times are hashes, so the winner does not depend on
+    how the points are partitioned.
+    """
+    starts, drawn = seeds.shape[:2]
+
+    def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
+            distances = _distances_to_sets(as_matrix(chunk["point"]), seeds).min(axis=2) if drawn else 1
+            speeds = chunk["weight"].to_numpy()[:, None] * distances / -np.log(as_matrix(chunk["draws"]))
+            fastest = chunk["point"].take(speeds.argmax(axis=0))
+            yield pa.record_batch({"start": np.arange(starts), "speed": speeds.max(axis=0), "point": fastest})
+
+    def draw(start: Column) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64("point", F.lit(seed), F.lit(drawn), start), 12) + 0.5) / 2**52
+
+    raced = points.withColumn("draws", F.transform(F.sequence(F.lit(1), F.lit(starts)), draw))
+    heats = raced.mapInArrow(winners, "start bigint, speed double, point array<double>")
+    won = np.array([[point] for _, point in sorted(heats.groupBy("start").agg(F.max_by("point", "speed")).collect())])
+    return np.hstack([seeds, won]) if drawn else won
+
+
+def _lloyd_pass(points: DataFrame, steps: Sequence[_Step]) -> list[tuple[Clustering, _Step]]:
+    """For each step, the clustering of all points by its anchors, and the step that follows."""
+    widest = max(len(step.anchors) for step in steps)
+    # Smaller sets are filled up with repeats that no point can reach.
+    anchors = np.stack([np.resize(step.anchors, (widest, step.anchors.shape[1])) for step in steps])
+    sizes = np.stack([np.resize(step.sizes, widest) for step in steps])
+    barred = np.where([np.arange(widest) < len(step.anchors) for step in steps], 0, np.inf)
+
+    def cluster_sums(chunk: pa.RecordBatch) -> np.ndarray:
+        """Per step, by the nearest anchor and by Hartigan's rule: each cluster's weight, squares and coordinates."""
+        matrix, weights = as_matrix(chunk["point"]), chunk["weight"].to_numpy()
+        distances = _distances_to_sets(matrix, anchors) + barred
+        nearest = distances.argmin(axis=2)
+        labels = np.stack([nearest, _hartigan_labels(distances, nearest, weights[:, None, None] / sizes)], axis=2)
+        amounts = weights[:, None] * np.column_stack([np.ones(len(matrix)), (matrix**2).sum(axis=1), matrix])
+        return np.tensordot(np.eye(widest).take(labels, axis=0), amounts, (0, 0))
+
+    shape = (len(steps), 2, widest, 2 + anchors.shape[2])
+    sums = sum_over_batches(points, lambda batch: sum(map(cluster_sums, _chunks(batch))), shape)
+    weights = sums[..., :1]
+    means = np.where(weights > 0, sums[..., 2:] / np.maximum(weights, 1), anchors[:, None])
+    costs = (sums[..., 1] - (weights * means**2).sum(axis=3))[:, 0].sum(axis=1).clip(0)
+    outcomes = []
+    for step, own_means, own_sizes, cost in zip(steps, means, weights[:, 0, :, 0], costs.tolist(), strict=True):
+        (lloyd, hartigan), counted = own_means[:, : len(step.anchors)], own_sizes[: len(step.anchors)]
+        following = _Step(hartigan if _coincide(lloyd, step.anchors) else lloyd, np.maximum(counted, 1))
+        outcomes.append((Clustering(step.anchors, lloyd, counted, cost), following))
+    return outcomes
+
+
+def _hartigan_labels(distances: np.ndarray, nearest: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Where each point costs least, given that a mean follows a point that joins by its share of the weight."""
+    is_own = nearest[..., None] == np.arange(distances.shape[2])
+    remaining = np.where(is_own, 1 - shares, 1 + shares)
+    return np.divide(distances, remaining, out=np.zeros(distances.shape), where=remaining > 0).argmin(axis=2)
+
+
+def _coincide(left: np.ndarray, right: np.ndarray) -> bool:
+    return np.abs(left - right).max() <= 1e-10 * (1 + np.abs(right).max())

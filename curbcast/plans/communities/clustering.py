@@ -9,20 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.operators.agreement import adjusted_rand_index
-from curbcast.operators.hierarchy import ward_clusters
+from curbcast.operators.hierarchy import hierarchical_clusters
 from curbcast.operators.kmeans import Clustering, DistinctPoints, fit_kmeans
-from curbcast.operators.silhouette import estimate_silhouettes, silhouettes
+from curbcast.operators.silhouette import silhouettes
 from curbcast.plans.communities.features import Profiles, YearlyMix
 from curbcast.session import in_parallel, materialize, small_table
+from curbcast.settings import SEED
 from curbcast.sources.published import publish
 
 CLUSTER_COUNTS = range(2, 9)
 # Clusterings with a smaller cluster are chosen only if there is no other.
 MIN_CLUSTER_SIZE = 8
-# Up to this many communities, exact silhouettes cost no more than estimates.
-ALWAYS_EXACT_MEMBERS = 60_000
-# Estimated mean silhouettes that lie closer than this, which is many times their error, do not decide.
-DECISIVE_LEAD = 0.01
 
 
 class Candidate(NamedTuple):
@@ -43,17 +40,10 @@ def choose_candidate(candidates: Sequence[Candidate]) -> Candidate | None:
     return max(candidates, key=merit, default=None)
 
 
-def is_close_call(candidates: Sequence[Candidate]) -> bool:
-    """Whether another candidate would win if the winner's silhouette were lower by `DECISIVE_LEAD`."""
-    winner = choose_candidate(candidates)
-    weakened = winner._replace(silhouette=winner.silhouette - DECISIVE_LEAD)
-    return choose_candidate([weakened if candidate == winner else candidate for candidate in candidates]) != weakened
-
-
-def sweep_cluster_counts(profiles: Profiles) -> list[Clustering]:
+def sweep_cluster_counts(profiles: Profiles, seed: int = SEED) -> list[Clustering]:
     """The best k-means clustering for every k that is below the number of distinct points."""
     points = DistinctPoints.of(profiles.frame)
-    return fit_kmeans(points, [k for k in CLUSTER_COUNTS if k < points.size])
+    return fit_kmeans(points, [k for k in CLUSTER_COUNTS if k < points.size], seed)
 
 
 def sweep_assignments(profiles: Profiles, clusterings: Sequence[Clustering]) -> DataFrame:
@@ -65,12 +55,16 @@ def sweep_assignments(profiles: Profiles, clusterings: Sequence[Clustering]) ->
 
 @dataclass(frozen=True)
 class Selection:
-    """All candidates, the chosen one and its `assignments`. Fewer than three distinct points leave all empty."""
+    """All candidates, the chosen one and its `assignments`. Fewer than three distinct points leave all empty.
+
+    The checks on the selection use its `seed` too.
+    """
 
     profiles: Profiles
     candidates: list[Candidate]
     chosen: Candidate | None
     assignments: DataFrame
+    seed: int
 
     def publish(self, output_dir: str) -> DataFrame:
         table = small_table(
@@ -81,40 +75,30 @@ class Selection:
         return publish(table.orderBy("k"), f"{output_dir}/cluster_counts")
 
 
-def select_clustering(profiles: Profiles, exact_silhouettes: bool = True) -> Selection:
-    """Sweep k and choose by mean silhouette.
-
-    Exact silhouettes take quadratic time. Where only the choice matters, pass `exact_silhouettes=False`: very many
-    communities are then judged by estimates, in linear time, and measured exactly only in a close call.
-    """
-    clusterings = sweep_cluster_counts(profiles)
+def select_clustering(profiles: Profiles, seed: int = SEED) -> Selection:
+    """Sweep k and choose by the exact mean silhouette."""
+    clusterings = sweep_cluster_counts(profiles, seed)
     if not clusterings:
         nobody = small_table(profiles.frame.sparkSession, [], "comm_code string, selected_k int, cluster int")
-        return Selection(profiles, [], None, nobody)
+        return Selection(profiles, [], None, nobody, seed)
     labels = F.array(*(found.assign("point")["cluster"] for found in clusterings))
     members = materialize(profiles.frame.select("comm_code", "point", labels.alias("labels")))
-
-    def candidates_from(measured: DataFrame) -> list[Candidate]:
-        means = dict(measured.groupBy("grouping").agg(F.avg("silhouette")).collect())
-        return [
-            Candidate(found.k, int(found.sizes.sum()), found.within_ss, int(found.sizes.min()), means[index])
-            for index, found in enumerate(clusterings)
-        ]
-
-    may_estimate = not exact_silhouettes and clusterings[0].sizes.sum() > ALWAYS_EXACT_MEMBERS
-    candidates = candidates_from(estimate_silhouettes(members, "comm_code")) if may_estimate else []
-    if not candidates or is_close_call(candidates):
-        candidates = candidates_from(silhouettes(members, "comm_code"))
+    means = dict(silhouettes(members, "comm_code").groupBy("grouping").agg(F.avg("silhouette")).collect())
+    candidates = [
+        Candidate(found.k, int(found.sizes.sum()), found.within_ss, int(found.sizes.min()), means[index])
+        for index, found in enumerate(clusterings)
+    ]
     chosen = choose_candidate(candidates)
     cluster = F.col("labels")[candidates.index(chosen)]
     assignments = members.select("comm_code", F.lit(chosen.k).alias("selected_k"), cluster.alias("cluster"))
-    return Selection(profiles, candidates, chosen, assignments)
+    return Selection(profiles, candidates, chosen, assignments, seed)
 
 
 def hierarchical_agreement(selection: Selection) -> DataFrame:
     """Does another method find the same clusters? Adds `hierarchical_cluster` and `ward_ari` to the assignments."""
-    ward = ward_clusters(selection.profiles.frame, "comm_code", selection.chosen.k if selection.chosen else 1)
-    both = selection.assignments.join(ward.withColumnRenamed("cluster", "hierarchical_cluster"), "comm_code")
+    k = selection.chosen.k if selection.chosen else 1
+    divided = hierarchical_clusters(selection.profiles.frame, "comm_code", k, selection.seed)
+    both = selection.assignments.join(divided.withColumnRenamed("cluster", "hierarchical_cluster"), "comm_code")
     return _with_agreement(both, "cluster", "hierarchical_cluster", "ward_ari")
 
 
@@ -144,7 +128,7 @@ def _cluster_again(selection: Selection, communities: DataFrame, point: Column,
     points = DistinctPoints.of(communities, point)
     if selection.chosen is None or points.size == 0:
         return small_table(communities.sparkSession, [], f"comm_code string, {name} int")
-    (clustering,) = fit_kmeans(points, [min(selection.chosen.k, points.size)])
+    (clustering,) = fit_kmeans(points, [min(selection.chosen.k, points.size)], selection.seed)
     return communities.select("comm_code", clustering.assign(point)["cluster"].alias(name))
 
 

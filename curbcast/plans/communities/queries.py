@@ -7,7 +7,6 @@ from curbcast.operators.agreement import pair_agreement
 from curbcast.operators.selection import stack
 from curbcast.operators.silhouette import estimate_silhouettes, silhouettes
 from curbcast.plans.communities.clustering import (
-    Selection,
     composition_agreement,
     hierarchical_agreement,
     select_clustering,
@@ -18,8 +17,8 @@ from curbcast.plans.communities.clustering import (
 from curbcast.plans.communities.features import Profiles, YearlyMix, community_volumes
 from curbcast.plans.communities.segments import describe_segments, labelled, share_lifts
 from curbcast.plans.communities.study import run_cluster_study
-from curbcast.plans.ingest.extracts import community_counts
-from curbcast.plans.ingest.queries import community_year_extract
+from curbcast.plans.ingest.extracts import community_counts, read_community_counts
+from curbcast.plans.ingest.run import COMMUNITY_EXTRACTS, publish_extracts
 from curbcast.session import materialize, scratch_folder
 from curbcast.sources.published import publish
 from curbcast.sources.tables import read_table
@@ -31,10 +30,6 @@ def _mix(spark: SparkSession, data_dir: str) -> YearlyMix:
     return YearlyMix.of_requests(read_table(spark, data_dir, "service_requests"))
 
 
-def _chosen(mix: YearlyMix) -> Selection:
-    return select_clustering(mix.profiles(), exact_silhouettes=False)
-
-
 def _segment_members(spark: SparkSession, data_dir: str) -> Profiles:
     return labelled(_mix(spark, data_dir).profiles(), read_table(spark, data_dir, "communities"), SEGMENT)
 
@@ -82,25 +77,26 @@ def community_k_selection(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def community_hierarchical_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the chosen clusters against Ward's hierarchical clustering."""
-    return hierarchical_agreement(_chosen(_mix(spark, data_dir)))
+    """Check the chosen clusters against a hierarchy that splits from the top down by Ward's criterion."""
+    return hierarchical_agreement(select_clustering(_mix(spark, data_dir).profiles()))
 
 
 def community_composition_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the chosen clusters survive when only the request mix is used."""
-    return composition_agreement(_chosen(_mix(spark, data_dir)))
+    return composition_agreement(select_clustering(_mix(spark, data_dir).profiles()))
 
 
 def community_temporal_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether communities cluster alike in the early and in the late four years."""
     mix = _mix(spark, data_dir)
-    return temporal_agreement(_chosen(mix), mix)
+    return temporal_agreement(select_clustering(mix.profiles()), mix)
 
 
 def community_clustering_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the profiling study from its extracts: every community with its cluster's profile and the checks."""
     output_dir = output_dir or scratch_folder(spark)
-    return run_cluster_study(community_year_extract(spark, data_dir, f"{output_dir}/extracts"), output_dir).communities
+    publish_extracts(spark, data_dir, f"{output_dir}/extracts", COMMUNITY_EXTRACTS, keep_finished=False)
+    return run_cluster_study(read_community_counts(spark, f"{output_dir}/extracts"), output_dir).communities
 
 
 def segment_share_lift(spark: SparkSession, data_dir: str) -> DataFrame:

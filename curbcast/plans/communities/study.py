@@ -14,6 +14,7 @@ from curbcast.plans.communities.clustering import (
 from curbcast.plans.communities.features import YearlyMix
 from curbcast.plans.communities.segments import describe_segments, labelled
 from curbcast.session import in_parallel
+from curbcast.settings import SEED
 from curbcast.sources.published import publish
 
 COMMUNITY_COLUMNS = ("comm_code", "comm_name", "total_requests", "mean_annual_requests")
@@ -28,9 +29,9 @@ class ClusterStudy:
     summary: DataFrame
 
 
-def run_cluster_study(counts: DataFrame, output_dir: str, exact_silhouettes: bool = True) -> ClusterStudy:
+def run_cluster_study(counts: DataFrame, output_dir: str, seed: int = SEED) -> ClusterStudy:
     mix = YearlyMix.of_extracts(counts)
-    selection = select_clustering(mix.profiles(), exact_silhouettes)
+    selection = select_clustering(mix.profiles(), seed)
     members, chosen = labelled(selection.profiles, selection.assignments, "cluster"), selection.chosen
     # One row per feature: categories that differ only in case, or hold line breaks, make poor column names.
     assignments = members.frame.select(*COMMUNITY_COLUMNS, "cluster", members.feature_rows())

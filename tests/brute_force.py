@@ -70,16 +70,21 @@ def best_kmeans_cost(points, k: int, starts: int = 80) -> float:
     return min(costs)
 
 
-def ward_labels(points, k: int) -> np.ndarray:
-    points, labels = np.asarray(points), np.arange(len(points))
-    while len(names := np.unique(labels)) > k:
-        means = np.array([points[labels == name].mean(axis=0) for name in names])
-        sizes = np.bincount(labels)[names]
-        growth = ((means[:, None] - means) ** 2).sum(axis=2) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-        np.fill_diagonal(growth, np.inf)
-        first, second = names[list(np.unravel_index(growth.argmin(), growth.shape))]
+def ward_cost(points, k: int) -> float:
+    means, labels, sizes = np.array(points, float), np.arange(len(points)), np.ones(len(points))
+
+    def growth_if_merged_with(cluster):
+        growth = ((means - means[cluster]) ** 2).sum(axis=1) * sizes * sizes[cluster] / (sizes + sizes[cluster])
+        return np.where((labels == np.arange(len(labels))) & (labels != cluster), growth, np.inf)
+
+    growths = np.array([growth_if_merged_with(cluster) for cluster in labels])
+    for _ in range(len(labels) - k):
+        pair = first, second = list(divmod(growths.argmin(), len(labels)))
+        means[first], sizes[first] = np.average(means[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
         labels[labels == second] = first
-    return labels
+        growths[second] = growths[:, second] = np.inf
+        growths[first] = growths[:, first] = growth_if_merged_with(first)
+    return within_ss(points, labels)
 
 
 def sigmoid(logit):

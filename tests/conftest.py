@@ -1,7 +1,10 @@
 import os
+import shutil
 
 import pytest
 
+from curbcast.operators.forest import grow_forests
+from curbcast.plans.ingest.run import STUDY_EXTRACTS, publish_extracts
 from curbcast.session import build_session
 from tests.town import build_town
 
@@ -45,6 +48,31 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def tiny_extracts(spark, tiny_data_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("tiny_extracts"))
+    publish_extracts(spark, tiny_data_dir, folder, STUDY_EXTRACTS)
+    return folder
+
+
+@pytest.fixture
+def used_output_dir(tiny_extracts, tmp_path) -> str:
+    """An output folder in which a run on other input has left its finished extracts."""
+    shutil.copytree(tiny_extracts, tmp_path / "used" / "extracts")
+    return str(tmp_path / "used")
+
+
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Lets the jobs try all their forest settings, but with a dozen trees each."""
+
+    def grow_small_forests(examples, grid, seed):
+        return grow_forests(examples, grid._replace(trees=12), seed)
+
+    for module in ("counts", "alarms"):
+        monkeypatch.setattr(f"curbcast.plans.snow.{module}.grow_forests", grow_small_forests)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps small shuffles spread over all partitions and joins unbroadcast, as they would be on large data."""

@@ -1,12 +1,13 @@
-"""The clustering operators against brute force, in one block and split over many."""
+"""The clustering operators against brute force, on few points and on many."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from curbcast.operators.hierarchy import ward_clusters
+from curbcast.operators.hierarchy import hierarchical_clusters
 from curbcast.operators.kmeans import DistinctPoints, fit_kmeans
 from curbcast.operators.silhouette import estimate_silhouettes, silhouettes
+from curbcast.session import materialize
 from tests import brute_force
 from tests.support import to_pandas
 
@@ -27,17 +28,17 @@ def members(spark, points, *groupings):
     return spark.createDataFrame(pd.DataFrame(columns))
 
 
-@pytest.mark.parametrize("block_points", [4096, 100])
-def test_kmeans_is_as_good_as_the_best_of_many_plain_starts(spark, block_points):
-    points, _ = blobs(1200, copies=400)
+@pytest.mark.parametrize("size", [30, 3600])
+def test_kmeans_is_as_good_as_the_best_of_many_plain_starts(spark, size):
+    points, _ = blobs(size, copies=size // 3)
     frame = members(spark, points)
-    for found in fit_kmeans(DistinctPoints.of(frame), [2, 4, 7], block_points=block_points):
+    for found in fit_kmeans(DistinctPoints.of(frame), [2, 4, 7]):
         placed = to_pandas(frame.select("id", found.assign("point").alias("at")).select("id", "at.*")).sort_values("id")
         labels = placed.cluster.to_numpy()
         means = np.array([points[labels == number].mean(axis=0) for number in range(1, found.k + 1)])
         distances = ((points[:, None] - means) ** 2).sum(axis=2)
-        assert placed.squared_distance.tolist() == pytest.approx(distances[np.arange(1200), labels - 1], abs=1e-9)
-        assert (distances.argmin(axis=1) + 1 == labels).mean() >= 0.99
+        assert placed.squared_distance.tolist() == pytest.approx(distances[np.arange(size), labels - 1], abs=1e-9)
+        assert (distances.argmin(axis=1) + 1 == labels).all()
         assert found.within_ss == pytest.approx(brute_force.within_ss(points, labels))
         assert found.within_ss <= 1.05 * brute_force.best_kmeans_cost(points, found.k)
 
@@ -48,15 +49,26 @@ def test_kmeans_with_one_cluster_or_one_per_distinct_point(spark):
     assert (one.within_ss, sorted(each.sizes), each.within_ss) == (pytest.approx(17), [1, 1, 2], 0)
 
 
-def test_ward_is_exact_in_one_block_and_close_in_many(spark):
-    points, _ = blobs(300, copies=60)
-    expected = brute_force.ward_labels(points, 4)
-    whole, blocked = (
-        to_pandas(ward_clusters(members(spark, points), "id", 4, size)).sort_values("id").cluster for size in (2048, 64)
+def test_kmeans_follows_its_seed_and_not_the_partitions(spark):
+    points = DistinctPoints.of(members(spark, blobs(60)[0]))
+    spread = points._replace(frame=materialize(points.frame.repartition(3)))
+    first, again, reseeded = (
+        fit_kmeans(each, [5], seed, starts=1)[0].within_ss for each, seed in [(points, 1), (spread, 1), (points, 2)]
     )
-    assert brute_force.adjusted_rand_index(whole, expected) == 1
-    assert set(blocked) == {1, 2, 3, 4}
-    assert brute_force.within_ss(points, blocked) <= 1.1 * brute_force.within_ss(points, expected)
+    assert first == pytest.approx(again) != reseeded
+
+
+def test_the_hierarchy_is_about_as_tight_as_wards(spark):
+    points, _ = blobs(2200, copies=100)
+    labels = to_pandas(hierarchical_clusters(members(spark, points), "id", 4)).sort_values("id").cluster
+    assert set(labels) == {1, 2, 3, 4}
+    assert brute_force.within_ss(points, labels) <= 1.1 * brute_force.ward_cost(points, 4)
+
+
+def test_the_hierarchy_splits_where_it_gains_most_and_never_among_copies(spark):
+    points = np.array([[0.0]] * 9 + [[100.0], [104.0], [200.0], [201.0]])
+    labels = to_pandas(hierarchical_clusters(members(spark, points), "id", 4)).sort_values("id").cluster
+    assert brute_force.adjusted_rand_index(labels, [0] * 9 + [1, 2, 3, 3]) == 1
 
 
 @pytest.mark.parametrize("block_members", [8192, 40, 8])

@@ -1,20 +1,8 @@
-from functools import partial
-
 import pandas as pd
 import pytest
 
-from curbcast.operators.silhouette import estimate_silhouettes
-from curbcast.plans.communities import clustering, duckdb_sql, queries
-from curbcast.plans.communities.clustering import (
-    Candidate,
-    choose_candidate,
-    composition_agreement,
-    hierarchical_agreement,
-    is_close_call,
-    select_clustering,
-    temporal_agreement,
-)
-from curbcast.plans.communities.features import YearlyMix
+from curbcast.plans.communities import duckdb_sql, queries
+from curbcast.plans.communities.clustering import Candidate, choose_candidate
 from tests import brute_force
 from tests.support import assert_same_rows, request, run_sql, to_pandas, write_table
 
@@ -39,24 +27,26 @@ def points(data_dir):
 
 
 @pytest.fixture(scope="module")
-def mix(spark, data_dir):
-    return YearlyMix.of_extracts(queries.community_year_extract(spark, data_dir))
+def candidates(spark, data_dir):
+    return queries.community_k_selection(spark, data_dir).orderBy("k").collect()
 
 
 @pytest.fixture(scope="module")
-def selection(mix):
-    return select_clustering(mix.profiles())
+def chosen(candidates):
+    (selected,) = (candidate for candidate in candidates if candidate.selected)
+    assert selected == max(candidates, key=lambda candidate: (candidate.smallest_cluster >= 8, candidate.silhouette))
+    return selected
 
 
-def test_sweep_and_selection_describe_the_same_good_clusterings(spark, data_dir, points, selection):
+def test_sweep_and_selection_describe_the_same_good_clusterings(spark, data_dir, points, candidates):
     sweep = by_code(queries.community_kmeans_sweep(spark, data_dir))
-    assert [candidate.k for candidate in selection.candidates] == list(range(2, 9))
-    for candidate in selection.candidates:
+    assert [candidate.k for candidate in candidates] == list(range(2, 9))
+    for candidate in candidates:
         rows = sweep[sweep.k == candidate.k]
         assert_good_kmeans(points, rows.cluster, candidate.k)
         silhouette = brute_force.silhouettes(points, rows.cluster).mean()
         expected = (len(points), rows.squared_distance.sum(), rows.cluster.value_counts().min(), silhouette)
-        assert candidate[1:] == pytest.approx(expected)
+        assert candidate[1:-1] == pytest.approx(expected)
 
 
 def test_choosing_among_candidates():
@@ -68,53 +58,39 @@ def test_choosing_among_candidates():
     assert chosen((5, 10, 0.2), (2, 9, 0.2), (4, 10, 0.2)) == 4
 
 
-def test_only_rivals_that_could_be_chosen_make_a_close_call():
-    def close(*candidates):
-        return is_close_call([Candidate(k, 99, 0.0, size, score) for k, size, score in candidates])
-
-    assert close((2, 9, 0.305), (3, 9, 0.3))
-    assert not close((2, 9, 0.35), (3, 9, 0.3))
-    assert not close((2, 9, 0.305), (3, 7, 0.3))
-    assert not close((2, 1, 0.0))
-
-
-def test_estimates_lead_to_the_same_choice(selection, monkeypatch):
-    monkeypatch.setattr(clustering, "ALWAYS_EXACT_MEMBERS", 0)
-    monkeypatch.setattr(clustering, "estimate_silhouettes", partial(estimate_silhouettes, peers_per_cluster=10))
-    assert_same_rows(select_clustering(selection.profiles, exact_silhouettes=False).assignments, selection.assignments)
-
-
-def test_hierarchical_agreement(points, selection):
-    rows = by_code(hierarchical_agreement(selection))
-    ward = brute_force.ward_labels(points, selection.chosen.k)
-    assert brute_force.adjusted_rand_index(rows.hierarchical_cluster, ward) == 1
-    assert rows.ward_ari.unique() == pytest.approx([brute_force.adjusted_rand_index(rows.cluster, ward)])
+def test_hierarchical_agreement(spark, data_dir, points, chosen):
+    rows = by_code(queries.community_hierarchical_agreement(spark, data_dir))
+    assert brute_force.within_ss(points, rows.cluster) == pytest.approx(chosen.within_ss)
+    assert set(rows.hierarchical_cluster) == set(range(1, chosen.k + 1))
+    assert brute_force.within_ss(points, rows.hierarchical_cluster) <= 1.1 * brute_force.ward_cost(points, chosen.k)
+    expected = brute_force.adjusted_rand_index(rows.cluster, rows.hierarchical_cluster)
+    assert rows.ward_ari.unique() == pytest.approx([expected])
 
 
-def test_composition_agreement(points, selection):
-    rows = by_code(composition_agreement(selection))
-    assert_good_kmeans(points.filter(like="_share__"), rows.composition_cluster, selection.chosen.k)
+def test_composition_agreement(spark, data_dir, points, chosen):
+    rows = by_code(queries.community_composition_sensitivity(spark, data_dir))
+    assert_good_kmeans(points.filter(like="_share__"), rows.composition_cluster, chosen.k)
     expected = brute_force.adjusted_rand_index(rows.cluster, rows.composition_cluster)
     assert rows.composition_ari.unique() == pytest.approx([expected])
 
 
-def test_temporal_agreement(data_dir, selection, mix):
-    rows = by_code(temporal_agreement(selection, mix))
+def test_temporal_agreement(spark, data_dir, chosen):
+    rows = by_code(queries.community_temporal_stability(spark, data_dir))
     for name, features in to_pandas(run_sql(duckdb_sql.WINDOW_FEATURES, data_dir)).groupby("window_name"):
-        assert_good_kmeans(as_points(features), rows[f"{name}_cluster"], selection.chosen.k)
+        assert_good_kmeans(as_points(features), rows[f"{name}_cluster"], chosen.k)
     expected = brute_force.adjusted_rand_index(rows.early_cluster, rows.late_cluster)
     assert rows.temporal_ari.unique() == pytest.approx([expected])
 
 
 @pytest.mark.parametrize("data_dir", ["town_dir"], indirect=True)
-def test_the_study_describes_the_clustering_that_it_returns(spark, data_dir, points):
-    rows = by_code(queries.community_clustering_study(spark, data_dir))
+def test_the_study_describes_the_clustering_that_it_returns(spark, data_dir, points, used_output_dir):
+    rows = by_code(queries.community_clustering_study(spark, data_dir, used_output_dir))
     k = rows.selected_k.unique().item()
     assert_good_kmeans(points, rows.cluster, k)
     assert rows.cluster_size.equals(rows.groupby("cluster").cluster.transform("size"))
     assert rows.silhouette.unique() == pytest.approx([brute_force.silhouettes(points, rows.cluster).mean()])
-    ward = brute_force.ward_labels(points, k)
-    assert rows.ward_ari.unique() == pytest.approx([brute_force.adjusted_rand_index(rows.cluster, ward)])
+    # The town's kinds of community lie so far apart that the hierarchy finds them too.
+    assert rows.ward_ari.unique() == pytest.approx([1])
 
 
 def test_estimated_segment_silhouettes(spark, data_dir):
