@@ -2,9 +2,10 @@
 
 Each Newton step is one pass over the examples that sums gradient and Hessian for a whole grid of penalties,
 and about ten steps reach the optimum. MLlib fits one penalty at a time and cannot penalise an intercept.
+For one-hot features the Hessian is kept sparse, so a category may have very many levels.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 
 from curbcast.functions.dates import TEST, TRAIN, VALIDATION
 from curbcast.functions.numeric import dot, vector_literal
-from curbcast.operators.passes import as_matrix, laid_out, sum_over_batches
+from curbcast.operators.passes import Cells, as_matrix, laid_out, sum_cells_over_batches, sum_over_batches
 
 MAX_STEPS = 200
 STEP_TOLERANCE = 1e-6
-# The Hessian is dense and grows with the square of the coefficient count.
-MAX_COEFFICIENTS = 2048
+RESIDUAL_TOLERANCE = 1e-12
 
 
 class Family(NamedTuple):
@@ -44,8 +44,11 @@ LOGISTIC = Family(
 
 @dataclass(frozen=True)
 class LinearModel:
+    """`objective` is the penalised loss that the fit reached."""
+
     intercept: float
     coefficients: list[float]
+    objective: float
 
     def predictor(self, features: Column | str) -> Column:
         return self.intercept + dot(features, vector_literal(self.coefficients))
@@ -64,9 +67,6 @@ def fit_linear_models(
     features, equally many in every row, and say in `positions` which ones. A logistic label may be a share.
     The list is empty if there is nothing to learn: no rows, only zero counts, or a single class.
     """
-    width = feature_count + 1
-    if width > MAX_COEFFICIENTS:
-        raise ValueError(f"{width} coefficients exceed the limit of {MAX_COEFFICIENTS}; collapse rare categories")
     row_count, mean_label = examples.selectExpr("count(*)", "try_divide(sum(weight * label), sum(weight))").first()
     if mean_label is None or family.variance(mean_label) <= 0:
         return []
@@ -74,17 +74,11 @@ def fit_linear_models(
     columns = ["features", "double(label) AS label", "double(weight) AS weight", *(["positions"] if is_sparse else [])]
     examples = laid_out(examples.selectExpr(*columns), row_count)
 
-    def evaluate(trials: np.ndarray) -> np.ndarray:
-        def batch_derivatives(batch: pa.RecordBatch) -> np.ndarray:
-            features = as_matrix(batch["features"])
-            rows = _SparseRows(features, as_matrix(batch["positions"]), width) if is_sparse else _DenseRows(features)
-            return _derivatives(family, rows, batch["label"].to_numpy(), batch["weight"].to_numpy(), trials)
-
-        return sum_over_batches(examples, batch_derivatives, (len(trials), 1 + width + width**2))
-
+    evaluate = partial(_sparse_pass if is_sparse else _dense_pass, examples, family)
     ridges = np.outer(penalties, [penalise_intercept] + [True] * feature_count)
-    optima = _minimise(evaluate, ridges, family.link(mean_label))
-    return [LinearModel(intercept, coefficients) for intercept, *coefficients in optima.tolist()]
+    optima, objectives = _minimise(evaluate, ridges, family.link(mean_label))
+    fits = zip(optima.tolist(), objectives.tolist(), strict=True)
+    return [LinearModel(intercept, coefficients, objective) for (intercept, *coefficients), objective in fits]
 
 
 def poisson_errors_per_series(days: DataFrame, keys: Sequence[str], alphas: Sequence[float]) -> DataFrame:
@@ -102,8 +96,9 @@ def poisson_errors_per_series(days: DataFrame, keys: Sequence[str], alphas: Sequ
         raw = np.stack(series["features"])
         spread = np.where(np.ptp(raw[train], axis=0) > 0, raw[train].std(axis=0), 1)
         features = (raw - raw[train].mean(axis=0)) / spread
-        optima = _minimise(
-            partial(_derivatives, POISSON, _DenseRows(features[train]), label[train], np.ones(train.sum())),
+        sums_at = partial(_dense_sums, POISSON, features[train], label[train], np.ones(train.sum()))
+        optima, _ = _minimise(
+            lambda trials: map(_Derivatives.of_dense_sums, map(sums_at, trials)),
             ridges=np.outer(alphas, [0] + [train.sum()] * raw.shape[1]),
             intercept=np.log(label[train].mean()),
         )
@@ -123,59 +118,89 @@ def poisson_errors_per_series(days: DataFrame, keys: Sequence[str], alphas: Sequ
     return days.select(*keys, "split_name", "features", "label").groupBy(*keys).applyInPandas(fit_series, schema)
 
 
-class _DenseRows:
-    """A design matrix, with a leading 1 for the intercept, and the three products that Newton's method needs."""
+class _Derivatives(NamedTuple):
+    """The unpenalised loss at a trial (intercept first). `solve(ridge, b)` is x in (Hessian + diag(ridge)) x = b."""
 
-    def __init__(self, features: np.ndarray):
-        self.values = np.column_stack([np.ones(len(features)), features])
+    loss: float
+    gradient: np.ndarray
+    solve: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-    def times(self, coefficients: np.ndarray) -> np.ndarray:
-        return self.values @ coefficients
+    @classmethod
+    def of_dense_sums(cls, sums: np.ndarray) -> "_Derivatives":
+        return cls(sums[0, 0], sums[1], lambda ridge, target: np.linalg.solve(sums[2:] + np.diag(ridge), target))
 
-    def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
-        return weights @ self.values
 
-    def weighted_products(self, weights: np.ndarray) -> np.ndarray:
-        return ((self.values.T * weights) @ self.values).ravel()
+def _row_terms(
+    family: Family, predictor: np.ndarray, label: np.ndarray, weight: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted loss, and each row's first and second derivative of it by the predictor."""
+    mean = family.mean(predictor)
+    loss = weight @ (family.cumulant(predictor) - label * predictor)
+    return loss, weight * (mean - label), weight * family.variance(mean)
 
 
-class _SparseRows:
-    """The same for one-hot rows. The work grows with the few entries of a row instead of with the width."""
+def _dense_sums(
+    family: Family, features: np.ndarray, label: np.ndarray, weight: np.ndarray, trial: np.ndarray
+) -> np.ndarray:
+    """A row that holds the loss, one for the gradient and then the rows of the Hessian."""
+    design = np.column_stack([np.ones(len(features)), features])
+    with np.errstate(over="ignore", invalid="ignore"):
+        loss, slopes, curvatures = _row_terms(family, design @ trial, label, weight)
+        return np.vstack([np.full(len(trial), loss), slopes @ design, (design.T * curvatures) @ design])
 
-    def __init__(self, features: np.ndarray, positions: np.ndarray, width: int):
-        self.values = np.column_stack([np.ones(len(features)), features])
-        self.positions = np.column_stack([np.zeros(len(positions), int), positions + 1])
-        self.width = width
 
-    def times(self, coefficients: np.ndarray) -> np.ndarray:
-        return (self.values * coefficients[self.positions]).sum(axis=1)
+def _dense_pass(examples: DataFrame, family: Family, trials: np.ndarray) -> Iterable[_Derivatives]:
+    def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
+        rows = as_matrix(batch["features"]), batch["label"].to_numpy(), batch["weight"].to_numpy()
+        return np.array([_dense_sums(family, *rows, trial) for trial in trials])
 
-    def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.positions.ravel(), (weights[:, None] * self.values).ravel(), self.width)
+    models, width = trials.shape
+    return map(_Derivatives.of_dense_sums, sum_over_batches(examples, batch_sums, (models, 2 + width, width)))
 
-    def weighted_products(self, weights: np.ndarray) -> np.ndarray:
-        cells = self.positions[:, :, None] * self.width + self.positions[:, None, :]
-        products = (weights[:, None] * self.values)[:, :, None] * self.values[:, None, :]
-        return np.bincount(cells.ravel(), products.ravel(), self.width**2)
 
+def _sparse_sums(family: Family, trial: np.ndarray, batch: pa.RecordBatch) -> Cells:
+    """The cells of `_dense_sums` that the rows touch. The work grows with a row's few entries, not with the width."""
+    width = len(trial)
+    values = np.column_stack([np.ones(batch.num_rows), as_matrix(batch["features"])])
+    positions = np.column_stack([np.zeros(batch.num_rows, np.int64), as_matrix(batch["positions"]) + 1])
+    predictor = (values * trial[positions]).sum(axis=1)
+    loss, slopes, curvatures = _row_terms(family, predictor, batch["label"].to_numpy(), batch["weight"].to_numpy())
+    pairs = (2 + positions[:, :, None]) * width + positions[:, None, :]
+    products = (curvatures[:, None] * values)[:, :, None] * values[:, None, :]
+    cells, amounts = [0, width + positions, pairs], [loss, slopes[:, None] * values, products]
+    return np.concatenate(cells, axis=None), np.concatenate(amounts, axis=None)
 
-def _derivatives(
-    family: Family, rows: _DenseRows | _SparseRows, label: np.ndarray, weight: np.ndarray, trials: np.ndarray
-) -> np.ndarray:
-    """Per trial (intercept first) one row: the unpenalised loss, its gradient and its flattened Hessian."""
-    sums = []
-    with np.errstate(over="ignore", invalid="ignore"):
-        for trial in trials:
-            predictor = rows.times(trial)
-            mean = family.mean(predictor)
-            loss = weight @ (family.cumulant(predictor) - label * predictor)
-            gradient = rows.weighted_sums(weight * (mean - label))
-            sums.append(np.hstack([loss, gradient, rows.weighted_products(weight * family.variance(mean))]))
-    return np.array(sums)
 
+def _sparse_pass(examples: DataFrame, family: Family, trials: np.ndarray) -> Iterator[_Derivatives]:
+    for trial in trials:
+        cells, amounts = sum_cells_over_batches(examples, partial(_sparse_sums, family, trial))
+        rows, columns = np.divmod(cells, len(trial))
+        gradient = np.bincount(columns[rows == 1], amounts[rows == 1], len(trial))
+        hessian = rows[rows > 1] - 2, columns[rows > 1], amounts[rows > 1]
+        yield _Derivatives(amounts[0], gradient, partial(_conjugate_gradients, *hessian))
 
-def _minimise(evaluate: Callable[[np.ndarray], np.ndarray], ridges: np.ndarray, intercept: float) -> np.ndarray:
-    """Newton's method for each row of penalties, in lockstep. A step that raises the objective is halved."""
+
+def _conjugate_gradients(
+    rows: np.ndarray, columns: np.ndarray, entries: np.ndarray, ridge: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solves with a sparse positive definite matrix, scaled by its diagonal."""
+    diagonal = ridge + np.bincount(rows, entries * (rows == columns), len(target))
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > RESIDUAL_TOLERANCE**2 * first_error:
+        image = ridge * direction + np.bincount(rows, entries * direction[columns], len(target))
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return solution
+
+
+def _minimise(
+    evaluate: Callable[[np.ndarray], Iterable[_Derivatives]], ridges: np.ndarray, intercept: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The optimum and its objective for each row of penalties, in lockstep. A step that does harm is halved."""
     models, width = ridges.shape
     accepted, steps = np.zeros((models, width)), np.zeros((models, width))
     accepted[:, 0] = intercept
@@ -184,19 +209,18 @@ def _minimise(evaluate: Callable[[np.ndarray], np.ndarray], ridges: np.ndarray,
     for _ in range(MAX_STEPS):
         pending = sorted(unsettled)
         trials = (accepted + steps)[pending]
-        for model, trial, sums in zip(pending, trials, evaluate(trials), strict=True):
-            objective = sums[0] + ridges[model] @ trial**2 / 2
+        for model, trial, found in zip(pending, trials, evaluate(trials), strict=True):
+            objective = found.loss + ridges[model] @ trial**2 / 2
             noise = 1e-13 * abs(objective)
             if not np.isfinite(objective) or objective > lowest[model] + noise:
                 steps[model] /= 2
                 gain = np.inf
             else:
-                gradient = sums[1 : 1 + width] + ridges[model] * trial
-                hessian = sums[1 + width :].reshape(width, width) + np.diag(ridges[model])
-                accepted[model], lowest[model], steps[model] = trial, objective, -np.linalg.solve(hessian, gradient)
+                gradient = found.gradient + ridges[model] * trial
+                accepted[model], lowest[model], steps[model] = trial, objective, -found.solve(ridges[model], gradient)
                 gain = -gradient @ steps[model]
             if np.abs(steps[model]).max() < STEP_TOLERANCE or gain < noise / 100:
                 unsettled.remove(model)
         if not unsettled:
-            return accepted + steps
+            return accepted + steps, lowest
     raise ArithmeticError(f"The fit did not converge in {MAX_STEPS} Newton steps")

@@ -9,24 +9,25 @@ Two facts keep a grid of limits cheap and faithful:
   that vote alike and so lose the ranking of a rare class.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.session import scratch_folder, small_table
+from curbcast.session import scratch_folder
 from curbcast.settings import SEED
 
 # Smaller gains are rounding noise in nodes that are already pure.
 MIN_GAIN = 1e-12
+TREES_PER_TASK = 32
 
 
 def score_by_depth(
-    examples: DataFrame, rows: DataFrame, depth_limits: Sequence[int], min_leaf_share: float
+    examples: DataFrame, rows: DataFrame, depth_limits: Sequence[int], min_leaf_share: float, seed: int = SEED
 ) -> DataFrame:
     """Fits a tree and gives the rows their `leaves` and `scores`: arrays with one entry per depth limit.
 
@@ -38,50 +39,68 @@ def score_by_depth(
         minWeightFractionPerNode=min_leaf_share,
         minInfoGain=MIN_GAIN,
         weightCol="weight",
-        leafCol="deepest_leaf",
-        seed=SEED,
+        leafCol="leaf",
+        seed=seed,
     )
     model = learner.fit(examples)
-    nodes = link_nodes([saved_nodes(rows.sparkSession, model)])
-    # Nodes are numbered depth first, so a leaf falls into the last node before it that is within the limit.
-    cuts = [np.maximum.accumulate(nodes.index.where(nodes["depth"] <= limit, 0)) for limit in depth_limits]
-    leaves, values = np.column_stack(cuts)[nodes["left"] == nodes.index], nodes["value"].to_numpy()
-    outcomes = small_table(
-        rows.sparkSession,
-        [(float(number), leaf.tolist(), values[leaf].tolist()) for number, leaf in enumerate(leaves)],
-        "deepest_leaf double, leaves array<bigint>, scores array<double>",
-    )
-    return model.transform(rows).join(F.broadcast(outcomes), "deepest_leaf", "left").drop("deepest_leaf", "prediction")
+    cuts = leaf_cuts(node_table(rows.sparkSession, model), depth_limits).drop("tree")
+    return model.transform(rows).join(F.broadcast(cuts), "leaf", "left").drop("leaf", "prediction")
 
 
-def saved_nodes(spark: SparkSession, model: MLWritable) -> pd.DataFrame:
-    """The nodes of a fitted tree or forest, by tree and then depth first. Only a saved model shows them."""
+def node_table(spark: SparkSession, model: MLWritable, first_tree: int = 0) -> DataFrame:
+    """The nodes of a fitted tree or forest, numbered depth first within each tree. Only a saved model shows them."""
     path = scratch_folder(spark)
     model.save(path)
     saved = spark.read.parquet(f"{path}/data")
     saved = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.withColumn("treeID", F.lit(0))
-    nodes = saved.selectExpr(
-        "treeID AS tree",
+    return saved.selectExpr(
+        f"treeID + {first_tree} AS tree",
         "id AS node",
         "leftChild AS left",
         "rightChild AS right",
         "split.featureIndex AS feature",
-        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
         "prediction AS value",
         "gain * impurityStats[0] AS reduction",
     )
-    return nodes.toArrow().to_pandas().sort_values(["tree", "node"])
-
-
-def link_nodes(models: Sequence[pd.DataFrame]) -> pd.DataFrame:
-    """The models' nodes as one table, with their `depth`. Children become row numbers; leaves point at themselves."""
-    nodes = pd.concat(models, ignore_index=True)
-    row = np.arange(len(nodes))
-    root = row - nodes["node"].to_numpy()
-    is_leaf = nodes["left"].to_numpy() < 0
-    left, right = (np.where(is_leaf, row, root + nodes[side]) for side in ("left", "right"))
-    depth, level = np.zeros(len(nodes), np.int8), row[row == root]
-    while len(parents := level[~is_leaf[level]]):
-        level = np.hstack([left[parents], right[parents]])
-        depth[level] = depth[parents[0]] + 1
-    return nodes.assign(tree=root, left=left, right=right, depth=depth).drop(columns="node")
+
+
+def leaf_cuts(nodes: DataFrame, depth_limits: Sequence[int]) -> DataFrame:
+    """For each `tree` and `leaf` as MLlib numbers them: its node (`leaves`) and value (`scores`) under each limit."""
+
+    def cut(trees: pa.Table, depths: np.ndarray) -> pa.Table:
+        rows, is_leaf = np.arange(trees.num_rows), trees["left"].to_numpy() < 0
+        # In depth-first order, a leaf falls into the last node before it that is within the limit.
+        into = np.column_stack([np.maximum.accumulate(rows * (depths <= limit)) for limit in depth_limits])[is_leaf]
+        tree = trees["tree"].to_numpy()[is_leaf]
+        offsets = np.arange(0, into.size + 1, len(depth_limits))
+        reached = trees.take(into.ravel())
+        leaves, scores = (pa.ListArray.from_arrays(offsets, reached[name].to_numpy()) for name in ("node", "value"))
+        leaf = np.arange(len(tree)) - np.searchsorted(tree, tree)
+        return pa.table({"tree": tree, "leaf": leaf.astype(np.int32), "leaves": leaves, "scores": scores})
+
+    return _by_trees(nodes, cut, "tree int, leaf int, leaves array<int>, scores array<double>")
+
+
+def splits_within(nodes: DataFrame, depth_limit: int) -> DataFrame:
+    """The `tree`, `feature` and impurity `reduction` of the splits that a depth limit keeps."""
+
+    def kept(trees: pa.Table, depths: np.ndarray) -> pa.Table:
+        is_kept = (depths < depth_limit) & (trees["left"].to_numpy() >= 0)
+        return trees.select(["tree", "feature", "reduction"]).filter(is_kept)
+
+    return _by_trees(nodes, kept, "tree int, feature int, reduction double")
+
+
+def _by_trees(nodes: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """Applies the function to a few whole trees at a time, in depth-first order, and to their nodes' depths."""
+
+    def apply(trees: pa.Table) -> pa.Table:
+        trees = trees.sort_by([("tree", "ascending"), ("node", "ascending")])
+        node, left, right = (trees[name].to_numpy() for name in ("node", "left", "right"))
+        depths, level = np.zeros(len(node), int), np.flatnonzero(node == 0)
+        while len(parents := level[left[level] >= 0]):
+            level = np.hstack([parents - node[parents] + children[parents] for children in (left, right)])
+            depths[level] = depths[parents[0]] + 1
+        return function(trees, depths)
+
+    return nodes.groupBy(F.floor(F.col("tree") / TREES_PER_TASK)).applyInArrow(apply, schema)

@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbcast.functions.dates import TRAIN, split_of
 from curbcast.functions.numeric import sum_if
 from curbcast.functions.requests import CATEGORY_COLUMNS, or_missing
 from curbcast.operators.selection import top_rows
-from curbcast.settings import LAST_TRAINING_YEAR
+from curbcast.settings import LAST_TRAINING_YEAR, TEST_YEAR
 
 # How many of the busiest categories keep their name, and what the rest are called.
 VOCABULARY_SIZES = {"service_name": 180, "agency_responsible": 70}
@@ -32,17 +33,17 @@ def category_volumes(extract: DataFrame, dimensions: Sequence[str] = CATEGORY_CO
     )
 
 
-def top_categories(extract: DataFrame) -> DataFrame:
+def top_categories(extract: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
     """The busiest services and agencies of the training years, with their `requests` and `volume_rank`."""
-    training = category_volumes(extract.where(F.col("year") <= LAST_TRAINING_YEAR), list(VOCABULARY_SIZES))
+    training = category_volumes(extract.where(split_of("year", test_year) == TRAIN), list(VOCABULARY_SIZES))
     totals = training.groupBy("dimension", "category").agg(F.sum("n").alias("requests"))
     order = [F.desc("requests"), "category"]
     leaders = top_rows(totals, ["dimension"], order, max(VOCABULARY_SIZES.values()), "volume_rank")
     return leaders.where(F.col("volume_rank") <= per_dimension(VOCABULARY_SIZES))
 
 
-def learn_vocabulary(extract: DataFrame) -> Vocabulary:
-    leaders = top_categories(extract).collect()
+def learn_vocabulary(extract: DataFrame, test_year: int = TEST_YEAR) -> Vocabulary:
+    leaders = top_categories(extract, test_year).collect()
     return {name: sorted(row.category for row in leaders if row.dimension == name) for name in VOCABULARY_SIZES}
 
 

@@ -10,93 +10,105 @@ from pyspark.sql import functions as F
 from curbcast.functions.dates import SPLITS, in_split
 from curbcast.functions.numeric import sum_if
 from curbcast.functions.requests import CATEGORY_COLUMNS
-from curbcast.operators.glm import MAX_COEFFICIENTS
-from curbcast.session import small_table
+from curbcast.operators.lookup import Lookup
+from curbcast.operators.selection import position_within
+from curbcast.session import in_parallel, small_table
 
 NUMERIC_COLUMNS = ("month", "day_of_week")
 PREDICTORS = (*NUMERIC_COLUMNS, *CATEGORY_COLUMNS)
 
+# Each numeric column's centre and spread.
+Scaling = dict[str, tuple[float, float]]
+
 
 @dataclass(frozen=True)
 class Encoding:
-    """The values that each category column takes in training, and each numeric column's centre and spread."""
+    """`levels` has each `field` and `level` of training, its `positive` and `negative` requests and its `position`.
+
+    It stays a table, so a field may have any number of levels. The numeric features follow the levels.
+    """
 
-    levels: dict[str, list[str]]
-    scaling: dict[str, tuple[float, float]]
+    levels: Lookup
+    scaling: Scaling
 
     @classmethod
     def learn(cls, training: DataFrame) -> "Encoding":
-        """Learn both from one count of every predictor's values. A row stands for its number of `rows`."""
-        counted = (
-            training.select("rows", *(F.col(name).cast("string") for name in PREDICTORS))
-            .unpivot("rows", list(PREDICTORS), "column", "value")
-            .groupBy("column", "value")
-            .sum("rows")
-            .take(MAX_COEFFICIENTS)
-        )
-        if len(counted) == MAX_COEFFICIENTS:
-            raise ValueError(f"The predictors have {MAX_COEFFICIENTS} values or more; one must hold free text")
-        counts = {name: {value: rows for column, value, rows in counted if column == name} for name in PREDICTORS}
-        return cls(
-            {name: sorted(counts[name]) for name in CATEGORY_COLUMNS},
-            {name: _center_and_spread(counts[name]) for name in NUMERIC_COLUMNS if counts[name]},
+        """Learn both from the training kinds. For the scaling, a kind stands for its number of `rows`."""
+        levels = (
+            training.unpivot(["positive", "negative"], list(CATEGORY_COLUMNS), "field", "level")
+            .groupBy("field", "level")
+            .agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
         )
+        return cls(*in_parallel(training.sparkSession, [lambda: _numbered(levels), lambda: _scaling_of(training)]))
 
-    def features(self) -> list[tuple[str, float, float]]:
-        """Name, centre and spread of each feature, in the order of the encoded vector."""
-        indicators = [(f"cat__{name}_{level}", 0.0, 1.0) for name in CATEGORY_COLUMNS for level in self.levels[name]]
-        return indicators + [(f"num__{name}", *self.scaling[name]) for name in NUMERIC_COLUMNS if name in self.scaling]
+    @property
+    def feature_count(self) -> int:
+        return self.levels.rows + len(self.scaling)
 
-    def scaled(self, name: str) -> Column:
-        center, spread = self.scaling[name]
-        return (F.col(name) - center) / spread
+    def without(self, field: str) -> "Encoding":
+        scaling = {name: values for name, values in self.scaling.items() if name != field}
+        return Encoding(_numbered(self.levels.frame.where(F.col("field") != field)), scaling)
+
+    def features(self) -> DataFrame:
+        """The `position`, name (`feature`), `center` and `spread` of each feature."""
+        numeric = enumerate(self.scaling.items(), self.levels.rows)
+        return small_table(
+            self.levels.frame.sparkSession,
+            [(position, f"num__{name}", *values) for position, (name, values) in numeric],
+            "position int, feature string, center double, spread double",
+        ).union(self.levels.frame.select("position", level_feature_name(), F.lit(0.0), F.lit(1.0)))
 
     def with_entries(self, frame: DataFrame) -> DataFrame:
         """Adds the encoding in sparse form: one entry of `positions` and `features` per predictor.
 
         A value that training did not have sets none of its column's features, so its entry is 0.
         """
-        positions, values, start = [], [], 0
-        for name in CATEGORY_COLUMNS:
-            place = self._place(name)
-            positions.append(start + F.greatest(place - 1, F.lit(0)))
-            values.append((place > 0).cast("double"))
-            start += len(self.levels[name])
-        for position, name in enumerate(NUMERIC_COLUMNS, start):
-            positions.append(F.lit(position))
-            values.append(self.scaled(name))
-        return frame.withColumns({"positions": F.array(*positions), "features": F.array(*values)})
-
-    def with_vectors(self, frame: DataFrame) -> DataFrame:
-        """Adds the same encoding as the MLlib vector `features`."""
-        columns, indexes, indicators = [], [], []
+        found = [F.col(f"{name}_position") for name in CATEGORY_COLUMNS]
+        numeric_positions = map(F.lit, range(self.levels.rows, self.feature_count))
+        numbers = (scaled(name, self.scaling) for name in self.scaling)
+        return with_level_values(frame, self.levels, "position").select(
+            *frame.columns,
+            F.array(*(F.coalesce(position, F.lit(0)) for position in found), *numeric_positions).alias("positions"),
+            F.array(*(position.isNotNull().cast("double") for position in found), *numbers).alias("features"),
+        )
+
+    def with_vectors(self, frame: DataFrame, wanted_levels: Column) -> DataFrame:
+        """Adds the MLlib vector `features`, of the levels that meet a condition and the numeric features."""
+        index = position_within(["field"], "level") - 1
+        wanted = self.levels.derive(lambda levels: levels.where(wanted_levels).withColumn("index", index))
+        counts = dict(wanted.frame.groupBy("field").count().collect())
+        columns = []
         for name in CATEGORY_COLUMNS:
-            # Unseen values take one more index, which the one-hot encoder drops.
-            size = len(self.levels[name]) + 1
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
-            columns.append(F.pmod(self._place(name) - 1, F.lit(size)).alias(f"_{name}_index", metadata=nominal))
-            indexes.append(f"_{name}_index")
-            indicators.append(f"_{name}_one_hot")
-        numbers = {f"_{name}_scaled": self.scaled(name) for name in NUMERIC_COLUMNS}
-        indexed = frame.select("*", *columns).withColumns(numbers)
+            # Other values take one more index, which the one-hot encoder drops. It needs two indexes at least.
+            other = counts.get(name, 1)
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": other + 1}}
+            columns.append(F.coalesce(f"{name}_index", F.lit(other)).alias(f"{name}_index", metadata=nominal))
+        indexes, indicators = ([f"{name}_{role}" for name in CATEGORY_COLUMNS] for role in ("index", "one_hot"))
+        numbers = {f"{name}_scaled": scaled(name, self.scaling) for name in self.scaling}
+        indexed = with_level_values(frame, wanted, "index").select(*frame.columns, *columns).withColumns(numbers)
         one_hot = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(indexed).transform(indexed)
         assembled = VectorAssembler(inputCols=[*indicators, *numbers], outputCol="features").transform(one_hot)
         return assembled.select(*frame.columns, "features")
 
-    def _place(self, name: str) -> Column:
-        """The value's place among the column's levels, from 1; 0 if training did not have it."""
-        return F.array_position(F.lit(self.levels[name]), F.col(name)).cast("int")
+
+def scaled(name: str, scaling: Scaling) -> Column:
+    center, spread = scaling[name]
+    return (F.col(name) - center) / spread
+
+
+def level_feature_name() -> Column:
+    return F.concat(F.lit("cat__"), "field", F.lit("_"), "level")
+
+
+def with_level_values(frame: DataFrame, levels: Lookup, value: str) -> DataFrame:
+    """Adds `<field>_<value>` for every category column: the value of the row's level, null if it has none."""
+    for name in CATEGORY_COLUMNS:
+        frame = _of_field(levels, name, value).join_to(frame, [name], "left")
+    return frame
 
 
 def encoded_totals(kinds: DataFrame, encoding: Encoding) -> DataFrame:
     """Each feature's centre and spread, and its request-weighted sum in every split of `RequestKinds.frame`."""
-    features = small_table(
-        kinds.sparkSession,
-        [(position, *feature) for position, feature in enumerate(encoding.features())],
-        "position int, feature string, center double, spread double",
-    )
-    if not encoding.features():
-        return features.drop("position").withColumns({f"{split}_sum": F.lit(0.0) for split in SPLITS})
     sums = (
         encoding.with_entries(kinds)
         .select("*", F.posexplode("positions").alias("entry", "position"))
@@ -104,10 +116,23 @@ def encoded_totals(kinds: DataFrame, encoding: Encoding) -> DataFrame:
         .groupBy("position")
         .agg(*(sum_if(in_split(split), "amount").alias(f"{split}_sum") for split in SPLITS))
     )
-    return features.join(sums, "position").drop("position")
+    return encoding.features().join(sums, "position").drop("position")
+
+
+def _of_field(levels: Lookup, name: str, value: str) -> Lookup:
+    columns = F.col("level").alias(name), F.col(value).alias(f"{name}_{value}")
+    return levels.derive(lambda table: table.where(F.col("field") == name).select(*columns))
+
+
+def _numbered(levels: DataFrame) -> Lookup:
+    return Lookup.of(levels.withColumn("position", position_within([], "field", "level") - 1))
 
 
-def _center_and_spread(counts: dict[str, int]) -> tuple[float, float]:
-    """Mean and population standard deviation of counted whole numbers. A constant gets spread 1."""
-    rows, total, squares = (sum(count * int(value) ** power for value, count in counts.items()) for power in range(3))
-    return total / rows, math.sqrt(rows * squares - total**2) / rows or 1.0
+def _scaling_of(training: DataFrame) -> Scaling:
+    """Mean and population standard deviation, from exact sums. A constant gets spread 1."""
+    moments = (f"array(sum(rows), sum(rows * {name}), sum(rows * {name} * {name}))" for name in NUMERIC_COLUMNS)
+    return {
+        name: (total / rows, math.sqrt(rows * squares - total**2) / rows or 1.0)
+        for name, (rows, total, squares) in zip(NUMERIC_COLUMNS, training.selectExpr(*moments).first(), strict=True)
+        if rows
+    }

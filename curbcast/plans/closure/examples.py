@@ -11,7 +11,7 @@ from curbcast.plans.closure.categories import Vocabulary, collapse, learn_vocabu
 from curbcast.plans.closure.encoding import PREDICTORS, Encoding
 from curbcast.plans.ingest.extracts import CLOSURE_KEYS
 from curbcast.session import in_parallel, materialize
-from curbcast.settings import LAST_TRAINING_YEAR
+from curbcast.settings import TEST_YEAR
 
 
 def split_summary(extract: DataFrame) -> DataFrame:
@@ -45,8 +45,7 @@ class ClassFactors(NamedTuple):
     slow: float | None
 
     @classmethod
-    def learn(cls, extract: DataFrame) -> "ClassFactors":
-        training = extract.where(F.col("year") <= LAST_TRAINING_YEAR)
+    def learn(cls, training: DataFrame) -> "ClassFactors":
         requests, *class_sizes = training.selectExpr("sum(n)", "sum(quick)", "sum(n - quick)").first()
         return cls(*(requests / (2 * size) if size else None for size in class_sizes))
 
@@ -54,10 +53,20 @@ class ClassFactors(NamedTuple):
     def has_both_classes(self) -> bool:
         return None not in self
 
+    def balanced_weight(self) -> Column:
+        """The weight of a row with `positive` slow and `negative` quick requests. Needs both classes."""
+        return F.col("positive") * self.slow + F.col("negative") * self.quick
 
-def weighted_examples(extract: DataFrame) -> DataFrame:
+    def training_examples(self, kinds: DataFrame) -> DataFrame:
+        """The training kinds with their balanced `weight`, and its slow share as `label`."""
+        weight = self.balanced_weight()
+        label = F.col("positive") * self.slow / weight
+        return kinds.where(in_split(TRAIN)).withColumns({"label": label, "weight": weight})
+
+
+def weighted_examples(extract: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
     """Each group as up to two rows, one per outcome, weighted by its requests and again to balance the classes."""
-    groups, _, factors = _collapsed_groups(extract)
+    groups, _, factors = _collapsed_groups(extract, test_year)
     outcomes = F.posexplode(F.array("quick", F.col("n") - F.col("quick"))).alias("target_slow", "sample_weight")
     factor = F.when(F.col("target_slow") == 1, factors.slow).otherwise(factors.quick).cast("double")
     return (
@@ -82,8 +91,8 @@ class RequestKinds:
     encoding: Encoding
 
     @classmethod
-    def of(cls, extract: DataFrame) -> "RequestKinds":
-        groups, vocabulary, factors = _collapsed_groups(extract)
+    def of(cls, extract: DataFrame, test_year: int = TEST_YEAR) -> "RequestKinds":
+        groups, vocabulary, factors = _collapsed_groups(extract, test_year)
         frame = materialize(
             groups.groupBy("split_name", *PREDICTORS).agg(
                 F.expr("double(sum(n - quick)) AS positive"),
@@ -93,17 +102,12 @@ class RequestKinds:
         )
         return cls(frame, vocabulary, factors, Encoding.learn(frame.where(in_split(TRAIN))))
 
-    def training_examples(self) -> DataFrame:
-        """The training kinds with their balanced `weight`, and its slow share as `label`. Needs both classes."""
-        slow, quick = F.col("positive") * self.factors.slow, F.col("negative") * self.factors.quick
-        training = self.frame.where(in_split(TRAIN))
-        return training.select(*PREDICTORS, (slow / (slow + quick)).alias("label"), (slow + quick).alias("weight"))
-
 
-def _collapsed_groups(extract: DataFrame) -> tuple[DataFrame, Vocabulary, ClassFactors]:
+def _collapsed_groups(extract: DataFrame, test_year: int) -> tuple[DataFrame, Vocabulary, ClassFactors]:
     """The extract with its `split_name` and rare categories pooled, and what was learned from the training years."""
-    extract = materialize(extract)
+    extract = materialize(extract.withColumn("split_name", split_of("year", test_year)).dropna(subset="split_name"))
+    training = extract.where(in_split(TRAIN))
     vocabulary, factors = in_parallel(
-        extract.sparkSession, [lambda: learn_vocabulary(extract), lambda: ClassFactors.learn(extract)]
+        extract.sparkSession, [lambda: learn_vocabulary(training, test_year), lambda: ClassFactors.learn(training)]
     )
-    return collapse(extract, vocabulary).withColumn("split_name", split_of("year")), vocabulary, factors
+    return collapse(extract, vocabulary), vocabulary, factors

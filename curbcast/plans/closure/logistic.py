@@ -1,6 +1,5 @@
 """The logistic model of slow closure, which carries everything needed to score a raw request."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,11 @@ from curbcast.functions.dates import VALIDATION, in_split
 from curbcast.functions.numeric import sigmoid, total_of
 from curbcast.functions.requests import CATEGORY_COLUMNS
 from curbcast.operators.classification import score_curve
-from curbcast.operators.glm import LOGISTIC, LinearModel, fit_linear_models
+from curbcast.operators.glm import LOGISTIC, fit_linear_models
+from curbcast.operators.lookup import Lookup
 from curbcast.operators.thresholds import best_thresholds
 from curbcast.plans.closure.categories import Vocabulary, collapse
-from curbcast.plans.closure.encoding import NUMERIC_COLUMNS, Encoding
+from curbcast.plans.closure.encoding import Scaling, level_feature_name, scaled, with_level_values
 from curbcast.plans.closure.examples import RequestKinds
 from curbcast.plans.ingest.extracts import with_submission_dates
 from curbcast.session import small_table
@@ -22,43 +22,49 @@ from curbcast.sources.published import PublishedTable, publish
 # The inverse of the ridge penalty, which also applies to the intercept.
 C_VALUE = 0.5
 
+EFFECT_COLUMNS = ("field", "level", "coefficient")
 STORED_MODEL_SCHEMA = (
-    "vocabulary map<string, array<string>>, levels map<string, array<string>>, "
-    "scaling map<string, struct<center: double, spread: double>>, intercept double, coefficients array<double>"
+    "vocabulary map<string, array<string>>, scaling map<string, struct<center: double, spread: double>>, "
+    "intercept double, slopes map<string, double>, objective double"
 )
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Fitted with balanced weights, so its probabilities rank requests but overstate how often they are slow."""
+    """Fitted with balanced weights, so its probabilities rank requests but overstate how often they are slow.
+
+    `slopes` are the coefficients of the numeric features, and `effects` has each `field` and `level` with its
+    `coefficient`. `objective` is half the sum of the squared coefficients plus C times the weighted log loss.
+    """
 
     vocabulary: Vocabulary
-    encoding: Encoding
-    linear: LinearModel
+    scaling: Scaling
+    intercept: float
+    slopes: dict[str, float]
+    objective: float
+    effects: Lookup
 
     @classmethod
     def fit(cls, kinds: RequestKinds) -> "RiskModel | None":
         """The model of the training years; None if they lack slow or quick requests."""
         if not kinds.factors.has_both_classes:
             return None
-        examples, feature_count = kinds.encoding.with_entries(kinds.training_examples()), len(kinds.encoding.features())
-        (linear,) = fit_linear_models(examples, feature_count, LOGISTIC, [1 / C_VALUE], penalise_intercept=True)
-        return cls(kinds.vocabulary, kinds.encoding, linear)
+        encoding, level_count = kinds.encoding, kinds.encoding.levels.rows
+        examples = encoding.with_entries(kinds.factors.training_examples(kinds.frame))
+        (fit,) = fit_linear_models(examples, encoding.feature_count, LOGISTIC, [1 / C_VALUE], penalise_intercept=True)
+        fitted = small_table(examples.sparkSession, enumerate(fit.coefficients), "position int, coefficient double")
+        effects = encoding.levels.derive(lambda rows: rows.join(fitted, "position").select(*EFFECT_COLUMNS))
+        slopes = dict(zip(encoding.scaling, fit.coefficients[level_count:], strict=True))
+        return cls(kinds.vocabulary, encoding.scaling, fit.intercept, slopes, C_VALUE * fit.objective, effects)
 
     def score(self, collapsed: DataFrame) -> DataFrame:
         """Adds the `score` of rows whose categories are already collapsed. It also works on streams.
 
-        A one-hot product is a lookup, so scoring takes four hash joins, no vectors and no shuffle. The encoding
-        has checked that the broadcast levels are few.
+        A one-hot product is a lookup, so scoring takes four joins and no vectors.
         """
-        coefficients = iter(self.linear.coefficients)
-        scored, terms = collapsed, [F.lit(self.linear.intercept)]
-        for name in CATEGORY_COLUMNS:
-            effects = [(level, next(coefficients)) for level in self.encoding.levels[name]]
-            lookup = small_table(collapsed.sparkSession, effects, f"{name} string, _{name}_effect double")
-            scored = scored.join(F.broadcast(lookup), name, "left")
-            terms.append(F.coalesce(f"_{name}_effect", F.lit(0.0)))
-        terms += [next(coefficients) * self.encoding.scaled(name) for name in NUMERIC_COLUMNS]
+        scored = with_level_values(collapsed, self.effects, "coefficient")
+        terms = [F.lit(self.intercept), *(F.coalesce(f"{name}_coefficient", F.lit(0.0)) for name in CATEGORY_COLUMNS)]
+        terms += [slope * scaled(name, self.scaling) for name, slope in sorted(self.slopes.items())]
         return scored.select(*collapsed.columns, sigmoid(total_of(terms)).alias("score"))
 
     def score_requests(self, requests: DataFrame) -> DataFrame:
@@ -73,25 +79,26 @@ class RiskModel:
 
     @staticmethod
     def stored_at(spark: SparkSession, path: str) -> PublishedTable:
-        return PublishedTable(spark, path, STORED_MODEL_SCHEMA, "json")
+        return PublishedTable(spark, f"{path}/parameters", STORED_MODEL_SCHEMA, "json")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        encoding, linear = self.encoding, self.linear
-        row = (self.vocabulary, encoding.levels, encoding.scaling, linear.intercept, linear.coefficients)
+        """The parameters go last, so a model that has them is complete."""
+        publish(self.effects.frame, f"{path}/effects", "parquet")
+        row = (self.vocabulary, self.scaling, self.intercept, self.slopes, self.objective)
         self.stored_at(spark, path).replace(small_table(spark, [row], STORED_MODEL_SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        row = cls.stored_at(spark, path).read().first()
-        return cls(row.vocabulary, Encoding(row.levels, row.scaling), LinearModel(row.intercept, row.coefficients))
+        effects = Lookup.of(PublishedTable.at(spark, f"{path}/effects").read())
+        return cls(*cls.stored_at(spark, path).read().first(), effects)
 
 
 def publish_coefficients(spark: SparkSession, model: RiskModel | None, output_dir: str) -> DataFrame:
     """Write every feature's coefficient and odds ratio, highest first. Without a model the table is empty."""
-    rows = []
+    table = small_table(spark, [], "feature string, coefficient_for_slow double")
     if model:
-        names = [name for name, *_ in model.encoding.features()]
-        pairs = [("intercept", model.linear.intercept), *zip(names, model.linear.coefficients, strict=True)]
-        rows = [(name, value, math.exp(value)) for name, value in pairs]
-    table = small_table(spark, rows, "feature string, coefficient_for_slow double, odds_ratio double")
+        numbers = [("intercept", model.intercept), *((f"num__{name}", slope) for name, slope in model.slopes.items())]
+        levels = model.effects.frame.select(level_feature_name(), "coefficient")
+        table = small_table(spark, numbers, table.schema).union(levels)
+    table = table.withColumn("odds_ratio", F.exp("coefficient_for_slow"))
     return publish(table.orderBy(F.desc("coefficient_for_slow"), "feature"), f"{output_dir}/closure_coefficients")

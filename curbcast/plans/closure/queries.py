@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from curbcast.functions.requests import CATEGORY_COLUMNS, requested_in_years
 from curbcast.plans.closure.calibration import calibration_table
 from curbcast.plans.closure.categories import category_drift, learn_vocabulary, top_categories
+from curbcast.plans.closure.contributions import field_contributions
 from curbcast.plans.closure.encoding import PREDICTORS, encoded_totals
 from curbcast.plans.closure.examples import RequestKinds, split_summary, weighted_examples
 from curbcast.plans.closure.logistic import RiskModel, publish_coefficients
 from curbcast.plans.closure.rates import publish_slow_rates
 from curbcast.plans.closure.study import run_closure_study
 from curbcast.plans.closure.tree import tree_scores
-from curbcast.plans.ingest.extracts import closure_groups, closure_outcomes
-from curbcast.plans.ingest.queries import closure_outcome_extract
+from curbcast.plans.ingest.extracts import CLOSURE, closure_groups, closure_outcomes
+from curbcast.plans.ingest.run import publish_extracts
 from curbcast.session import materialize, scratch_folder, small_table
 from curbcast.settings import TEST_WINDOW
 from curbcast.sources.tables import read_table
@@ -65,6 +66,11 @@ def closure_logistic_coefficients(spark: SparkSession, data_dir: str, output_dir
     return publish_coefficients(spark, model, output_dir or scratch_folder(spark))
 
 
+def closure_field_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the logistic model without each submitted field, to see how much of its skill rests on that field."""
+    return field_contributions(_kinds(spark, data_dir))
+
+
 def closure_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the decision tree of slow closure and score every kind of request."""
     return tree_scores(_kinds(spark, data_dir)).select(
@@ -109,4 +115,5 @@ def slow_rate_tables(spark: SparkSession, data_dir: str, output_dir: str | None
 def slow_closure_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the closure study from its extract: both models compared on the test year, with their tables."""
     output_dir = output_dir or scratch_folder(spark)
-    return run_closure_study(closure_outcome_extract(spark, data_dir, f"{output_dir}/extracts"), output_dir).metrics
+    publish_extracts(spark, data_dir, f"{output_dir}/extracts", [CLOSURE], keep_finished=False)
+    return run_closure_study(CLOSURE.read(spark, f"{output_dir}/extracts"), output_dir).metrics

@@ -16,10 +16,10 @@ MIN_REQUESTS = {"service_name": 600, "agency_responsible": 1500, "source": 1}
 LISTED_SERVICES = 10
 
 
-def slow_rates(extract: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def slow_rates(extract: DataFrame, vocabulary: Vocabulary, test_year: int = TEST_YEAR) -> DataFrame:
     """The slow share per service, agency and source, with ranks for the slowest and fastest reported services."""
-    test_year = collapse(extract.where(F.col("year") == TEST_YEAR), vocabulary)
-    rates = category_volumes(test_year, list(MIN_REQUESTS)).withColumns(
+    tested = collapse(extract.where(F.col("year") == test_year), vocabulary)
+    rates = category_volumes(tested, list(MIN_REQUESTS)).withColumns(
         {"slow_rate": F.col("slow") / F.col("n"), "reported": F.col("n") >= per_dimension(MIN_REQUESTS)}
     )
 
@@ -32,9 +32,11 @@ def slow_rates(extract: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rates.drop("year").withColumns(ranks)
 
 
-def publish_slow_rates(extract: DataFrame, vocabulary: Vocabulary, output_dir: str) -> DataFrame:
+def publish_slow_rates(
+    extract: DataFrame, vocabulary: Vocabulary, output_dir: str, test_year: int = TEST_YEAR
+) -> DataFrame:
     """Write one table per dimension with the reported rows, highest rate first. Returns all rows."""
-    rates = materialize(slow_rates(extract, vocabulary))
+    rates = materialize(slow_rates(extract, vocabulary, test_year))
 
     def publish_dimension(dimension: str) -> None:
         reported = rates.where((F.col("dimension") == dimension) & F.col("reported"))

@@ -15,6 +15,7 @@ from curbcast.plans.closure.logistic import RiskModel, publish_coefficients
 from curbcast.plans.closure.rates import publish_slow_rates
 from curbcast.plans.closure.tree import tree_scores
 from curbcast.session import in_parallel, materialize
+from curbcast.settings import SEED, TEST_YEAR
 
 
 @dataclass(frozen=True)
@@ -23,15 +24,17 @@ class ClosureStudy:
     slow_rates: DataFrame
 
 
-def run_closure_study(extract: DataFrame, output_dir: str) -> ClosureStudy:
+def run_closure_study(
+    extract: DataFrame, output_dir: str, seed: int = SEED, test_year: int = TEST_YEAR
+) -> ClosureStudy:
     """Compare the logistic model and the tree. Both learn from balanced weights but are judged on request counts."""
-    spark, kinds = extract.sparkSession, RequestKinds.of(extract)
+    spark, kinds = extract.sparkSession, RequestKinds.of(extract, test_year)
     model, by_tree, rates = in_parallel(
         spark,
         [
             lambda: RiskModel.fit(kinds),
-            lambda: tree_scores(kinds),
-            lambda: publish_slow_rates(extract, kinds.vocabulary, output_dir),
+            lambda: tree_scores(kinds, seed),
+            lambda: publish_slow_rates(extract, kinds.vocabulary, output_dir, test_year),
         ],
     )
     publish_coefficients(spark, model, output_dir)

@@ -8,14 +8,15 @@ from curbcast.operators.passes import laid_out
 from curbcast.operators.tree import score_by_depth
 from curbcast.operators.tuning import average_precisions, first_highest
 from curbcast.plans.closure.examples import RequestKinds
-from curbcast.session import materialize
+from curbcast.session import cached, materialize
+from curbcast.settings import SEED
 
 # The depth limits that are tried, and the least share of the training weight that a leaf must hold.
 DEPTH_LIMITS = (6, 10, 14)
 MIN_LEAF_WEIGHT_SHARE = 0.0004
 
 
-def tree_scores(kinds: RequestKinds) -> DataFrame:
+def tree_scores(kinds: RequestKinds, seed: int = SEED) -> DataFrame:
     """Every kind of request with its `leaf_id` and `score` under the `max_depth` of best validation average precision.
 
     There are no rows if training lacks a class.
@@ -23,14 +24,17 @@ def tree_scores(kinds: RequestKinds) -> DataFrame:
     if not kinds.factors.has_both_classes:
         unscored = {"leaf_id": F.lit(0).cast("bigint"), "score": F.lit(0.0), "max_depth": F.lit(0)}
         return kinds.frame.limit(0).withColumns(unscored)
-    training, encode = kinds.training_examples(), kinds.encoding.with_vectors
-    examples = laid_out(encode(training).select("features", "label", "weight"), training.count())
-    scored = score_by_depth(examples, encode(kinds.frame), DEPTH_LIMITS, MIN_LEAF_WEIGHT_SHARE)
-    scored = materialize(scored.drop("features"))
+    # No split can use a level that is lighter than a leaf, which bounds the features however many levels there are.
+    all_weight, training_rows = kinds.factors.training_examples(kinds.frame).agg(F.sum("weight"), F.count("*")).first()
+    can_split = kinds.factors.balanced_weight() >= MIN_LEAF_WEIGHT_SHARE * all_weight
+    with cached(kinds.encoding.with_vectors(kinds.frame, can_split)) as encoded:
+        training = kinds.factors.training_examples(encoded).select("features", "label", "weight")
+        scored = score_by_depth(laid_out(training, training_rows), encoded, DEPTH_LIMITS, MIN_LEAF_WEIGHT_SHARE, seed)
+        scored = materialize(scored.drop("features"))
     best = first_highest(average_precisions(scored.where(in_split(VALIDATION)), "scores"))
     return scored.select(
         *kinds.frame.columns,
-        F.col("leaves")[best].alias("leaf_id"),
+        F.col("leaves")[best].cast("bigint").alias("leaf_id"),
         F.col("scores")[best].alias("score"),
         F.lit(DEPTH_LIMITS[best]).alias("max_depth"),
     )

@@ -3,7 +3,9 @@ import pandas as pd
 import pytest
 
 from curbcast.functions.requests import CATEGORY_COLUMNS
-from curbcast.plans.closure import duckdb_sql, queries
+from curbcast.plans.closure import duckdb_sql, queries, tree
+from curbcast.plans.closure.examples import RequestKinds
+from curbcast.plans.ingest.queries import closure_outcome_extract
 from curbcast.streaming.queries import stream_closure_risk_scoring
 from tests import brute_force
 from tests.support import (
@@ -77,8 +79,8 @@ def test_request_risk(spark, data_dir, logistic, examples):
 
 
 @pytest.mark.parametrize("data_dir", ["town_dir"], indirect=True)
-def test_the_study_judges_on_request_counts_at_the_validated_threshold(spark, data_dir, logistic, examples):
-    study = to_pandas(queries.slow_closure_study(spark, data_dir)).set_index("model_name")
+def test_the_study_judges_its_own_input_on_request_counts(spark, data_dir, logistic, examples, used_output_dir):
+    study = to_pandas(queries.slow_closure_study(spark, data_dir, used_output_dir)).set_index("model_name")
     scored = examples.assign(score=logistic.probability(examples))[["target_slow", "score", "sample_weight"]]
     validation, test = (scored[examples.split_name == name].to_numpy().T for name in ("validation", "test"))
     (slow, score, weight), threshold = test, brute_force.best_threshold(*validation)
@@ -133,6 +135,51 @@ def test_tree_leaves_hold_enough_weight_and_predict_their_slow_share(spark, data
     assert brute_force.roc_auc(test.variable == "slow", test.index, test.value) > 0.6
 
 
+def test_the_tree_takes_the_depth_that_ranks_the_validation_year_best(spark, sample_dir, monkeypatch):
+    kinds, precisions = RequestKinds.of(closure_outcome_extract(spark, sample_dir)), {}
+    (chosen,) = to_pandas(tree.tree_scores(kinds)).max_depth.unique()
+    for depth in tree.DEPTH_LIMITS:
+        monkeypatch.setattr(tree, "DEPTH_LIMITS", (depth,))
+        scored = to_pandas(tree.tree_scores(kinds)).query("split_name == 'validation'")
+        tallies = scored.groupby("score")[["positive", "negative"]].sum().melt(ignore_index=False).query("value > 0")
+        precisions[depth] = brute_force.average_precision(tallies.variable == "positive", tallies.index, tallies.value)
+    assert len(set(precisions.values())) == 3
+    assert chosen == max(precisions, key=precisions.get)
+
+
+@pytest.mark.parametrize("data_dir", ["town_dir"], indirect=True)
+def test_the_service_carries_most_of_the_signal(spark, data_dir, logistic, examples):
+    fits = to_pandas(queries.closure_field_contributions(spark, data_dir)).set_index("left_out")
+    train, test = (examples[examples.split_name == name] for name in ("train", "test"))
+    losses = -np.log(np.abs(1 - train.target_slow - logistic.probability(train)))
+    objective = (logistic.coefficients**2).sum() / 2 + 0.5 * train.balanced_weight @ losses
+    precision = brute_force.average_precision(test.target_slow, logistic.probability(test), test.sample_weight)
+    assert fits.loc["none", ["train_objective", "pr_auc"]].tolist() == pytest.approx([objective, precision])
+    assert (len(logistic.scaling) - fits.features).to_dict() == {
+        "none": 0,
+        **dict.fromkeys(["month", "day_of_week"], 1),
+        **train[list(CATEGORY_COLUMNS)].nunique(),
+    }
+    assert (fits.train_objective.idxmin(), fits.pr_auc_drop.idxmax()) == ("none", "service_name")
+
+
+def test_five_thousand_location_types(spark, tmp_path):
+    rare = [request(n, "2022-05-02", "2022-05-03" if n % 4 else None, location_type=f"L{n}") for n in range(5000)]
+    common = [request(9000, "2022-05-02", location_type="Slow lane")] * 2000
+    data_dir = write_table(tmp_path, "service_requests", rare + common)
+    assert queries.closure_feature_encoding(spark, data_dir).count() == 5001 + 3 + 2
+
+    coefficients = to_pandas(queries.closure_logistic_coefficients(spark, data_dir)).set_index("feature").iloc[:, 0]
+    own = coefficients[[f"cat__location_type_L{n}" for n in range(5000)]]
+    shared = coefficients[~coefficients.index.str.contains("location_type")].sum()
+    slow = np.arange(5000) % 4 == 0
+    weights = 7000 / 2 / np.where(slow, 3250, 3750)
+    assert np.allclose(own + 0.5 * weights * (brute_force.sigmoid(shared + own) - slow), 0, atol=1e-6)
+
+    leaves = to_pandas(queries.closure_tree_scores(spark, data_dir)).groupby("probability").n.sum()
+    assert leaves.tolist() == [5000, 2000]
+
+
 @pytest.fixture
 def awkward_requests(tmp_path):
     """Ties at the vocabulary's cut, categories named like the pooled ones, and values first seen after training."""
@@ -168,3 +215,4 @@ def test_nothing_is_fitted_without_both_classes_in_training(spark, tmp_path, fir
     assert queries.closure_request_risk(spark, data_dir).isEmpty()
     assert queries.closure_risk_calibration(spark, data_dir).isEmpty()
     assert queries.slow_closure_study(spark, data_dir).isEmpty()
+    assert queries.closure_field_contributions(spark, data_dir).isEmpty()
