@@ -1,26 +1,30 @@
 """MLlib random forests over a grid of depth limits and leaf sizes.
 
 As in `operators.tree`, the trees are regression trees, also for classes, and only the deepest forest of each
-leaf size is grown. The other depth limits are read off its node table.
+leaf size is grown. MLlib finds the leaves of a row, and a join with the table of leaves gives their values under
+every depth limit.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbcast.operators.lookup import Lookup
 from curbcast.operators.passes import laid_out
-from curbcast.operators.tree import MIN_GAIN, link_nodes, saved_nodes
+from curbcast.operators.selection import side_by_side, stack
+from curbcast.operators.tree import MIN_GAIN, leaf_cuts, node_table, splits_within
 from curbcast.session import in_parallel
 from curbcast.settings import SEED
+from curbcast.sources.files import Folder
 
 # The deepest tree that MLlib can grow. It stands in for "no limit".
 FULL_DEPTH = 30
@@ -29,9 +33,6 @@ FULL_DEPTH = 30
 EXAMPLES_PER_TREE = 1 - 1 / math.e
 # Forests whose trees x features per split / leaf size exceed this are grown as several concurrent fits.
 EFFORT_PER_FIT = 600
-# MLlib builds forests in one process and they are broadcast for scoring, so their size is checked beforehand.
-MAX_NODES = 5_000_000
-ROWS_PER_DESCENT = 128
 
 
 class ForestSetting(NamedTuple):
@@ -51,55 +52,64 @@ class ForestGrid(NamedTuple):
     def deepest(self) -> int:
         return max(limit or FULL_DEPTH for limit in self.depth_limits)
 
-    def most_nodes(self, example_count: int) -> int:
-        """How many nodes the grown forests can have between them."""
-        leaves = (min(math.ceil(example_count / size), 2**self.deepest) for size in self.leaf_sizes)
-        return 2 * self.trees * sum(leaves)
+
+@dataclass(frozen=True, eq=False)
+class _Trees:
+    """The fitted models that together hold one forest's trees, their nodes, and the values of their leaves."""
+
+    models: list[RandomForestRegressionModel]
+    nodes: DataFrame
+    depth_limits: list[int | None]
+    leaves: Lookup
+
+    @classmethod
+    def of(
+        cls, spark: SparkSession, models: list[RandomForestRegressionModel], depth_limits: Sequence[int | None]
+    ) -> "_Trees":
+        firsts = accumulate((model.getNumTrees for model in models), initial=0)
+        tables = (partial(node_table, spark, model, first) for model, first in zip(models, firsts, strict=False))
+        nodes = stack(in_parallel(spark, tables))
+        cuts = leaf_cuts(nodes, [limit or FULL_DEPTH for limit in depth_limits])
+        return cls(models, nodes, list(depth_limits), Lookup.of(cuts.drop("leaves")))
+
+    def predict(self, rows: DataFrame, limits: dict[str, int | None]) -> DataFrame:
+        """The rows without their features, and a column of each name with the mean value under its depth limit."""
+        carried, names = rows.drop("features").columns, [f"leaves_{index}" for index in range(len(self.models))]
+        placed = rows.withColumn("features", array_to_vector("features"))
+        for model, name in zip(self.models, names, strict=True):
+            placed = model.transform(placed).withColumn(name, vector_to_array("leaves")).drop("leaves", "prediction")
+        by_tree = placed.select(*carried, F.posexplode(F.concat(*names).cast("array<int>")).alias("tree", "leaf"))
+        means = (F.avg(F.col("scores")[self.depth_limits.index(limit)]).alias(name) for name, limit in limits.items())
+        return self.leaves.join_to(by_tree, ["tree", "leaf"]).groupBy(*carried).agg(*means)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Grown trees, cut at the setting's depth. `nodes` holds all trees; children are row numbers in it."""
+    """Grown trees, cut at the setting's depth."""
 
     setting: ForestSetting
-    nodes: pd.DataFrame
-
-    @property
-    def _levels(self) -> int:
-        return min(self.setting.max_depth or FULL_DEPTH, self.nodes["depth"].max())
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """The mean of the trees' values for each row. A few rows at a time descend through all trees together."""
-        feature, threshold, value = (self.nodes[name].to_numpy() for name in ("feature", "threshold", "value"))
-        children = self.nodes[["left", "right"]].to_numpy().ravel()
-        roots, levels = np.flatnonzero(self.nodes["depth"] == 0), self._levels
-
-        def descend(rows: np.ndarray) -> np.ndarray:
-            at, row_starts = np.tile(roots[:, None], len(rows)), np.arange(len(rows)) * rows.shape[1]
-            for _ in range(levels):
-                goes_right = rows.take(row_starts + feature.take(at)) > threshold.take(at)
-                at = children.take(2 * at + goes_right)
-            return value.take(at).mean(axis=0)
+    trees: _Trees
 
-        chunks = np.array_split(features, math.ceil(len(features) / ROWS_PER_DESCENT))
-        return np.hstack([descend(rows) for rows in chunks])
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """The rows with a `prediction` in place of their `features`. Their other columns must tell them apart."""
+        return self.trees.predict(rows, {"prediction": self.setting.max_depth})
 
     def impurity_importances(self, feature_count: int) -> list[float]:
         """Each feature's share of a tree's impurity reduction, averaged over the trees that split."""
-        splits = self.nodes[(self.nodes["reduction"] > 0) & (self.nodes["depth"] < self._levels)]
-        shares = splits["reduction"] / splits.groupby("tree")["reduction"].transform("sum")
-        return (np.bincount(splits["feature"], shares, feature_count) / max(splits["tree"].nunique(), 1)).tolist()
+        splits = splits_within(self.trees.nodes, self.setting.max_depth or FULL_DEPTH)
+        share = F.col("reduction") / F.sum("reduction").over(Window.partitionBy("tree"))
+        sums = dict(splits.select("feature", share.alias("share")).groupBy("feature").sum("share").collect())
+        return [sums.get(feature, 0.0) / max(sum(sums.values()), 1) for feature in range(feature_count)]
 
+    def save(self, path: str) -> None:
+        for index, model in enumerate(self.trees.models):
+            model.save(f"{path}/{index:04d}")
 
-class _LeanModel(RandomForestRegressionModel):
-    # PySpark fills cached properties while listing a model's parameters. For this one that takes some seventy
-    # calls to the JVM per tree, which is longer than the fit.
-    trees = property(RandomForestRegressionModel.trees.func)
-
-
-class _LeanRegressor(RandomForestRegressor):
-    def _create_model(self, java_model) -> _LeanModel:
-        return _LeanModel(java_model)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, setting: ForestSetting) -> "Forest":
+        folder = Folder(spark, path)
+        models = [RandomForestRegressionModel.load(folder / name) for name in folder.children()]
+        return cls(setting, _Trees.of(spark, models, [setting.max_depth]))
 
 
 def grow_forests(examples: DataFrame, grid: ForestGrid, seed: int = SEED) -> list[Forest]:
@@ -111,14 +121,12 @@ def grow_forests(examples: DataFrame, grid: ForestGrid, seed: int = SEED) -> lis
     row_count, feature_count = examples.agg(F.count("*"), F.max(F.size("features"))).first()
     if row_count == 0:
         return []
-    if grid.most_nodes(row_count) > MAX_NODES:
-        raise ValueError(f"Forests of {row_count} examples could exceed {MAX_NODES} nodes; use larger leaves")
     examples = laid_out(examples.select("features", "label", "weight"), row_count)
     examples = examples.withColumn("features", array_to_vector("features"))
     features_per_split = round(math.sqrt(feature_count)) if grid.sample_features else feature_count
 
-    def grow(leaf_size: int, share: int, trees: int) -> pd.DataFrame:
-        learner = _LeanRegressor(
+    def grow(leaf_size: int, share: int, trees: int) -> RandomForestRegressionModel:
+        learner = RandomForestRegressor(
             numTrees=trees,
             maxDepth=grid.deepest,
             minInstancesPerNode=leaf_size,
@@ -127,44 +135,39 @@ def grow_forests(examples: DataFrame, grid: ForestGrid, seed: int = SEED) -> lis
             bootstrap=False,
             subsamplingRate=EXAMPLES_PER_TREE,
             weightCol="weight",
+            leafCol="leaves",
             cacheNodeIds=True,
             checkpointInterval=-1,
             seed=int(np.random.SeedSequence([seed, share]).generate_state(1)[0]),
         )
-        return saved_nodes(spark, learner.fit(examples))
+        return learner.fit(examples)
 
-    def grow_forest(leaf_size: int) -> pd.DataFrame:
+    def grow_forest(leaf_size: int) -> _Trees:
         fits = math.ceil(grid.trees * features_per_split / leaf_size / EFFORT_PER_FIT)
         shares = (partial(grow, leaf_size, share, len(range(share, grid.trees, fits))) for share in range(fits))
-        return link_nodes(in_parallel(spark, shares))
+        return _Trees.of(spark, in_parallel(spark, shares), grid.depth_limits)
 
     grown = in_parallel(spark, (partial(grow_forest, size) for size in grid.leaf_sizes))
     return [
-        Forest(ForestSetting(limit, size), nodes)
+        Forest(ForestSetting(limit, size), trees)
         for limit in grid.depth_limits
-        for size, nodes in zip(grid.leaf_sizes, grown, strict=True)
+        for size, trees in zip(grid.leaf_sizes, grown, strict=True)
     ]
 
 
-def forest_predictions(spark: SparkSession, forests: Sequence[Forest], features: Column | str) -> Column:
-    """The predictions of forests from `grow_forests`, as an array."""
-    if not forests:
-        return F.array().cast("array<double>")
-    shared = spark.sparkContext.broadcast([(tuple(forest.setting), forest.nodes) for forest in forests])
-
-    @F.pandas_udf("array<double>")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        local = [Forest(ForestSetting(*setting), nodes) for setting, nodes in shared.value]
-        for batch in batches:
-            rows = np.stack(batch)
-            yield pd.Series(list(np.column_stack([forest.predict(rows) for forest in local])))
-
-    return predict(features)
+def forest_predictions(forests: Sequence[Forest], rows: DataFrame) -> DataFrame:
+    """Like `Forest.predict`, with the array `predictions` of all forests. Those that share trees share the work."""
+    names, cuts = [f"prediction_{index}" for index in range(len(forests))], {}
+    for name, forest in zip(names, forests, strict=True):
+        cuts.setdefault(forest.trees, {})[name] = forest.setting.max_depth
+    carried, predicted = rows.drop("features").columns, [trees.predict(rows, limits) for trees, limits in cuts.items()]
+    together = side_by_side(predicted, carried) if predicted else rows
+    return together.select(*carried, F.array(*names).cast("array<double>").alias("predictions"))
 
 
-def forest_prediction(spark: SparkSession, forest: Forest | None, features: Column | str) -> Column:
-    """One forest's prediction; null without a forest."""
-    return F.get(forest_predictions(spark, [forest] if forest else [], features), 0)
+def forest_prediction(forest: Forest | None, rows: DataFrame) -> DataFrame:
+    """`Forest.predict`; without a forest there are no rows."""
+    return forest.predict(rows) if forest else rows.drop("features").limit(0).withColumn("prediction", F.lit(0.0))
 
 
 def setting_columns(forest: Forest | None) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.operators.selection import position_within
@@ -10,17 +10,18 @@ from curbcast.settings import SEED
 
 
 def permutation_importance(
-    days: DataFrame, day: str, predict: Callable[[Column], Column], repeats: int, seed: int = SEED
+    days: DataFrame, day: str, predict: Callable[[DataFrame], DataFrame], repeats: int, seed: int = SEED
 ) -> DataFrame:
     """Per feature `position`: the `base_mae`, and its mean growth `importance_mae` when that feature is shuffled.
 
     `days` has one row per day, with `features` and `label`. All shuffles are laid out as rows and scored in
     one job. Within a shuffle, the n-th day in date order takes its value from the n-th day in a random order.
+    `predict` gives rows a `prediction` from their `features`.
     """
-    shuffle = ["position", "repeat"]
+    shuffle, error = ["position", "repeat"], F.abs(F.col("label") - F.col("prediction"))
+    base_mae = F.lit(predict(days.select(day, "label", "features")).agg(F.avg(error)).first()[0]).cast("double")
     trials = (
-        days.withColumn("base_error", F.abs(F.col("label") - predict(F.col("features"))))
-        .select(day, "features", "label", "base_error", F.posexplode("features").alias("position", "value"))
+        days.select(day, "features", "label", F.posexplode("features").alias("position", "value"))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
         # The rows are few but costly to score, so they are spread wider than their size would suggest.
         .repartition(days.sparkSession.sparkContext.defaultParallelism, *shuffle)
@@ -29,10 +30,6 @@ def permutation_importance(
     random_order = position_within(shuffle, F.xxhash64(F.lit(seed), *shuffle, day), day)
     givers = trials.select(*shuffle, random_order.alias("slot"), "value")
     swapped = F.expr("transform(features, (own, index) -> IF(index = position, value, own))")
-    growth = F.abs(F.col("label") - predict(swapped)) - F.col("base_error")
-    return (
-        takers.join(givers, [*shuffle, "slot"])
-        .select("position", "base_error", growth.alias("growth"))
-        .groupBy("position")
-        .agg(F.avg("base_error").alias("base_mae"), F.avg("growth").alias("importance_mae"))
-    )
+    shuffled = takers.join(givers, [*shuffle, "slot"]).select(*shuffle, day, "label", swapped.alias("features"))
+    growth = (F.avg(error) - base_mae).alias("importance_mae")
+    return predict(shuffled).groupBy("position").agg(base_mae.alias("base_mae"), growth)

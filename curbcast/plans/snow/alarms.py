@@ -18,10 +18,11 @@ from curbcast.operators.forest import (
     grow_forests,
     setting_columns,
 )
-from curbcast.operators.glm import LOGISTIC, fit_linear_models
+from curbcast.operators.glm import LOGISTIC, LinearModel, fit_linear_models
 from curbcast.operators.tuning import average_precisions, first_highest
 from curbcast.plans.snow.daily import MODEL_FEATURES, WEATHER_FEATURES
 from curbcast.session import small_table
+from curbcast.settings import SEED
 
 # Each feature set is a leading stretch of the feature vector.
 FEATURE_SETS = {"all": MODEL_FEATURES, "weather_only": WEATHER_FEATURES}
@@ -41,31 +42,44 @@ class AlarmForest:
     scores: DataFrame
 
 
-def logistic_scores(days: DataFrame, feature_set: str) -> DataFrame:
-    """Every day's `probability` under every C, with the C of the highest validation average precision `chosen`."""
+@dataclass(frozen=True)
+class AlarmLogistic:
+    """The winning model, and every day's `probability` under every C, with that of the winner `chosen`."""
+
+    model: LinearModel | None
+    scores: DataFrame
+
+
+def search_alarm_logistic(days: DataFrame, feature_set: str) -> AlarmLogistic:
+    """Fit a logistic model for every C and choose by validation average precision."""
     features = _features_of(feature_set)
     penalties = [1 / c_value for c_value in LOGISTIC_C_VALUES]
     models = fit_linear_models(_balanced_examples(days, features), len(FEATURE_SETS[feature_set]), LOGISTIC, penalties)
     probabilities = F.array(*(sigmoid(model.predictor(features)) for model in models)).cast("array<double>")
-    best = _best_candidate(days, probabilities)
-    return days.select(*LABEL_COLUMNS, F.posexplode(probabilities).alias("candidate", "probability")).select(
+    best = _best_candidate(days.where(in_split(VALIDATION)).withColumn("predictions", probabilities))
+    scores = days.select(*LABEL_COLUMNS, F.posexplode(probabilities).alias("candidate", "probability")).select(
         F.lit(feature_set).alias("feature_set"),
         F.lit(list(LOGISTIC_C_VALUES))[F.col("candidate")].alias("c_value"),
         *LABEL_COLUMNS,
         "probability",
         (F.col("candidate") == best).alias("chosen"),
     )
+    return AlarmLogistic(models[best] if models else None, scores)
 
 
-def search_alarm_forest(days: DataFrame, feature_set: str, grid: ForestGrid = ALARM_FOREST_GRID) -> AlarmForest:
+def search_alarm_forest(
+    days: DataFrame, feature_set: str, grid: ForestGrid = ALARM_FOREST_GRID, seed: int = SEED
+) -> AlarmForest:
     """Grow a forest for every setting and choose by validation average precision."""
-    spark, features = days.sparkSession, _features_of(feature_set)
-    forests = grow_forests(_balanced_examples(days, features), grid)
-    winner = forests[_best_candidate(days, forest_predictions(spark, forests, features))] if forests else None
-    scores = days.where(F.lit(winner is not None)).select(
+    features = _features_of(feature_set)
+    forests = grow_forests(_balanced_examples(days, features), grid, seed)
+    rows = days.select(*LABEL_COLUMNS, features.alias("features"))
+    tried = forest_predictions(forests, rows.where(in_split(VALIDATION)))
+    winner = forests[_best_candidate(tried)] if forests else None
+    scores = forest_prediction(winner, rows).select(
         F.lit(feature_set).alias("feature_set"),
         *LABEL_COLUMNS,
-        forest_prediction(spark, winner, features).alias("probability"),
+        F.col("prediction").alias("probability"),
         *setting_columns(winner),
     )
     return AlarmForest(winner, scores)
@@ -101,9 +115,7 @@ def _balanced_examples(days: DataFrame, features: Column) -> DataFrame:
     )
 
 
-def _best_candidate(days: DataFrame, probabilities: Column) -> int:
-    """The position in an array of `probabilities` with the highest average precision on the validation days."""
-    outcomes = days.where(in_split(VALIDATION)).withColumns(
-        {"positive": F.col("high_demand"), "negative": 1 - F.col("high_demand"), "probabilities": probabilities}
-    )
-    return first_highest(average_precisions(outcomes, "probabilities"))
+def _best_candidate(days: DataFrame) -> int:
+    """The position in the days' array of `predictions` with the highest average precision."""
+    outcomes = days.withColumns({"positive": F.col("high_demand"), "negative": 1 - F.col("high_demand")})
+    return first_highest(average_precisions(outcomes, "predictions"))

@@ -21,6 +21,7 @@ from curbcast.operators.importance import permutation_importance
 from curbcast.operators.tuning import first_lowest, mean_absolute_errors
 from curbcast.plans.snow.daily import MODEL_FEATURES
 from curbcast.session import in_parallel, small_table
+from curbcast.settings import SEED
 
 # The settings that are tried.
 POISSON_ALPHAS = (0.001, 0.01, 0.1, 1.0)
@@ -92,22 +93,23 @@ class ForestSearch:
     forecast: DataFrame
 
 
-def search_demand_forest(days: DataFrame, grid: ForestGrid = DEMAND_FOREST_GRID) -> ForestSearch:
+def search_demand_forest(days: DataFrame, grid: ForestGrid = DEMAND_FOREST_GRID, seed: int = SEED) -> ForestSearch:
     """Grow a forest for every setting and choose by validation error."""
-    spark, forests = days.sparkSession, grow_forests(_examples(days.where(in_split(TRAIN))), grid)
-    tried = days.where(in_split(VALIDATION)).withColumn("predictions", forest_predictions(spark, forests, "features"))
+    forests = grow_forests(_examples(days.where(in_split(TRAIN))), grid, seed)
+    rows = days.select(*DAY_COLUMNS, "features")
+    tried = forest_predictions(forests, rows.where(in_split(VALIDATION)))
     winner = forests[first_lowest(mean_absolute_errors(tried, "request_count", "predictions"))] if forests else None
-    prediction = forest_prediction(spark, winner, "features").alias("prediction")
-    return ForestSearch(winner, days.select(*DAY_COLUMNS, prediction, *setting_columns(winner)))
+    return ForestSearch(winner, forest_prediction(winner, rows).select("*", *setting_columns(winner)))
 
 
-def forest_importances(days: DataFrame, forest: Forest | None) -> DataFrame:
+def forest_importances(days: DataFrame, forest: Forest | None, seed: int = SEED) -> DataFrame:
     """How much the forest's error on the test days grows when each feature is shuffled among them."""
     importances = permutation_importance(
         days.where(in_split(TEST)).withColumnRenamed("request_count", "label"),
         "weather_date",
-        partial(forest_prediction, days.sparkSession, forest),
+        partial(forest_prediction, forest),
         PERMUTATION_REPEATS,
+        seed,
     )
     feature = F.lit(list(MODEL_FEATURES))[F.col("position")]
     return importances.select(

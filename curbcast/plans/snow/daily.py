@@ -41,7 +41,13 @@ def with_request_counts(weather: DataFrame, counts: DataFrame, keys: Sequence[st
 
 
 def daily_features(weather: DataFrame, counts: DataFrame, keys: Sequence[str], lags_cross_gaps: bool) -> DataFrame:
-    """One row per series and `weather_date` whose measures and lags are all known, with its request count.
+    """The rows of `with_daily_features`, each with its request count."""
+    days = with_request_counts(weather.select(*keys, "weather_date", *MEASURES), counts, keys)
+    return with_daily_features(days, keys, lags_cross_gaps)
+
+
+def with_daily_features(days: DataFrame, keys: Sequence[str], lags_cross_gaps: bool) -> DataFrame:
+    """One row per series and `weather_date` whose measures and lags are all known, with what derives from them.
 
     Lags reach back over missing days only if `lags_cross_gaps`; otherwise the days just after a gap have no row.
     """
@@ -58,14 +64,13 @@ def daily_features(weather: DataFrame, counts: DataFrame, keys: Sequence[str], l
         f"{kind}_3day": F.expr(f"{kind}_sum_lag2 + {kind}_sum_lag1 + {kind}_sum")
         for kind in ("snowfall", "precipitation")
     }
-    days = with_request_counts(weather.select(*keys, day, *MEASURES), counts, keys).withColumns(derived)
-    return days.where("has_lags").drop("has_lags").withColumns(three_day_sums).dropna()
+    return days.withColumns(derived).where("has_lags").drop("has_lags").withColumns(three_day_sums).dropna()
 
 
-def city_daily_features(weather_daily: DataFrame, snow_counts: DataFrame) -> DataFrame:
+def city_daily_features(weather_daily: DataFrame, snow_counts: DataFrame, lags_cross_gaps: bool = True) -> DataFrame:
     """The daily table of the whole city: one series, of the centre's weather and all snow requests."""
     weather = weather_daily.withColumnRenamed("time", "weather_date")
-    return daily_features(weather, snow_counts, [], lags_cross_gaps=True)
+    return daily_features(weather, snow_counts, [], lags_cross_gaps)
 
 
 def monthly_totals(daily: DataFrame) -> DataFrame:

@@ -8,25 +8,25 @@ from curbcast.functions.numeric import whole_number_above
 from curbcast.operators.scaling import fit_scaler
 from curbcast.plans.snow.daily import MODEL_FEATURES
 from curbcast.session import materialize
+from curbcast.settings import TEST_YEAR
 
 # A day is in high demand if its count reaches this quantile of the training days.
 HIGH_DEMAND_QUANTILE = 0.95
 
 
-def season_days(daily: DataFrame) -> DataFrame:
+def season_days(daily: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
     """The snow-season rows of a daily table that fall into a split, with their `split_name`."""
-    return daily.where("snow_season").withColumn("split_name", split_of("year")).dropna(subset="split_name")
+    return daily.where("snow_season").withColumn("split_name", split_of("year", test_year)).dropna(subset="split_name")
 
 
 def feature_vector() -> Column:
     return F.array(*MODEL_FEATURES).cast("array<double>")
 
 
-def model_days(daily: DataFrame) -> DataFrame:
+def model_days(daily: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
     """Season days with their standardised `features` as an array; none if there are no training days."""
-    days = materialize(
-        season_days(daily).select("weather_date", "split_name", "request_count", feature_vector().alias("features"))
-    )
+    days = season_days(daily, test_year)
+    days = materialize(days.select("weather_date", "split_name", "request_count", feature_vector().alias("features")))
     scaler = fit_scaler(days.where(in_split(TRAIN)), "features")
     return days.withColumn("features", scaler.standardise("features")).where(F.lit(bool(scaler.centers)))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from curbcast.operators.selection import stack
 from curbcast.plans.ingest.extracts import CENTRE_WEATHER, SNOW_DAILY, snow_daily_counts
 from curbcast.plans.ingest.run import publish_extracts
+from curbcast.plans.ingest.weather import parse_answers, site_weather
 from curbcast.plans.snow import tables
-from curbcast.plans.snow.alarms import FEATURE_SETS, impurity_importances, logistic_scores, search_alarm_forest
+from curbcast.plans.snow.alarms import FEATURE_SETS, impurity_importances, search_alarm_forest, search_alarm_logistic
 from curbcast.plans.snow.counts import (
     DAY_COLUMNS,
     forest_importances,
@@ -20,7 +21,9 @@ from curbcast.plans.snow.counts import (
 from curbcast.plans.snow.daily import MODEL_FEATURES, city_daily_features, monthly_totals, weather_correlations
 from curbcast.plans.snow.days import demand_labels, model_days, season_days, with_demand_labels
 from curbcast.plans.snow.studies import run_alarm_study, run_count_study
+from curbcast.plans.snow.warnings import site_warnings, store_alarm_models
 from curbcast.session import in_parallel, materialize, scratch_folder
+from curbcast.sources.published import publish
 from curbcast.sources.tables import read_table
 
 
@@ -31,7 +34,7 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_through_extracts(spark: SparkSession, data_dir: str, extract_dir: str) -> DataFrame:
-    publish_extracts(spark, data_dir, extract_dir, [SNOW_DAILY, CENTRE_WEATHER])
+    publish_extracts(spark, data_dir, extract_dir, [SNOW_DAILY, CENTRE_WEATHER], keep_finished=False)
     weather, snow_counts = CENTRE_WEATHER.read(spark, extract_dir), SNOW_DAILY.read(spark, extract_dir)
     return materialize(city_daily_features(weather, snow_counts))
 
@@ -98,7 +101,8 @@ def high_demand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_demand_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score days for high demand with class-balanced logistic models, on all features and on weather alone."""
     days = _labelled_days(spark, data_dir)
-    return stack(in_parallel(spark, (partial(logistic_scores, days, name) for name in FEATURE_SETS)))
+    searches = in_parallel(spark, (partial(search_alarm_logistic, days, name) for name in FEATURE_SETS))
+    return stack(search.scores for search in searches)
 
 
 def high_demand_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +128,11 @@ def high_demand_study(spark: SparkSession, data_dir: str, output_dir: str | None
     """Run the alarm study from its extracts: four classifiers of high-demand days compared on the test year."""
     output_dir = output_dir or scratch_folder(spark)
     return run_alarm_study(_daily_through_extracts(spark, data_dir, f"{output_dir}/extracts"), output_dir).metrics
+
+
+def site_weather_warnings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the weather-only alarm models, then flag every site's days of likely high demand from its weather alone."""
+    output_dir = output_dir or scratch_folder(spark)
+    store_alarm_models(materialize(_daily(spark, data_dir)), f"{output_dir}/models")
+    weather = site_weather(parse_answers(read_table(spark, data_dir, "weather_responses")))
+    return publish(site_warnings(weather, f"{output_dir}/models"), f"{output_dir}/site_warnings", "parquet")

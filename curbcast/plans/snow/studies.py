@@ -12,11 +12,12 @@ from curbcast.operators.regression import ERROR_METRICS, error_metrics
 from curbcast.operators.selection import stack
 from curbcast.operators.thresholds import HOLDOUT_METRICS, evaluate_on_holdout
 from curbcast.plans.snow import tables
-from curbcast.plans.snow.alarms import FEATURE_SETS, impurity_importances, logistic_scores, search_alarm_forest
+from curbcast.plans.snow.alarms import FEATURE_SETS, impurity_importances, search_alarm_forest, search_alarm_logistic
 from curbcast.plans.snow.counts import forest_importances, search_demand_forest, search_poisson, seasonal_baseline
 from curbcast.plans.snow.daily import weather_correlations
 from curbcast.plans.snow.days import demand_threshold, model_days, with_demand_labels
 from curbcast.session import in_parallel, materialize
+from curbcast.settings import SEED, TEST_YEAR
 
 
 @dataclass(frozen=True)
@@ -32,20 +33,20 @@ class AlarmStudy:
     importances: DataFrame
 
 
-def run_count_study(daily: DataFrame, output_dir: str) -> CountStudy:
+def run_count_study(daily: DataFrame, output_dir: str, seed: int = SEED, test_year: int = TEST_YEAR) -> CountStudy:
     """Compare a seasonal baseline, a Poisson regression and a random forest at predicting the daily count."""
-    days = model_days(daily)
+    days = model_days(daily, test_year)
     forest, poisson, correlations, _ = in_parallel(
         daily.sparkSession,
         [
-            lambda: search_demand_forest(days),
+            lambda: search_demand_forest(days, seed=seed),
             lambda: search_poisson(days),
             lambda: tables.publish_weather_correlations(weather_correlations(daily), output_dir),
             lambda: tables.publish_daily_features(daily, output_dir),
         ],
     )
     tables.publish_poisson_effects(poisson.effects, output_dir)
-    importances = tables.publish_permutation_importances(forest_importances(days, forest.forest), output_dir)
+    importances = tables.publish_permutation_importances(forest_importances(days, forest.forest, seed), output_dir)
 
     forecasts = {
         "seasonal_baseline": seasonal_baseline(days),
@@ -63,14 +64,14 @@ def run_count_study(daily: DataFrame, output_dir: str) -> CountStudy:
     return CountStudy(materialize(metrics), importances, correlations)
 
 
-def run_alarm_study(daily: DataFrame, output_dir: str) -> AlarmStudy:
+def run_alarm_study(daily: DataFrame, output_dir: str, seed: int = SEED, test_year: int = TEST_YEAR) -> AlarmStudy:
     """Compare logistic and forest classifiers, with and without calendar features, at flagging high-demand days."""
-    spark, days = daily.sparkSession, with_demand_labels(model_days(daily))
+    spark, days = daily.sparkSession, with_demand_labels(model_days(daily, test_year))
     forests, logistics = in_parallel(
         spark,
         (
             partial(in_parallel, spark, [partial(search, days, feature_set) for feature_set in FEATURE_SETS])
-            for search in (search_alarm_forest, logistic_scores)
+            for search in (partial(search_alarm_forest, seed=seed), search_alarm_logistic)
         ),
     )
     importances = tables.publish_impurity_importances(impurity_importances(spark, forests[0].forest), output_dir)
@@ -79,7 +80,7 @@ def run_alarm_study(daily: DataFrame, output_dir: str) -> AlarmStudy:
         return scores.withColumn("model_name", F.concat_ws("_", F.lit(kind), F.nullif("feature_set", F.lit("all"))))
 
     chosen = [
-        *(named(candidates.where("chosen"), "logistic") for candidates in logistics),
+        *(named(search.scores.where("chosen"), "logistic") for search in logistics),
         *(named(search.scores, "random_forest") for search in forests),
     ]
     scores = materialize(stack(chosen))

@@ -8,7 +8,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from curbcast.operators import passes
-from curbcast.operators.forest import ForestGrid, forest_predictions, grow_forests
+from curbcast.operators.forest import Forest, ForestGrid, forest_predictions, grow_forests
 from curbcast.operators.glm import LOGISTIC, POISSON, fit_linear_models, poisson_errors_per_series
 from curbcast.operators.importance import permutation_importance
 from curbcast.operators.scaling import fit_scaler
@@ -102,28 +102,39 @@ def test_a_cut_tree_equals_one_grown_with_that_depth_limit(spark, features):
         assert brute_force.adjusted_rand_index(cut.leaves.str[position], grown.leaf) == 1
 
 
-def test_forests_that_could_outgrow_memory_are_refused(spark, features):
-    grid = ForestGrid(trees=10_000, depth_limits=(None,), leaf_sizes=(1,), sample_features=False)
-    with pytest.raises(ValueError, match="use larger leaves"):
-        grow_forests(examples(spark, features, features[:, 0]), grid)
+def predicted(forest, rows):
+    return to_pandas(forest.predict(rows)).sort_values("label").prediction.tolist()
 
 
-def test_a_cut_forest_equals_one_grown_with_that_depth_limit(spark, features):
+def test_a_cut_forest_equals_what_mllib_grows_with_that_depth_limit(spark, features, tmp_path):
     training = examples(spark, features, 5 * (features[:, 0] > 0) + features[:, 1] ** 2)
     grid = ForestGrid(trees=8, depth_limits=(3, None), leaf_sizes=(5,), sample_features=False)
-    cut, _ = grow_forests(training, grid)
-    (limited,) = grow_forests(training.orderBy(F.rand(1)), grid._replace(depth_limits=(3,)))
-    assert cut.nodes["depth"].max() > limited.nodes["depth"].max() == 3
-    assert cut.predict(features) == pytest.approx(limited.predict(features))
-    assert cut.impurity_importances(5) == pytest.approx(limited.impurity_importances(5))
+    cut, whole = grow_forests(training, grid)
+    (limited,) = grow_forests(training.orderBy(F.rand(1)), grid._replace(depth_limits=(3,)))[0].trees.models
+    expected = to_pandas(limited.transform(vectors(training)).select("label", "prediction")).sort_values("label")
+    assert predicted(cut, training) == pytest.approx(expected.prediction.tolist()) != predicted(whole, training)
+    assert cut.impurity_importances(5) == pytest.approx(limited.featureImportances.toArray())
+    cut.save(str(tmp_path))
+    assert predicted(Forest.load(spark, str(tmp_path), cut.setting), training) == predicted(cut, training)
+
+
+def test_a_forest_grown_in_several_fits_averages_all_their_trees(spark, features, monkeypatch):
+    monkeypatch.setattr("curbcast.operators.forest.EFFORT_PER_FIT", 3)
+    training = examples(spark, features, features[:, 0] * features[:, 1])
+    (forest,) = grow_forests(training, ForestGrid(7, depth_limits=(None,), leaf_sizes=(5,), sample_features=False))
+    rows, models = vectors(training).orderBy("label"), forest.trees.models
+    by_fit = [to_pandas(model.transform(rows).select("prediction")).prediction for model in models]
+    assert [model.getNumTrees for model in models] == [3, 2, 2]
+    assert predicted(forest, training) == pytest.approx(np.average(by_fit, axis=0, weights=[3, 2, 2]))
 
 
 def test_forests_predict_held_out_classes(spark, features):
     label = features[:, 0] > 0.8
     grid = ForestGrid(trees=20, depth_limits=(1, None), leaf_sizes=(3,), sample_features=True)
     forests = grow_forests(examples(spark, features[:300], label[:300], 1 + 3.0 * label[:300]), grid)
-    held_out = examples(spark, features[300:], label[300:])
-    scored = to_pandas(held_out.withColumn("p", forest_predictions(spark, forests, "features")[1]))
+    held_out = examples(spark, features[300:], label[300:]).withColumn("key", F.col("features")[2])
+    scored = to_pandas(forest_predictions(forests, held_out).withColumn("p", F.col("predictions")[1]))
+    assert len(scored) == 100
     assert scored.p.between(0, 1).all()
     assert brute_force.roc_auc(scored.label, scored.p) > 0.97
     importances = forests[1].impurity_importances(5)
@@ -132,12 +143,16 @@ def test_forests_predict_held_out_classes(spark, features):
 
 def test_permutation_importance(spark, features):
     days = examples(spark, features, features[:, 0]).withColumn("day", F.col("features")[2])
-    flawless = to_pandas(permutation_importance(days, "day", lambda vector: vector[0], repeats=40))
+
+    def first_feature_plus(offset):
+        return lambda rows: rows.withColumn("prediction", F.col("features")[0] + offset)
+
+    flawless = to_pandas(permutation_importance(days, "day", first_feature_plus(0), repeats=40))
     flawless = flawless.set_index("position").sort_index()
     mean_gap = np.abs(features[:, 0][:, None] - features[:, 0]).mean()
     assert flawless.importance_mae.tolist() == pytest.approx([mean_gap, 0, 0, 0, 0], rel=0.02)
     # An error that is linear in the feature stays the same only if every value is used exactly once.
-    biased = to_pandas(permutation_importance(days, "day", lambda vector: vector[0] + 100, repeats=3))
+    biased = to_pandas(permutation_importance(days, "day", first_feature_plus(100), repeats=3))
     assert biased.base_mae.tolist() == pytest.approx([100] * 5)
     assert biased.importance_mae.tolist() == pytest.approx([0] * 5, abs=1e-9)
 
