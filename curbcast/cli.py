@@ -13,7 +13,9 @@ from curbcast.plans.ingest.imports import import_extract
 from curbcast.plans.ingest.run import INGEST_EXTRACTS, STUDY_EXTRACTS, run_ingest
 from curbcast.plans.report.analysis import run_analysis
 from curbcast.plans.report.document import results_table
+from curbcast.plans.report.from_raw import run_from_raw
 from curbcast.session import build_session
+from curbcast.settings import SEED, TEST_YEAR
 from curbcast.sources.published import DamagedTableError, NoRowsError, PublishedTable, publish
 
 IMPORTABLE = {extract.name: extract for extract in STUDY_EXTRACTS}
@@ -28,8 +30,11 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    exact = not arguments.estimate_silhouettes
-    _show(run_analysis(spark, arguments.extracts, arguments.output, exact_silhouettes=exact).metrics)
+    _show(run_analysis(spark, arguments.extracts, arguments.output, arguments.seed, arguments.test_year).metrics)
+
+
+def _analyse_raw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _show(run_from_raw(spark, arguments.data, arguments.output, arguments.site, arguments.seed, arguments.test_year))
 
 
 def _results(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -85,13 +90,18 @@ def _parser() -> argparse.ArgumentParser:
     analyse = commands.add_parser("analyse", help="run the four studies from the extracts")
     analyse.add_argument("--extracts", required=True, help="folder that `ingest` wrote")
     analyse.add_argument("--output", required=True, help="folder to publish the results in")
-    analyse.add_argument(
-        "--estimate-silhouettes",
-        action="store_true",
-        help="for very many communities: estimate, and measure exactly only in a close call",
-    )
     analyse.set_defaults(action=_analyse)
 
+    raw = commands.add_parser("analyse-raw", help="run the four studies from raw requests and weather answers")
+    raw.add_argument("--data", required=True, help="folder of the input tables")
+    raw.add_argument("--output", required=True, help="folder to publish the extracts and results in")
+    raw.add_argument("--site", type=int, help="the site whose weather stands for the city's; by default the lowest")
+    raw.set_defaults(action=_analyse_raw)
+
+    for command in (analyse, raw):
+        command.add_argument("--seed", type=int, default=SEED, help="drives every random choice")
+        command.add_argument("--test-year", type=int, default=TEST_YEAR, help="the year that models are judged on")
+
     results = commands.add_parser("results", help="print the results document of the last analysis")
     results.add_argument("--output", required=True, help="folder that `analyse` wrote")
     results.set_defaults(action=_results)

@@ -29,6 +29,7 @@ from curbcast.plans.snow.daily import city_daily_features, monthly_totals
 from curbcast.plans.snow.studies import AlarmStudy, CountStudy, run_alarm_study, run_count_study
 from curbcast.plans.snow.tables import publish_monthly_totals
 from curbcast.session import in_parallel, materialize
+from curbcast.settings import SEED, TEST_YEAR
 
 MODEL_SETTINGS = ("alpha", "c_value", "max_depth", "min_samples_leaf")
 LEADING_FEATURES = 10
@@ -41,9 +42,17 @@ class Analysis(NamedTuple):
     document: DataFrame
 
 
-def run_analysis(spark: SparkSession, extract_dir: str, output_dir: str, exact_silhouettes: bool = True) -> Analysis:
+def run_analysis(
+    spark: SparkSession,
+    extract_dir: str,
+    output_dir: str,
+    seed: int = SEED,
+    test_year: int = TEST_YEAR,
+    lags_cross_gaps: bool = True,
+) -> Analysis:
     """Run the studies side by side and publish every table, replacing those of an earlier run.
 
+    Models are judged on `test_year`, tuned on the year before and trained on all earlier ones.
     A missing or damaged extract stops the run before anything is written. The results document comes last.
     """
     snow_counts, weather, closure, by_service = (
@@ -51,14 +60,14 @@ def run_analysis(spark: SparkSession, extract_dir: str, output_dir: str, exact_s
         for extract in (SNOW_DAILY, CENTRE_WEATHER, CLOSURE, COMMUNITY_BY_DIMENSION["service_name"])
     )
     community_counts = read_community_counts(spark, extract_dir)
-    daily = materialize(city_daily_features(weather, snow_counts))
+    daily = materialize(city_daily_features(weather, snow_counts, lags_cross_gaps))
     counts, alarms, closures, clusters, totals, _ = in_parallel(
         spark,
         [
-            lambda: run_count_study(daily, output_dir),
-            lambda: run_alarm_study(daily, output_dir),
-            lambda: run_closure_study(closure, output_dir),
-            lambda: run_cluster_study(community_counts, output_dir, exact_silhouettes),
+            lambda: run_count_study(daily, output_dir, seed, test_year),
+            lambda: run_alarm_study(daily, output_dir, seed, test_year),
+            lambda: run_closure_study(closure, output_dir, seed, test_year),
+            lambda: run_cluster_study(community_counts, output_dir, seed),
             lambda: materialize(data_totals(snow_counts, weather, closure, by_service)),
             lambda: publish_monthly_totals(monthly_totals(daily), output_dir),
         ],

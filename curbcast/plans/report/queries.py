@@ -6,14 +6,18 @@ from curbcast.plans.ingest.extracts import closure_groups, community_counts, sno
 from curbcast.plans.ingest.run import STUDY_EXTRACTS, publish_extracts
 from curbcast.plans.report.analysis import Analysis, run_analysis
 from curbcast.plans.report.document import document_fields
+from curbcast.plans.report.from_raw import run_from_raw
 from curbcast.plans.report.totals import data_totals
 from curbcast.session import scratch_folder
+from curbcast.settings import TEST_YEAR
 from curbcast.sources.tables import read_table
 
+REPLICATION_SEED = 7
+
 
 def _extract_and_analyse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Analysis:
     output_dir = output_dir or scratch_folder(spark)
-    publish_extracts(spark, data_dir, f"{output_dir}/extracts", STUDY_EXTRACTS)
+    publish_extracts(spark, data_dir, f"{output_dir}/extracts", STUDY_EXTRACTS, keep_finished=False)
     return run_analysis(spark, f"{output_dir}/extracts", output_dir)
 
 
@@ -27,6 +31,12 @@ def results_document(spark: SparkSession, data_dir: str, output_dir: str | None
     return document_fields(_extract_and_analyse(spark, data_dir, output_dir).document)
 
 
+def raw_to_results_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repeat the whole analysis from raw data with another weather site, another seed and the test year before."""
+    output_dir = output_dir or scratch_folder(spark)
+    return run_from_raw(spark, data_dir, output_dir, seed=REPLICATION_SEED, test_year=TEST_YEAR - 1)
+
+
 def dataset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the headline volumes behind the studies, to reconcile a run with its inputs."""
     requests = read_table(spark, data_dir, "service_requests")
