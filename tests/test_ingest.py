@@ -183,7 +183,8 @@ def test_merging_gives_the_same_table_for_any_batching(spark, change_feed, tmp_p
 def test_one_update_rewrites_only_the_parts_that_it_leaves_and_enters(spark, tmp_path):
     starting = [request(number, f"2024-{1 + number % 3:02d}-05") for number in range(90)]
     write_table(tmp_path, "service_requests", starting)
-    feed = write_table(tmp_path, "request_updates", [{"update_id": 1, **request(0, "2024-02-01", updated="2024-04-01")}])
+    correction = {"update_id": 1, **request(0, "2024-02-01", updated="2024-04-01")}
+    feed = write_table(tmp_path, "request_updates", [correction])
     table = open_request_table(spark, str(tmp_path / "stored"), read_table(spark, feed, "service_requests"), buckets=4)
     before = set(table.stored.locations())
     assert merge_updates(table, read_table(spark, feed, "request_updates")) == ["202401", "202402"]

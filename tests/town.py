@@ -28,7 +28,7 @@ def build_town(folder: Path) -> str:
     requests = _requests(random, weather)
     tables = {
         "weather_daily": weather,
-        "weather_responses": _weather_answers(weather),
+        "weather_responses": weather_answers(weather),
         "snow_services": pd.DataFrame({"service_name": SNOW_SERVICES}),
         "service_requests": pd.concat([requests, requests.iloc[[7] * 300]]),
         "request_updates": requests.tail(4000).assign(update_id=range(4000)).iloc[[*range(4000), 5, 5]],
@@ -55,7 +55,7 @@ def _weather(random: np.random.Generator) -> pd.DataFrame:
     return weather.drop([400, 401, 2600])
 
 
-def _weather_answers(weather: pd.DataFrame) -> pd.DataFrame:
+def weather_answers(weather: pd.DataFrame) -> pd.DataFrame:
     """Two sites share the town's weather. The later fetch for the first one was cut off."""
     daily = weather.astype({"time": str}).astype(object).where(weather.notna(), None)
     body = json.dumps({"daily": daily.to_dict("list")})
