@@ -25,7 +25,7 @@ CHARS_PER_POINT = 100
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # What a container's points are multiplied by if its tag, or else its name, announces the article.
 ARTICLE_TAG_FACTOR = 4
-ARTICLE_NAME_FACTOR = 2
+ARTICLE_NAME_FACTOR = 1.5
 # What the headline earns, and how many times the paragraphs beside it count.
 HEADLINE_POINTS = 10
 HEADLINE_FACTOR = 3
@@ -173,6 +173,7 @@ def _article_parts(
     while top.parent and block_counts[top.parent] == block_counts[top]:
         top = top.parent
     headlines = _headline_counts(tree, blocks)
+    may_have_twins = article is None and (top.tag == "section" or top.classes != "")
 
     def continues(sibling: Element) -> bool:
         if link_density[sibling] > MAX_LINK_DENSITY:
@@ -180,7 +181,7 @@ def _article_parts(
         if sibling.tag not in CONTAINER_TAGS:
             # Loose headings and paragraphs belong, unless the page itself has marked where its article ends.
             return article is None
-        is_twin = article is None and top.classes != "" and (sibling.tag, sibling.classes) == (top.tag, top.classes)
+        is_twin = may_have_twins and (sibling.tag, sibling.classes) == (top.tag, top.classes)
         return is_twin or own_points[sibling] >= enough or (sibling in headlines and top not in headlines)
 
     return {top, *(element for element in block_counts if element.parent is top.parent and continues(element))}

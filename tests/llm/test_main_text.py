@@ -25,6 +25,7 @@ LAYOUTS = {
     "unclosed": f"<head><title>T</title><script>a='</p>'</script><body class=nav>{BODY.replace('</p>', '<b><br>')}",
     "divisions": f"<div>{LINKS}</div><div class='has-sidebar'>{BODY.replace('p>', 'div>')}</div>",
     "sections": f"<article>{BODY.replace('<p>', '<section><p>').replace('</p>', '</section>')}</article><p>Imprint",
+    "wrapped": f"<div id=content><div>{BODY}</div><div><p>About us<p>Since 1999</div></div>",
     "breaks": f"<div>{LINKS}</div><div>{BODY.replace('<p>', '').replace('</p>', '<br> <br/>')}</div>",
 }
 
@@ -39,6 +40,10 @@ def test_siblings_that_continue_the_article_are_kept():
     assert main_text(page) == "\n\n".join(["Title", *PARAGRAPHS * 2])
 
 
+def test_a_short_section_belongs_with_a_long_one():
+    assert main_text(f"<section>{BODY}</section><section><p>End</section>") == "\n\n".join([*PARAGRAPHS, "End"])
+
+
 def test_the_headline_marks_the_article_when_names_say_nothing():
     others = f"<div class=b><p>{prose(4, 25)}<p>{prose(5, 25)}</div><div class=c><h3>Readers</h3>{CHATTER}</div>"
     article = f"<div class=a><h1>Title</h1>{BODY}<h2 id=related-work>End</h2></div>"
