@@ -13,7 +13,7 @@ from curbcast.llm.texts import text_pieces
 from curbcast.operators.lookup import lookup_join
 from curbcast.session import as_struct, working_name
 
-# So many times the wanted rows pass the first, parallel thinning of a sample, that too few is out of the question.
+# The first, parallel thinning of a sample lets so many more rows pass than are wanted that it cannot leave too few.
 SAMPLE_SURPLUS = 2
 SAMPLE_SURPLUS_ROWS = 100
 
@@ -87,12 +87,12 @@ def count_buckets(frame: DataFrame, text: str, buckets_of: Callable[[list[str]],
 def sample_per_label(frame: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:
     """For each label, the `max_rows` distinct values of `key` that hash lowest: `label`, `key` and a `rank` from 1.
 
-    Null labels and keys are left out. A filter first thins every label to about twice the wanted rows, so no
-    task ranks more than that. It goes by row counts: a label that is mostly repeats gets fewer keys.
+    Null labels and keys are left out. A filter first thins every label to about twice the wanted keys, so no
+    task ranks more than that.
     """
     pairs = frame.select(label, key).dropna()
     passing_rows = SAMPLE_SURPLUS * max_rows + SAMPLE_SURPLUS_ROWS
-    shares = pairs.groupBy(label).agg((passing_rows / F.count("*")).alias("share"))
+    shares = pairs.groupBy(label).agg((passing_rows / F.approx_count_distinct(key)).alias("share"))
     draw = unit_interval(F.xxhash64(key, F.lit("sample")))
     thinned = lookup_join(pairs, shares, [label]).where(draw < F.col("share")).select(label, key).distinct()
     ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy(label).orderBy(draw, key)))

@@ -52,3 +52,8 @@ def test_samples_are_bounded_per_label_whatever_the_layout(spark):
     first, second = (sorted(sample_per_label(each, "label", "id", 20).collect()) for each in (rows, rows.coalesce(1)))
     assert first == second
     assert np.unique([row.label for row in first], return_counts=True)[1].tolist() == [20, 3]
+
+
+def test_a_label_of_nothing_but_repeats_is_sampled_too(spark):
+    rows = spark.range(100_000).selectExpr("id % 10 AS label", "id % 10 AS key")
+    assert sample_per_label(rows, "label", "key", 2).count() == 10
