@@ -8,7 +8,13 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+TEXT_KEYS = {"documents": "doc_id", "pages": "page_id"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table of texts that is too small to give every core a split is dealt out, as each row takes much work."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name in TEXT_KEYS and table.rdd.getNumPartitions() < cores:
+        return table.repartition(cores, TEXT_KEYS[name])
+    return table
