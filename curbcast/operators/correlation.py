@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbcast.operators.lookup import salted_join
 from curbcast.operators.running import running_totals, window_totals
 from curbcast.session import materialize
 
@@ -66,7 +67,7 @@ def spearman(frame: DataFrame, keys: Sequence[str], coarse: str, fine: str) -> D
     pairs = materialize(frame.groupBy(*keys, coarse, fine).agg(F.count("*").alias("rows")))
     fine_values = pairs.groupBy(*keys, fine).agg(F.sum("rows").alias("rows"))
     fine_ranks = running_totals(fine_values, keys, fine, ["rows"]).select(*keys, fine, rank.alias("other_rank"))
-    coarse_values = _sums_per_value(pairs.join(fine_ranks, [*keys, fine]), keys, coarse)
+    coarse_values = _sums_per_value(salted_join(pairs, fine_ranks, [*keys, fine]), keys, coarse)
     return (
         running_totals(coarse_values, keys, coarse, ["rows"])
         .withColumn("rank", rank)

@@ -21,6 +21,8 @@ from curbcast.sources.tables import MEASURE_FIELDS, SCHEMAS
 CLOSURE_KEYS = ("year", "month", "day_of_week", *CATEGORY_COLUMNS)
 COMMUNITY_KEYS = ("year", "comm_code", "comm_name")
 
+MAX_FILTERED_SERVICES = 1000
+
 KEPT, WRITTEN = "kept", "written"
 
 
@@ -62,16 +64,17 @@ CENTRE_WEATHER = Extract("weather_daily", SCHEMAS["weather_daily"])
 
 def snow_daily_counts(requests: DataFrame, snow_services: DataFrame, *extra_keys: str) -> DataFrame:
     """Snow and ice requests of any status per day and service, within the analysis window."""
-    # Catalyst moves the join below the aggregate while the service list is small enough to broadcast.
-    # Otherwise it stays above, where a dominant service has already shrunk to one row per group.
-    return (
+    counts = (
         requests.where(requested_within(ANALYSIS_WINDOW))
-        .withColumn("request_day", day_of("requested_date"))
-        .groupBy("request_day", "service_name", *extra_keys)
+        .groupBy(day_of("requested_date").alias("request_day"), "service_name", *extra_keys)
         .agg(F.count("*").alias("request_count"))
-        .join(snow_services, "service_name", "left_semi")
-        .select("request_day", "service_name", *extra_keys, "request_count")
     )
+    # A short list becomes a filter that reaches the scan. A long one is joined to the counts, where a dominant
+    # service has already shrunk to one row per group.
+    names = [name for (name,) in snow_services.select("service_name").take(MAX_FILTERED_SERVICES + 1)]
+    if len(names) <= MAX_FILTERED_SERVICES:
+        return counts.where(F.col("service_name").isin(names))
+    return counts.join(snow_services, "service_name", "left_semi").select(counts.columns)
 
 
 def with_submission_dates(requests: DataFrame) -> DataFrame:

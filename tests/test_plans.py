@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast.operators import running
+from curbcast.operators.lookup import salted_join
 from curbcast.operators.passes import apply_to_blocks, hashed_block
 from curbcast.operators.running import running_totals
 from curbcast.operators.selection import newest, top_rows
 from curbcast.plans.breakdowns import queries as breakdowns
 from curbcast.plans.ingest.extracts import closure_groups, community_counts, snow_daily_counts
 from curbcast.sources.tables import read_table
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -36,12 +38,29 @@ def test_extracts_push_their_filters_and_read_only_their_columns(spark, tiny_dat
     snow = plan_of(snow_daily_counts(requests, read_table(spark, tiny_data_dir, "snow_services")), "formatted")
     assert scanned_columns(snow) == {"requested_date", "service_name"}
     assert "GreaterThanOrEqual(requested_date" in snow
+    assert re.search(r"PushedFilters: .*In\(service_name", snow)
 
     closure = plan_of(closure_groups(requests), "formatted")
     assert scanned_columns(closure).isdisjoint({"request_id", "updated_date", "comm_code", "comm_name"})
     assert "Not(StringStartsWith(status_description" in closure
 
 
+def test_a_long_service_list_is_joined_with_the_same_result(spark, tiny_data_dir, requests, monkeypatch):
+    services = read_table(spark, tiny_data_dir, "snow_services")
+    filtered = snow_daily_counts(requests, services)
+    monkeypatch.setattr("curbcast.plans.ingest.extracts.MAX_FILTERED_SERVICES", 3)
+    assert_same_rows(snow_daily_counts(requests, services), filtered)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, many_partitions):
+    rows = spark.range(8000).withColumn("key", F.expr("CASE WHEN id > 9 THEN 0 WHEN id > 0 THEN id END"))
+    lookup = spark.range(5).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, lookup, ["key"], "left")
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("value"))
+    assert max(count for _, count in tasks.collect()) < 8000 / 3
+
+
 def test_hot_keys_shrink_before_the_only_shuffle(requests, plan_of):
     for frame in (
         closure_groups(requests),
