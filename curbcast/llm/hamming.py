@@ -4,12 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from curbcast.llm.texts import run_bounds
-
 BLOCKS = 4
-BLOCK_VALUES = 2**16
-# Read as one number, four bytes of which the n-th has only its n-th bit set.
-_OWN_BLOCK_BITS = np.array([1, 2, 4, 8], np.uint8).view(np.uint32)[0]
+BLOCK_BITS = 16
+BLOCK_VALUES = 2**BLOCK_BITS
 
 
 def window_fingerprints(hashes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
@@ -46,34 +43,34 @@ class HammingIndex:
     """Multi-index hashing (Norouzi et al., 2012) of 64-bit fingerprints, cut into four blocks of 16 bits.
 
     Two fingerprints within the radius differ by at most a quarter of it in one of their blocks. Every block is
-    filed under all values that close to it, so four exact lookups find every neighbour of a probe.
+    filed under all values that close to it, so four exact lookups find every neighbour of a probe. Each block
+    also knows how far any value is from its nearest one. If those four distances add up to more than the radius,
+    as they nearly always do, the lookups cannot succeed.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(BLOCK_VALUES)) <= radius // BLOCKS)
-        values = fingerprints.view(np.uint16).reshape(-1, BLOCKS, 1) ^ flips
-        keys = (values * BLOCKS + np.arange(BLOCKS)[:, None]).ravel().astype(np.int32)
-        order = np.argsort(keys, kind="stable")
-        self._entries = (order // (BLOCKS * len(flips))).astype(np.int32)
-        self._bounds = run_bounds(keys[order]).astype(np.int32)
-        self._keys = keys[order][self._bounds[:-1]]
-        # For each value, one bit for each block that has something filed under it. Most lookups end here.
-        self._filed = np.bincount(self._keys // BLOCKS, 1 << self._keys % BLOCKS, BLOCK_VALUES).astype(np.uint8)
+        self._nearest = np.full((BLOCKS, BLOCK_VALUES), BLOCK_BITS, np.uint8)
+        keys = []
+        for blocks in fingerprints.view(np.uint16).reshape(-1, BLOCKS, 1):
+            distances = np.bitwise_count(blocks ^ np.arange(BLOCK_VALUES, dtype=np.uint16))
+            np.minimum(self._nearest, distances, out=self._nearest)
+            keys.append(np.flatnonzero(distances <= radius // BLOCKS).astype(np.int32))
+        self._keys = np.sort(keys, axis=None)
+        self._entries = (np.argsort(keys, axis=None) // len(keys[0])).astype(np.min_scalar_type(len(keys)))
 
     def search(self, probes: np.ndarray) -> set[tuple[int, int]]:
         """The positions of all pairs of a probe and an indexed fingerprint within the radius."""
-        values = probes.view(np.uint16)
-        filed = self._filed.take(values, mode="wrap").view(np.uint32) & _OWN_BLOCK_BITS
-        hits = np.flatnonzero(filed.view(np.uint8) != 0)
+        blocks = probes.view(np.uint16).reshape(-1, BLOCKS)
+        # Every value is in range; wrapping merely spares NumPy the check.
+        at_least = sum(self._nearest[block].take(blocks[:, block], mode="wrap") for block in range(BLOCKS))
+        hopeful = np.flatnonzero(at_least <= self._radius)
 
-        list_of_key = np.empty(BLOCKS * BLOCK_VALUES, np.int32)
-        list_of_key[self._keys] = np.arange(len(self._keys))
-        lists = list_of_key.take(values.take(hits).astype(np.int64) * BLOCKS + (hits & (BLOCKS - 1)))
-        starts, ends = self._bounds.take(lists), self._bounds[1:].take(lists)
-        lengths = ends - starts
-        probe = np.repeat(hits // BLOCKS, lengths)
-        entry = self._entries.take(np.arange(len(probe)) + np.repeat(ends - np.cumsum(lengths), lengths))
+        keys = (blocks[hopeful] + BLOCK_VALUES * np.arange(BLOCKS, dtype=np.int32)).ravel()
+        ends = self._keys.searchsorted(keys, "right")
+        lengths = ends - self._keys.searchsorted(keys)
+        probe = hopeful.repeat(BLOCKS).repeat(lengths)
+        entry = self._entries[np.arange(len(probe)) + (ends - lengths.cumsum()).repeat(lengths)]
 
-        close = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(entry)) <= self._radius
+        close = np.bitwise_count(probes[probe] ^ self._fingerprints[entry]) <= self._radius
         return set(zip(probe[close].tolist(), entry[close].tolist(), strict=True))
