@@ -4,10 +4,11 @@ At every word of a document, a window of every item's size gets a SimHash finger
 all items of that size within a Hamming radius, and the exact weighted similarity of the shingles decides.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -22,7 +23,9 @@ from curbcast.operators.passes import block_count, hashed_block
 from curbcast.session import materialize, working_name
 
 ITEMS_PER_PASS = 2000
-SHINGLES_PER_PASS = 200_000
+SHINGLES_PER_PASS = 100_000
+# Each size has its own index, which is worth bringing into the cache only for this much text at a time.
+SEARCHED_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ def find_leaks(
     for number in range(passes):
         search = _Search(items.where(hashed_block(passes, "item_id", "shingles") == number).collect(), rule)
         # Storing the earlier passes keeps a task from holding several portions at once.
-        searched = with_text_columns(materialize(searched) if number else searched, text, search, f"{found} {leaks}")
+        stored = materialize(searched) if number else searched
+        searched = with_text_columns(stored, text, search, f"{found} {leaks}", SEARCHED_BYTES)
         searched = searched.withColumn("leaks", F.sort_array(F.concat("leaks", found))).drop(found)
     return searched
 
@@ -149,7 +153,7 @@ class _Search:
         if set(ours).isdisjoint(theirs):
             return 0.0
         common = self._mass((Counter(ours) & Counter(theirs)).elements())
-        return common / self._mass((Counter(ours) | Counter(theirs)).elements())
+        return common / (self._mass(ours) + self._mass(theirs) - common)
 
     def _mass(self, shingles: Iterable[int]) -> float:
-        return sum(self._weights.get(shingle, 1.0) for shingle in shingles)
+        return math.fsum(map(self._weights.get, shingles, repeat(1.0)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from curbcast.llm.texts import text_pieces
+from curbcast.llm.texts import PIECE_BYTES, text_pieces
 from curbcast.operators.lookup import lookup_join
 from curbcast.session import as_struct, working_name
 
@@ -37,7 +37,11 @@ def unpacked(frame: DataFrame) -> DataFrame:
 
 
 def with_text_columns(
-    frame: DataFrame, text: str, function: Callable[[list[str]], Iterable[tuple]], schema: str
+    frame: DataFrame,
+    text: str,
+    function: Callable[[list[str]], Iterable[tuple]],
+    schema: str,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Adds the columns of the schema. `function` gets a short run of texts and gives one tuple for each.
 
@@ -48,7 +52,7 @@ def with_text_columns(
 
     @F.arrow_udf(struct)
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([row for piece in text_pieces(texts) for row in function(piece)], arrow_type)
+        return pa.array([row for piece in text_pieces(texts, piece_bytes) for row in function(piece)], arrow_type)
 
     result = working_name("result")
     # Without the mark, Catalyst would copy the call into a later filter and so run it twice.

@@ -62,14 +62,14 @@ class HammingIndex:
     def search(self, probes: np.ndarray) -> set[tuple[int, int]]:
         """The positions of all pairs of a probe and an indexed fingerprint within the radius."""
         blocks = probes.view(np.uint16).reshape(-1, BLOCKS)
-        # Every value is in range; wrapping merely spares NumPy the check.
-        at_least = sum(self._nearest[block].take(blocks[:, block], mode="wrap") for block in range(BLOCKS))
+        at_least = sum(self._nearest[block].take(blocks[:, block]) for block in range(BLOCKS))
         hopeful = np.flatnonzero(at_least <= self._radius)
 
         keys = (blocks[hopeful] + BLOCK_VALUES * np.arange(BLOCKS, dtype=np.int32)).ravel()
-        ends = self._keys.searchsorted(keys, "right")
-        lengths = ends - self._keys.searchsorted(keys)
-        probe = hopeful.repeat(BLOCKS).repeat(lengths)
+        filed = np.flatnonzero(self._nearest.take(keys) <= self._radius // BLOCKS)
+        ends = self._keys.searchsorted(keys[filed], "right")
+        lengths = ends - self._keys.searchsorted(keys[filed])
+        probe = hopeful[filed // BLOCKS].repeat(lengths)
         entry = self._entries[np.arange(len(probe)) + (ends - lengths.cumsum()).repeat(lengths)]
 
         close = np.bitwise_count(probes[probe] ^ self._fingerprints[entry]) <= self._radius

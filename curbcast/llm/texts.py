@@ -15,11 +15,11 @@ ROW_OVERHEAD_BYTES = 64
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-def text_pieces(texts: pa.Array) -> Iterator[list[str]]:
+def text_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[list[str]]:
     """Cuts a batch into short runs of whole texts. Null becomes empty, and a byte that is not UTF-8 becomes U+FFFD."""
     encoded = texts.cast(pa.large_binary()).fill_null(b"")
     sizes = pc.binary_length(encoded).to_numpy() + ROW_OVERHEAD_BYTES
-    for first, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // PIECE_BYTES)):
+    for first, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // piece_bytes)):
         yield [data.decode(errors="replace") for data in encoded[first:end].to_pylist()]
 
 
