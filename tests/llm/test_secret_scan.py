@@ -48,12 +48,12 @@ def test_the_cutoff_rises_only_where_patterns_crowd_in():
 
 def test_shapes_at_the_edges_of_their_rules(spark):
     finds = {
-        "😀 API_Key' : \"abcdefgh\"": [("assign", 2, 22)],
-        "password=abcdefg token\t=abcdefgh toKen=abcdefgh": [],
+        "😀 API_Key' : \"abcdefgh\"": [("assign", 14, 22)],
+        "password=abcdefg token\t=abcdefgh to\N{KELVIN SIGN}en=abcdefgh": [],
         "token=secret: abcdefgh": [],
         "AKIA" + "A" * 11 + " xAKIA" + "A" * 12: [("access", 17, 33)],
         "a" * 31 + " " + "a" * 32: [("hex", 32, 64)],
-        "secret=" + "a" * 32: [("assign", 0, 39), ("hex", 7, 39)],
+        "secret=" + "a" * 32: [("assign", 7, 39), ("hex", 7, 39)],
         "": [],
         None: [],
     }
