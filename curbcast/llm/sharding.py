@@ -20,8 +20,6 @@ from curbcast.sources.files import Folder
 SHARDS = 24
 SLOTS = 4096
 RECORD_OVERHEAD_BYTES = 8
-# Equal texts share a slot, unless they have more than this part of one shard's bytes or rows.
-MAX_GROUP_SHARE_OF_SHARD = 0.5
 NUMBERING_RUNS = 2**14
 
 
@@ -32,7 +30,11 @@ def record_size(text: str = "text") -> Column:
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map. `split_texts` are the hashes of the texts whose many copies are spread by key."""
+    """One version of the map.
+
+    Equal texts share a slot. `split_texts` are the hashes of those whose copies would overfill a shard and are
+    therefore spread over the slots by key.
+    """
 
     version: int
     shards: int
@@ -52,14 +54,14 @@ class SlotMap:
     ) -> "SlotMap":
         """The next version, for the records as they are now. A slot stays where it is while its shard has room.
 
-        The records are read once. What is collected is one total for each slot and at most four texts' hashes
+        The records are read once. What is collected is one total for each slot and at most one text's hash
         for each shard.
         """
         shards, slots = self.shards if shards is None else shards, len(self.shard_of_slot)
         if not 0 < shards <= slots:
             raise ValueError(f"There must be from 1 to {slots} shards")
         hashed = materialize(records.select(*_hashes(key, text), record_size(text)).toDF("text", "record", "bytes"))
-        split_texts = _heavy_texts(hashed, MAX_GROUP_SHARE_OF_SHARD / shards)
+        split_texts = _heavy_texts(hashed, shards)
         slot = _slot(F.col("text"), F.col("record"), split_texts, slots)
         totals = dict(hashed.groupBy(slot).sum("bytes").collect())
         slot_bytes = [totals.get(number, 0) for number in range(slots)]
@@ -80,6 +82,16 @@ class SlotMap:
             .drop(slot, shard)
         )
 
+    def write(self, records: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> None:
+        """Writes the records as Parquet, in a new folder for each slot. Editing the map then moves no file."""
+        slotted = self.assign(records, key, text).drop("shard")
+        slotted.hint("rebalance", "virtual_slot").write.partitionBy("virtual_slot").parquet(path)
+
+    def shard(self, written: DataFrame, number: int) -> DataFrame:
+        """One shard of a table that any version of the map has written. Only its slots' folders are read."""
+        slots = [slot for slot, shard in enumerate(self.shard_of_slot) if shard == number]
+        return written.where(F.col("virtual_slot").isin(slots))
+
     def moves_since(self, earlier: "SlotMap") -> list[tuple[int, int, int]]:
         """Each slot that has changed its shard, with the old and the new one."""
         places = enumerate(zip(earlier.shard_of_slot, self.shard_of_slot, strict=True))
@@ -141,11 +153,10 @@ def _slot(text_hash: Column, record_hash: Column, split_texts: list[int], slots:
     return F.pmod(F.when(text_hash.isin(split_texts), record_hash).otherwise(text_hash), F.lit(slots)).cast("int")
 
 
-def _heavy_texts(hashed: DataFrame, max_share: float) -> list[int]:
-    totals = F.sum("bytes").alias("bytes"), F.count("*").alias("rows")
-    all_bytes, all_rows = hashed.select(*totals).first()
-    heavy = (F.col("bytes") > max_share * (all_bytes or 0)) | (F.col("rows") > max_share * all_rows)
-    return sorted(row.text for row in hashed.groupBy("text").agg(*totals).where(heavy & (F.col("rows") > 1)).collect())
+def _heavy_texts(hashed: DataFrame, shards: int) -> list[int]:
+    share = (hashed.select(F.sum("bytes")).first()[0] or 0) / shards
+    groups = hashed.groupBy("text").agg(F.sum("bytes").alias("bytes"))
+    return sorted(row.text for row in groups.where(F.col("bytes") > share).collect())
 
 
 def _place_slots(slot_bytes: list[int], shards: int, previous: list[int]) -> list[int]:

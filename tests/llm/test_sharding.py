@@ -32,7 +32,7 @@ def test_bytes_are_even_and_only_heavy_groups_are_parted(corpus, planned):
     shards_of = defaultdict(set)
     for text, shard in planned.assign(corpus).select("text", "shard").collect():
         shards_of[text].add(shard)
-    assert {text for text, shards in shards_of.items() if len(shards) > 1} == {"hot " * 20, None}
+    assert {text for text, shards in shards_of.items() if len(shards) > 1} == {"hot " * 20}
 
 
 @pytest.mark.parametrize(("shards", "moved_share"), [(7, 1 / 7), (5, 1 / 6), (6, 0)])
@@ -43,6 +43,14 @@ def test_rebalancing_moves_hardly_more_than_it_must(corpus, planned, shards, mov
     assert sum(edited.slot_bytes[slot] for slot, *_ in moves) / total == pytest.approx(moved_share, abs=0.01)
 
 
+def test_written_slots_serve_the_shards_of_a_later_version(spark, corpus, tmp_path):
+    first = SlotMap.plan(corpus, 2, slots=16)
+    first.write(corpus, str(tmp_path / "slots"))
+    edited, written = first.rebalanced(corpus.where("doc_id < 700"), 3), spark.read.parquet(str(tmp_path / "slots"))
+    found = [(key, shard) for shard in range(3) for (key,) in edited.shard(written, shard).select("doc_id").collect()]
+    assert sorted(found) == list(enumerate(in_order(edited.assign(corpus), "shard")))
+
+
 def test_versions_are_kept_and_never_replaced(spark, corpus, planned, tmp_path):
     folder = str(tmp_path / "map")
     assert SlotMap.load(spark, folder) is None
