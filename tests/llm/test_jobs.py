@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from curbcast.llm import queries
+from curbcast.llm.__main__ import main
 from curbcast.llm.sharding import SlotMap
 from tests.llm.test_simhash import first_reachable, plain_fingerprint
 from tests.support import to_pandas
@@ -118,6 +119,11 @@ def test_mixing_and_line_dedup_stay_in_the_jvm(spark, sample_dir, capsys, job):
     assert not result.where(f"{'copy' if 'copy' in result.columns else 'n_dropped_lines'} > 0").isEmpty()
 
 
+def test_a_job_runs_by_name(tiny_data_dir, tmp_path):
+    main(["html_extraction", tiny_data_dir, str(tmp_path)])
+    assert len(pd.read_parquet(tmp_path)) == len(pd.read_parquet(f"{tiny_data_dir}/pages.parquet"))
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample_dir, given, tmp_path):
     shards = to_pandas(corpus_pipeline.run(spark, sample_dir, str(tmp_path)))
     good, distinct, clean, mixed = (
