@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +13,7 @@ from curbcast.plans.ingest.duckdb_sql import SNOW_DAILY_COUNTS
 from curbcast.session import small_table
 from curbcast.sources.tables import read_table, stream_table
 from curbcast.streaming import duckdb_sql, queries
-from curbcast.streaming.requests import DemandAlerts, RequestLanding
+from curbcast.streaming.requests import DemandAlerts, RequestLanding, SnowCounts
 from curbcast.streaming.snowfall import SiteSnowfall
 from tests.support import assert_same_rows, at, backdate, copy_tables, request, run_sql, write_table
 
@@ -61,6 +62,30 @@ def test_landing_stays_in_the_jvm(spark, tiny_data_dir, tmp_path, capsys):
     assert "Arrow" not in capsys.readouterr().out
 
 
+def test_twenty_batches_leave_one_copy_of_the_table(spark, tmp_path):
+    write_table(tmp_path, "snow_services", [{"service_name": "Ploughing"}])
+    for number in range(20):
+        feed = write_table(tmp_path, "service_requests", [request(number, "2024-01-05")])
+    job = SnowCounts(spark, str(tmp_path / "out"), read_table(spark, feed, "snow_services"))
+    job.catch_up(stream_table(spark, feed, "service_requests", files_per_batch=1))
+    stored = [pd.read_parquet(path) for path in (tmp_path / "out" / "counts").rglob("[!.]*.parquet*")]
+    assert pd.concat(stored).request_count.tolist() == [20]
+    assert job.counts.current().number > 20
+
+
+def test_one_answer_rewrites_only_the_part_of_its_own_site_and_year(spark, tmp_path):
+    job = SiteSnowfall(spark, str(tmp_path / "out"))
+
+    def files_after(sites, days):
+        body = json.dumps({"daily": {"time": days}})
+        answers = [{"response_id": site, "site_id": site, "fetched_at": at(days[0]), "body": body} for site in sites]
+        job.catch_up(stream_table(spark, write_table(tmp_path, "weather_responses", answers), "weather_responses"))
+        return set(job.site_days.stored.locations())
+
+    before = files_after(range(100), ["2020-06-01", "2021-06-01"])
+    assert (len(before), len(before - files_after([7], ["2021-06-01"])), job.result().count()) == (16, 1, 200)
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="request_updates"):
         queries.stream_closure_outcomes(spark, str(tmp_path))
