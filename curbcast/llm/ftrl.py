@@ -45,10 +45,11 @@ class Ftrl:
         passes = math.ceil(MIN_STEPS_PER_EPOCH * ROWS_PER_STEP / count)
         dealt = examples.repartitionById(shards, hashed_block(shards, *examples.columns))
         stored = materialize(dealt.sortWithinPartitions(F.xxhash64(*examples.columns)))
-        state = np.zeros((2, *shape))
+        # Every executor stores a copy of each epoch's state, so it travels in single precision.
+        state = np.zeros((2, *shape), np.float32)
         for _ in range(self.epochs):
             progress = sum_over_partitions(stored, partial(self._progress, state, loss, passes), state.shape)
-            state = state + progress / shards
+            state = (state + progress / shards).astype(np.float32)
         return self._weights(*state)
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -57,7 +58,7 @@ class Ftrl:
 
     def _progress(self, state: np.ndarray, loss: Loss, passes: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """What one shard adds to the state: the adjusted sums of gradients, and the sums of their squares."""
-        pull, squares = advanced = state.copy()
+        pull, squares = advanced = state.astype(float)
         for batch in batches:
             for first in [*range(0, batch.num_rows, ROWS_PER_STEP)] * passes:
                 rows, gradient_at = loss(batch.slice(first, ROWS_PER_STEP))

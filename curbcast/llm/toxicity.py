@@ -85,7 +85,7 @@ def _features(words: Tokens) -> np.ndarray:
 
 def _marginals(weights: np.ndarray, features: np.ndarray, opens_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bias, cohesion = weights[-2:]
-    return chain_marginals(PRIOR_LOG_ODDS + bias + weights[features].sum(axis=0), cohesion, opens_text)
+    return chain_marginals(PRIOR_LOG_ODDS + bias + weights[features].sum(axis=0, dtype=float), cohesion, opens_text)
 
 
 def _negative_log_likelihood(examples: pa.RecordBatch) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from curbcast.llm.frames import sample_per_label, text_of, with_text_columns
 from curbcast.llm.texts import Tokens
 from curbcast.llm.toxicity import SPANS
+from curbcast.operators.lookup import lookup_join
 from curbcast.session import materialize
 
 MAX_EXAMPLES_PER_LABEL = 5000
@@ -46,7 +47,7 @@ def spans_from_document_labels(
 
     toxic = with_text_columns(sample.where("toxic = 1"), "text", mark, f"spans {SPANS}").where(F.size("spans") > 0)
     clean = sample.where("toxic = 0").withColumn("spans", F.array().cast(SPANS))
-    return materialize(toxic.unionByName(clean).drop("toxic"))
+    return toxic.unionByName(clean).drop("toxic")
 
 
 def cue_words(sample: DataFrame) -> list[str]:
@@ -57,20 +58,18 @@ def cue_words(sample: DataFrame) -> list[str]:
     this is repeated (expectation maximisation). Words that merely keep bad company end up with none.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    numbered = sample.withColumn("toxic_text", F.when(F.col("toxic") == 1, F.xxhash64("text")))
+    uses = sample.select(F.xxhash64("text").alias("text"), "toxic", F.explode(words).alias("word"))
     suspects = (
-        numbered.select("toxic_text", F.explode(words).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("texts"), F.collect_list("toxic_text").alias("toxic_texts"))
-        .where(F.size("toxic_texts") >= F.greatest(F.lit(MIN_TOXIC_TEXTS), MIN_TOXIC_SHARE * F.col("texts")))
-        .toArrow()
-        .sort_by("word")
+        uses.groupBy("word")
+        .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic_texts"))
+        .where(F.col("toxic_texts") >= F.greatest(F.lit(MIN_TOXIC_TEXTS), MIN_TOXIC_SHARE * F.col("texts")))
     )
-    occurrences = suspects["toxic_texts"].combine_chunks()
-    word_of = occurrences.value_parent_indices().to_numpy()
-    _, text_of_occurrence = np.unique(occurrences.flatten().to_numpy(), return_inverse=True)
-    blame = np.ones(suspects.num_rows)
+    found = lookup_join(uses.where("toxic = 1"), suspects, ["word"]).select("word", "text", "texts").toArrow()
+    found = found.sort_by([("word", "ascending"), ("text", "ascending")])
+    names, firsts, word_of = np.unique(found["word"].to_numpy(), return_index=True, return_inverse=True)
+    _, text_of_use = np.unique(found["text"].to_numpy(), return_inverse=True)
+    blame = np.ones(len(names))
     for _ in range(BLAME_PASSES):
-        shares = blame[word_of] / np.bincount(text_of_occurrence, blame[word_of])[text_of_occurrence]
-        blame = np.bincount(word_of, shares) / (suspects["texts"].to_numpy() + HARMLESS_PRIOR_TEXTS)
-    return suspects["word"].filter(blame >= MIN_BLAME).to_pylist()
+        shares = blame[word_of] / np.bincount(text_of_use, blame[word_of])[text_of_use]
+        blame = np.bincount(word_of, shares) / (found["texts"].to_numpy()[firsts] + HARMLESS_PRIOR_TEXTS)
+    return names[blame >= MIN_BLAME].tolist()
