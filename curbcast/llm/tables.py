@@ -1,6 +1,7 @@
 """The input tables of the corpus jobs: `<data_dir>/<name>.parquet`, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -9,12 +10,19 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 TEXT_KEYS = {"documents": "doc_id", "pages": "page_id"}
+# By default, Spark makes no split smaller than this.
+MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of texts that is too small to give every core a split is dealt out, as each row takes much work."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in TEXT_KEYS and table.rdd.getNumPartitions() < cores:
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name in TEXT_KEYS and len(table.inputFiles()) < cores and _stored_bytes(spark, path) < cores * MIN_SPLIT_BYTES:
         return table.repartition(cores, TEXT_KEYS[name])
     return table
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files, from their listing alone."""
+    return spark.read.format("binaryFile").load(path).select(F.sum("length")).first()[0] or 0

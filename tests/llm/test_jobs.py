@@ -14,6 +14,7 @@ import corpus_pipeline
 from curbcast.llm import queries
 from curbcast.llm.__main__ import main
 from curbcast.llm.sharding import SlotMap
+from curbcast.llm.tables import read_table
 from tests.llm.test_simhash import first_reachable, plain_fingerprint
 from tests.support import to_pandas
 
@@ -119,6 +120,17 @@ def test_mixing_and_line_dedup_stay_in_the_jvm(spark, sample_dir, capsys, job):
     assert not result.where(f"{'copy' if 'copy' in result.columns else 'n_dropped_lines'} > 0").isEmpty()
 
 
+def test_only_small_tables_of_texts_are_dealt_out(spark, tiny_data_dir, capsys, monkeypatch):
+    def is_shuffled(name):
+        read_table(spark, tiny_data_dir, name).explain()
+        return "Exchange" in capsys.readouterr().out
+
+    assert is_shuffled("documents") == (spark.sparkContext.defaultParallelism > 1)
+    assert not is_shuffled("labels")
+    monkeypatch.setattr("curbcast.llm.tables.MIN_SPLIT_BYTES", 1)
+    assert not is_shuffled("documents")
+
+
 def test_a_job_runs_by_name(tiny_data_dir, tmp_path):
     main(["html_extraction", tiny_data_dir, str(tmp_path)])
     assert len(pd.read_parquet(tmp_path)) == len(pd.read_parquet(f"{tiny_data_dir}/pages.parquet"))
