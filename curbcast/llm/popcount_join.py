@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.llm.components import component_roots
 from curbcast.llm.texts import run_bounds
-from curbcast.operators.lookup import lookup_join
+from curbcast.operators.lookup import Lookup, lookup_join
 from curbcast.operators.passes import block_count
 from curbcast.session import materialize
 
@@ -37,8 +38,10 @@ def spanning_links(
 ) -> DataFrame:
     """Links of `node` and `lower` that connect the values of `fingerprint` just as all pairs within the radius do.
 
-    A cell of more than `block_points` points is cut into blocks, and each pair of blocks is a tile of work. A
-    tile returns only a spanning forest, so a crowd of near copies neither fills one task nor gives all its pairs.
+    A cell of more than `block_points` points is cut into blocks, differently in each grid, and every block is
+    first compared within itself. That connects nearly all of a crowd of near copies with linear work. Only the
+    points left outside a cell's largest component then meet the cell's other blocks. Each tile of work returns a
+    spanning forest, so a crowd neither fills one task nor gives all its pairs.
     """
     if BITS % segment_bits or segment_bits == BITS or not 0 <= radius < BITS // segment_bits:
         raise ValueError(f"Segments must divide the {BITS} bits evenly and outnumber the radius")
@@ -48,13 +51,19 @@ def spanning_links(
     masks = grid_masks(point_count, radius, segment_bits, block_points)
 
     cell_in_each_grid = F.array(*(F.xxhash64(F.lit(mask), F.col("counts").bitwiseAND(mask)) for mask in masks))
-    tiles = _tiles(points.withColumn("cell", F.explode(cell_in_each_grid)), block_points)
+    cells = points.withColumn("cell", F.explode(cell_in_each_grid))
+    crowded = Lookup.of(cells.groupBy("cell").count().where(F.col("count") > block_points))
+    blocks = F.coalesce(F.ceil(F.col("count") / block_points), F.lit(1))
+    own_block = F.xxhash64("cell", F.pmod(F.xxhash64("cell", "fingerprint"), blocks))
     calls = block_count(point_count * len(masks), ROWS_PER_CALL)
-    return (
-        tiles.withColumn("call", F.pmod("tile", F.lit(calls)))
-        .groupBy("call")
-        .applyInArrow(lambda rows: _link_tiles(rows, radius), "node bigint, lower bigint")
-    )
+    links = _forests(crowded.join_to(cells, ["cell"], "left").withColumn("tile", own_block), calls, radius)
+    if crowded.rows == 0:
+        return links
+
+    stars = component_roots(links).toDF("fingerprint", "root")
+    members = crowded.join_to(cells, ["cell"]).drop("count").join(stars, "fingerprint", "left")
+    tiles = stray_tiles(materialize(members.withColumn("root", F.coalesce("root", "fingerprint"))), block_points)
+    return stars.toDF("node", "lower").unionByName(_forests(tiles, calls, radius))
 
 
 def segment_counts(fingerprint: Column, segment_bits: int) -> Column:
@@ -88,16 +97,40 @@ def grid_masks(point_count: int, radius: int, segment_bits: int, block_points: i
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(cells: DataFrame, block_points: int) -> DataFrame:
-    """Sends every point to each `tile` that its block of its cell takes part in. Most cells are a single tile."""
-    crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+def stray_tiles(members: DataFrame, block_points: int) -> DataFrame:
+    """The points of each `cell`, once for every `tile` that they take part in. A tile is a pair of blocks.
+
+    The points that have a cell's most common `root` are its core, and the others are strays. Every stray meets
+    every point. The core is connected already, so its blocks never meet each other.
+    """
+    layouts = (
+        members.groupBy("cell", "root")
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.max(F.struct("count", "root"))["root"].alias("core"),
+            F.ceil(F.max("count") / block_points).alias("core_blocks"),
+            F.ceil((F.sum("count") - F.max("count")) / block_points).alias("stray_blocks"),
+        )
+        .where("stray_blocks > 0")
+    )
+    core_blocks, stray_blocks, hashed = F.col("core_blocks"), F.col("stray_blocks"), F.xxhash64("fingerprint")
+    in_core = F.col("root") == F.col("core")
+    own = F.when(in_core, stray_blocks + F.pmod(hashed, core_blocks)).otherwise(F.pmod(hashed, stray_blocks))
+    partners = F.when(in_core, stray_blocks).otherwise(stray_blocks + core_blocks)
+    return (
+        lookup_join(members, layouts, ["cell"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(*members.columns, F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("tile"))
+    )
+
+
+def _forests(tiles: DataFrame, calls: int, radius: int) -> DataFrame:
+    """A spanning forest of each `tile`. Small tiles share a call into Python."""
     return (
-        lookup_join(cells, crowded, ["cell"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(tile.alias("tile"), "fingerprint", "counts")
+        tiles.select("tile", "fingerprint", "counts", F.pmod("tile", F.lit(calls)).alias("call"))
+        .groupBy("call")
+        .applyInArrow(lambda rows: _link_tiles(rows, radius), "node bigint, lower bigint")
     )
 
 

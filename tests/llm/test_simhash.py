@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from curbcast.llm.components import component_roots
-from curbcast.llm.popcount_join import grid_masks, segment_counts, spanning_links
+from curbcast.llm.popcount_join import grid_masks, segment_counts, spanning_links, stray_tiles
 from curbcast.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from curbcast.session import small_table
 from tests.llm.corpus import documents, edited, in_order, prose
@@ -65,6 +66,17 @@ def test_the_join_connects_what_all_pairs_connect(spark, radius, segment_bits, b
     assert [found.get(value, value) for value in ordered] == [ordered[first] for first in reached]
 
 
+def test_strays_meet_every_point_and_a_connected_crowd_is_not_copied(spark):
+    crowd, strays = range(1000), range(1000, 1015)
+    rows = [(cell, point, 0) for cell in (1, 2) for point in crowd] + [(1, point, point) for point in strays]
+    tiles = stray_tiles(small_table(spark, rows, "cell bigint, fingerprint bigint, root bigint"), 10).toPandas()
+    met = {pair for _, tile in tiles.groupby("tile") for pair in combinations(sorted(tile.fingerprint), 2)}
+    assert met >= {(point, stray) for stray in strays for point in range(stray)}
+    assert set(tiles.cell) == {1}
+    assert (tiles.root == 0).sum() == 2 * len(crowd)
+    assert tiles.groupby("tile").size().max() < 40
+
+
 def test_more_points_get_finer_grids():
     assert [len(grid_masks(count, 4, 2, 2048)) for count in (10**3, 10**7, 10**9, 10**10)] == [5, 15, 35, 70]
 
