@@ -14,12 +14,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbcast.llm.frames import with_text_columns
+from curbcast.llm.frames import text_of, with_text_columns
 from curbcast.llm.hamming import HammingIndex, window_fingerprints
 from curbcast.llm.simhash import majority_bits
 from curbcast.llm.texts import Tokens
 from curbcast.operators.lookup import lookup_join
 from curbcast.operators.passes import block_count, hashed_block
+from curbcast.operators.selection import stack
 from curbcast.session import materialize, working_name
 
 ITEMS_PER_PASS = 2000
@@ -56,8 +57,9 @@ def find_leaks(
     tie; offsets are code points with the end excluded. A text shorter than an item is compared whole. Null texts,
     and items and documents shorter than one shingle, match nothing. A null `item_id` is reported as such.
 
-    The documents are never shuffled. The benchmark is measured and sent to them in portions of bounded size, one
-    pass for each; the result does not depend on the portions.
+    The benchmark is measured and sent to the documents in portions of bounded size; the result does not depend
+    on the portions. One portion takes one pass and no shuffle. Of several, each pass stores only its finds, which
+    are then joined to the documents by a digest of the text.
     """
     items = materialize(_weighted_items(benchmark, rule.shingle_words))
     item_count, shingle_count = items.select(F.count("*"), F.sum(F.size("shingles"))).first()
@@ -65,15 +67,23 @@ def find_leaks(
     id_type = items.schema["item_id"].dataType.simpleString()
     leaks = f"array<struct<start: int, end: int, item_id: {id_type}, similarity: double>>"
 
-    found = working_name("found")
-    searched = documents.withColumn("leaks", F.array().cast(leaks))
-    for number in range(passes):
-        search = _Search(items.where(hashed_block(passes, "item_id", "shingles") == number).collect(), rule)
-        # Storing the earlier passes keeps a task from holding several portions at once.
-        stored = materialize(searched) if number else searched
-        searched = with_text_columns(stored, text, search, f"{found} {leaks}", SEARCHED_BYTES)
-        searched = searched.withColumn("leaks", F.sort_array(F.concat("leaks", found))).drop(found)
-    return searched
+    found, digest, spread = map(working_name, ("found", "digest", "spread"))
+
+    def search(frame: DataFrame, number: int) -> DataFrame:
+        portion = items.where(hashed_block(passes, "item_id", "shingles") == number).collect()
+        return with_text_columns(frame, text, _Search(portion, rule), f"{found} {leaks}", SEARCHED_BYTES)
+
+    if passes == 1:
+        searched = search(documents, 0)
+    else:
+        of_text, of_row = F.sha2(text_of(text), 256), F.xxhash64(F.struct("*").cast("string"))
+        finds = (search(documents.select(text), number).where(F.size(found) > 0) for number in range(passes))
+        stored = (materialize(each.select(of_text.alias(digest), found).dropDuplicates([digest])) for each in finds)
+        by_text = stack(stored).groupBy(digest).agg(F.flatten(F.collect_list(found)).alias(found))
+        keyed = documents.withColumns({digest: of_text, spread: of_row})
+        searched = lookup_join(keyed, by_text, [digest], "left", spread_by=[spread])
+    in_order = F.sort_array(F.coalesce(found, F.array().cast(leaks)))
+    return searched.withColumn("leaks", in_order).drop(found, digest, spread)
 
 
 def _shingles(words: Tokens, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

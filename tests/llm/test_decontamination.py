@@ -89,3 +89,13 @@ def test_an_empty_benchmark_and_repeated_items(spark):
     assert in_order(find_leaks(corpus, benchmark(spark, [])), "leaks") == [[]]
     repeated = small_table(spark, [(7, prose(1)), (7, prose(1)), (None, prose(1))], SCHEMAS["benchmark"])
     assert in_order(find_leaks(corpus, repeated), "leaks.item_id") == [[None, 7]]
+
+
+def test_portions_keep_repeated_rows_null_texts_and_extra_columns(spark):
+    corpus = documents(spark, [f"{prose(2)} {prose(1)}", None, prose(3)]).selectExpr("*", "map(1, 2) AS digest")
+    corpus = corpus.unionByName(corpus)
+    items = small_table(spark, [(7, prose(1)), (None, prose(1)), (8, prose(2))], SCHEMAS["benchmark"])
+    whole, in_portions = (find_leaks(corpus, items, items_per_pass=size).orderBy("doc_id") for size in (3, 1))
+    assert in_portions.columns == whole.columns
+    assert in_portions.collect() == whole.collect()
+    assert in_order(in_portions, "leaks.item_id") == [[8, None, 7]] * 2 + [[]] * 4
