@@ -1,7 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field over words."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from curbcast.llm.chain import chain_marginals
 from curbcast.llm.frames import text_of, with_text_columns
 from curbcast.llm.ftrl import Ftrl
+from curbcast.llm.pooling import Pooling
 from curbcast.llm.texts import Tokens
+from curbcast.session import working_name
 
 # A word's features are the word itself and its beginnings and endings of these lengths, each in its own buckets.
 PREFIX_LENGTHS = (5, 8)
@@ -33,9 +37,10 @@ SPANS = "array<struct<start: int, end: int>>"
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """The weights of the hashed word features, then the bias and the cohesion."""
+    """The weights of the hashed word features, then the bias and the cohesion, and how words add up to a score."""
 
     weights: np.ndarray
+    pooling: Pooling
 
     @classmethod
     def fit(
@@ -45,30 +50,44 @@ class ToxicityTagger:
 
         Spans are structs of `start` and `end`, in code points with the end excluded. A row whose spans are null
         is unlabelled and left out; a span with a null in it marks nothing. If only whole documents are labelled,
-        `weak_labels.spans_from_document_labels` makes the examples.
+        `weak_labels.spans_from_document_labels` makes the examples. The pooling then learns to tell the texts
+        that have a span from those that have none.
         """
         complete = F.filter(F.col(spans).cast(SPANS), lambda span: span["start"] < span["end"])
         labelled = examples.select(F.make_valid_utf8(text_of(text)).alias("text"), complete.alias("spans")).dropna()
-        return cls(optimiser.fit(labelled, _negative_log_likelihood, (COHESION + 1,)))
+        weights = optimiser.fit(labelled, _negative_log_likelihood, (COHESION + 1,))
+        texts = labelled.select("text", (F.size("spans") > 0).alias("toxic"))
+        tagged = _with_tags(texts, "text", weights, "highest", "second")
+        return cls(weights, Pooling.fit(tagged, tagged.highest, tagged.toxic_share, tagged.toxic))
 
     def tag(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Adds `score`, `toxic_share`, `spans` and `predicted`, from each word's marginal probability of being toxic.
 
-        The score is the highest marginal, so clean text neither dilutes an insult nor adds up to one, and the
-        share is the mean. Spans are the runs of words that reach 0.5, and `predicted` is 1 if there is one.
+        The score pools the marginals, and the share is their mean. `predicted` is 1 if the score reaches 0.5.
+        Spans are the runs of words that reach 0.5; two such words always flag a text, whereas a lone one may not.
         A text without words, or null, scores 0.
         """
-        tagged = with_text_columns(documents, text, self._tag, f"score double, toxic_share double, spans {SPANS}")
-        return tagged.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
-
-    def _tag(self, texts: list[str]) -> Iterator[tuple]:
-        words = Tokens.words(texts)
-        toxic, _ = _marginals(self.weights, _features(words), words.opens_text())
-        toxic = toxic.round(SCORE_DECIMALS)
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, words.owners, toxic)
-        shares = np.bincount(words.owners, toxic, len(texts)) / np.maximum(np.diff(words.bounds), 1)
-        return zip(scores.tolist(), shares.tolist(), words.spans_of(toxic >= THRESHOLD), strict=True)
+        highest, second = map(working_name, ("highest", "second"))
+        return (
+            _with_tags(documents, text, self.weights, highest, second)
+            .withColumn("score", self.pooling.score(F.col(highest), F.col(second), F.col("toxic_share")))
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+            .drop(highest, second)
+        )
+
+
+def _with_tags(frame: DataFrame, text: str, weights: np.ndarray, highest: str, second: str) -> DataFrame:
+    """Adds each text's two highest marginals under the given names, its `toxic_share` and its `spans`."""
+    schema = f"{highest} double, {second} double, toxic_share double, spans {SPANS}"
+    return with_text_columns(frame, text, partial(_tags, weights), schema)
+
+
+def _tags(weights: np.ndarray, texts: list[str]) -> Iterator[tuple]:
+    words = Tokens.words(texts)
+    toxic = _marginals(weights, _features(words), words.opens_text())[0].round(SCORE_DECIMALS)
+    for own, spans in zip(np.split(toxic, words.bounds[1:-1]), words.spans_of(toxic >= THRESHOLD), strict=True):
+        second, highest = np.partition(np.append(own, [0, 0]), -2)[-2:].tolist()
+        yield highest, second, math.fsum(own.tolist()) / max(len(own), 1), spans
 
 
 def _features(words: Tokens) -> np.ndarray:

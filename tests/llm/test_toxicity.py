@@ -2,8 +2,10 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbcast.llm.chain import chain_marginals
+from curbcast.llm.pooling import Pooling
 from curbcast.llm.tables import SCHEMAS
 from curbcast.llm.toxicity import SPANS, ToxicityTagger
 from curbcast.llm.weak_labels import cue_words, spans_from_document_labels
@@ -58,3 +60,24 @@ def test_rare_words_of_a_much_copied_toxic_text_are_no_cues(spark):
     copies = [(f"{bystanders} snérk copy{number}", 1) for number in range(100)]
     others = [(f"{prose(seed)} snérk", 1) for seed in range(30)] + [(prose(seed), 0) for seed in range(30, 300)]
     assert cue_words(small_table(spark, copies + others, "text string, toxic int")) == ["snérk"]
+
+
+def pooled(spark, examples, texts):
+    """Scores for the highest, second highest and mean marginal of each text, after learning from the examples."""
+    labelled = small_table(spark, examples, "highest double, mean double, toxic boolean")
+    pooling = Pooling.fit(labelled, *map(F.col, labelled.columns))
+    scored = small_table(spark, texts, "highest double, second double, mean double")
+    return [score for (score,) in scored.select(pooling.score(*map(F.col, scored.columns))).collect()]
+
+
+def test_a_lone_find_counts_as_the_labels_say_and_two_always_count(spark):
+    plain = [(0.001, 0.0001, False)] * 500 + [(0.95, 0.03, True)] * 60
+    texts = [(0.9, 0.0, 0.001), (0.9, 0.0, 0.05), (0.9, 0.8, 1e-6), (0.0, 0.0, 0.0)]
+    lenient, strict = (pooled(spark, plain + [(0.9, 0.002, toxic)] * 20, texts) for toxic in (False, True))
+    assert [score >= 0.5 for score in lenient] == [False, True, True, False]
+    assert [score >= 0.5 for score in strict] == [True, True, True, False]
+
+
+@pytest.mark.parametrize("examples", [[], [(0.9, 0.1, False)]])
+def test_without_both_labels_the_score_is_the_highest_marginal(spark, examples):
+    assert pooled(spark, examples, [(0.3, 0.1, 0.2), (1.0, 0.0, 1.0)]) == pytest.approx([0.3, 1.0])
