@@ -1,9 +1,12 @@
 """All credentials here are made up for the test."""
 
+import hashlib
 import random
+import re
 
 import pytest
 
+from curbcast.llm.queries import secret_spans
 from curbcast.llm.randomness import ENCODINGS, chi_squared_tail, randomness, runs_test, serial_correlation_test
 from curbcast.llm.secret_scan import CUTOFFS, SecretScanner, lowest_cutoff
 from tests.llm.corpus import documents, in_order, prose
@@ -48,18 +51,43 @@ def test_the_cutoff_rises_only_where_patterns_crowd_in():
 
 def test_shapes_at_the_edges_of_their_rules(spark):
     finds = {
-        "😀 API_Key' : \"abcdefgh\"": [("assign", 14, 22)],
+        "😀 API_Key' : \"abcdefgh\"": [("assign", 2, 22)],
         "password=abcdefg token\t=abcdefgh to\N{KELVIN SIGN}en=abcdefgh": [],
         "token=secret: abcdefgh": [],
         "AKIA" + "A" * 11 + " xAKIA" + "A" * 12: [("access", 17, 33)],
         "a" * 31 + " " + "a" * 32: [("hex", 32, 64)],
-        "secret=" + "a" * 32: [("assign", 7, 39), ("hex", 7, 39)],
+        "secret=" + "a" * 32: [("assign", 0, 39), ("hex", 7, 39)],
         "": [],
         None: [],
     }
     assert in_order(SecretScanner({}).scan(documents(spark, list(finds))), "secrets") == list(finds.values())
 
 
+def test_counts_and_digest_cover_whole_matches_in_order_of_their_start(spark, tmp_path):
+    rules = {
+        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        "access": ("AKIA[A-Z0-9]+", 0, 16),
+        "hex": ("[0-9a-f]+", 0, 32),
+    }
+
+    def summary(text):
+        finds = [
+            (kind, *match.span())
+            for kind, (pattern, group, shortest) in rules.items()
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= shortest
+        ]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(finds, key=lambda find: find[1]))
+        return *(sum(find[0] == kind for find in finds) for kind in rules), hashlib.sha256(listed.encode()).hexdigest()
+
+    pieces = ["Token=", "apikey' : ", "PASSWD", "secret:", "AKIA", "Q7" * 3, "0a" * 8, "12" * 8, *"=\"' \t\n\x00é😀"]
+    chooser = random.Random(0)
+    texts = [None, "", *("".join(chooser.choices(pieces, k=30)) for _ in range(1000))]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_spans(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    assert [row[1:] for row in sorted(found.collect())] == list(map(summary, texts))
+
+
 def test_random_tokens_are_found_and_a_crowd_of_identifiers_raises_only_its_own_bar(spark):
     keys = [drawn(encoding, 44, seed) for seed, encoding in enumerate(["base62", "base64", "base32", "upper_hex"])]
     names = ["".join(prose(seed, 12).replace(".", "").replace(",", "").title().split())[:21] for seed in range(400)]
