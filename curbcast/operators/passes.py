@@ -1,7 +1,7 @@
 """Ways to hand NumPy bounded pieces of a frame, while Spark partitions the work and combines the results."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,10 @@ from curbcast.session import materialize
 ROWS_PER_TASK = 30_000
 # The subtotals of more tasks than this are added up by a shuffle instead of being collected.
 MAX_COLLECTED_SUBTOTALS = 16
+# So are dense subtotals that have more cells than this between them.
+MAX_COLLECTED_CELLS = 2**14
+# A dense array travels in rows of this many cells, which share one number.
+STRIP_CELLS = 16
 
 # Part of a flat array: the numbers of some of its cells, and an amount for each.
 Cells = tuple[np.ndarray, np.ndarray]
@@ -38,14 +42,22 @@ def laid_out(frame: DataFrame, row_count: int) -> DataFrame:
 def sum_over_batches(
     stored: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of `statistics(batch)` over a materialized frame. What is collected does not grow with the frame."""
+    """The sum of `statistics(batch)` over a materialized frame.
 
-    def subtotal(batches: Iterator[pa.RecordBatch]) -> Cells:
+    Unless the array is small, the executors add it up, so one copy is collected however many tasks there are.
+    """
+    size = math.prod(shape)
+
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> Sequence[np.ndarray]:
         amounts = sum(map(statistics, batches), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(amounts)
-        return cells, amounts[cells]
+        strips = np.pad(amounts, (0, -size % STRIP_CELLS)).reshape(-1, STRIP_CELLS)
+        filled = np.flatnonzero(strips.any(axis=1))
+        return filled, *strips[filled].T
 
-    return np.bincount(*_sum_subtotals(stored, subtotal), math.prod(shape)).reshape(shape)
+    max_collected = min(max(MAX_COLLECTED_CELLS // max(size, 1), 1), MAX_COLLECTED_SUBTOTALS)
+    numbers, *columns = _sum_subtotals(stored, subtotal, STRIP_CELLS, max_collected)
+    total = np.column_stack([np.bincount(numbers, column, block_count(size, STRIP_CELLS)) for column in columns])
+    return total.ravel()[:size].reshape(shape)
 
 
 def sum_cells_over_batches(stored: DataFrame, statistics: Callable[[pa.RecordBatch], Cells]) -> Cells:
@@ -57,7 +69,7 @@ def sum_cells_over_batches(stored: DataFrame, statistics: Callable[[pa.RecordBat
             total = _merged(np.append(total[0], cells), np.append(total[1], amounts))
         return total
 
-    return _merged(*_sum_subtotals(stored, subtotal))
+    return _merged(*_sum_subtotals(stored, subtotal, 1, MAX_COLLECTED_SUBTOTALS))
 
 
 def _merged(cells: np.ndarray, amounts: np.ndarray) -> Cells:
@@ -65,15 +77,22 @@ def _merged(cells: np.ndarray, amounts: np.ndarray) -> Cells:
     return distinct, np.bincount(places, amounts).astype(float)
 
 
-def _sum_subtotals(stored: DataFrame, subtotal: Callable[[Iterator[pa.RecordBatch]], Cells]) -> Cells:
+def _sum_subtotals(
+    stored: DataFrame,
+    subtotal: Callable[[Iterator[pa.RecordBatch]], Sequence[np.ndarray]],
+    width: int,
+    max_collected: int,
+) -> list[np.ndarray]:
+    """A column of numbers and `width` columns of amounts. With up to `max_collected` tasks, numbers may repeat."""
+    names = [f"amount_{position}" for position in range(width)]
+
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(list(subtotal(batch for batch in batches if batch.num_rows)), ["cell", "amount"])
+        yield pa.record_batch(list(subtotal(batch for batch in batches if batch.num_rows)), ["number", *names])
 
-    subtotals = stored.mapInArrow(partition_sum, "cell bigint, amount double")
-    if stored.rdd.getNumPartitions() > MAX_COLLECTED_SUBTOTALS:
-        subtotals = subtotals.groupBy("cell").agg(F.sum("amount").alias("amount"))
-    cells, amounts = subtotals.toArrow().columns
-    return cells.to_numpy(), amounts.to_numpy()
+    subtotals = stored.mapInArrow(partition_sum, ", ".join(["number bigint", *(f"{name} double" for name in names)]))
+    if stored.rdd.getNumPartitions() > max_collected:
+        subtotals = subtotals.groupBy("number").sum(*names)
+    return [column.to_numpy() for column in subtotals.toArrow().columns]
 
 
 def block_count(row_count: int, block_rows: int) -> int:

@@ -82,3 +82,18 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def collected_bytes(spark, monkeypatch) -> list[int]:
+    """The size of every Arrow table that the test collects."""
+    sizes, frame_type = [], type(spark.range(0))
+    collect = frame_type.toArrow
+
+    def measured(frame):
+        table = collect(frame)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", measured)
+    return sizes

@@ -58,6 +58,15 @@ def test_kmeans_follows_its_seed_and_not_the_partitions(spark):
     assert first == pytest.approx(again) != reseeded
 
 
+def test_the_largest_result_of_a_sweep_does_not_grow_with_its_tasks(spark, collected_bytes):
+    points = DistinctPoints.of(members(spark, blobs(60)[0]))
+    alone = fit_kmeans(points, range(2, 9))
+    from_one_task = max(collected_bytes)
+    shared = fit_kmeans(points._replace(frame=materialize(points.frame.repartition(6))), range(2, 9))
+    assert max(collected_bytes) <= 1.1 * from_one_task
+    assert [found.within_ss for found in shared] == pytest.approx([found.within_ss for found in alone])
+
+
 def test_the_hierarchy_is_about_as_tight_as_wards(spark):
     points, _ = blobs(2200, copies=100)
     labels = to_pandas(hierarchical_clusters(members(spark, points), "id", 4)).sort_values("id").cluster
