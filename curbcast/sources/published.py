@@ -117,7 +117,9 @@ class PublishedTable:
     def is_finished(self) -> bool:
         """Whether the table was published, is undamaged and has rows."""
         try:
-            return not self.read().isEmpty()
+            commit = self._published()
+            as_declared = (commit.schema, commit.file_format) == (self.schema.toDDL(), self.file_format)
+            return self._has_rows(commit.files()) if as_declared else not self.read().isEmpty()
         except (MissingTableError, DamagedTableError):
             return False
 
@@ -175,6 +177,13 @@ class PublishedTable:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         return reader.options(**_READ_OPTIONS[self.file_format]).load(locations)
 
+    def _has_rows(self, files: list[dict]) -> bool:
+        """Whether the files hold a row. A CSV file that is longer than its header does, and need not be read."""
+        locations = [self._location(file) for file in files]
+        if self.file_format == "csv" and any(file["bytes"] > _longest_header(self.schema) for file in files):
+            return True
+        return not self._load(locations).isEmpty()
+
     def _location(self, file: dict) -> str:
         for name in (file["name"], file["staged"]):
             if self.folder.size(name) == file["bytes"]:
@@ -223,6 +232,12 @@ def _commit_name(number: int) -> str:
     return f"{_COMMITS}/{number:08d}.json"
 
 
+def _longest_header(schema: StructType) -> int:
+    """The bytes of a CSV header line if every name has to be quoted."""
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in schema.names)
+    return len(f"{header}\n".encode())
+
+
 def publish(rows: DataFrame, path: str, file_format: str = "csv", *, require_rows: bool = False) -> DataFrame:
     """Publish the rows, in their order, as the table at the path, and return that table as read back."""
     table = PublishedTable(rows.sparkSession, path, rows.schema, file_format)

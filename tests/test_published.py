@@ -9,7 +9,17 @@ from curbcast.session import materialize, scratch_folder, shared_folder, small_t
 from curbcast.sources.bucketed import BucketedTable
 from curbcast.sources.files import Folder
 from curbcast.sources.published import DamagedTableError, MissingTableError, NoRowsError, PublishedTable, publish
-from tests.support import assert_same_rows, file_contents, published_csv
+from tests.support import assert_same_rows, count_jobs, file_contents, published_csv
+
+# Made-up tables with no rows or next to nothing in them: a schema, rows, and whether a reader finds any.
+BARE_TABLES = [
+    ("a string, b int", [], False),
+    ('`"é",""` string, ` ü,` int', [], False),
+    ("a string, b int", [(None, None)], True),
+    ("a string, b int", [(None, None)] * 200, True),
+    ("a string", [("",)] * 200, True),
+    ("a string", [(None,)] * 200, False),
+]
 
 
 @pytest.fixture
@@ -86,6 +96,25 @@ def test_required_rows_and_missing_tables(spark, table):
         table.read()
 
 
+def test_a_finished_csv_table_is_recognised_without_reading_it(spark, table):
+    table.replace(spark.range(1000))
+    resumed = PublishedTable.at(spark, table.folder.path)
+    assert count_jobs(spark, resumed.is_finished) == 0
+    assert resumed.is_finished()
+
+
+@pytest.mark.parametrize(("schema", "rows", "has_rows"), BARE_TABLES)
+def test_a_table_is_finished_exactly_if_a_reader_finds_rows(spark, tmp_path, schema, rows, has_rows):
+    assert publish(small_table(spark, rows, schema), str(tmp_path)).isEmpty() != has_rows
+    assert PublishedTable.at(spark, str(tmp_path)).is_finished() == has_rows
+
+
+def test_a_table_with_other_columns_is_an_error_and_not_finished(spark, table):
+    publish(small_table(spark, [(1, "one")], "id bigint, description string"), table.folder.path)
+    with pytest.raises(Exception, match="CSV header"):
+        table.is_finished()
+
+
 def test_a_truncated_file_is_noticed(spark, table):
     table.replace(spark.range(100).coalesce(1))
     (part,) = map(Path, table.locations())
