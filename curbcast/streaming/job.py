Drop two needless passes over each weather batch

Symptom: stream_site_snowfall scanned every batch six times and unpacked its answers into days three times.
Evidence: One pass unpacked all answers only to name the stored parts of the year before; another counted the batch to commit a state store that this job does not have.
Fix: The parts of the year before now follow from the names of the changed parts, and only jobs with a state store count their batch.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 332 -> 327 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 1.06 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1011 -> 882 s, shuffle 3.28 -> 3.28 GB, spill 0.34 -> 0.00 GB, read 39.15 -> 6.33 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 327 -> 311 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 1.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -78,6 +78,7 @@ class RevisingJob(StreamJob):
     """A job whose batches revise published tables."""
 
     output_mode = "append"
+    has_state_store = True
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +95,8 @@ class RevisingJob(StreamJob):
         batch = batch.coalesce(max(batch.rdd.getNumPartitions(), 1))
         # Computing the batch whole, and only once, commits its state however often or little `store` reads it.
         with cached(batch):
-            batch.count()
+            if self.has_state_store:
+                batch.count()
             self.store(batch, batch_id)
 
 

@@ -13,7 +13,7 @@ from curbcast.plans.ingest.weather import (
     daily_readings,
     parse_answers,
 )
-from curbcast.sources.bucketed import BucketedTable
+from curbcast.sources.bucketed import BucketedTable, in_period, period_of
 from curbcast.streaming.job import RevisingJob
 
 SUMMED_DAYS = 3
@@ -26,6 +26,8 @@ class SiteSnowfall(RevisingJob):
     A stored day remembers which reading won it, so the table is all the state there is.
     """
 
+    has_state_store = False
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
@@ -49,7 +51,7 @@ class SiteSnowfall(RevisingJob):
         changed = self.site_days.parts_of(reached)
         if not changed:
             return
-        years_before = self.site_days.parts_of(_on_days(reached, F.add_months("weather_date", -12)))
+        years_before = {in_period(part, int(period_of(part)) - 1) for part in changed}
         stored = self.site_days.stored.read(changed | years_before)
         winners = newest(stored.drop("snowfall_3day").unionByName(readings), SITE_DAY, READING_ORDER)
         three_days = trailing_sum("snowfall_sum", SUMMED_DAYS, "weather_date", ["site_id"])

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from curbcast.plans.ingest.duckdb_sql import SNOW_DAILY_COUNTS
 from curbcast.session import small_table
@@ -86,6 +87,43 @@ def test_one_answer_rewrites_only_the_part_of_its_own_site_and_year(spark, tmp_p
     assert (len(before), len(before - files_after([7], ["2021-06-01"])), job.result().count()) == (16, 1, 200)
 
 
+def weather_answer(response_id, site_id, days, **measures) -> dict:
+    body = json.dumps({"daily": {"time": days, **measures}})
+    return {"response_id": response_id, "site_id": site_id, "fetched_at": at("2026-01-01"), "body": body}
+
+
+def test_answers_are_unpacked_once_to_find_their_parts_and_once_to_write_them(spark, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(site_id):
+        passes.add(1)
+        return site_id
+
+    feed = write_table(tmp_path, "weather_responses", [weather_answer(1, 1, ["2021-01-01"], snowfall_sum=[2])])
+    job = SiteSnowfall(spark, str(tmp_path / "out"))
+    batch = job.transform(read_table(spark, feed, "weather_responses"))
+    job.store(batch.withColumn("site_id", F.udf(counted, "bigint")("site_id")), 0)
+    assert (passes.value, job.result().collect()) == (2, [(1, date(2021, 1, 1), 2, 2)])
+
+
+def test_snowfall_sums_reach_into_the_stored_year_before_despite_odd_answers(spark, tmp_path):
+    # Made-up answers: without a site, repeated, empty, broken, with short arrays and at the ends of the calendar.
+    sites = [None, -1, *range(12)]
+    old_year = [weather_answer(n, site, ["2020-12-31"], snowfall_sum=[n]) for n, site in enumerate(sites)]
+    new_year = [weather_answer(20 + n, site, ["2021-01-02"], snowfall_sum=[50]) for n, site in enumerate(sites)]
+    no_days = [weather_answer(40, 1, []), weather_answer(41, 1, None), weather_answer(42, 1, [None, "2021-02-30"])]
+    uneven = [
+        weather_answer(43, 1, ["0001-01-01", "9999-12-31"], snowfall_sum=[1, None, 3]),
+        weather_answer(44, 2, ["2021-01-01", "2021-01-02"], snowfall_sum=[7, 9], rain_sum=[0]),
+        weather_answer(45, 3, ["2021-01-02"], snowfall_sum=[9], weather_code=[]),
+        weather_answer(46, 4, ["2021-01-02"]),
+    ]
+    for answers in (old_year, new_year * 2, no_days, [], uneven):
+        feed = write_table(tmp_path, "weather_responses", answers)
+        site_days = queries.stream_site_snowfall(spark, feed, str(tmp_path / "out"))
+        assert_same_rows(site_days, run_sql(duckdb_sql.SITE_SNOWFALL, feed))
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="request_updates"):
         queries.stream_closure_outcomes(spark, str(tmp_path))
