@@ -140,7 +140,7 @@ class PublishedTable:
         """Make these rows the whole table."""
         base = self.current()
         written = self._write(base, rows.select(self.schema.names).write, _WHOLE_TABLE)
-        if require_rows and self._load([self.folder / file["staged"] for file in written[_WHOLE_TABLE]]).isEmpty():
+        if require_rows and not self._has_rows(written[_WHOLE_TABLE]):
             raise NoRowsError(f"There are no rows to publish at {self.folder.path}")
         self._commit(base, written, notes)
 

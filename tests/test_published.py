@@ -1,4 +1,5 @@
 import random
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -96,6 +97,20 @@ def test_required_rows_and_missing_tables(spark, table):
         table.read()
 
 
+def test_requiring_rows_does_not_read_a_csv_table_back(spark, table):
+    rows = spark.range(1000)
+    plain_write = count_jobs(spark, lambda: table.replace(rows))
+    assert count_jobs(spark, lambda: table.replace(rows, require_rows=True)) == plain_write
+
+
+@pytest.mark.parametrize(("schema", "rows", "has_rows"), BARE_TABLES)
+def test_required_rows_are_missing_exactly_if_a_reader_finds_none(spark, tmp_path, schema, rows, has_rows):
+    table = PublishedTable(spark, str(tmp_path), schema, "csv")
+    with nullcontext() if has_rows else pytest.raises(NoRowsError):
+        table.replace(small_table(spark, rows, schema), require_rows=True)
+    assert table.exists() == has_rows
+
+
 def test_a_finished_csv_table_is_recognised_without_reading_it(spark, table):
     table.replace(spark.range(1000))
     resumed = PublishedTable.at(spark, table.folder.path)
