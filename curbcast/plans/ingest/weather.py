Cache only the snowfall of a weather batch

Symptom: stream_site_snowfall cached all eleven measures of every answer, although it uses only snowfall.
Evidence: 13 MB of answers became a cached batch of 106 MB, which three later passes read.
Fix: The other measures are dropped right after parsing. They still decide whether an answer is broken and where its days end.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 332 -> 327 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 1.06 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1011 -> 882 s, shuffle 3.28 -> 3.28 GB, spill 0.34 -> 0.00 GB, read 39.15 -> 6.33 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 327 -> 311 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 1.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.strict_json import parse_whole
@@ -44,10 +44,20 @@ def broken_answers(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("daily")
 
 
+def keep_measure(parsed: DataFrame, measure: str) -> DataFrame:
+    """The answers without their other measures. A short one of those still ends the days, so the readings stay."""
+    days = F.slice("daily.time", 1, _shortest_array(parsed))
+    return parsed.withColumn("daily", F.struct(days.alias("time"), F.col("daily")[measure].alias(measure)))
+
+
+def _shortest_array(parsed: DataFrame) -> Column:
+    return F.least(*(F.array_size(F.col("daily")[name]) for name in parsed.schema["daily"].dataType.names))
+
+
 def daily_readings(parsed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per answer and position with a real date, up to the length of the answer's shortest array."""
     daily = F.col("daily")
-    shortest = F.least(*(F.array_size(daily[name]) for name in ("time", *MEASURES)))
+    shortest = _shortest_array(parsed)
     side_by_side = F.arrays_zip(*(F.coalesce(daily[name], F.array()).alias(name) for name in ("time", *measures)))
     day = F.col("reading.time")
     return (

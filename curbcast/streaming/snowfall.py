@@ -11,6 +11,7 @@ from curbcast.plans.ingest.weather import (
     SITE_DAY,
     broken_answers,
     daily_readings,
+    keep_measure,
     parse_answers,
 )
 from curbcast.sources.bucketed import BucketedTable, in_period, period_of
@@ -39,7 +40,8 @@ class SiteSnowfall(RevisingJob):
         self.site_days = BucketedTable(site_days, "site_id", F.year("weather_date"), FIRST_SITE_BUCKETS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_answers(stream)
+        # A batch is cached with all its columns, whichever of them `store` reads.
+        return keep_measure(parse_answers(stream), "snowfall_sum")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         broken = broken_answers(batch)

@@ -106,6 +106,17 @@ def test_answers_are_unpacked_once_to_find_their_parts_and_once_to_write_them(sp
     assert (passes.value, job.result().collect()) == (2, [(1, date(2021, 1, 1), 2, 2)])
 
 
+def test_a_batch_carries_only_snowfall_but_other_measures_still_cut_or_break_an_answer(spark, tmp_path):
+    # Made-up answers: the first has too few values of rain, the second is broken on purpose.
+    days = ["2021-01-01", "2021-01-02"]
+    answers = [weather_answer(n, n, days, snowfall_sum=[1, 2], rain_sum=rain) for n, rain in enumerate([[0], [0, "x"]])]
+    stream = stream_table(spark, write_table(tmp_path, "weather_responses", answers), "weather_responses")
+    job = SiteSnowfall(spark, str(tmp_path / "out"))
+    assert job.transform(stream).select("daily.*").columns == ["time", "snowfall_sum"]
+    assert job.catch_up(stream).collect() == [(0, date(2021, 1, 1), 1, 1)]
+    assert job.quarantine.read().select("body", "reason").collect() == [(answers[1]["body"], "malformed")]
+
+
 def test_snowfall_sums_reach_into_the_stored_year_before_despite_odd_answers(spark, tmp_path):
     # Made-up answers: without a site, repeated, empty, broken, with short arrays and at the ends of the calendar.
     sites = [None, -1, *range(12)]
